@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB query: names, types and rows."""
+"""Comparing Spark results with DuckDB queries and with rows written by hand."""
 
 import math
 from pathlib import Path
@@ -21,8 +21,20 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a result as tuples of all or some columns, in a fixed order."""
+    chosen = result.selectExpr(*columns) if columns else result
+    return sorted((tuple(row) for row in chosen.collect()), key=repr)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan of a result; its final form, if the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
+    """The same column names, types and rows as the query gives."""
+    expected = run_sql(sql, data_dir)
     assert _shape(pa.struct(actual.schema)) == _shape(pa.struct(expected.schema))
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
