@@ -22,10 +22,10 @@ def parse_json(spark: SparkSession, column: str) -> Column:
     on in `spark`, which must be the session of the DataFrame that the column is used in.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parsers ignore whatever follows the first value, but no such tail can close both wrappers.
-    as_element = F.json_array_length(F.expr(f"'[' || {column} || ']'"))
-    as_member = F.try_parse_json(F.expr(f"""'{{"value":' || {column} || '}}'"""))
-    return F.when(as_element == 1, at_path(as_member, "value"))
+    # Spark's parsers ignore whatever follows the first value. Inside an array, such a tail would either break
+    # the array, add an element, or close it before the element that is put after the text.
+    has_no_tail = f"json_array_length('[' || {column} || ']') = 1 AND json_array_length('[' || {column} || ',0]') = 2"
+    return F.when(F.expr(has_no_tail), F.try_parse_json(column))
 
 
 def json_kind(spark: SparkSession, column: str) -> Column:
@@ -44,11 +44,6 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def elements(value: Column) -> Column:
-    """The elements of a variant array; null for any other kind."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
 def objects_in(value: Column) -> Column:
     """The objects directly inside a variant array, or the lone object, as maps. Never null."""
     in_array = F.try_variant_get(value, "$", "array<map<string,variant>>")
@@ -71,9 +66,9 @@ def equals_scalar(value: Column, expected: Scalar) -> Column:
     return F.to_json(value).try_cast("double") == expected
 
 
-def read_date(value: Column) -> Column:
-    """The clock time in a document date, {"$date": "yyyy-MM-ddTHH:mm:ssZ"}; null for anything else."""
-    text = F.try_variant_get(value, "$.$date", "string")
+def read_date(document: Column, path: str) -> Column:
+    """The clock time in the date at a path, {"$date": "yyyy-MM-ddTHH:mm:ssZ"}; null for anything else."""
+    text = F.try_variant_get(document, f"$.{path}.$date", "string")
     return parse_form(text, f"{DATE_FORM}T{CLOCK_FORM}Z", "timestamp_ntz")
 
 

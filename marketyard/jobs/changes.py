@@ -19,7 +19,7 @@ from marketyard.operators.referential import delete_rows, judge_deletes, judge_r
 from marketyard.operators.rows import labelled, union_all
 from marketyard.operators.updates import apply_updates, judge_updates, requested, with_update_counts
 from marketyard.sources.extract import current_tables, read_table
-from marketyard.sources.scratch import checkpoint
+from marketyard.sources.scratch import materialize
 from marketyard.sources.warehouse import Warehouse
 
 SEEN_REKEYS = "seen_rekeys"
@@ -65,7 +65,7 @@ def update_table(
     """
     tables = current_tables(warehouse, data_dir, extracted_at)
     changes = read_table(warehouse.spark, data_dir, "row_changes")
-    judged = checkpoint(judge_updates(changes, tables[table.name], table, columns))
+    judged = materialize(judge_updates(changes, tables[table.name], table, columns))
     accepted = judged.where("reason IS NULL")
     updated = apply_updates(tables[table.name], accepted, table, columns)
     if table is PRODUCTS and CATEGORIES.surrogate in updated.columns:
@@ -111,14 +111,14 @@ def delete_parents_restrict(
     tables = current_tables(warehouse, data_dir, extracted_at)
     changes = read_table(spark, data_dir, "row_changes")
     parents, request = (CUSTOMERS, PRODUCTS, SELLERS), ["statement_id", "table_name"]
-    keys = checkpoint(
+    keys = materialize(
         union_all(
             labelled(judge_deletes(tables, each, requested(changes, each, "delete")), table_name=each.name)
             for each in parents
         )
     )
     blocked = F.col("blocking_rows") > 0
-    allowed = checkpoint(skew_join(keys, keys.where(blocked).select(request).distinct(), request, "left_anti"))
+    allowed = skew_join(keys, keys.where(blocked).select(request).distinct(), request, "left_anti")
     changed = {"blocked_deletes": keys.where(blocked).drop("known")}
     for each in parents:
         changed |= delete_rows(tables, each, allowed.where(F.col("table_name") == each.name), run_time)
@@ -173,7 +173,7 @@ def rekey_products_cascade(
     requests = requested(read_table(spark, data_dir, "row_changes"), PRODUCTS, "rekey")
     if SEEN_REKEYS in warehouse:
         requests = skew_join(requests, warehouse.read(SEEN_REKEYS), "change_id", "left_anti")
-    judged = checkpoint(judge_rekeys(tables[PRODUCTS.name], PRODUCTS, requests))
+    judged = materialize(judge_rekeys(tables[PRODUCTS.name], PRODUCTS, requests))
     logs = {
         "refused_rekeys": judged.where("reason IS NOT NULL"),
         SEEN_REKEYS: requests.select("change_id").distinct(),

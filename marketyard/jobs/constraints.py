@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketyard.model.tables import AMOUNT, ITEMS, PAYMENTS, RELATIONS, REVIEWS, TABLES
 from marketyard.operators import constraints
 from marketyard.operators.rows import union_all
+from marketyard.parallel import for_each
 from marketyard.sources.extract import open_tables
 
 # The keys that extracts are known to repeat. A review ID alone is no key, but document stores assume it is.
@@ -60,16 +61,18 @@ def check_json_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every natural key that several rows hold, and whether those rows are copies or differ."""
     tables = open_tables(spark, data_dir)
-    return union_all(
-        constraints.repeated_keys(tables[table.name].select(*table.columns), key).selectExpr(
+
+    def check(key_name: str) -> DataFrame:
+        table, key = CHECKED_KEYS[key_name]
+        return constraints.repeated_keys(tables[table.name].select(*table.columns), key).selectExpr(
             f"'{key_name}' AS key_name",
             f"{key[0]} AS key_first",
             f"string({key[1] if key[1:] else 'NULL'}) AS key_second",
             "row_count",
             "distinct_rows",
         )
-        for key_name, (table, key) in CHECKED_KEYS.items()
-    )
+
+    return union_all(for_each(spark, CHECKED_KEYS, check).values())
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

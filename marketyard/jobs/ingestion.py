@@ -14,7 +14,7 @@ from marketyard.operators.records import ORIGIN, conform_records, judge_duplicat
 from marketyard.operators.rows import labelled, union_all, with_audit_columns
 from marketyard.sources.core_tables import insert_rows, merge_rows
 from marketyard.sources.extract import current_tables, read_table
-from marketyard.sources.scratch import checkpoint
+from marketyard.sources.scratch import checkpoint, materialize
 from marketyard.sources.warehouse import Warehouse
 
 PAYMENT_FILES = "payment_files"
@@ -88,7 +88,7 @@ def merge_order_files(
     tables = current_tables(warehouse, data_dir, extracted_at)
     judged = checkpoint(judge_records(read_table(spark, data_dir, "csv_records"), ORDERS, tables))
     sound = judged.where("fault IS NULL").select("received_at", "record_id", *ORDERS.flat_columns)
-    winners = latest_per_key(sound, ORDERS.key, ["received_at", "record_id"])
+    winners = materialize(latest_per_key(sound, ORDERS.key, ["received_at", "record_id"]))
     actions = flag_known(winners, tables[ORDERS.name], "order_id", "resent").selectExpr(
         "order_id", "IF(resent, 'updated', 'inserted') AS action"
     )

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketyard.model.tables import RELATIONS, TABLES
 from marketyard.operators import profiling, sketches
@@ -59,11 +60,14 @@ def explore_csv_files(
             "counts_by_state": lambda: reports.counts_by_state(tables),
         }
         for_each(spark, profiles, lambda name: release.replace(name, profiles[name]()))
-    return warehouse.read("table_summary")
+
+    nulls = warehouse.read("column_completeness").groupBy("table_name").agg(F.sum("null_count").alias("null_cells"))
+    copies = warehouse.read("key_profile").select("table_name", "duplicate_rows")
+    return warehouse.read("table_summary").join(nulls, "table_name").join(copies, "table_name")
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns, null cells and exact copies of each table."""
+    """The size and the columns of each table."""
     return profiling.table_shapes(open_tables(spark, data_dir))
 
 

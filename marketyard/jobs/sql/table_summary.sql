@@ -1,9 +1,4 @@
-WITH declared AS (
-    SELECT table_name, count(*)::INTEGER AS column_count, list(column_name ORDER BY ordinal_position) AS column_names
-    FROM information_schema.columns
-    GROUP BY ALL
-), nulls AS (
-    SELECT table_name, count(*) - count(value) AS null_cells FROM {{parts/cells}} GROUP BY ALL
-)
-SELECT table_name, row_count, column_count, column_names, null_cells, duplicate_rows
-FROM {{duplicate_and_key_profile}} JOIN declared USING (table_name) JOIN nulls USING (table_name)
+SELECT table_name, row_count, count(*)::INTEGER AS column_count,
+    list(column_name ORDER BY ordinal_position) AS column_names
+FROM {{duplicate_and_key_profile}} JOIN information_schema.columns USING (table_name)
+GROUP BY ALL

@@ -18,6 +18,10 @@ class Range:
     low: int
     high: int | None = None
 
+    def excludes(self, value: str) -> str:
+        """The SQL condition that a value lies outside the bounds."""
+        return f"{value} < {self.low}" if self.high is None else f"{value} NOT BETWEEN {self.low} AND {self.high}"
+
 
 NOT_NEGATIVE = Range(0)
 SCORES = Range(1, 5)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marketyard.errors import ConstraintError
 from marketyard.functions.json_text import json_kind
-from marketyard.model.tables import STATE_LENGTH, Range, Relation, Table
+from marketyard.model.tables import STATE_LENGTH, Relation, Table
 from marketyard.operators.joins import skew_join
-from marketyard.operators.rows import Tables, any_of, union_all, with_computed
+from marketyard.operators.rows import Tables, any_of, count_copies, union_all, with_computed
+from marketyard.sources.scratch import materialize
 
 Rules = Mapping[str, Column]
 
@@ -21,7 +22,7 @@ def lacks_value(table: Table) -> Rules:
 
 def out_of_range(table: Table) -> Rules:
     """Per bounded column, whether the row's value lies outside the bounds."""
-    return {name: outside(F.col(name), bounds) for name, bounds in table.ranges.items()}
+    return {name: F.expr(bounds.excludes(name)) for name, bounds in table.ranges.items()}
 
 
 def overlong_state(table: Table) -> Rules:
@@ -29,10 +30,6 @@ def overlong_state(table: Table) -> Rules:
     return {name: F.length(name) > STATE_LENGTH for name in table.states}
 
 
-def outside(value: Column, bounds: Range) -> Column:
-    return value < bounds.low if bounds.high is None else ~value.between(bounds.low, bounds.high)
-
-
 def breaks_value_rule(table: Table) -> Column:
     """Whether the row breaks a range or state rule."""
     return any_of([*out_of_range(table).values(), *overlong_state(table).values()])
@@ -69,13 +66,20 @@ def json_violations(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def split_by_uniqueness(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is unique or incomplete, and the distinct other rows with their number of `copies`.
+
+    Only the keys of the whole table are shuffled. Whole rows are compared just where a key repeats.
+    """
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1").drop("count"))
+    unique, others = (skew_join(rows, repeated, key, how) for how in ("left_anti", "left_semi"))
+    return unique, count_copies(others)
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values held by several rows, with `row_count` and how many of those rows differ."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    per_key = versions.groupBy(*key).agg(
-        F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
-    return per_key.where("row_count > 1")
+    """The null-free key values held by several rows, with `row_count` and how many of those rows differ."""
+    _, versions = split_by_uniqueness(rows, key)
+    return versions.groupBy(*key).agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], name: str) -> None:

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_counts(rows: DataFrame, key: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
-    """Per null-free key, the number of distinct non-null values of each column that `counts` names."""
-    measures = [F.count_distinct(column).alias(name) for name, column in counts.items()]
-    return rows.dropna(subset=list(key)).groupBy(*key).agg(*measures)
+def distinct_counts(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per null-free key, the number of distinct non-null values of each column."""
+    return rows.dropna(subset=list(key)).groupBy(*key).agg(*(F.count_distinct(name).alias(name) for name in columns))
 
 
 def check_dependencies(
-    rows: DataFrame, determinant: Sequence[str], dependents: Mapping[str, Sequence[str]]
+    rows: DataFrame, determinant: Sequence[str], dependents: Mapping[tuple, Sequence[str]], labels: Sequence[str]
 ) -> DataFrame:
-    """Whether `determinant` fixes each named set of columns.
+    """Whether `determinant` fixes each set of columns in `dependents`, whose keys fill the columns `labels`.
 
-    One row per `dependent`: `keys_checked`, the null-free values of the determinant; `violating_keys`, those
-    under which any of the columns has several non-null values; and whether the dependency `holds`.
+    One row per set: `keys_checked`, the null-free values of the determinant; `violating_keys`, those under
+    which any of the columns has several non-null values; and whether the dependency `holds`.
     """
     # Two values differ exactly when the least and the greatest do, which needs no distinct count.
     varies = [
@@ -26,9 +25,9 @@ def check_dependencies(
         for index, columns in enumerate(dependents.values())
     ]
     findings = [
-        f"struct('{name}' AS dependent, count(*) AS keys_checked, count_if(varies_{index}) AS violating_keys)"
-        for index, name in enumerate(dependents)
+        F.struct(*map(F.lit, label), F.count("*"), F.count_if(f"varies_{index}"))
+        for index, label in enumerate(dependents)
     ]
     per_key = rows.dropna(subset=list(determinant)).groupBy(*determinant).agg(*varies)
-    totals = per_key.selectExpr(f"inline(array({', '.join(findings)}))")
+    totals = per_key.select(F.inline(F.array(*findings))).toDF(*labels, "keys_checked", "violating_keys")
     return totals.withColumn("holds", F.col("violating_keys") == 0)

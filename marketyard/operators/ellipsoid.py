@@ -21,7 +21,7 @@ MAX_STEPS = 300
 
 _STRETCH = 2 / 3**0.5
 _SQUEEZE = 2 / 3 - _STRETCH
-_LOCAL_TOLERANCE = 1e-7
+_LOCAL_TOLERANCE = 1e-6
 
 
 def start(x: Values, y: Values, distance: Values) -> dict[str, Values]:
@@ -58,14 +58,17 @@ def step(
 def solve_batch(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
     """The geometric medians of a batch of point lists, all searched in step."""
     sizes = xs.map(len).to_numpy()
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    firsts = np.cumsum(sizes) - sizes
     point_x, point_y = np.concatenate(xs.to_numpy()), np.concatenate(ys.to_numpy())
+    # Sorted within each list, so that the rounding of sums does not depend on the order of arrival.
+    order = np.lexsort((point_y, point_x, firsts.repeat(sizes)))
+    point_x, point_y = point_x[order], point_y[order]
 
     def mean(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, values) / sizes
+        return np.add.reduceat(values, firsts) / sizes
 
     def measure(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        away_x, away_y = x[owner] - point_x, y[owner] - point_y
+        away_x, away_y = x.repeat(sizes) - point_x, y.repeat(sizes) - point_y
         length = np.sqrt(away_x**2 + away_y**2)
         return mean(length), mean(away_x / (length + TINY)), mean(away_y / (length + TINY))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from marketyard.operators import ellipsoid
 from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import union_all
-from marketyard.sources.scratch import checkpoint
+from marketyard.sources.scratch import checkpoint, materialize
 
 # The solver travels with its tasks, so executors need only NumPy and pandas.
 cloudpickle.register_pickle_by_value(ellipsoid)
@@ -22,7 +22,7 @@ def geometric_medians(
     points is solved inside a task. A larger one is dealt into random shards of that size, and the mean of
     their medians starts a search whose every step is a distributed aggregate over all of its points.
     """
-    points = checkpoint(points.select(key, "x", "y"))
+    points = materialize(points.select(key, "x", "y"))
     shards = checkpoint(_solve_shards(points, key, shard_size))
     small = shards.where("shard IS NULL").drop("shard")
     starts = shards.where("shard IS NOT NULL").groupBy(key).agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
@@ -30,15 +30,11 @@ def geometric_medians(
 
 
 def _solve_shards(points: DataFrame, key: str, shard_size: int) -> DataFrame:
-    large = points.groupBy(key).count().where(F.col("count") > shard_size)
+    large = materialize(points.groupBy(key).count().where(F.col("count") > shard_size))
     shard = F.pmod(F.xxhash64("x", "y"), F.ceil(F.col("count") / shard_size))
-    # Sorted, so that the rounding of sums does not depend on the order of arrival.
-    lists = (
-        skew_join(points, large, key)
-        .groupBy(key, shard.alias("shard"))
-        .agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("points"))
-    )
+    shards = skew_join(points, large, key).groupBy(key, shard.alias("shard"))
     solve = F.pandas_udf(ellipsoid.solve_batch, "x double, y double, mean_distance double")
+    lists = shards.agg(F.collect_list(F.struct("x", "y")).alias("points"))
     solved = lists.withColumn("median", solve("points.x", "points.y"))
     return solved.selectExpr(key, "shard", "bigint(size(points)) AS points_count", "median.*")
 

@@ -11,39 +11,42 @@ from marketyard.functions.measures import or_zero
 from marketyard.functions.times import time_text
 from marketyard.model.tables import Relation
 from marketyard.operators.quantiles import exact_quantiles
-from marketyard.operators.rows import Tables, labelled, union_all
+from marketyard.operators.rows import Tables, count_copies, union_all
 
 COLUMN = ["table_name", "column_name"]
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def per_column(tables: Tables, measures: Callable[[str, StructField], Mapping[str, str]]) -> DataFrame:
+def per_column(tables: Tables, measures: Callable[[StructField], Mapping[str, str]]) -> DataFrame:
     """One row per table and column, from a single pass over each table.
 
-    `measures(table_name, column)` gives SQL aggregates by name, or nothing for a column that is left out.
+    `measures(column)` gives SQL aggregates by name, or nothing for a column that is left out.
     """
     parts = []
     for name, rows in tables.items():
         cells = []
         for column in rows.schema:
-            if wanted := measures(name, column):
-                values = [F.expr(f"{sql} AS {measure}") for measure, sql in wanted.items()]
-                cells.append(F.struct(F.lit(column.name).alias("column_name"), *values))
+            if values := [f"{sql} AS {measure}" for measure, sql in measures(column).items()]:
+                cells.append(f"struct('{name}' AS table_name, '{column.name}' AS column_name, {', '.join(values)})")
         if cells:
-            totals = rows.agg(F.array(*cells).alias("cells"))
-            parts.append(totals.select(F.lit(name).alias("table_name"), F.inline("cells")))
+            parts.append(rows.selectExpr(f"inline(array({', '.join(cells)}))"))
     return union_all(parts)
 
 
-def stack_values(tables: Tables, value_of: Callable[[StructField], Column | None]) -> DataFrame:
-    """One row per cell of the columns that `value_of` converts: `table_name`, `column_name`, `value`."""
-    parts = []
-    for name, rows in tables.items():
-        values = {column.name: value_of(column) for column in rows.schema}
-        if chosen := [value.alias(column) for column, value in values.items() if value is not None]:
-            cells = rows.select(*chosen).unpivot([], None, "column_name", "value")
-            parts.append(labelled(cells, table_name=name))
-    return union_all(parts)
+def stack_values(tables: Tables, value_of: Callable[[StructField], Column | None]) -> tuple[DataFrame, DataFrame]:
+    """The non-null cells of the columns that `value_of` converts, and the names of those columns.
+
+    Cells are `column_no` and `value`, since a number is much cheaper to group by than two names.
+    """
+    parts, names = [], []
+    for table_name, rows in tables.items():
+        values = {column.name: value for column in rows.schema if (value := value_of(column)) is not None}
+        if values:
+            cells = rows.select(F.posexplode(F.array(*values.values())))
+            parts.append(cells.selectExpr(f"pos + {len(names)} AS column_no", "col AS value"))
+            names += [f"struct('{table_name}' AS table_name, '{name}' AS column_name)" for name in values]
+    numbered = parts[0].sparkSession.sql(f"SELECT pos AS column_no, col.* FROM posexplode(array({', '.join(names)}))")
+    return union_all(parts).where("value IS NOT NULL"), numbered
 
 
 def null_cells(rows: DataFrame) -> Column:
@@ -52,15 +55,13 @@ def null_cells(rows: DataFrame) -> Column:
 
 
 def table_shapes(tables: Tables) -> DataFrame:
-    """Per table: its rows, its columns, its null cells and its exact copies after the first."""
+    """Per table: the number of its rows and columns, and the names of the columns."""
     return union_all(
-        _distinct_rows(rows).agg(
+        rows.agg(
             F.lit(name).alias("table_name"),
-            or_zero(F.sum("_copies")).alias("row_count"),
+            F.count("*").alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
             F.lit(rows.columns).alias("column_names"),
-            or_zero(F.sum(null_cells(rows) * F.col("_copies"))).alias("null_cells"),
-            or_zero(F.sum(F.col("_copies") - 1)).alias("duplicate_rows"),
         )
         for name, rows in tables.items()
     )
@@ -70,7 +71,7 @@ def completeness(tables: Tables) -> DataFrame:
     """Per column: its type, filled and null counts, and its rank among the columns that have nulls."""
     counts = per_column(
         tables,
-        lambda _, column: {
+        lambda column: {
             "data_type": f"'{column.dataType.simpleString()}'",
             "non_null_count": f"count(`{column.name}`)",
             "null_count": f"count(*) - count(`{column.name}`)",
@@ -92,7 +93,7 @@ def describe_numbers(tables: Tables) -> DataFrame:
     def as_number(column: StructField) -> Column | None:
         return F.col(column.name).cast("double") if isinstance(column.dataType, NumericType) else None
 
-    def moments(_: str, column: StructField) -> Mapping[str, str]:
+    def moments(column: StructField) -> Mapping[str, str]:
         if not isinstance(column.dataType, NumericType):
             return {}
         value = f"double(`{column.name}`)"
@@ -104,7 +105,8 @@ def describe_numbers(tables: Tables) -> DataFrame:
             "max_value": f"max({value})",
         }
 
-    quartiles = exact_quantiles(stack_values(tables, as_number), COLUMN, "value", QUARTILES)
+    cells, names = stack_values(tables, as_number)
+    quartiles = names.join(exact_quantiles(cells, ["column_no"], "value", QUARTILES), "column_no")
     return (
         per_column(tables, moments)
         .join(quartiles, COLUMN, "left")
@@ -120,23 +122,23 @@ def describe_text(tables: Tables) -> DataFrame:
             return time_text(F.col(column.name))
         return F.col(column.name) if isinstance(column.dataType, StringType) else None
 
-    # A row of nulls counts for nothing, but keeps the columns of an empty table in the result.
-    padded = {name: _with_null_row(rows) for name, rows in tables.items()}
-    counts = stack_values(padded, as_text).groupBy(*COLUMN, "value").agg(F.count("value").alias("uses"))
-    return counts.groupBy(*COLUMN).agg(
-        F.sum("uses").alias("value_count"),
-        F.count("value").alias("unique_count"),
-        F.min_by("value", F.struct(-F.col("uses"), "value")).alias("top_value"),
-        F.nullifzero(F.max("uses")).alias("top_count"),
+    cells, names = stack_values(tables, as_text)
+    counts = cells.groupBy("column_no", "value").count()
+    described = counts.groupBy("column_no").agg(
+        F.sum("count").alias("value_count"),
+        F.count("*").alias("unique_count"),
+        F.min(F.struct(-F.col("count"), "value"))["value"].alias("top_value"),
+        F.max("count").alias("top_count"),
     )
+    return names.join(described, "column_no", "left").drop("column_no").fillna(0, ["value_count", "unique_count"])
 
 
 def key_profile(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
     """Per table: its exact copies, and how far the column named in `keys` is from being unique."""
 
     def profile(name: str, key: str) -> DataFrame:
-        versions = _distinct_rows(tables[name]).groupBy(key)
-        per_key = versions.agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_versions"))
+        versions = count_copies(tables[name]).groupBy(key)
+        per_key = versions.agg(F.sum("copies").alias("_rows"), F.count("*").alias("_versions"))
         row_count = or_zero(F.sum("_rows"))
         return per_key.agg(
             F.lit(name).alias("table_name"),
@@ -174,11 +176,3 @@ def audit_relations(tables: Tables, relations: Sequence[Relation]) -> DataFrame:
     )
     seen = values.where("value IS NOT NULL").groupBy("value").agg(F.bit_or("seen").alias("seen"))
     return seen.selectExpr(f"inline(array({', '.join(findings)}))")
-
-
-def _distinct_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-
-
-def _with_null_row(rows: DataFrame) -> DataFrame:
-    return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select()])

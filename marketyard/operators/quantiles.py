@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` holds all distinct values of a group in one task. Here values are counted in narrow,
-ordered blocks. The block counts tell which block holds a wanted rank, and only that block is then sorted.
+Spark's `percentile` holds all distinct values of a group in one task. Here a first pass counts the values in
+narrow, ordered blocks, which tells the block that holds each wanted rank. A second pass sorts only those blocks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,52 +9,43 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketyard.operators.rows import any_of
+from marketyard.operators.joins import skew_join
+from marketyard.sources.scratch import materialize
 
 # A block spans 1/4096 of the magnitude of its values, so all 64-bit numbers fit in under 360,000 blocks.
-_BLOCK = "floor(signum(value) * log1p(abs(double(value))) * 4096)"
+_BLOCK = "floor(signum(value) * log1p(abs(value)) * 4096)"
 
 
-def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Per group, one column for each named quantile of `value`, interpolated between neighbours.
 
     Null values are skipped, and a group without values has no row. Nulls in `by` form groups.
     """
-    counts = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*by, F.col(value).alias("value"))
-        .agg(F.count("*").alias("size"))
-        .withColumn("block", F.expr(_BLOCK))
-    )
+    values = rows.selectExpr(*by, f"double({value}) AS value").where("value IS NOT NULL")
+    values = values.withColumn("block", F.expr(_BLOCK))
+    ranks = {name: f"(total - 1) * double({share})" for name, share in quantiles.items()}
 
     group = Window.partitionBy(*by)
-    blocks = (
-        counts.groupBy(*by, "block")
-        .agg(F.sum("size").alias("size"))
-        .withColumns({"end": F.sum("size").over(group.orderBy("block")), "total": F.sum("size").over(group)})
-    )
-    ranks = {name: (F.col("total") - 1) * share for name, share in quantiles.items()}
-    neighbours = [rounded(rank) for rank in ranks.values() for rounded in (F.floor, F.ceil)]
-    wanted = blocks.where(any_of(_holds(rank) for rank in neighbours)).select(
-        F.struct(*by, "block").alias("wanted"), (F.col("end") - F.col("size")).alias("before"), "total"
-    )
+    running = {"reached": F.sum("count").over(group.orderBy("block")), "total": F.sum("count").over(group)}
+    blocks = values.groupBy(*by, "block").count().withColumns(running)
+    needed = " OR ".join(_holds(f"{side}({rank})") for rank in ranks.values() for side in ("floor", "ceil"))
+    wanted = materialize(blocks.where(needed).selectExpr(*by, "block", "reached - count AS skipped", "total"))
 
     in_block = Window.partitionBy(*by, "block").orderBy("value")
-    ranked = counts.join(wanted, F.struct(*by, "block") == F.col("wanted")).withColumn(
-        "end", F.col("before") + F.sum("size").over(in_block)
+    ranked = (
+        skew_join(values, wanted, [*by, "block"], "inner", nulls_match=True)
+        .groupBy(*wanted.columns, "value")
+        .count()
+        .withColumn("reached", F.col("skipped") + F.sum("count").over(in_block))
     )
     return ranked.groupBy(*by).agg(*(_interpolate(rank).alias(name) for name, rank in ranks.items()))
 
 
-def _holds(rank: Column) -> Column:
-    """Whether the `size` sorted values that stop before index `end` include index `rank`."""
-    return rank.between(F.expr("`end` - size"), F.expr("`end` - 1"))
+def _holds(index: str) -> str:
+    """Whether the last `count` of the first `reached` sorted values include the one at `index`."""
+    return f"{index} BETWEEN reached - count AND reached - 1"
 
 
-def _interpolate(rank: Column) -> Column:
-    number = F.col("value").cast("double")
-    below = F.max(F.when(_holds(F.floor(rank)), number))
-    above = F.max(F.when(_holds(F.ceil(rank)), number))
-    return below + (above - below) * F.max(rank - F.floor(rank))
+def _interpolate(rank: str) -> Column:
+    below, above = (F.expr(f"max(IF({_holds(f'{side}({rank})')}, value, NULL))") for side in ("floor", "ceil"))
+    return below + (above - below) * F.expr(f"max({rank} % 1)")

@@ -13,8 +13,10 @@ from marketyard.functions.times import clock
 from marketyard.model.feeds import CHANGE_ORDER
 from marketyard.model.tables import Table, relations_to
 from marketyard.operators.joins import flag_known, skew_join
+from marketyard.operators.keys import identifiers
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.rows import Tables, union_all
+from marketyard.sources.scratch import materialize
 
 
 def delete_rows(tables: Tables, table: Table, ids: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
@@ -25,8 +27,9 @@ def delete_rows(tables: Tables, table: Table, ids: DataFrame, run_time: datetime
     """
     column = table.id_column
     wanted = ids.select(F.col("row_key").alias(column)).distinct()
-    doomed = tables[table.name].join(wanted, column, "left_semi")
-    changed = {table.name: skew_join(tables[table.name], wanted, column, "left_anti")}
+    rows = tables[table.name]
+    doomed = materialize(rows.select(identifiers(rows, table)).join(wanted, column, "left_semi"))
+    changed = {table.name: skew_join(rows, doomed.select(column), column, "left_anti")}
     for relation in relations_to(table):
         name = relation.child.name
         if relation.on_delete == "cascade":

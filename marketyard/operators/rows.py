@@ -25,6 +25,11 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of `copies`. Nulls are equal."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there are none."""
     return reduce(lambda left, right: left | right, conditions, F.lit(False))

@@ -62,5 +62,5 @@ def estimate_hot_keys(tables: Tables, columns: Columns, min_share: float) -> Dat
 def _sketch(tables: Tables, columns: Columns, measures: Callable[[str], Mapping[str, str]]) -> DataFrame:
     chosen = {name: tables[name].select(*wanted) for name, wanted in columns.items() if wanted}
     return per_column(
-        chosen, lambda _, column: {"value_count": f"count(`{column.name}`)", **measures(f"`{column.name}`")}
+        chosen, lambda column: {"value_count": f"count(`{column.name}`)", **measures(f"`{column.name}`")}
     )

@@ -12,6 +12,7 @@ from marketyard.model.tables import Table
 from marketyard.operators.constraints import breaks_value_rule
 from marketyard.operators.joins import flag_known
 from marketyard.operators.rows import all_of
+from marketyard.sources.scratch import materialize
 
 
 def requested(changes: DataFrame, table: Table, operation: str) -> DataFrame:
@@ -48,9 +49,8 @@ def apply_updates(rows: DataFrame, accepted: DataFrame, table: Table, columns: S
         F.max(F.when(F.col("column_name") == name, F.struct(*CHANGE_ORDER, name))).alias(f"_{name}")
         for name in columns
     ]
-    per_row = accepted.groupBy(F.col("row_key").alias(table.id_column)).agg(
-        F.max("changed_at").alias("_changed_at"), *latest
-    )
+    touched = accepted.groupBy(F.col("row_key").alias(table.id_column))
+    per_row = materialize(touched.agg(F.max("changed_at").alias("_changed_at"), *latest))
     values = {name: F.expr(f"IF(_{name} IS NULL, {name}, _{name}.{name})") for name in columns}
     values["updated_at"] = F.coalesce("_changed_at", "updated_at")
     return rows.join(per_row, table.id_column, "left").withColumns(values).select(rows.columns)

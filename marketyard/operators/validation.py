@@ -1,23 +1,22 @@
 """Checking documents against the validator of their collection."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketyard.functions.json_text import at_path, elements, json_kind, parse_json, read_date
+from marketyard.functions.json_text import json_kind, parse_json, read_date
 from marketyard.model.documents import COLLECTIONS, Collection, Field
-from marketyard.operators.constraints import outside
 from marketyard.operators.rows import with_computed
 
-# How `schema_of_variant` begins its answer for each kind of JSON value.
-_VARIANT_TYPES = {
-    "string": "STRING",
-    "int": "BIGINT",
-    "number": "BIGINT|DECIMAL|DOUBLE",
-    "date": "OBJECT",
-    "object": "OBJECT",
-    "array": "ARRAY",
+# Per kind, an SQL test of the value at `path` inside the variant `root`. Casting to a struct without fields
+# tells an object from anything else without reading it.
+_TYPE_OF = "schema_of_variant(try_variant_get({root}, '{path}'))"
+_KIND_TESTS = {
+    "string": f"{_TYPE_OF} = 'STRING'",
+    "number": f"substring_index({_TYPE_OF}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
+    "int": f"{_TYPE_OF} = 'BIGINT' AND try_variant_get({{root}}, '{{path}}', 'int') IS NOT NULL",
+    "object": "try_variant_get({root}, '{path}', 'struct<>') IS NOT NULL",
 }
 
 
@@ -27,77 +26,78 @@ def is_valid() -> Column:
 
 
 def check_feed(feed: DataFrame, collections: Sequence[Collection] = (*COLLECTIONS.values(),)) -> DataFrame:
-    """The feed rows of the given collections, with the parsed `document` and its `violations`.
+    """The feed rows of the given collections, with the parsed `document`, its `updated_at` and `violations`.
 
     A violation is a `field_path` and a `problem`: 'not_object' for the whole body, else 'missing', 'type'
     or 'range'. All collections are checked in one pass, and each body is parsed once.
     """
     known = feed.where(F.col("collection_name").isin(*(each.name for each in collections)))
-    as_object = F.when(F.col("body").rlike(r"\A\s*\{"), parse_json(feed.sparkSession, "body"))
-    parsed = with_computed(known, "document", as_object)
-    not_object = F.expr("array(struct('$' AS field_path, 'not_object' AS problem))")
+    parsed = with_computed(known, "document", parse_json(feed.sparkSession, "body"))
+    dated = parsed.withColumn("updated_at", read_date(F.col("document"), "updated_at"))
     by_field = per_collection(collections, lambda each: _violations(each, _json_problem))
-    return with_computed(parsed, "violations", F.when(F.isnull("document"), not_object).otherwise(by_field))
+    not_object = F.expr("array(struct('$' AS field_path, 'not_object' AS problem))")
+    is_object = F.expr(_KIND_TESTS["object"].format(root="document", path="$"))
+    return with_computed(dated, "violations", F.when(is_object, by_field).otherwise(not_object))
 
 
 def check_built(documents: DataFrame, collection: Collection) -> DataFrame:
-    """Add `violations` to typed documents. Their schema fixes the kinds, which leaves nulls and ranges."""
+    """Add `violations` to typed documents. Their schema fixes most kinds, which leaves nulls and ranges."""
+    text_kinds = {f"_{name}_kind": json_kind(documents.sparkSession, name) for name in collection.json_text}
 
-    def problem(field: Field) -> Column:
-        value = F.col(field.path)
+    def problem(field: Field) -> str:
         absent = None if field.nullable else "missing" if field.required else "type"
-        found = F.when(value.isNull(), F.lit(absent).cast("string"))
+        cases = {f"{field.path} IS NULL": absent}
         if field.elements:
-            found = found.when(F.exists(value, lambda element: element.isNull()), "type")
+            cases[f"exists({field.path}, element -> element IS NULL)"] = "type"
         if field.path in collection.json_text:
-            found = found.when(json_kind(documents.sparkSession, field.path) != field.kind, "type")
-        return found.when(outside(value, field.range), "range") if field.range else found
+            cases[f"_{field.path}_kind != '{field.kind}'"] = "type"
+        if field.range:
+            cases[field.range.excludes(field.path)] = "range"
+        return _first_of(cases)
 
-    return documents.withColumn("violations", _violations(collection, problem))
+    checked = documents.withColumns(text_kinds).withColumn("violations", _violations(collection, problem))
+    return checked.drop(*text_kinds)
 
 
 def typed_fields(collection: Collection) -> list[Column]:
     """The collection's columns, read from a valid `document`. What does not fit its stored type is null."""
     types = {**dict.fromkeys(collection.key, "string"), **collection.content}
     fields = [F.try_variant_get("document", f"$.{name}", kind).alias(name) for name, kind in types.items()]
-    return [*fields, document_time().alias("updated_at")]
-
+    return [*fields, F.col("updated_at")]
 
-def document_time() -> Column:
-    """The `updated_at` of a parsed `document`."""
-    return read_date(at_path(F.col("document"), "updated_at"))
 
-
-def per_collection(collections: Sequence[Collection], value_of: Callable[[Collection], Column]) -> Column:
+def per_collection(collections: Iterable[Collection], value_of: Callable[[Collection], Column]) -> Column:
     """The expression that `value_of` gives for the row's own collection."""
     name = F.col("collection_name")
     return F.coalesce(*(F.when(name == each.name, value_of(each)) for each in collections))
 
 
-def _violations(collection: Collection, problem_of: Callable[[Field], Column]) -> Column:
-    findings = [
-        F.struct(F.lit(field.path).alias("field_path"), problem_of(field).alias("problem"))
-        for field in collection.validator
-    ]
-    return F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
-
-
-def _json_problem(field: Field) -> Column:
-    value = at_path(F.col("document"), field.path)
-    # Every test is null for an absent value, so an optional field passes.
-    problem = F.when(~_has_kind(value, field.kind, field.nullable), "type")
-    if field.required:
-        problem = problem.when(value.isNull(), "missing")
-    if field.elements:
-        fitting = F.forall(elements(value), lambda element: _has_kind(element, field.elements))
-        problem = problem.when(~fitting, "type")
-    if field.kind in ("int", "date"):
-        typed = value.try_cast("int") if field.kind == "int" else read_date(value)
-        problem = problem.when(value.isNotNull() & typed.isNull(), "type")
-    if field.range:
-        problem = problem.when(outside(value.try_cast("double"), field.range), "range")
-    return problem
-
-
-def _has_kind(value: Column, kind: str, nullable: bool = False) -> Column:
-    return F.schema_of_variant(value).rlike(f"^({_VARIANT_TYPES[kind]}{'|VOID' if nullable else ''})")
+def _violations(collection: Collection, problem_of: Callable[[Field], str]) -> Column:
+    findings = [f"struct('{each.path}' AS field_path, {problem_of(each)} AS problem)" for each in collection.validator]
+    return F.expr(f"filter(array({', '.join(findings)}), finding -> finding.problem IS NOT NULL)")
+
+
+def _json_problem(field: Field) -> str:
+    def read_as(data_type: str) -> str:
+        return f"try_variant_get(document, '$.{field.path}', '{data_type}')"
+
+    if field.kind == "date":
+        fits = f"{field.path} IS NOT NULL"
+    elif field.kind == "array":
+        element_fits = _KIND_TESTS[field.elements].format(root="element", path="$")
+        fits = f"forall({read_as('array<variant>')}, element -> {element_fits})"
+    else:
+        fits = _KIND_TESTS[field.kind].format(root="document", path=f"$.{field.path}")
+
+    cases = {f"{fits} AND {field.range.excludes(read_as('int'))}": "range"} if field.range else {}
+    cases[fits] = None
+    cases[f"{read_as('variant')} IS NULL"] = "missing" if field.required else None
+    if field.nullable:
+        cases[f"is_variant_null({read_as('variant')})"] = None
+    return _first_of({**cases, "true": "type"})
+
+
+def _first_of(cases: Mapping[str, str | None]) -> str:
+    """SQL for the problem under the first condition that holds."""
+    branches = [f"WHEN {condition} THEN {repr(problem) if problem else 'NULL'}" for condition, problem in cases.items()]
+    return f"CASE {' '.join(branches)} END"

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from marketyard.functions.json_text import json_kind
 from marketyard.model.tables import Table, relations_from
-from marketyard.operators.constraints import breaks_value_rule, lacks_value
+from marketyard.operators.constraints import breaks_value_rule, lacks_value, split_by_uniqueness
 from marketyard.operators.joins import flag_known
 from marketyard.operators.keys import resolve_keys
-from marketyard.operators.rows import Tables, any_of, labelled
+from marketyard.operators.rows import Tables, any_of, count_copies, labelled, union_all
 
 LOADED = "loaded"
 
@@ -26,21 +26,20 @@ def judge_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     The outcome is the first that fits: 'missing' (a required value), 'invalid' (a range, state or JSON rule),
     'conflict' (a differing row has the same key), 'orphan' (it names a row that `parents` lack) or 'loaded'.
     """
-    distinct = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
     wrong_json = [~json_kind(rows.sparkSession, name).isin(*kinds) for name, kinds in table.json_kinds.items()]
-    outcome = F.when(any_of(lacks_value(table).values()), "missing")
-    outcome = outcome.when(any_of([breaks_value_rule(table), *wrong_json]), "invalid")
-    if table.key:
-        contested = distinct.groupBy(*table.key).count().where("count > 1")
-        distinct = flag_known(distinct, contested, table.key, "_contested")
-        outcome = outcome.when(F.col("_contested"), "conflict")
     unresolved = any_of(
         F.isnotnull(relation.column) & F.isnull(relation.parent.surrogate)
         for relation in relations_from(table)
         if relation.needs_parent
     )
-    outcome = outcome.when(unresolved, "orphan").otherwise(LOADED)
-    return resolve_keys(distinct, table, parents).withColumn("outcome", outcome).drop("_contested")
+    own_fault = (
+        F.when(any_of(lacks_value(table).values()), "missing")
+        .when(any_of([breaks_value_rule(table), *wrong_json]), "invalid")
+        .when(F.col("contested"), "conflict")
+    )
+    distinct = _distinct_rows(rows.selectExpr(*table.columns), table)
+    resolved = resolve_keys(distinct.withColumn("outcome", own_fault).drop("contested"), table, parents)
+    return resolved.withColumn("outcome", F.coalesce("outcome", F.when(unresolved, "orphan").otherwise(LOADED)))
 
 
 def admitted_rows(judged: DataFrame) -> DataFrame:
@@ -60,3 +59,12 @@ def outcome_counts(judged: DataFrame, table: Table) -> DataFrame:
     """The `row_count` of each outcome that occurs, with exact repeats counted as 'copy'."""
     counts = judged.selectExpr(_TALLIES).groupBy("outcome").agg(F.sum("row_count").alias("row_count"))
     return labelled(counts.where("row_count > 0"), table_name=table.name)
+
+
+def _distinct_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """Each distinct row with its number of `copies`, and whether a differing row has `contested` its key."""
+    if not table.key:
+        return labelled(count_copies(rows), contested=False)
+    unique, versions = split_by_uniqueness(rows, table.key)
+    contested = versions.groupBy(*table.key).count().where("count > 1")
+    return union_all([labelled(unique, copies=1), flag_known(versions, contested, table.key, "contested")])

@@ -15,6 +15,7 @@ from marketyard.operators.joins import skew_join
 from marketyard.operators.quantiles import exact_quantiles
 from marketyard.operators.rows import Tables
 from marketyard.plans.activity import with_customer
+from marketyard.sources.scratch import checkpoint
 
 
 def days_late() -> Column:
@@ -40,7 +41,7 @@ def lead_time(tables: Tables, by: Sequence[str]) -> DataFrame:
     """Mean, exact median and greatest time from purchase to delivery, in days. Negative times count."""
     seconds = seconds_between("order_purchase_timestamp", "order_delivered_customer_date")
     timed = tables["order_headers"].withColumn("days", seconds.cast("double") / SECONDS_PER_DAY)
-    orders = _with_groups(timed.where("days IS NOT NULL"), tables, by)
+    orders = checkpoint(_with_groups(timed.where("days IS NOT NULL"), tables, by).select(*by, "days"))
     totals = orders.groupBy(*by).agg(
         F.count("*").alias("orders_count"),
         F.count_if(F.col("days") < 0).alias("negative_count"),

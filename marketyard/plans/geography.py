@@ -14,7 +14,7 @@ from marketyard.operators.proximity import weight_within
 from marketyard.operators.quantiles import exact_quantiles
 from marketyard.operators.rows import Tables, union_all
 from marketyard.operators.similarity import best_matches
-from marketyard.sources.scratch import checkpoint
+from marketyard.sources.scratch import checkpoint, materialize
 
 ZIP = "zip_code_prefix"
 PLACE = ["state", "city"]
@@ -72,12 +72,14 @@ def attach_geolocation(tables: Tables) -> DataFrame:
 
 def distinct_points(geolocation: DataFrame) -> DataFrame:
     """The distinct complete points of each zip prefix."""
-    return observations(geolocation).select(ZIP, "lat", "lng").dropna().distinct()
+    points = observations(geolocation).select(ZIP, "lat", "lng").dropna().distinct()
+    return points.selectExpr(ZIP, "double(lat) AS lat", "double(lng) AS lng")
 
 
 def zip_positions(geolocation: DataFrame) -> DataFrame:
     """Each zip prefix at the median latitude and longitude of its distinct points, checkpointed for reuse."""
-    coordinates = distinct_points(geolocation).selectExpr(ZIP, "posexplode(array(lat, lng)) AS (axis, degrees)")
+    points = materialize(distinct_points(geolocation))
+    coordinates = points.selectExpr(ZIP, "posexplode(array(lat, lng)) AS (axis, degrees)")
     medians = exact_quantiles(coordinates, [ZIP, "axis"], "degrees", {"median": 0.5})
     position = [F.min_by("median", "axis").alias("lat"), F.max_by("median", "axis").alias("lng")]
     return checkpoint(medians.groupBy(ZIP).agg(*position))
@@ -85,7 +87,7 @@ def zip_positions(geolocation: DataFrame) -> DataFrame:
 
 def zip_median_points(geolocation: DataFrame, tolerance: float) -> DataFrame:
     """Each zip prefix at the geometric median of its distinct points, with distances in degrees."""
-    points = distinct_points(geolocation).selectExpr(ZIP, "double(lat) AS x", "double(lng) AS y")
+    points = distinct_points(geolocation).toDF(ZIP, "x", "y")
     return geometric_medians(points, ZIP, tolerance).withColumnsRenamed({"x": "lat", "y": "lng"})
 
 
@@ -144,7 +146,7 @@ def match_city_names(tables: Tables, threshold: float) -> DataFrame:
 
 def linked_place_names(geolocation: DataFrame) -> DataFrame:
     """Each place with the size and the commonest city of the group that shared zip prefixes link it to."""
-    seen = checkpoint(_named_places(geolocation).select(ZIP, F.struct(*PLACE).alias("node"), "count"))
+    seen = _named_places(geolocation).select(ZIP, F.struct(*PLACE).alias("node"), "count")
     # Linking the places of a prefix to one of them connects them as well as linking all pairs would.
     members = seen.selectExpr(ZIP, "node.state", "node AS a")
     hubs = members.groupBy(ZIP, "state").agg(F.min("a").alias("b"))
@@ -164,4 +166,6 @@ def _named(addresses: DataFrame) -> DataFrame:
 
 
 def _named_places(geolocation: DataFrame) -> DataFrame:
-    return _named(observations(geolocation)).groupBy(ZIP, *PLACE).count()
+    """The `count` of rows of each named place under each zip prefix. Each spelling is cleaned only once."""
+    spellings = checkpoint(geolocation.groupBy(*CLEAN_KEY).count()).select(*address("geolocation"), "count")
+    return _named(spellings).groupBy(ZIP, *PLACE).agg(F.sum("count").alias("count"))

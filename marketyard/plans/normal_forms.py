@@ -4,27 +4,17 @@ A dependency concerns only the distinct values of a few columns. So each is test
 that holds them, and the product of items, payments and reviews is never formed.
 """
 
+from collections import defaultdict
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
-from marketyard.model.tables import (
-    CATEGORIES,
-    CUSTOMERS,
-    ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    REVIEWS,
-    SELLERS,
-    Table,
-)
+from marketyard.model.tables import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Table
 from marketyard.operators.dependencies import check_dependencies, distinct_counts
 from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import Tables, labelled, union_all
 from marketyard.plans.wide import flat, with_parents
 
-CUSTOMER_PLACE = ("customer_city", "customer_state")
-SELLER_PLACE = ("seller_city", "seller_state")
-
 # The part of the view, a piece of the view's key, and the columns that should depend on that piece alone.
 PARTIAL_DEPENDENCIES = (
     (ORDERS, ["order_id"], ["order_status", "order_purchase_timestamp"]),
@@ -35,72 +25,84 @@ PARTIAL_DEPENDENCIES = (
     (REVIEWS, ["review_id"], REVIEWS.flat_columns[2:]),
 )
 
-# The part of the view, and three terms of which each should determine the next.
+# Chains of three terms, each of which should determine the next.
 TRANSITIVE_CHAINS = (
-    (PRODUCTS, ["product_id"], ["product_category_name"], ["product_category_name_english"]),
-    (CUSTOMERS, ["customer_id"], ["customer_zip_code_prefix"], CUSTOMER_PLACE),
-    (SELLERS, ["seller_id"], ["seller_zip_code_prefix"], SELLER_PLACE),
-    (ORDERS, ["order_id"], ["customer_id"], CUSTOMER_PLACE),
-    (ITEMS, ["order_id", "order_item_id"], ["product_id"], ["product_category_name"]),
-    (ITEMS, ["order_id", "order_item_id"], ["seller_id"], SELLER_PLACE),
+    ("product", "category", "english name"),
+    ("customer", "customer zip", "customer place"),
+    ("seller", "seller zip", "seller place"),
+    ("order", "customer", "customer place"),
+    ("item", "product", "category"),
+    ("item", "seller", "seller place"),
 )
 
+# Per term, the part of the view that holds what it determines, and its columns.
+_TERMS = {
+    "order": (ORDERS, ["order_id"]),
+    "item": (ITEMS, ["order_id", "order_item_id"]),
+    "product": (PRODUCTS, ["product_id"]),
+    "category": (PRODUCTS, ["product_category_name"]),
+    "english name": (PRODUCTS, ["product_category_name_english"]),
+    "customer": (CUSTOMERS, ["customer_id"]),
+    "customer zip": (CUSTOMERS, ["customer_zip_code_prefix"]),
+    "customer place": (CUSTOMERS, ["customer_city", "customer_state"]),
+    "seller": (SELLERS, ["seller_id"]),
+    "seller zip": (SELLERS, ["seller_zip_code_prefix"]),
+    "seller place": (SELLERS, ["seller_city", "seller_state"]),
+}
+
+_ADDRESS_COUNTS = {"zip_count": "zip_code_prefix", "city_count": "city", "state_count": "state"}
+
 
 def view_part(tables: Tables, table: Table) -> DataFrame:
-    """The rows of `table` that some order reaches, with the columns of what they refer to.
+    """The rows of `table` that some order reaches; products come with their English category.
 
     A customer, product or seller that is named but unknown appears with null attributes.
     """
     if table is ORDERS:
-        return with_parents(flat(tables, ORDERS), tables, CUSTOMERS)
-    if table is ITEMS:
-        return with_parents(_of_known_orders(tables, ITEMS), tables, PRODUCTS, SELLERS)
-    if table in (PAYMENTS, REVIEWS):
-        return _of_known_orders(tables, table)
-    naming = tables[ORDERS.name] if table is CUSTOMERS else _of_known_orders(tables, ITEMS)
-    parents = (PRODUCTS, CATEGORIES) if table is PRODUCTS else (table,)
-    return with_parents(naming.select(table.id_column).distinct(), tables, *parents)
+        return flat(tables, ORDERS)
+    if table in (ITEMS, PAYMENTS, REVIEWS):
+        return skew_join(flat(tables, table), tables[ORDERS.name].select("order_id"), "order_id", "left_semi")
+    named = view_part(tables, ORDERS if table is CUSTOMERS else ITEMS).select(table.id_column).dropna().distinct()
+    part = named.join(flat(tables, table), table.id_column, "left")
+    return with_parents(part, tables, CATEGORIES) if table is PRODUCTS else part
 
 
 def partial_dependencies(tables: Tables) -> DataFrame:
     """Second normal form: per `determinant` and `dependent_column`, the keys that break the dependency."""
     checks = []
     for table, determinant, columns in PARTIAL_DEPENDENCIES:
-        checked = check_dependencies(view_part(tables, table), determinant, {name: [name] for name in columns})
+        dependents = {(name,): [name] for name in columns}
+        checked = check_dependencies(view_part(tables, table), determinant, dependents, ["dependent_column"])
         checks.append(labelled(checked, determinant="+".join(determinant)))
-    return union_all(checks).withColumnRenamed("dependent", "dependent_column")
+    return union_all(checks)
 
 
 def transitive_dependencies(tables: Tables) -> DataFrame:
     """Third normal form: per `chain_no` and `link_no`, the keys that break the link."""
-    checks = []
-    for chain_no, (table, *terms) in enumerate(TRANSITIVE_CHAINS, start=1):
-        rows = view_part(tables, table)
-        for link_no, (left, right) in enumerate(zip(terms, terms[1:]), start=1):
-            checked = check_dependencies(rows, left, {"link": right})
-            checks.append(labelled(checked, chain_no=chain_no, link_no=link_no))
-    return union_all(checks).drop("dependent")
+    links_from = defaultdict(dict)
+    for chain_no, chain in enumerate(TRANSITIVE_CHAINS, start=1):
+        for link_no, (left, right) in enumerate(pairwise(chain), start=1):
+            _, dependent_columns = _TERMS[right]
+            links_from[left][chain_no, link_no] = dependent_columns
+    return union_all(
+        check_dependencies(view_part(tables, table), columns, links_from[term], ["chain_no", "link_no"])
+        for term, (table, columns) in _TERMS.items()
+        if term in links_from
+    )
 
 
 def location_counts(tables: Tables) -> DataFrame:
     """The distinct zip prefixes, cities and states of each customer, person and seller that has orders."""
-    customers, sellers = view_part(tables, CUSTOMERS), view_part(tables, SELLERS)
-    keys = (
-        (customers, "customer", "customer_id"),
-        (customers, "customer", "customer_unique_id"),
-        (sellers, "seller", "seller_id"),
-    )
-    addresses = union_all(
-        rows.selectExpr(
-            f"'{key}' AS key_column",
-            f"{key} AS key_value",
-            *(f"{party}_{part} AS {part}" for part in ("zip_code_prefix", "city", "state")),
+    parts = {"customer": view_part(tables, CUSTOMERS), "seller": view_part(tables, SELLERS)}
+    # A customer or seller has a single row, so only a person can have several addresses.
+    counted = {
+        f"{party}_id": rows.selectExpr(
+            f"{party}_id", *(f"bigint({party}_{part} IS NOT NULL)" for part in _ADDRESS_COUNTS.values())
         )
-        for rows, party, key in keys
+        for party, rows in parts.items()
+    }
+    address = [f"customer_{part}" for part in _ADDRESS_COUNTS.values()]
+    counted["customer_unique_id"] = distinct_counts(parts["customer"], ["customer_unique_id"], address)
+    return union_all(
+        labelled(rows.toDF("key_value", *_ADDRESS_COUNTS), key_column=key) for key, rows in counted.items()
     )
-    counts = {"zip_count": "zip_code_prefix", "city_count": "city", "state_count": "state"}
-    return distinct_counts(addresses, ["key_column", "key_value"], counts)
-
-
-def _of_known_orders(tables: Tables, child: Table) -> DataFrame:
-    return skew_join(flat(tables, child), tables[ORDERS.name].select("order_id"), "order_id", "left_semi")

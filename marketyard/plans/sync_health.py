@@ -21,7 +21,7 @@ def batch_report(feed: DataFrame) -> DataFrame:
     versions = (
         validation.check_feed(feed)
         .groupBy("collection_name", F.when(validation.is_valid(), key).alias("key"), "batch_no")
-        .agg(F.count("*").alias("sent"), F.max(validation.document_time()).alias("newest"))
+        .agg(F.count("*").alias("sent"), F.max("updated_at").alias("newest"))
     )
     # However often a key was sent, the window sees one row of it per run.
     runs = Window.partitionBy("collection_name", "key").orderBy("batch_no")

@@ -68,7 +68,7 @@ def merge_rows(release: Release, tables: Tables, table: Table, rows: DataFrame,
     replaced = [name for name in table.flat_columns if name not in key]
     replaced += [relation.parent.surrogate for relation in relations_from(table)]
     resent = rows.join(stored.drop(*replaced), key)
-    new = with_defaults(rows.join(stored, key, "left_anti"), table)
+    new = with_defaults(rows.join(resent.select(key), key, "left_anti"), table)
     changed = _completed(release, tables, table, union_all([resent, new]), run_time)
     release.replace(table.name, union_all([stored.join(rows, key, "left_anti"), changed]))
 

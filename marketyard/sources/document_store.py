@@ -39,7 +39,7 @@ def upsert_feed(release: Release, feed: DataFrame, collections: Sequence[Collect
 
     def write(name: str) -> None:
         if name == QUARANTINE:
-            release.append(name, checked.where(~is_valid()).drop("document"))
+            release.append(name, checked.where(~is_valid()).drop("document", "updated_at"))
             return
         valid = checked.where(is_valid() & (F.col("collection_name") == name))
         _table(targets[name]).upsert(release, valid.select(*typed_fields(targets[name]), *_FEED_COLUMNS))

@@ -40,7 +40,7 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
-    def usage(self, name: str) -> Usage:
+    def usage(self, name: str = "") -> Usage:
         summary = self._fs.getContentSummary(self._at(name))
         return Usage(summary.getFileCount(), summary.getLength())
 

@@ -30,3 +30,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose true size Spark knows when it plans a join.
+
+    This is for results that are usually small, such as the rows that a change log touches. If they are, Spark
+    broadcasts them and never shuffles the large side. If they are not, the join is an ordinary one.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -8,6 +8,9 @@ from marketyard.model.tables import Table
 from marketyard.sources.files import Folder
 from marketyard.sources.warehouse import Warehouse
 
+# Less compressed input than this is not worth a task of its own.
+_BYTES_PER_TASK = 1 << 20
+
 
 def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """The files that are in a folder or land there, as a stream with the table's declared schema."""
@@ -21,10 +24,12 @@ def catch_up(warehouse: Warehouse, path: str, table: Table, batches: int) -> Dat
     in the warehouse, once.
     """
     spark = warehouse.spark
-    backlog = spark.read.schema(table.schema).parquet(path)
-    if not Folder(spark, path).is_file():
-        return watch_folder(spark, path, table, max(1, math.ceil(len(backlog.inputFiles()) / batches)))
-    name = f"{table.name}_backlog"
-    if name not in warehouse:
-        warehouse.publish(name, backlog.repartition(batches))
-    return watch_folder(spark, warehouse.root / warehouse.folders(name)[0], table, files_per_batch=1)
+    backlog, source = spark.read.schema(table.schema).parquet(path), Folder(spark, path)
+    if source.is_file():
+        name = f"{table.name}_backlog"
+        if name not in warehouse:
+            worthwhile = math.ceil(source.usage().bytes / batches / _BYTES_PER_TASK)
+            tasks = min(worthwhile, spark.sparkContext.defaultParallelism)
+            warehouse.publish(name, backlog.repartition(batches * tasks))
+        backlog, path = warehouse.read(name), warehouse.root / warehouse.folders(name)[0]
+    return watch_folder(spark, path, table, max(1, math.ceil(len(backlog.inputFiles()) / batches)))
