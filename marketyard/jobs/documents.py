@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marketyard.errors import ConstraintError
 from marketyard.functions.json_text import at_path, members
 from marketyard.jobs.defaults import RUN_TIME
-from marketyard.jobs.sync import build_collection
 from marketyard.model.documents import COLLECTIONS, DIMENSIONS, PRODUCT_CATALOG
 from marketyard.operators.find import find
 from marketyard.operators.validation import is_valid
@@ -89,7 +88,7 @@ def catalog_by_category(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """The first page of the catalog in one English category."""
-    catalog = stored_collection(Warehouse(spark, output_dir), data_dir, "product_catalog")
+    catalog = _stored_documents(spark, data_dir, output_dir, "product_catalog")
     return document_queries.catalog_by_category(catalog, category, limit)
 
 
@@ -97,7 +96,7 @@ def top_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = PAGE_SIZE
 ) -> DataFrame:
     """The customers who paid most."""
-    profiles = stored_collection(Warehouse(spark, output_dir), data_dir, "customer_profiles")
+    profiles = _stored_documents(spark, data_dir, output_dir, "customer_profiles")
     return document_queries.top_customers(profiles, limit)
 
 
@@ -109,7 +108,7 @@ def sellers_in_state(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """The first page of the sellers of one state."""
-    sellers = stored_collection(Warehouse(spark, output_dir), data_dir, "seller_performance")
+    sellers = _stored_documents(spark, data_dir, output_dir, "seller_performance")
     return document_queries.sellers_in_state(sellers, state, limit)
 
 
@@ -121,7 +120,7 @@ def top_places_in_state(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """The cities of one state whose customers paid most."""
-    places = stored_collection(Warehouse(spark, output_dir), data_dir, "geo_analytics")
+    places = _stored_documents(spark, data_dir, output_dir, "geo_analytics")
     return document_queries.top_places_in_state(places, state, limit)
 
 
@@ -133,7 +132,7 @@ def low_score_reviews(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """The first page of reviews by dissatisfied buyers."""
-    reviews = stored_collection(Warehouse(spark, output_dir), data_dir, "review_documents")
+    reviews = _stored_documents(spark, data_dir, output_dir, "review_documents")
     return document_queries.low_score_reviews(reviews, max_score, limit)
 
 
@@ -141,16 +140,11 @@ def find_customer_profiles(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    segment: str = "high_value",
-    state: str = document_queries.STATE,
+    where: str = "segment = 'high_value' AND location.state = 'SP'",
 ) -> DataFrame:
-    """All customers of one segment in one state, flattened for a campaign list."""
-    profiles = stored_collection(Warehouse(spark, output_dir), data_dir, "customer_profiles")
-    return find(
-        profiles,
-        (F.col("segment") == segment) & (F.col("location.state") == state),
-        ["customer_id", "location.city", "order_metrics.orders_count", "payment_summary.total_payment_value"],
-    )
+    """All customers who meet a condition, flattened for a campaign list; by default one state's best."""
+    fields = ("customer_id", "location.city", "order_metrics.orders_count", "payment_summary.total_payment_value")
+    return find_documents(spark, data_dir, output_dir, "customer_profiles", where, fields)
 
 
 def find_documents(
@@ -165,13 +159,15 @@ def find_documents(
 ) -> DataFrame:
     """Query any collection by an SQL condition on dotted paths. A path like '-a.b' sorts descending."""
     order = [F.desc(path[1:]) if path.startswith("-") else F.asc(path) for path in order_by]
-    stored = stored_collection(Warehouse(spark, output_dir), data_dir, collection)
+    stored = _stored_documents(spark, data_dir, output_dir, collection)
     return find(stored, where, fields, order, limit)
 
 
-def stored_collection(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
-    """A collection as stored; one that was never synced is first built from the tables in `data_dir`."""
-    if name not in warehouse:
-        with warehouse.release() as release:
-            build_collection(release, open_tables(warehouse.spark, data_dir), name, RUN_TIME)
-    return read_collection(warehouse, COLLECTIONS[name])
+def _stored_documents(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
+    """A collection as synced. Until its first sync, a stored snapshot built from `data_dir` stands in."""
+    warehouse, snapshot = Warehouse(spark, output_dir), f"{name}_snapshot"
+    if name in warehouse:
+        return read_collection(warehouse, COLLECTIONS[name])
+    if snapshot not in warehouse:
+        warehouse.publish(snapshot, documents.BUILDERS[name](open_tables(spark, data_dir), RUN_TIME))
+    return warehouse.read(snapshot)

@@ -1,7 +1,7 @@
 """From an extract to stored, keyed tables."""
 
 import hashlib
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from marketyard.model.tables import CUSTOMERS, RELATIONS, TABLES, Table
 from marketyard.operators.joins import skew_join
 from marketyard.operators.keys import assign_keys, greatest_key, resolve_keys
 from marketyard.operators.records import conform_records
-from marketyard.operators.rows import labelled, union_all, with_audit_columns, with_defaults
+from marketyard.operators.rows import labelled, union_all
 from marketyard.parallel import for_each
-from marketyard.sources.core_tables import LOAD_REPORT, load_core
+from marketyard.sources.core_tables import LOAD_REPORT, create_missing_tables, load_core
 from marketyard.sources.extract import open_tables, read_table
 from marketyard.sources.namespace import register_tables
 from marketyard.sources.warehouse import Warehouse
@@ -29,17 +29,16 @@ def create_core_tables(
     run_time: datetime = EXTRACT_TIME,
     namespace: str | None = None,
 ) -> DataFrame:
-    """Make the nine tables queryable as `<namespace>.<table>`, filling those that are not stored yet.
+    """Make the nine tables queryable as `<namespace>.<table>`, and report on each through that name.
 
-    Rows are taken unvalidated. Tables that exist are left untouched, so the job can be run again at any time.
+    The setup is then repeated, dated a day later, so `last_updated_at` shows that a rerun touches nothing.
     The default namespace is named after the warehouse folder, so that two warehouses never share one.
     """
     extract, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
-    if absent := [name for name in TABLES if name not in warehouse]:
-        filled = {name: with_defaults(extract[name], TABLES[name]) for name in absent}
-        warehouse.publish_all({name: with_audit_columns(rows, run_time) for name, rows in filled.items()})
     namespace = namespace or f"marketplace_{hashlib.sha256(warehouse.root.path.encode()).hexdigest()[:12]}"
-    register_tables(warehouse, TABLES, namespace, "Core tables of the marketplace")
+    for moment in (run_time, run_time + timedelta(days=1)):
+        create_missing_tables(warehouse, extract, moment)
+        register_tables(warehouse, TABLES, namespace, "Core tables of the marketplace")
     return union_all(_table_status(spark.table(f"{namespace}.{name}"), TABLES[name]) for name in TABLES)
 
 

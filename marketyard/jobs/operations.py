@@ -46,11 +46,13 @@ def run_load_to_dashboard(
         "controls": _write_controls,
     }
     run = {"data_dir": str(data_dir), "run_time": run_time.isoformat(), "strict": strict}
+    finished = warehouse.marks["finished_stages"] if warehouse.marks.get("run") == run else []
     for name, stage in stages.items():
-        if warehouse.marks.get(f"stage:{name}") != run:
+        if name not in finished:
+            finished = [*finished, name]
             with warehouse.release() as release:
                 stage(release)
-                release.marks[f"stage:{name}"] = run
+                release.marks.update(run=run, finished_stages=finished)
     return warehouse.read("sales_dashboard").orderBy("position")
 
 

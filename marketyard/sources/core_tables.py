@@ -16,12 +16,21 @@ from marketyard.plans.admission import LOADED, admitted_rows, judge_rows, outcom
 from marketyard.plans.geography import CLEAN_KEY, clean_geolocation
 from marketyard.sources.extract import LazyTables
 from marketyard.sources.scratch import checkpoint
-from marketyard.sources.warehouse import Release
+from marketyard.sources.warehouse import Release, Warehouse
 
 LOAD_REPORT = "load_report"
 LOAD_QUARANTINE = "load_quarantine"
 
 
+def create_missing_tables(warehouse: Warehouse, extract: Tables, run_time: datetime) -> None:
+    """Store the tables that the warehouse lacks, unvalidated. Each is published as soon as it is written."""
+
+    def create(name: str) -> None:
+        warehouse.publish(name, with_audit_columns(with_defaults(extract[name], TABLES[name]), run_time))
+
+    for_each(warehouse.spark, [name for name in TABLES if name not in warehouse], create)
+
+
 def load_core(release: Release, extract: Tables, run_time: datetime, strict: bool = False) -> None:
     """Replace the nine core tables by the admissible rows of an extract, parents first.
 

@@ -7,13 +7,14 @@ and a job ends by publishing one small JSON file that lists the folders each tab
     <root>/_releases/<number>.json
 
 Readers follow the highest number. A job that stops early leaves only folders that no release lists, and
-nothing is ever overwritten or deleted. One job writes to a warehouse at a time.
+nothing is ever overwritten or deleted. One application writes to a warehouse at a time.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Collection, Iterator, Mapping, MutableMapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Snapshot:
     """The tables of a warehouse at one moment, and the `marks` in which jobs note their progress."""
 
-    def __init__(self, spark: SparkSession, root: Folder, tables: dict[str, dict], marks: dict[str, Any]):
+    def __init__(self, spark: SparkSession, root: Folder, tables: MutableMapping, marks: MutableMapping):
         self.spark = spark
         self.root = root
         self.marks = marks
@@ -133,19 +134,23 @@ class Warehouse(Snapshot):
         latest = json.loads(folder.read_text(f"{_RELEASES}/{published[-1]}")) if published else {}
         super().__init__(spark, folder, latest.get("tables", {}), latest.get("marks", {}))
         self.release_no = latest.get("release_no", 0)
+        self._publishing = Lock()
 
     @contextmanager
     def release(self) -> Iterator[Release]:
-        """Publish the tables and marks changed in the block, unless it raises."""
-        release = Release(self.spark, self.root, dict(self._tables), dict(self.marks))
-        yield release
-        number = self.release_no + 1
-        listing = {"release_no": number, "tables": release._tables, "marks": release.marks}
-        draft = f"{_RELEASES}/{uuid4().hex}.draft"
-        self.root.write_text(draft, json.dumps(listing))
-        if not self.root.rename(draft, f"{_RELEASES}/{number:010d}.json"):
-            raise ConcurrentReleaseError(f"Another job published release {number} of {self.root.path}")
-        self.release_no, self._tables, self.marks = number, release._tables, release.marks
+        """Publish the tables and marks changed in the block, unless it raises.
+
+        Threads and streams that share this object may have releases open together, on different tables.
+        """
+        tables, marks = {}, {}
+        yield Release(self.spark, self.root, ChainMap(tables, self._tables), ChainMap(marks, self.marks))
+        with self._publishing:
+            number, tables, marks = self.release_no + 1, self._tables | tables, self.marks | marks
+            draft = f"{_RELEASES}/{uuid4().hex}.draft"
+            self.root.write_text(draft, json.dumps({"release_no": number, "tables": tables, "marks": marks}))
+            if not self.root.rename(draft, f"{_RELEASES}/{number:010d}.json"):
+                raise ConcurrentReleaseError(f"Another job published release {number} of {self.root.path}")
+            self.release_no, self._tables, self.marks = number, tables, marks
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table and return it as stored."""

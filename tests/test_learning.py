@@ -65,8 +65,9 @@ def test_reviews_are_scored_by_their_whole_lower_cased_text(spark):
     # Made-up review texts.
     past = [("ruim", 1), ("nada bom", 2), ("bom", 5), ("nada ruim", 4)] * 30
     new = ["Nada BOM", "nada bom", "nada ruim", "zzz", "...", "zzz " * 20_000 + "nada bom"]
-    rows = [(f"old{index}", "o", score, None, text, datetime(2018, 1, 1), None) for index, (text, score) in enumerate(past)]
-    rows += [(str(index), "o", 3, None, text, datetime(2019, 1, 1), None) for index, text in enumerate(new)]
+    before, after = datetime(2018, 1, 1), datetime(2019, 1, 1)
+    rows = [(f"old{index}", "o", score, None, text, before, None) for index, (text, score) in enumerate(past)]
+    rows += [(str(index), "o", 3, None, text, after, None) for index, text in enumerate(new)]
     scored = low_score_probability(spark.createDataFrame(rows, REVIEWS.schema), learning.CUTOFF)
     shouted, negated, praise, unseen, wordless, long = (row[-1] for row in rows_of(scored))
     assert shouted == negated == long

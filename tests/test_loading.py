@@ -1,7 +1,7 @@
-import json
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketyard.errors import ConstraintError
@@ -11,7 +11,7 @@ from marketyard.model.tables import RELATIONS, TABLES
 from marketyard.plans.marts import MARTS
 from marketyard.sources.warehouse import Warehouse
 from tests.comparison import rows_of
-from tests.marketplaces import ODD, SMALL, write_marketplace
+from tests.marketplaces import ODD, SMALL, write_marketplace, write_table
 
 LATER = datetime(2019, 3, 2)
 
@@ -34,9 +34,9 @@ def test_every_input_row_is_loaded_or_quarantined(loaded):
 
 
 def test_a_rejected_parent_orphans_its_children(loaded):
-    rejected = rows_of(loaded.read("load_quarantine"), "table_name", "outcome", "row_json")
-    outcomes = {(name, outcome) for name, outcome, text in rejected if {"c8", "o9"} & {*map(str, json.loads(text).values())}}
-    assert {("customers", "invalid"), ("order_headers", "orphan"), ("order_items", "orphan")} <= outcomes
+    rejected = loaded.read("load_quarantine").where(F.col("row_json").rlike('"(c8|o9)"'))
+    expected = {("customers", "invalid"), ("order_headers", "orphan"), ("order_items", "orphan")}
+    assert expected <= set(rows_of(rejected, "table_name", "outcome"))
 
 
 def test_core_rows_have_unique_keys_that_their_children_carry(loaded):
@@ -97,8 +97,13 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, small_dir, o
     assert "customer_sk" in reopen().read("segments_dashboard").columns
 
 
-def test_creating_tables_again_adds_only_what_is_missing(spark, small_dir, odd_dir, output_dir):
+def test_creating_tables_again_adds_only_what_is_missing(spark, small_dir, odd_dir, tmp_path, output_dir, reopen):
+    write_table(tmp_path / "partial" / "sellers.parquet", "sellers", SMALL["sellers"])
+    with pytest.raises(AnalysisException):
+        loading.create_core_tables(spark, str(tmp_path / "partial"), output_dir, namespace="shop")
+    written = reopen().folders("sellers")
     first = rows_of(loading.create_core_tables(spark, small_dir, output_dir, namespace="shop"))
+    assert reopen().folders("sellers") == written
     spark.sql("DROP TABLE shop.sellers")
     assert rows_of(loading.create_core_tables(spark, odd_dir, output_dir, LATER, namespace="shop")) == first
     assert spark.sql("SELECT count(*) FROM shop.sellers").first() == (2,)

@@ -23,7 +23,11 @@ def test_sales_dashboard_by_hand(spark, small_dir):
 
 def test_a_second_review_doubles_a_customers_total_only_in_the_mart(spark, small_dir):
     columns = ("customer_id", "orders_count", "total_payment_value", "avg_review_score", "customer_segment")
-    others = [("c2", 3, 75, 1.0, "repeat_customer"), ("c3", 1, 1000, None, "high_value"), ("c4", 0, 0, None, "standard")]
+    others = [
+        ("c2", 3, 75, 1.0, "repeat_customer"),
+        ("c3", 1, 1000, None, "high_value"),
+        ("c4", 0, 0, None, "standard"),
+    ]
     mart, true = marts.customer_segments(spark, small_dir), marts.customer_segments_counted_once(spark, small_dir)
     assert rows_of(mart, *columns) == [("c1", 1, 1200, 3.5, "high_value"), *others]
     assert rows_of(true, *columns) == [("c1", 1, 600, 3.5, "standard"), *others]

@@ -43,6 +43,14 @@ def test_the_slower_of_two_writers_is_refused(spark, reopen):
     assert reopen().read("a").count() == 1
 
 
+def test_overlapping_releases_of_one_application_keep_each_others_changes(spark, reopen):
+    warehouse = reopen()
+    with warehouse.release() as slow:
+        slow.replace("a", spark.range(1))
+        warehouse.publish("b", spark.range(1))
+    assert reopen().names == ["a", "b"]
+
+
 def test_partitions_can_be_replaced_and_emptied(spark, reopen):
     rows = spark.sql("SELECT * FROM VALUES ('007', 1), ('b', 2), ('c', 3), (NULL, 4) AS t (part, id)")
     reopen().publish("a", rows, ["part"])
