@@ -14,8 +14,7 @@ def clean_city(city: Column | str) -> Column:
 def trigrams(name: Column | str) -> Column:
     """The distinct runs of three code points in a name padded with two spaces before and one after."""
     padded = F.concat(F.lit("  "), name, F.lit(" "))
-    starts = F.sequence(F.lit(1), F.length(padded) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: padded.substr(start, F.lit(3))))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...)).")))
 
 
 def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:

@@ -2,20 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketyard.errors import ConstraintError
 from marketyard.functions.json_text import at_path, members
 from marketyard.jobs.defaults import RUN_TIME
 from marketyard.model.documents import COLLECTIONS, DIMENSIONS, PRODUCT_CATALOG
 from marketyard.operators.find import find
-from marketyard.operators.validation import is_valid
+from marketyard.operators.rows import labelled, union_all
+from marketyard.parallel import for_each
 from marketyard.plans import document_queries, documents
 from marketyard.plans.document_queries import PAGE_SIZE
 from marketyard.sources.document_store import read_collection
 from marketyard.sources.extract import open_tables
-from marketyard.sources.json_files import from_json_lines, to_json_lines
+from marketyard.sources.json_files import export_documents
 from marketyard.sources.warehouse import Warehouse
 
 CATALOG_EXPORT = "catalog_export"
@@ -62,22 +62,23 @@ def export_catalog_documents(
     """
     described = documents.product_descriptions(open_tables(spark, data_dir), run_time)
     with Warehouse(spark, output_dir).release() as release:
-        release.replace_lines(CATALOG_EXPORT, to_json_lines(described, PRODUCT_CATALOG))
-        exported = from_json_lines(release.read(CATALOG_EXPORT), PRODUCT_CATALOG)
-        if invalid := exported.where(~is_valid()).select("product_id", "violations").first():
-            raise ConstraintError(f"The export holds an invalid document: {invalid}")
+        return export_documents(release, CATALOG_EXPORT, described, PRODUCT_CATALOG, _catalog_contents())
 
-    document = F.col("document")
-    optional = ["category.name", *(f"dimensions.{name}" for name in DIMENSIONS)]
-    return exported.select(
-        "product_id",
-        F.col("category.name").alias("category_name"),
-        "category.translated_name",
-        "dimensions.weight_g",
-        "photos",
-        F.size(members(at_path(document, "specifications"))).alias("specification_keys"),
-        sum(F.is_variant_null(at_path(document, path)).cast("int") for path in optional).alias("null_fields"),
-    )
+
+def export_document_collections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all five collections as JSON load files, `<collection>_export`, and count what reads back."""
+    warehouse = Warehouse(spark, output_dir)
+
+    def export(name: str) -> DataFrame:
+        stored = _stored_documents(warehouse, data_dir, name)
+        exported = export_documents(release, f"{name}_export", stored, COLLECTIONS[name], ["updated_at"])
+        return labelled(
+            exported.agg(F.count("*").alias("document_count"), F.max("updated_at").alias("last_updated_at")),
+            collection_name=name,
+        )
+
+    with warehouse.release() as release:
+        return union_all(for_each(spark, COLLECTIONS, export).values())
 
 
 def catalog_by_category(
@@ -88,7 +89,7 @@ def catalog_by_category(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """The first page of the catalog in one English category."""
-    catalog = _stored_documents(spark, data_dir, output_dir, "product_catalog")
+    catalog = _stored_documents(Warehouse(spark, output_dir), data_dir, "product_catalog")
     return document_queries.catalog_by_category(catalog, category, limit)
 
 
@@ -96,7 +97,7 @@ def top_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = PAGE_SIZE
 ) -> DataFrame:
     """The customers who paid most."""
-    profiles = _stored_documents(spark, data_dir, output_dir, "customer_profiles")
+    profiles = _stored_documents(Warehouse(spark, output_dir), data_dir, "customer_profiles")
     return document_queries.top_customers(profiles, limit)
 
 
@@ -108,7 +109,7 @@ def sellers_in_state(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """The first page of the sellers of one state."""
-    sellers = _stored_documents(spark, data_dir, output_dir, "seller_performance")
+    sellers = _stored_documents(Warehouse(spark, output_dir), data_dir, "seller_performance")
     return document_queries.sellers_in_state(sellers, state, limit)
 
 
@@ -120,7 +121,7 @@ def top_places_in_state(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """The cities of one state whose customers paid most."""
-    places = _stored_documents(spark, data_dir, output_dir, "geo_analytics")
+    places = _stored_documents(Warehouse(spark, output_dir), data_dir, "geo_analytics")
     return document_queries.top_places_in_state(places, state, limit)
 
 
@@ -132,7 +133,7 @@ def low_score_reviews(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """The first page of reviews by dissatisfied buyers."""
-    reviews = _stored_documents(spark, data_dir, output_dir, "review_documents")
+    reviews = _stored_documents(Warehouse(spark, output_dir), data_dir, "review_documents")
     return document_queries.low_score_reviews(reviews, max_score, limit)
 
 
@@ -159,15 +160,29 @@ def find_documents(
 ) -> DataFrame:
     """Query any collection by an SQL condition on dotted paths. A path like '-a.b' sorts descending."""
     order = [F.desc(path[1:]) if path.startswith("-") else F.asc(path) for path in order_by]
-    stored = _stored_documents(spark, data_dir, output_dir, collection)
+    stored = _stored_documents(Warehouse(spark, output_dir), data_dir, collection)
     return find(stored, where, fields, order, limit)
 
 
-def _stored_documents(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
+def _catalog_contents() -> list[Column | str]:
+    document = F.col("document")
+    optional = ["category.name", *(f"dimensions.{name}" for name in DIMENSIONS)]
+    return [
+        "product_id",
+        F.col("category.name").alias("category_name"),
+        "category.translated_name",
+        "dimensions.weight_g",
+        "photos",
+        F.size(members(at_path(document, "specifications"))).alias("specification_keys"),
+        sum(F.is_variant_null(at_path(document, path)).cast("int") for path in optional).alias("null_fields"),
+    ]
+
+
+def _stored_documents(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     """A collection as synced. Until its first sync, a stored snapshot built from `data_dir` stands in."""
-    warehouse, snapshot = Warehouse(spark, output_dir), f"{name}_snapshot"
     if name in warehouse:
         return read_collection(warehouse, COLLECTIONS[name])
+    snapshot = f"{name}_snapshot"
     if snapshot not in warehouse:
-        warehouse.publish(snapshot, documents.BUILDERS[name](open_tables(spark, data_dir), RUN_TIME))
+        warehouse.publish(snapshot, documents.BUILDERS[name](open_tables(warehouse.spark, data_dir), RUN_TIME))
     return warehouse.read(snapshot)

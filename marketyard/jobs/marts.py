@@ -4,9 +4,7 @@ from collections import ChainMap
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketyard.functions.times import purchase_month
 from marketyard.operators.constraints import require_unique
 from marketyard.operators.rows import Tables
 from marketyard.parallel import for_each
@@ -108,8 +106,7 @@ def refresh_sales_mart_incrementally(
         # At most one row per calendar month.
         months = [row.sales_month for row in affected_months(moves, applied).collect()]
         if months:
-            affected = F.coalesce(purchase_month().isin(*filter(None, months)), F.lit(None in months))
-            changed = ChainMap({"order_headers": moved_orders(orders, moves).where(affected)}, tables)
+            changed = ChainMap({"order_headers": moved_orders(orders, moves, months)}, tables)
             rewritten = balanced(marts.sales_by_category_monthly(changed), "sales_month")
             release.replace_partitions(MONTHLY_SALES, rewritten, "sales_month", months)
     return warehouse.read(MONTHLY_SALES)

@@ -1,7 +1,8 @@
 """What each job must return with its default arguments, stated independently in DuckDB SQL.
 
 `<job>.sql` reads the tables and feeds as views of the same names. It favours the obvious formulation over the
-fast one. `{{name}}` stands for the query in another file of this folder.
+fast one. `{{name}}` stands for the query in another file of this folder. The profiles derive their rows from
+the cells, so they leave out empty tables, which the jobs list.
 """
 
 import re

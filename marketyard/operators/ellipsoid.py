@@ -22,6 +22,7 @@ MAX_STEPS = 300
 _STRETCH = 2 / 3**0.5
 _SQUEEZE = 2 / 3 - _STRETCH
 _LOCAL_TOLERANCE = 1e-6
+_POINTS_PER_PIECE = 12_000
 
 
 def start(x: Values, y: Values, distance: Values) -> dict[str, Values]:
@@ -56,7 +57,12 @@ def step(
 
 
 def solve_batch(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
-    """The geometric medians of a batch of point lists, all searched in step."""
+    """The geometric medians of a batch of point lists, worked off in pieces that stay in the CPU cache."""
+    pieces = xs.map(len).cumsum() // _POINTS_PER_PIECE
+    return pd.concat([_solve(part, ys[part.index]) for _, part in xs.groupby(pieces)], ignore_index=True)
+
+
+def _solve(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
     sizes = xs.map(len).to_numpy()
     firsts = np.cumsum(sizes) - sizes
     point_x, point_y = np.concatenate(xs.to_numpy()), np.concatenate(ys.to_numpy())

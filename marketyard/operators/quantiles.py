@@ -25,22 +25,25 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: M
     values = values.withColumn("block", F.expr(_BLOCK))
     ranks = {name: f"(total - 1) * double({share})" for name, share in quantiles.items()}
 
-    group = Window.partitionBy(*by)
-    running = {"reached": F.sum("count").over(group.orderBy("block")), "total": F.sum("count").over(group)}
+    running = {"reached": _running_count(by, "block"), "total": F.sum("count").over(Window.partitionBy(*by))}
     blocks = values.groupBy(*by, "block").count().withColumns(running)
     needed = " OR ".join(_holds(f"{side}({rank})") for rank in ranks.values() for side in ("floor", "ceil"))
     wanted = materialize(blocks.where(needed).selectExpr(*by, "block", "reached - count AS skipped", "total"))
 
-    in_block = Window.partitionBy(*by, "block").orderBy("value")
     ranked = (
         skew_join(values, wanted, [*by, "block"], "inner", nulls_match=True)
         .groupBy(*wanted.columns, "value")
         .count()
-        .withColumn("reached", F.col("skipped") + F.sum("count").over(in_block))
+        .withColumn("reached", F.col("skipped") + _running_count([*by, "block"], "value"))
     )
     return ranked.groupBy(*by).agg(*(_interpolate(rank).alias(name) for name, rank in ranks.items()))
 
 
+def _running_count(within: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("count").over(so_far)
+
+
 def _holds(index: str) -> str:
     """Whether the last `count` of the first `reached` sorted values include the one at `index`."""
     return f"{index} BETWEEN reached - count AND reached - 1"

@@ -64,12 +64,15 @@ def with_audit_columns(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumns({"created_at": created, "updated_at": now})
 
 
+def all_tasks(rows: DataFrame) -> int:
+    """The session's shuffle width. Naming it stops Spark from merging partitions that are small but laborious."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = _REPEATS_PER_CHUNK) -> DataFrame:
     """Repeat each row as often as its column `times` says, spreading a large count over many tasks."""
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))
     chunks = rows.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
-    # An explicit number stops adaptive execution from merging these few but fertile rows again.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeats = F.sequence(F.lit(1), F.least(F.col(times) - F.col("_start"), F.lit(chunk)))
-    spread = chunks.repartition(tasks, *chunks.columns)
+    spread = chunks.repartition(all_tasks(rows), *chunks.columns)
     return spread.withColumn("_repeat", F.explode(repeats)).drop(times, "_start", "_repeat")

@@ -1,5 +1,8 @@
 """Which months of the sales mart are affected when orders are deleted or their purchase time is corrected."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +42,10 @@ def affected_months(moves: DataFrame, applied: DataFrame) -> DataFrame:
     return differing.selectExpr(months).distinct()
 
 
-def moved_orders(orders: DataFrame, moves: DataFrame) -> DataFrame:
-    """The orders that remain, those that were moved dated to the start of their new month."""
+def moved_orders(orders: DataFrame, moves: DataFrame, months: Collection[date | None]) -> DataFrame:
+    """The orders that lie in `months` after the moves. A moved one is dated to the start of its new month."""
     remaining = orders.join(moves, "order_id", "left").where("deleted IS NOT TRUE")
     purchase = F.coalesce(F.col("new_month").cast(TIME), "order_purchase_timestamp")
-    return remaining.withColumn("order_purchase_timestamp", purchase).select(orders.columns)
+    month = purchase_month()
+    in_months = F.when(month.isNull(), None in months).otherwise(month.isin([each for each in months if each]))
+    return remaining.withColumn("order_purchase_timestamp", purchase).where(in_months).select(orders.columns)

@@ -1,26 +1,49 @@
 """Documents as lines of JSON, the form in which a document store loads them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType
 
+from marketyard.errors import ConstraintError
 from marketyard.functions.json_text import write_date
 from marketyard.model.documents import Collection
 from marketyard.operators.rows import labelled
-from marketyard.operators.validation import check_feed, typed_fields
+from marketyard.operators.validation import check_feed, is_valid, typed_fields
+from marketyard.sources.scratch import checkpoint
+from marketyard.sources.warehouse import Release
+
+
+def export_documents(
+    release: Release, name: str, documents: DataFrame, collection: Collection, report: Sequence[Column | str]
+) -> DataFrame:
+    """Write documents as load files, and return the columns `report` of each as it reads back.
+
+    Raises, so that nothing is published, if a line is not a valid document of the collection.
+    """
+    release.replace_lines(name, to_json_lines(documents, collection))
+    read_back = checkpoint(from_json_lines(release.read(name), collection).select(*report, "violations"))
+    if invalid := read_back.where(~is_valid()).first():
+        raise ConstraintError(f"{name} holds an invalid document: {invalid}")
+    return read_back.drop("violations")
 
 
 def to_json_lines(documents: DataFrame, collection: Collection) -> DataFrame:
-    """Each document as a one-line `body`, with nulls written out and times as document dates."""
-    typed = [field for field in documents.schema if field.name not in collection.json_text]
+    """Each document as a one-line `body`, with nulls written out and times as document dates.
+
+    A stored document that came with a body of its own is written as it came.
+    """
+    typed = [field for field in documents.schema if field.name in set(collection.columns) - set(collection.json_text)]
     members = F.struct(*(_json_value(F.col(field.name), field.dataType).alias(field.name) for field in typed))
     body = F.to_json(members, {"ignoreNullFields": "false"})
-    # Free-form objects are spliced in as written, so no digit is lost. Valid JSON has line breaks only
-    # between tokens, where spaces do as well.
+    # Free-form objects are spliced in as written, so no digit is lost.
     for name in collection.json_text:
-        embedded = [F.lit(f',"{name}":'), F.translate(name, "\r\n", "  "), F.lit("}")]
-        body = F.concat(F.regexp_replace(body, r"\}\z", ""), *embedded)
-    return documents.select(body.alias("body"))
+        body = F.concat(F.regexp_replace(body, r"\}\z", f',"{name}":'), name, F.lit("}"))
+    if "body" in documents.columns:
+        body = F.coalesce("body", body)
+    # Valid JSON has line breaks only between tokens, where spaces do as well.
+    return documents.select(F.regexp_replace(body, r"[\r\n]", " ").alias("body"))
 
 
 def from_json_lines(lines: DataFrame, collection: Collection) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from marketyard.functions.times import clock, month_text
+from marketyard.operators.rows import all_tasks
 from marketyard.sources.warehouse import Warehouse
 
 
@@ -87,7 +88,9 @@ class Shards:
         """Replace the table, and return it as stored, with each row's `bucket`."""
         bucket = F.pmod(F.xxhash64(self.hashed), F.lit(self.buckets)).cast("int")
         folders = {"shard": _folder_name(F.col(self.prefix)), "bucket": bucket}
-        placed = balanced(rows.withColumns(folders), *folders)
+        # Equal ranges share out both the rows of a large folder and the files of many small ones.
+        order = [*folders, self.hashed]
+        placed = rows.withColumns(folders).repartitionByRange(all_tasks(rows), *order).sortWithinPartitions(*order)
         return warehouse.publish(self.table, placed, list(folders)).drop("shard")
 
     def read(self, warehouse: Warehouse, value: str | None) -> DataFrame:

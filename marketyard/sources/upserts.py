@@ -5,9 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketyard.operators.ranking import latest_per_key
-from marketyard.sources.warehouse import Release, Snapshot
-
-_MAX_FOLDERS = 32
+from marketyard.sources.warehouse import MAX_FOLDERS, Release, Snapshot
 
 
 @dataclass(frozen=True)
@@ -46,4 +44,4 @@ class UpsertTable:
 
     def _needs_rewrite(self, stored: Snapshot) -> bool:
         base, *pending = (stored.root.usage(folder).bytes for folder in stored.folders(self.name))
-        return sum(pending) >= base or len(pending) + 1 >= _MAX_FOLDERS
+        return sum(pending) >= base or len(pending) + 1 >= MAX_FOLDERS

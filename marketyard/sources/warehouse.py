@@ -25,6 +25,8 @@ from marketyard.parallel import for_each
 from marketyard.sources.files import Folder, Usage
 from marketyard.sources.scratch import new_folder
 
+MAX_FOLDERS = 32
+
 _RELEASES = "_releases"
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -57,7 +59,7 @@ class Snapshot:
         """A table, or some of its folders, as it is now. Later releases do not affect the DataFrame."""
         schema = self.schema(name)
         reader = self.spark.read.format(self._entry(name)["format"]).schema(schema)
-        paths = [self.root / folder for folder in folders or self.folders(name)]
+        paths = [self.root / folder for folder in (self.folders(name) if folders is None else folders)]
         rows = reader.load(paths, basePath=self.root / name)
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
@@ -87,12 +89,19 @@ class Release(Snapshot):
         for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table, creating it if need be."""
+        """Add rows to an unpartitioned table, creating it if need be.
+
+        When a table has too many folders, the smaller half of them is rewritten along with the new rows.
+        """
         if name not in self:
             self.replace(name, rows)
             return
-        rows = self.read(name).limit(0).unionByName(rows)
-        self._list(name, rows, [*self.folders(name), self._write(name, rows)])
+        kept, merged = self.folders(name), []
+        if len(kept) >= MAX_FOLDERS:
+            merged = sorted(kept, key=lambda folder: self.root.usage(folder).bytes)[: len(kept) // 2]
+            kept = [folder for folder in kept if folder not in merged]
+        rows = self.read(name, merged).unionByName(rows)
+        self._list(name, rows, [*kept, self._write(name, rows)])
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables, writing them side by side."""
@@ -148,7 +157,7 @@ class Warehouse(Snapshot):
             number, tables, marks = self.release_no + 1, self._tables | tables, self.marks | marks
             draft = f"{_RELEASES}/{uuid4().hex}.draft"
             self.root.write_text(draft, json.dumps({"release_no": number, "tables": tables, "marks": marks}))
-            if not self.root.rename(draft, f"{_RELEASES}/{number:010d}.json"):
+            if not self.root.rename(draft, _release_file(number)):
                 raise ConcurrentReleaseError(f"Another job published release {number} of {self.root.path}")
             self.release_no, self._tables, self.marks = number, tables, marks
 
@@ -163,13 +172,18 @@ class Warehouse(Snapshot):
         with self.release() as release:
             release.replace_all(tables)
 
-    def unused_folders(self) -> list[str]:
-        """Paths that the latest release does not use, for a retention job to remove once nothing runs."""
+    def unused_paths(self) -> list[str]:
+        """Older releases and the folders that only they list, for a retention job to remove while nothing runs."""
         used = {"/".join(folder.split("/")[:2]) for name in self.names for folder in self.folders(name)}
+        used.add(_release_file(self.release_no))
         written = [
             f"{name}/{entry}"
             for name in self.root.names_in("")
             for entry in self.root.names_in(name)
-            if entry.startswith(f"{_WRITE_ID}=")
+            if name == _RELEASES or entry.startswith(f"{_WRITE_ID}=")
         ]
-        return [self.root / folder for folder in written if folder not in used]
+        return [self.root / path for path in written if path not in used]
+
+
+def _release_file(number: int) -> str:
+    return f"{_RELEASES}/{number:010d}.json"

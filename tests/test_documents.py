@@ -83,6 +83,9 @@ def test_a_built_document_replaces_even_a_newer_one_and_a_rerun_changes_none(spa
     catalog = read_collection(reopen(), PRODUCT_CATALOG).where("product_id IN ('p3', 'ghost')")
     assert rows_of(catalog, "product_id", "year(updated_at)") == [("ghost", 2018), ("p3", 2019)]
 
+    exported = documents.export_document_collections(spark, "/no/tables/here", output_dir)
+    assert rows_of(exported, "collection_name", "document_count") == rows_of(report, "collection_name", "stored_after")
+
 
 def test_built_documents_that_break_the_validator_are_not_stored(spark, small_dir, reopen):
     reviews = documents.build_review_documents(spark, small_dir).withColumn("review_score", F.col("review_score") + 1)

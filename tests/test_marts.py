@@ -70,6 +70,13 @@ def test_incremental_refresh_follows_a_growing_log_and_spares_other_months(spark
     assert refresh(moved, moved_again) == second
 
 
+def test_incremental_refresh_of_the_undated_orders_alone(spark, tmp_path):
+    undated = {"order_headers": [("o1", "c1"), ("o2", "c2")]}
+    deletion = {"row_changes": [change(1, "order_headers", "delete", "o2")]}
+    mart = marts.refresh_sales_mart_incrementally(spark, write_marketplace(tmp_path, SMALL | undated | deletion))
+    assert rows_of(mart, "sales_month", "gross_sales") == [(None, 580)]
+
+
 def test_dimensions_combine(spark, small_dir):
     sales = reports.sales_by_dimension(spark, small_dir, ("state+month",))
     expected = [("?|2019-01", 990), ("RJ|2018-02", 70), ("SP|2018-01", 580)]

@@ -32,7 +32,7 @@ def test_replacing_keeps_earlier_readers_and_foreign_files(spark, reopen, output
     assert reopen().publish("a", spark.range(3)).count() == 3
     assert first.count() == 2
     assert foreign.read_text() == "kept"
-    assert reopen().unused_folders() == [reopen().root / first_folder]
+    assert reopen().unused_paths() == [reopen().root / "_releases/0000000001.json", reopen().root / first_folder]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, reopen):
@@ -51,6 +51,17 @@ def test_overlapping_releases_of_one_application_keep_each_others_changes(spark,
     assert reopen().names == ["a", "b"]
 
 
+def test_many_appends_do_not_pile_up_folders(spark, reopen, monkeypatch):
+    monkeypatch.setattr("marketyard.sources.warehouse.MAX_FOLDERS", 4)
+    reopen().publish("a", spark.range(1000))
+    (large,) = reopen().folders("a")
+    for start in range(1000, 1006):
+        with reopen().release() as release:
+            release.append("a", spark.range(start, start + 1))
+    assert len(reopen().folders("a")) <= 4 and large in reopen().folders("a")
+    assert rows_of(reopen().read("a")) == rows_of(spark.range(1006))
+
+
 def test_partitions_can_be_replaced_and_emptied(spark, reopen):
     rows = spark.sql("SELECT * FROM VALUES ('007', 1), ('b', 2), ('c', 3), (NULL, 4) AS t (part, id)")
     reopen().publish("a", rows, ["part"])
