@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketyard.jobs.defaults import EXTRACT_TIME, RUN_TIME
-from marketyard.model.tables import CATEGORIES, CUSTOMERS, ORDER_TIMES, ORDERS, PRODUCTS, SELLERS, Table
+from marketyard.model.tables import CATEGORIES, CUSTOMERS, ORDER_TIMES, ORDERS, PRODUCTS, TABLES, Table
 from marketyard.operators.joins import skew_join
 from marketyard.operators.keys import assign_keys, resolve_keys
 from marketyard.operators.referential import delete_rows, judge_deletes, judge_rekeys, rekey_rows
 from marketyard.operators.rows import labelled, union_all
 from marketyard.operators.updates import apply_updates, judge_updates, requested, with_update_counts
+from marketyard.parallel import for_each
 from marketyard.sources.extract import current_tables, read_table
 from marketyard.sources.scratch import materialize
 from marketyard.sources.warehouse import Warehouse
@@ -109,22 +110,20 @@ def delete_parents_restrict(
     """Delete customers, products and sellers, refusing a whole statement if any of its rows is in use."""
     warehouse = Warehouse(spark, output_dir)
     tables = current_tables(warehouse, data_dir, extracted_at)
-    changes = read_table(spark, data_dir, "row_changes")
-    parents, request = (CUSTOMERS, PRODUCTS, SELLERS), ["statement_id", "table_name"]
-    keys = materialize(
-        union_all(
-            labelled(judge_deletes(tables, each, requested(changes, each, "delete")), table_name=each.name)
-            for each in parents
-        )
-    )
-    blocked = F.col("blocking_rows") > 0
-    allowed = skew_join(keys, keys.where(blocked).select(request).distinct(), request, "left_anti")
-    changed = {"blocked_deletes": keys.where(blocked).drop("known")}
-    for each in parents:
-        changed |= delete_rows(tables, each, allowed.where(F.col("table_name") == each.name), run_time)
-    warehouse.publish_all(changed)
-
-    return keys.groupBy(*request).agg(
+    changes, blocked = read_table(spark, data_dir, "row_changes"), F.col("blocking_rows") > 0
+
+    def delete_from(name: str) -> DataFrame:
+        table = TABLES[name]
+        requests = materialize(requested(changes, table, "delete").select("statement_id", "row_key"))
+        keys = materialize(judge_deletes(tables, table, requests))
+        refused = keys.where(blocked).select("statement_id").distinct()
+        release.replace_all(delete_rows(tables, table, skew_join(keys, refused, "statement_id", "left_anti"), run_time))
+        return labelled(keys, table_name=name)
+
+    with warehouse.release() as release:
+        judged = union_all(for_each(spark, ("customers", "products", "sellers"), delete_from).values())
+        release.replace("blocked_deletes", judged.where(blocked).drop("known"))
+    return judged.groupBy("statement_id", "table_name").agg(
         F.count("*").alias("requested_keys"),
         F.count_if("known").alias("known_keys"),
         F.count_if(blocked).alias("blocked_keys"),

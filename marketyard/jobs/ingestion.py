@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketyard.functions.measures import money_sum
 from marketyard.jobs.defaults import EXTRACT_TIME, RUN_TIME
-from marketyard.model.tables import ITEMS, ORDER_TIMES, ORDERS, PAYMENTS, REVIEWS
+from marketyard.model.tables import ITEMS, ORDER_TIMES, ORDERS, PAYMENTS, REVIEWS, Table
 from marketyard.operators.joins import flag_known, skew_join
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.records import ORIGIN, conform_records, judge_duplicates, judge_records
@@ -22,7 +22,7 @@ PAYMENT_FILES = "payment_files"
 
 def read_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage delivered reviews as typed rows, and keep the malformed records as they came."""
-    records = checkpoint(conform_records(read_table(spark, data_dir, "csv_records"), REVIEWS))
+    records = checkpoint(_delivered(spark, data_dir, REVIEWS))
     warehouse = Warehouse(spark, output_dir)
     warehouse.publish_all(
         {
@@ -37,13 +37,13 @@ def read_review_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def parse_order_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five times of each well-formed order record, and how many of them could not be read."""
-    records = conform_records(read_table(spark, data_dir, "csv_records"), ORDERS).where("NOT malformed")
+    records = _delivered(spark, data_dir, ORDERS).where("NOT malformed")
     return records.selectExpr("record_id", "order_id", *ORDER_TIMES, "size(bad_columns) AS unparsed_count")
 
 
 def conform_item_records(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each well-formed item record in the table's types, with the columns whose values did not fit."""
-    records = conform_records(read_table(spark, data_dir, "csv_records"), ITEMS).where("NOT malformed")
+    records = _delivered(spark, data_dir, ITEMS).where("NOT malformed")
     return with_audit_columns(records.select("record_id", *ITEMS.columns, "bad_columns"), run_time)
 
 
@@ -60,7 +60,7 @@ def load_payment_files_all_or_nothing(
     """
     warehouse = Warehouse(spark, output_dir)
     tables = current_tables(warehouse, data_dir, extracted_at)
-    records = read_table(spark, data_dir, "csv_records")
+    records = _delivered(spark, data_dir, PAYMENTS)
     if PAYMENT_FILES in warehouse:
         seen = warehouse.read(PAYMENT_FILES).select("file_name")
         records = skew_join(records, seen, "file_name", "left_anti")
@@ -86,7 +86,7 @@ def merge_order_files(
     """Merge the last sound record of each delivered order into the orders, and tell the `action` on each."""
     warehouse = Warehouse(spark, output_dir)
     tables = current_tables(warehouse, data_dir, extracted_at)
-    judged = checkpoint(judge_records(read_table(spark, data_dir, "csv_records"), ORDERS, tables))
+    judged = checkpoint(judge_records(_delivered(spark, data_dir, ORDERS), ORDERS, tables))
     sound = judged.where("fault IS NULL").select("received_at", "record_id", *ORDERS.flat_columns)
     winners = materialize(latest_per_key(sound, ORDERS.key, ["received_at", "record_id"]))
     actions = flag_known(winners, tables[ORDERS.name], "order_id", "resent").selectExpr(
@@ -101,6 +101,10 @@ def merge_order_files(
     return merged.fillna({"action": "kept"}).select(*ORDERS.flat_columns, "action", "updated_at")
 
 
+def _delivered(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return conform_records(read_table(spark, data_dir, "csv_records"), table)
+
+
 def _file_verdicts(judged: DataFrame) -> DataFrame:
     loaded = F.count("fault") == 0
     first_bad = F.min(F.when(F.isnotnull("fault"), F.struct("line_no", "record_id", "fault")))

@@ -11,9 +11,10 @@ from marketyard.functions.times import clock
 from marketyard.learning.classifier import with_probability
 from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import Tables
+from marketyard.plans.activity import with_customer
 from marketyard.plans.delivery import days_late
-from marketyard.plans.geography import located, shipping_km, zip_positions
-from marketyard.sources.scratch import checkpoint
+from marketyard.plans.geography import with_shipping_km
+from marketyard.sources.scratch import checkpoint, materialize
 
 _FOLDS = 5
 # A track record is drawn towards the average as if it began with this many late orders at the usual rate.
@@ -27,18 +28,14 @@ def late_delivery_risk(tables: Tables, cutoff: datetime) -> DataFrame:
     The model learns from orders bought and delivered before the cutoff. It weighs the days promised, the
     distance to the farthest seller, and how often the order's sellers and its calendar month were late.
     """
-    positions = zip_positions(tables["geolocation"])
-    orders = skew_join(_orders(tables, cutoff), located(tables, "customer", positions), "customer_id")
-    orders = checkpoint(orders)
+    orders = checkpoint(with_customer(_orders(tables, cutoff), tables, "customer_zip_code_prefix"))
     usual_rate = orders.agg(F.avg("lesson")).first()[0] or 0.0
 
     shipments = tables["order_items"].select("order_id", "seller_id").dropna().distinct()
     shipments = skew_join(shipments, orders, "order_id", "inner")
-    shipments = _with_track_record(shipments, "seller_id", usual_rate)
-    shipments = skew_join(shipments, located(tables, "seller", positions), "seller_id")
-    worst = shipments.groupBy("order_id").agg(
-        F.max(shipping_km()).alias("km"), F.max("track_record").alias("seller_record")
-    )
+    shipments = _with_track_record(checkpoint(shipments.drop("customer_id")), "seller_id", usual_rate)
+    shipments = with_shipping_km(skew_join(shipments, tables["sellers"], "seller_id"), tables["geolocation"])
+    worst = shipments.groupBy("order_id").agg(F.max("km").alias("km"), F.max("track_record").alias("seller_record"))
 
     features = [
         F.col("promised_days"),
@@ -73,13 +70,14 @@ def _orders(tables: Tables, cutoff: datetime) -> DataFrame:
 def _with_track_record(rows: DataFrame, key: str, usual_rate: float) -> DataFrame:
     """Add the log of actual over expected late orders of the row's `key`.
 
-    A training row sees only the other folds, so its own outcome cannot leak into its feature.
+    A training row sees only the other folds, so its own outcome cannot leak into its feature. A row to score
+    takes the view of an extra, empty fold, and so sees them all.
     """
     views = [
         f"ln(({_PRIOR_LATE_ORDERS} + count_if(fold != {fold} AND lesson = 1))"
         f" / ({_PRIOR_LATE_ORDERS} + count_if(fold != {fold}) * double({usual_rate})))"
         for fold in range(_FOLDS + 1)
     ]
-    records = rows.groupBy(key).agg(F.array(*map(F.expr, views)).alias("records"))
+    records = materialize(rows.groupBy(key).agg(F.array(*map(F.expr, views)).alias("records")))
     record = F.expr(f"records[coalesce(fold, {_FOLDS})]")
     return skew_join(rows, records, key).withColumn("track_record", record).drop("records")

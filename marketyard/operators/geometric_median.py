@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from marketyard.operators import ellipsoid
 from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import union_all
-from marketyard.sources.scratch import checkpoint, materialize
+from marketyard.sources.scratch import materialize
 
 # The solver travels with its tasks, so executors need only NumPy and pandas.
 cloudpickle.register_pickle_by_value(ellipsoid)
@@ -23,7 +23,7 @@ def geometric_medians(
     their medians starts a search whose every step is a distributed aggregate over all of its points.
     """
     points = materialize(points.select(key, "x", "y"))
-    shards = checkpoint(_solve_shards(points, key, shard_size))
+    shards = materialize(_solve_shards(points, key, shard_size))
     small = shards.where("shard IS NULL").drop("shard")
     starts = shards.where("shard IS NOT NULL").groupBy(key).agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
     return union_all([small, *_search_large(points, key, starts, tolerance)])
@@ -49,7 +49,7 @@ def _search_large(points: DataFrame, key: str, pending: DataFrame, tolerance: fl
         distance, slopes = measured["distance"], (measured["slope_x"], measured["slope_y"])
         search = measured if finished else ellipsoid.start(measured["x"], measured["y"], distance)
         moved = [value.alias(name) for name, value in ellipsoid.step(search, distance, *slopes, choose).items()]
-        state = checkpoint(measured.select(key, "points_count", *moved))
+        state = materialize(measured.select(key, "points_count", *moved))
         done = (F.col("best") <= F.col("floor") * (1 + tolerance)) | (len(finished) == ellipsoid.MAX_STEPS)
         result = [key, "points_count", "best_x AS x", "best_y AS y", "best AS mean_distance"]
         finished.append(state.where(done).selectExpr(*result))

@@ -33,6 +33,11 @@ def skew_join(
     return joined.drop(*renamed.values())
 
 
+def named_by(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of `table` whose `column` occurs in `rows`. If those are few, the table is only scanned."""
+    return skew_join(table, rows.select(column).distinct(), column, "left_semi")
+
+
 def flag_known(rows: DataFrame, known: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Add the boolean `flag`: whether the row's key is in `known`, which must hold each key only once."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -34,13 +34,12 @@ def conform_records(records: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def judge_records(records: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """The conformed records of `table`, each with its first `fault`, or null if it has none.
+def judge_records(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """Add to each conformed record of `table` its first `fault`, or null if it has none.
 
     In order: 'malformed', 'type' (a value does not fit), 'missing' (a required value is absent), 'negative',
     'invalid' (another range or state rule is broken) and 'orphan' (it names a row that `parents` lack).
     """
-    rows = conform_records(records, table)
     flags = {f"_has_{each.column}": each for each in relations_from(table) if each.needs_parent}
     for flag, relation in flags.items():
         rows = flag_known(rows, parents[relation.parent.name], relation.column, flag)

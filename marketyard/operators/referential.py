@@ -12,7 +12,7 @@ from marketyard.functions.measures import or_zero
 from marketyard.functions.times import clock
 from marketyard.model.feeds import CHANGE_ORDER
 from marketyard.model.tables import Table, relations_to
-from marketyard.operators.joins import flag_known, skew_join
+from marketyard.operators.joins import flag_known, named_by, skew_join
 from marketyard.operators.keys import identifiers
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.rows import Tables, union_all
@@ -26,9 +26,8 @@ def delete_rows(tables: Tables, table: Table, ids: DataFrame, run_time: datetime
     the parent's surrogate key on it. Restricting relations are the caller's to check with `judge_deletes`.
     """
     column = table.id_column
-    wanted = ids.select(F.col("row_key").alias(column)).distinct()
-    rows = tables[table.name]
-    doomed = materialize(rows.select(identifiers(rows, table)).join(wanted, column, "left_semi"))
+    rows, wanted = tables[table.name], ids.select(F.col("row_key").alias(column))
+    doomed = materialize(named_by(rows.select(identifiers(rows, table)), wanted, column))
     changed = {table.name: skew_join(rows, doomed.select(column), column, "left_anti")}
     for relation in relations_to(table):
         name = relation.child.name
@@ -50,7 +49,8 @@ def judge_deletes(tables: Tables, table: Table, requests: DataFrame) -> DataFram
         if relation.on_delete == "restrict"
     )
     ids = tables[table.name].select(F.col(table.id_column).alias("row_key"))
-    usage = ids.join(references.groupBy("row_key").count(), "row_key", "left")
+    uses = named_by(references, requests, "row_key").groupBy("row_key").count()
+    usage = named_by(ids, requests, "row_key").join(uses, "row_key", "left")
     judged = skew_join(
         requests.select("statement_id", "row_key").distinct(),
         usage.select("row_key", or_zero("count").alias("blocking_rows")),

@@ -14,6 +14,7 @@ from marketyard.operators.proximity import weight_within
 from marketyard.operators.quantiles import exact_quantiles
 from marketyard.operators.rows import Tables, union_all
 from marketyard.operators.similarity import best_matches
+from marketyard.plans.activity import with_customer
 from marketyard.sources.scratch import checkpoint, materialize
 
 ZIP = "zip_code_prefix"
@@ -77,12 +78,12 @@ def distinct_points(geolocation: DataFrame) -> DataFrame:
 
 
 def zip_positions(geolocation: DataFrame) -> DataFrame:
-    """Each zip prefix at the median latitude and longitude of its distinct points, checkpointed for reuse."""
+    """Each zip prefix at the median latitude and longitude of its distinct points."""
     points = materialize(distinct_points(geolocation))
     coordinates = points.selectExpr(ZIP, "posexplode(array(lat, lng)) AS (axis, degrees)")
     medians = exact_quantiles(coordinates, [ZIP, "axis"], "degrees", {"median": 0.5})
     position = [F.min_by("median", "axis").alias("lat"), F.max_by("median", "axis").alias("lng")]
-    return checkpoint(medians.groupBy(ZIP).agg(*position))
+    return materialize(medians.groupBy(ZIP).agg(*position))
 
 
 def zip_median_points(geolocation: DataFrame, tolerance: float) -> DataFrame:
@@ -91,25 +92,19 @@ def zip_median_points(geolocation: DataFrame, tolerance: float) -> DataFrame:
     return geometric_medians(points, ZIP, tolerance).withColumnsRenamed({"x": "lat", "y": "lng"})
 
 
-def located(tables: Tables, party: str, positions: DataFrame) -> DataFrame:
-    """The ID, state, `<party>_lat` and `<party>_lng` of every 'customer' or 'seller'."""
-    zip_prefix, lat, lng = (f"{party}_{name}" for name in (ZIP, "lat", "lng"))
-    placed = skew_join(tables[f"{party}s"], positions.toDF(zip_prefix, lat, lng), zip_prefix)
-    return placed.select(f"{party}_id", f"{party}_state", lat, lng)
-
-
-def shipping_km() -> Column:
-    """The distance from a row's located seller to its located customer."""
-    return great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
+def with_shipping_km(rows: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Add the `km` from the zip prefix of each row's seller to that of its customer, if both have a position."""
+    positions = zip_positions(geolocation)
+    for party in ("seller", "customer"):
+        rows = skew_join(rows, positions.toDF(f"{party}_{ZIP}", f"{party}_lat", f"{party}_lng"), f"{party}_{ZIP}")
+    return rows.withColumn("km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
 
 
 def shipping_lanes(tables: Tables) -> DataFrame:
     """Items, distance and freight for each pair of seller state and customer state."""
-    positions = zip_positions(tables["geolocation"])
-    orders = tables["order_headers"].select("order_id", "customer_id")
-    orders = skew_join(orders, located(tables, "customer", positions), "customer_id", "inner")
-    items = skew_join(tables["order_items"], located(tables, "seller", positions), "seller_id", "inner")
-    shipped = skew_join(items, orders, "order_id", "inner").withColumn("km", shipping_km())
+    orders = with_customer(tables["order_headers"], tables, "customer_state", f"customer_{ZIP}", how="inner")
+    items = skew_join(tables["order_items"], tables["sellers"], "seller_id", "inner")
+    shipped = with_shipping_km(skew_join(items, orders, "order_id", "inner"), tables["geolocation"])
     return shipped.groupBy("seller_state", "customer_state").agg(
         F.count("*").alias("items_count"),
         F.count("km").alias("located_items"),

@@ -30,10 +30,9 @@ def sales_lines(items: DataFrame, tables: Tables, dimensions: Collection[str]) -
     lines = skew_join(items, orders, "order_id", "inner")
     if "category" not in dimensions:
         return lines
-    names = with_english_name(tables["products"], tables).selectExpr(
-        "product_id", "product_category_name_english AS category_name"
-    )
-    return skew_join(lines, names, "product_id").fillna({"category_name": UNKNOWN})
+    lines = skew_join(lines, tables["products"].select("product_id", "product_category_name"), "product_id")
+    category = F.coalesce("product_category_name_english", F.lit(UNKNOWN))
+    return with_english_name(lines, tables).withColumn("category_name", category)
 
 
 def sales_by(tables: Tables, dimensions: Sequence[str]) -> DataFrame:

@@ -16,10 +16,11 @@ from marketyard.model.tables import (
     SELLERS,
     Table,
 )
-from marketyard.operators.joins import flag_known, skew_join
+from marketyard.operators.joins import flag_known, named_by, skew_join
 from marketyard.operators.keys import identifiers
 from marketyard.operators.rows import Tables, union_all
 from marketyard.plans.activity import with_customer
+from marketyard.sources.scratch import materialize
 
 ENTITIES = (ORDERS, CUSTOMERS, ITEMS, PRODUCTS, SELLERS, PAYMENTS, REVIEWS, CATEGORIES)
 WIDE_COLUMNS = list(dict.fromkeys(name for entity in ENTITIES for name in entity.flat_columns))
@@ -40,8 +41,7 @@ def with_parents(rows: DataFrame, tables: Tables, *parents: Table) -> DataFrame:
 def wide_orders(tables: Tables) -> DataFrame:
     """One row per order and combination of its items, payments and reviews, with all they refer to."""
     orders = with_parents(flat(tables, ORDERS), tables, CUSTOMERS)
-    items = with_parents(flat(tables, ITEMS), tables, SELLERS)
-    items = skew_join(items, with_parents(flat(tables, PRODUCTS), tables, CATEGORIES), "product_id")
+    items = with_parents(flat(tables, ITEMS), tables, SELLERS, PRODUCTS, CATEGORIES)
     children = [flat(tables, PAYMENTS), flat(tables, REVIEWS), items]
     return _expand(orders, tables[ORDERS.name], children).selectExpr(*WIDE_COLUMNS)
 
@@ -51,13 +51,14 @@ def order_detail(tables: Tables, order_id: str | None) -> DataFrame:
     order, items, payments = (
         tables[table.name].where(F.col("order_id") == order_id) for table in (ORDERS, ITEMS, PAYMENTS)
     )
-    items = items.selectExpr(*ITEMS.flat_columns)
-    header = with_customer(order, tables, "customer_state", how="inner")
-    lines = _expand(header, order, [items, payments.selectExpr(*PAYMENTS.flat_columns)])
+    # The ID is unique, so this broadcasts a single row.
+    header = F.broadcast(order).join(tables[CUSTOMERS.name].select("customer_id", "customer_state"), "customer_id")
+    items = sold = materialize(items.selectExpr(*ITEMS.flat_columns))
     for parent in (PRODUCTS, SELLERS):
         column = parent.id_column
-        flagged = flag_known(lines, tables[parent.name], column, "known")
-        lines = flagged.withColumn(column, F.when(F.col("known"), F.col(column))).drop("known")
+        flagged = flag_known(items, named_by(tables[parent.name], sold, column), column, "known")
+        items = flagged.withColumn(column, F.when(F.col("known"), F.col(column))).drop("known")
+    lines = _expand(header, order, [items, payments.selectExpr(*PAYMENTS.flat_columns)])
     return lines.select(
         *identifiers(order, ORDERS),
         *("order_status", "order_purchase_timestamp", "customer_id", "customer_state"),

@@ -68,9 +68,14 @@ def put_built(release: Release, collection: Collection, documents: DataFrame) ->
         }
     )
 
-    groups = {"built": built, "failed": failed, "before": before, "stored_after": release.read(collection.name)}
-    tagged = union_all(rows.select(F.lit(name).alias("tag")) for name, rows in groups.items())
-    return tagged.selectExpr(*(f"count_if(tag = '{name}') AS {name}" for name in groups)).selectExpr(
+    tags = [
+        checked.select(F.when(is_valid(), "built").otherwise("failed").alias("tag")),
+        before.selectExpr("'before' AS tag"),
+        release.read(collection.name).selectExpr("'stored_after' AS tag"),
+    ]
+    counts = [f"count_if(tag = '{tag}') AS {tag}" for tag in ("built", "failed", "before", "stored_after")]
+    totals = union_all(tags).selectExpr(*counts)
+    return totals.selectExpr(
         f"'{collection.name}' AS collection_name",
         "built",
         "stored_after - before AS inserted",

@@ -35,8 +35,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size Spark knows when it plans a join.
 
-    This is for results that are usually small, such as the rows that a change log touches. If they are, Spark
-    broadcasts them and never shuffles the large side. If they are not, the join is an ordinary one.
+    This is for results that are usually small, such as the rows that a change log touches: if they are, Spark
+    broadcasts them and never shuffles the large side. It is also for loops of joins, because a checkpoint
+    inherits Spark's size estimate, which then grows so fast that merely computing it stalls the planner.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)

@@ -30,7 +30,7 @@ def track_order_status(
         updates = labelled(updates.where("new_value IS NOT NULL"), deleted=False)
         versions = union_all([updates, labelled(requested(batch, ORDERS, "delete"), deleted=True)])
         versions = versions.selectExpr("row_key AS order_id", "new_value AS order_status", *STATUS.version)
-        STATUS.upsert(release, skew_join(versions, orders.select("order_id"), "order_id", "left_semi"))
+        STATUS.upsert(release, skew_join(versions, orders.select("order_id"), "order_id", "inner"))
 
     return publish_batches(changes, warehouse, STATUS.name, apply, every)
 

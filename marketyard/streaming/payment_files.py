@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketyard.functions.measures import money_sum
-from marketyard.model.tables import PAYMENTS
-from marketyard.operators.records import ORIGIN, judge_records
+from marketyard.model.tables import ORDERS, PAYMENTS
+from marketyard.operators.joins import named_by
+from marketyard.operators.records import ORIGIN, conform_records, judge_records
 from marketyard.operators.rows import Tables, labelled, union_all
+from marketyard.sources.scratch import checkpoint, materialize
 from marketyard.sources.warehouse import Release, Snapshot, Warehouse
 from marketyard.streaming.runner import publish_batches
 
@@ -20,16 +22,15 @@ def ingest_payments(
 ) -> StreamingQuery:
     """Judge each payment record of a stream alone, and append it to the staging table or the quarantine."""
 
-    def apply(release: Release, judged: DataFrame) -> None:
-        judged.persist()
-        try:
-            accepted = judged.where("fault IS NULL").select(*ORIGIN, *PAYMENTS.columns).drop("record_text")
-            faulty = judged.where("fault IS NOT NULL").selectExpr(*ORIGIN, "fault AS outcome")
-            release.append_all({STAGING: accepted, QUARANTINE: faulty})
-        finally:
-            judged.unpersist()
+    def apply(release: Release, batch: DataFrame) -> None:
+        conformed = materialize(batch)
+        orders = named_by(tables[ORDERS.name], conformed, "order_id")
+        judged = checkpoint(judge_records(conformed, PAYMENTS, {ORDERS.name: orders}))
+        accepted = judged.where("fault IS NULL").select(*ORIGIN, *PAYMENTS.columns).drop("record_text")
+        faulty = judged.where("fault IS NOT NULL").selectExpr(*ORIGIN, "fault AS outcome")
+        release.append_all({STAGING: accepted, QUARANTINE: faulty})
 
-    return publish_batches(judge_records(records, PAYMENTS, tables), warehouse, "payment_files", apply, every)
+    return publish_batches(conform_records(records, PAYMENTS), warehouse, "payment_files", apply, every)
 
 
 def daily_outcomes(stored: Snapshot) -> DataFrame:

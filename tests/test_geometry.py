@@ -74,12 +74,13 @@ def test_best_matches_equal_all_pairs(spark, threshold):
 
 
 def test_components_follow_long_chains_and_hubs(spark):
-    chain = random.Random(4).sample(range(200), 200)
-    edges = [*itertools.pairwise(chain), *((1000, leaf) for leaf in range(1001, 1500)), (7000, 7001), (7001, 7000)]
+    chain, star, pair = list(range(20_000)), list(range(30_000, 35_000)), [40_000, 40_001]
+    edges = list(itertools.pairwise(random.Random(4).sample(chain, len(chain))))
+    edges += [(star[0], leaf) for leaf in star] + [pair, pair[::-1], (50_000, 50_000)]
     members = {}
-    for node, component in connected_components(spark.createDataFrame([*edges, (9, 9)], "a int, b int")).collect():
+    for node, component in connected_components(spark.createDataFrame(edges, "a int, b int")).collect():
         members.setdefault(component, []).append(node)
-    assert sorted(map(sorted, members.values())) == [list(range(200)), list(range(1000, 1500)), [7000, 7001]]
+    assert sorted(map(sorted, members.values())) == [chain, star, pair]
     assert all(component in nodes for component, nodes in members.items())
 
 
