@@ -21,12 +21,12 @@ _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping:
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions in `marketyard.jobs` that take a session and an input folder, by name."""
+    """The public functions in `marketyard.jobs` that take a session and an input folder, by name."""
     found = {}
     for entry in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
             leading = list(inspect.signature(function).parameters)[:2]
-            if function.__module__ == entry.name and leading == ["spark", "data_dir"]:
+            if function.__module__ == entry.name and not name.startswith("_") and leading == ["spark", "data_dir"]:
                 found[name] = function
     return found
 

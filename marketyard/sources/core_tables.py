@@ -52,6 +52,7 @@ def load_core(release: Release, extract: Tables, run_time: datetime, strict: boo
         if strict:
             _require_no_rejects(rows, table)
         release.replace(name, with_audit_columns(with_defaults(core, table), run_time))
+        _note_last_key(release, table)
         return rows
 
     judged = {}
@@ -68,6 +69,7 @@ def insert_rows(release: Release, tables: Tables, table: Table, rows: DataFrame,
         release.replace(table.name, tables[table.name])
     new = with_defaults(rows.select(table.flat_columns), table)
     release.append(table.name, _completed(release, tables, table, new, run_time))
+    _note_last_key(release, table)
 
 
 def merge_rows(release: Release, tables: Tables, table: Table, rows: DataFrame, run_time: datetime) -> None:
@@ -80,32 +82,37 @@ def merge_rows(release: Release, tables: Tables, table: Table, rows: DataFrame,
     new = with_defaults(rows.join(resent.select(key), key, "left_anti"), table)
     changed = _completed(release, tables, table, union_all([resent, new]), run_time)
     release.replace(table.name, union_all([stored.join(rows, key, "left_anti"), changed]))
+    _note_last_key(release, table)
 
 
 def _completed(release: Release, tables: Tables, table: Table, rows: DataFrame, now: datetime) -> DataFrame:
     """`rows` with audit columns, and with their own and their parents' keys if the table is keyed."""
-    if table.surrogate in tables[table.name].columns:
+    if _is_keyed(release, table):
         rows = resolve_keys(rows, table, tables)
-        rows = assign_keys(rows, table.key, table.surrogate, _last_issued_key(release, table))
+        rows = assign_keys(rows, table.key, table.surrogate, _note_last_key(release, table))
     return with_audit_columns(rows, now)
 
 
 def _keyed(
     release: Release, rows: DataFrame, table: Table, key: Sequence[str], eligible: Column | None = None
 ) -> DataFrame:
-    after = 0
-    if table.name in release and table.surrogate in release.schema(table.name).names:
+    """`rows` with surrogate keys: the stored key and `created_at` for a known row, a new key for the others."""
+    if _is_keyed(release, table):
         known = release.read(table.name).select(*key, table.surrogate, "created_at")
-        recognized = skew_join(rows, known, key, nulls_match=True)
-        rows = recognized.select(table.surrogate, *rows.columns, "created_at")
-        after = _last_issued_key(release, table)
-    return assign_keys(rows, key, table.surrogate, after, eligible)
+        rows = skew_join(rows, known, key, nulls_match=True).select(table.surrogate, *rows.columns, "created_at")
+    return assign_keys(rows, key, table.surrogate, _note_last_key(release, table), eligible)
 
 
-def _last_issued_key(release: Release, table: Table) -> int:
+def _is_keyed(release: Release, table: Table) -> bool:
+    return table.name in release and table.surrogate in release.schema(table.name).names
+
+
+def _note_last_key(release: Release, table: Table) -> int:
+    """Remember and return the greatest key ever issued, so that deleting its row does not free it."""
+    if not _is_keyed(release, table):
+        return 0
     mark = f"last_key:{table.name}"
-    in_use = greatest_key(release.read(table.name), table.surrogate)
-    release.marks[mark] = max(in_use, release.marks.get(mark, 0))
+    release.marks[mark] = max(greatest_key(release.read(table.name), table.surrogate), release.marks.get(mark, 0))
     return release.marks[mark]
 
 

@@ -133,6 +133,10 @@ JSON_TEXTS = [
 ]
 
 _LONG_TEXT = 'a ""long"", text\\\n' * 3000
+_EXTREME_NUMBERS = (
+    ',"dimensions":{"weight_g":0.001,"length_cm":100.0,"height_cm":-0.0,"width_cm":1e999},'
+    '"specifications":{"a":1e999},"sales_metrics":{"total_orders":1e30,"total_revenue":-1e999}}'
+)
 _STOCK = "https://img.shop.example/stock/"
 
 _ODD_ROWS = {
@@ -321,6 +325,7 @@ _ODD_ROWS = {
         (2, "product_catalog", document(product_id="p1", updated_at={"$date": "2019-02-30T00:00:00Z"})),
         (2, "product_catalog", document(product_id="p1", updated_at={"$date": "2019-03-01T00:00:00+01:00"})),
         (2, "product_catalog", document(product_id="p6", **{"category.name": 1})),
+        (3, "product_catalog", document(product_id="p7")[:-1] + _EXTREME_NUMBERS),
         *((4, "product_catalog", text) for text in JSON_TEXTS),
         (1, "customer_profiles", document(customer_id="c1", segment=None, location={"zip_code_prefix": "x"})),
         (1, "customer_profiles", document(customer_id="c2", location=[], segment=True)),

@@ -6,9 +6,10 @@ import pytest
 
 from marketyard.jobs import changes, constraints, ingestion, loading
 from marketyard.jobs.defaults import EXTRACT_TIME, RUN_TIME
-from marketyard.model.tables import ORDERS, RELATIONS, TABLES
+from marketyard.model.tables import ORDERS, RELATIONS, SELLERS, TABLES
 from marketyard.operators.referential import rekey_rows
 from marketyard.operators.rows import with_audit_columns
+from marketyard.sources.core_tables import insert_rows
 from tests.comparison import rows_of
 
 WRITING_JOBS = (
@@ -115,6 +116,20 @@ def test_malformed_reviews_are_kept_as_they_came(spark, odd_dir, output_dir, reo
     assert len(kept) == 4 and kept[-1] == ("r.csv", 8, 'r7,o1,1,"open,c,,')
 
 
+def test_the_key_of_a_deleted_row_is_not_issued_again(spark, reopen):
+    def insert(seller_id):
+        row = spark.createDataFrame([(seller_id, None, None, None)], SELLERS.schema)
+        with reopen().release() as release:
+            insert_rows(release, {}, SELLERS, row, RUN_TIME)
+
+    stored = spark.createDataFrame([(7, "a", None, None, None)], f"seller_sk bigint, {SELLERS.schema}")
+    reopen().publish("sellers", with_audit_columns(stored, EXTRACT_TIME))
+    insert("b")
+    reopen().publish("sellers", reopen().read("sellers").where("seller_id != 'b'"))
+    insert("c")
+    assert rows_of(reopen().read("sellers"), "seller_id", "seller_sk") == [("a", 7), ("c", 9)]
+
+
 def test_all_jobs_in_turn_keep_a_loaded_core_consistent(spark, odd_dir, output_dir, reopen):
     for job in (loading.load_core_with_quarantine, *WRITING_JOBS):
         job(spark, odd_dir, output_dir)
