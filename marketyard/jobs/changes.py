@@ -19,8 +19,8 @@ from marketyard.operators.referential import delete_rows, judge_deletes, judge_r
 from marketyard.operators.rows import labelled, union_all
 from marketyard.operators.updates import apply_updates, judge_updates, requested, with_update_counts
 from marketyard.parallel import for_each
+from marketyard.scratch import materialize
 from marketyard.sources.extract import current_tables, read_table
-from marketyard.sources.scratch import materialize
 from marketyard.sources.warehouse import Warehouse
 
 SEEN_REKEYS = "seen_rekeys"

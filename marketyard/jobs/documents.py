@@ -158,8 +158,8 @@ def find_documents(
     order_by: tuple[str, ...] = (),
     limit: int | None = None,
 ) -> DataFrame:
-    """Query any collection by an SQL condition on dotted paths. A path like '-a.b' sorts descending."""
-    order = [F.desc(path[1:]) if path.startswith("-") else F.asc(path) for path in order_by]
+    """Query any collection by an SQL condition on dotted paths. 'a.b:desc' sorts descending."""
+    order = [F.desc(path.removesuffix(":desc")) if path.endswith(":desc") else F.asc(path) for path in order_by]
     stored = _stored_documents(Warehouse(spark, output_dir), data_dir, collection)
     return find(stored, where, fields, order, limit)
 

@@ -12,9 +12,9 @@ from marketyard.operators.joins import flag_known, skew_join
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.records import ORIGIN, conform_records, judge_duplicates, judge_records
 from marketyard.operators.rows import labelled, union_all, with_audit_columns
+from marketyard.scratch import checkpoint, materialize
 from marketyard.sources.core_tables import insert_rows, merge_rows
 from marketyard.sources.extract import current_tables, read_table
-from marketyard.sources.scratch import checkpoint, materialize
 from marketyard.sources.warehouse import Warehouse
 
 PAYMENT_FILES = "payment_files"

@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from marketyard.operators.records import conform_records
 from marketyard.operators.rows import labelled, union_all
 from marketyard.parallel import for_each
 from marketyard.sources.core_tables import LOAD_REPORT, create_missing_tables, load_core
-from marketyard.sources.extract import open_tables, read_table
+from marketyard.sources.extract import LazyTables, open_tables, read_table
 from marketyard.sources.namespace import register_tables
 from marketyard.sources.warehouse import Warehouse
 
@@ -87,7 +88,7 @@ def resolve_item_keys(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Nothing is validated: a null or unknown ID gives a null key. Tables are stored as `keyed_<table>`.
     """
-    extract, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
+    extract, warehouse = LazyTables(partial(read_table, spark, data_dir)), Warehouse(spark, output_dir)
     parents = for_each(
         spark,
         {relation.parent.name for relation in RELATIONS},

@@ -5,9 +5,10 @@ Run again on the same `output_dir`, a job takes up only the files that have sinc
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketyard.jobs.defaults import EXTRACT_TIME
 from marketyard.model.feeds import CSV_RECORDS, DOCUMENT_FEED, ROW_CHANGES
 from marketyard.model.tables import ITEMS, Table
-from marketyard.sources.extract import open_tables, table_path
+from marketyard.sources.extract import current_tables, table_path
 from marketyard.sources.warehouse import Warehouse
 from marketyard.streaming.arrivals import catch_up
 from marketyard.streaming.category_sales import CATEGORY_SALES, track_category_sales
@@ -25,7 +26,7 @@ def stream_order_status(
     """The status of every remaining order, however late or often its changes arrived."""
     warehouse = Warehouse(spark, output_dir)
     changes = _arrivals(warehouse, data_dir, ROW_CHANGES, batches)
-    track_order_status(changes, open_tables(spark, data_dir)["order_headers"], warehouse)
+    track_order_status(changes, current_tables(warehouse, data_dir, EXTRACT_TIME)["order_headers"], warehouse)
     return current_status(warehouse)
 
 
@@ -44,7 +45,7 @@ def stream_category_sales(
     """Running sales by month and category, in which a redelivered item counts once."""
     warehouse = Warehouse(spark, output_dir)
     items = _arrivals(warehouse, data_dir, ITEMS, batches)
-    track_category_sales(items, open_tables(spark, data_dir), warehouse)
+    track_category_sales(items, current_tables(warehouse, data_dir, EXTRACT_TIME), warehouse)
     return warehouse.read(CATEGORY_SALES)
 
 
@@ -54,7 +55,7 @@ def stream_payment_files(
     """Stage or quarantine each payment record, and count the outcomes per day."""
     warehouse = Warehouse(spark, output_dir)
     records = _arrivals(warehouse, data_dir, CSV_RECORDS, batches)
-    ingest_payments(records, open_tables(spark, data_dir), warehouse)
+    ingest_payments(records, current_tables(warehouse, data_dir, EXTRACT_TIME), warehouse)
     return daily_outcomes(warehouse)
 
 

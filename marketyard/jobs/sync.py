@@ -14,7 +14,7 @@ from marketyard.parallel import for_each
 from marketyard.plans import sync_health
 from marketyard.plans.documents import BUILDERS
 from marketyard.sources.document_store import put_built, read_collection, upsert_feed
-from marketyard.sources.extract import open_tables, read_table
+from marketyard.sources.extract import current_tables, read_table
 from marketyard.sources.warehouse import Release, Warehouse
 
 SYNC_REPORT = "sync_report"
@@ -55,7 +55,7 @@ def sync_document_collections(
         if last_batch is not None:
             upsert_feed(release, feed, list(COLLECTIONS.values()))
             release.marks[mark] = last_batch
-        build_collections(release, open_tables(spark, data_dir), run_time)
+        build_collections(release, current_tables(warehouse, data_dir, EXTRACT_TIME), run_time)
     return warehouse.read(SYNC_REPORT).drop("failed")
 
 
@@ -83,10 +83,11 @@ def catalog_freshness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, extracted_at: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Compare each product's last change with its newest catalog document, and store a summary too."""
-    products, changes = open_tables(spark, data_dir)["products"], read_table(spark, data_dir, "row_changes")
-    sources = sync_health.product_change_times(products, changes, extracted_at)
+    warehouse = Warehouse(spark, output_dir)
+    products = current_tables(warehouse, data_dir, extracted_at)["products"]
+    sources = sync_health.product_change_times(products, read_table(spark, data_dir, "row_changes"))
     stored = sync_health.catalog_document_times(read_table(spark, data_dir, "document_feed"))
-    with Warehouse(spark, output_dir).release() as release:
+    with warehouse.release() as release:
         release.replace("catalog_freshness", sync_health.freshness(sources, stored, "product_id"))
         compared = release.read("catalog_freshness")
         release.replace("catalog_freshness_summary", sync_health.freshness_summary(compared))

@@ -14,7 +14,7 @@ from marketyard.operators.rows import Tables
 from marketyard.plans.activity import with_customer
 from marketyard.plans.delivery import days_late
 from marketyard.plans.geography import with_shipping_km
-from marketyard.sources.scratch import checkpoint, materialize
+from marketyard.scratch import checkpoint, materialize
 
 _FOLDS = 5
 # A track record is drawn towards the average as if it began with this many late orders at the usual rate.

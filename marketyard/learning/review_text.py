@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketyard.functions.times import clock
 from marketyard.learning.classifier import with_probability
 from marketyard.plans.activity import rated
-from marketyard.sources.scratch import checkpoint
+from marketyard.scratch import checkpoint
 
 LOW_SCORE = 2
 

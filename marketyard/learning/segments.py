@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketyard.operators.rows import Tables
 from marketyard.parallel import for_each
 from marketyard.plans.reports import person_behaviour
-from marketyard.sources.scratch import checkpoint
+from marketyard.scratch import checkpoint
 
 # Counts and amounts are logged, so that a few heavy buyers do not claim segments of their own.
 _FEATURES = ("double(recency_days)", "log1p(orders_count)", "log1p(greatest(total_spend, 0))")

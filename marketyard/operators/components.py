@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.operators.joins import skew_join
-from marketyard.sources.scratch import materialize
+from marketyard.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

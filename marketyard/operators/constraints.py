@@ -10,7 +10,7 @@ from marketyard.functions.json_text import json_kind
 from marketyard.model.tables import STATE_LENGTH, Relation, Table
 from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import Tables, any_of, count_copies, union_all, with_computed
-from marketyard.sources.scratch import materialize
+from marketyard.scratch import materialize
 
 Rules = Mapping[str, Column]
 

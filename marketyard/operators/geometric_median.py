@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from marketyard.operators import ellipsoid
 from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import union_all
-from marketyard.sources.scratch import materialize
+from marketyard.scratch import materialize
 
 # The solver travels with its tasks, so executors need only NumPy and pandas.
 cloudpickle.register_pickle_by_value(ellipsoid)

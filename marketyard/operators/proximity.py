@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketyard.functions.places import EARTH_RADIUS_KM, great_circle_km
 from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import union_all
-from marketyard.sources.scratch import checkpoint
+from marketyard.scratch import checkpoint
 
 _AXES = ("x", "y", "z")
 _DIVISIONS = 4

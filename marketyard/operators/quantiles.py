@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketyard.operators.joins import skew_join
-from marketyard.sources.scratch import materialize
+from marketyard.scratch import materialize
 
 # A block spans 1/4096 of the magnitude of its values, so all 64-bit numbers fit in under 360,000 blocks.
 _BLOCK = "floor(signum(value) * log1p(abs(value)) * 4096)"

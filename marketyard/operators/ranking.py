@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketyard.sources.scratch import checkpoint
+from marketyard.scratch import checkpoint
 
 Order = Sequence[Column | str]
 

@@ -16,7 +16,7 @@ from marketyard.operators.joins import flag_known, named_by, skew_join
 from marketyard.operators.keys import identifiers
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.rows import Tables, union_all
-from marketyard.sources.scratch import materialize
+from marketyard.scratch import materialize
 
 
 def delete_rows(tables: Tables, table: Table, ids: DataFrame, run_time: datetime) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketyard.functions.places import trigrams
 from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import labelled, union_all
-from marketyard.sources.scratch import checkpoint
+from marketyard.scratch import checkpoint
 
 # Most names are spelled right or nearly so, and are settled by a strict search that meets few candidates.
 _STRICT_THRESHOLDS = (1.0, 0.6)

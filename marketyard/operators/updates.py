@@ -12,7 +12,7 @@ from marketyard.model.tables import Table
 from marketyard.operators.constraints import breaks_value_rule
 from marketyard.operators.joins import flag_known
 from marketyard.operators.rows import all_of
-from marketyard.sources.scratch import materialize
+from marketyard.scratch import materialize
 
 
 def requested(changes: DataFrame, table: Table, operation: str) -> DataFrame:

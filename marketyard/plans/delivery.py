@@ -15,7 +15,7 @@ from marketyard.operators.joins import skew_join
 from marketyard.operators.quantiles import exact_quantiles
 from marketyard.operators.rows import Tables
 from marketyard.plans.activity import with_customer
-from marketyard.sources.scratch import checkpoint
+from marketyard.scratch import checkpoint
 
 
 def days_late() -> Column:

@@ -14,26 +14,31 @@ LOW_SCORE = 2
 
 
 def catalog_by_category(catalog: DataFrame, category: str = CATEGORY, limit: int = PAGE_SIZE) -> DataFrame:
+    """The first products of one English category, with their sales and reviews."""
     fields = ["product_id", "category", "dimensions", "review_summary", "sales_metrics"]
     return find(catalog, F.col("category.translated_name") == category, fields, ["product_id"], limit)
 
 
 def top_customers(profiles: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
+    """The profiles with the highest total paid, with their `position`."""
     found = find(profiles, fields=["customer_id", "segment", "order_metrics", "payment_summary"])
     return top_rows(found, [F.desc("payment_summary.total_payment_value"), "customer_id"], limit)
 
 
 def sellers_in_state(sellers: DataFrame, state: str = STATE, limit: int = PAGE_SIZE) -> DataFrame:
+    """The first sellers of one state, with their monthly series."""
     fields = ["seller_id", "location", "monthly_metrics", "review_summary"]
     return find(sellers, F.col("location.state") == state, fields, ["seller_id"], limit)
 
 
 def top_places_in_state(places: DataFrame, state: str = STATE, limit: int = PAGE_SIZE) -> DataFrame:
+    """The places of one state with the highest total paid, with their `position`."""
     found = find(places, F.col("state") == state, ["geo_key", "state", "city", "sales_metrics"])
     return top_rows(found, [F.desc("sales_metrics.total_payment_value"), F.asc_nulls_last("city")], limit)
 
 
 def low_score_reviews(reviews: DataFrame, max_score: int = LOW_SCORE, limit: int = PAGE_SIZE) -> DataFrame:
+    """The first reviews that score at most `max_score`, with their comment and products."""
     fields = ["review_id", "order_id", "review_score", "comment", "product_context"]
     return find(reviews, F.col("review_score") <= max_score, fields, ["review_id", "order_id"], limit)
 

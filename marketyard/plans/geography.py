@@ -15,7 +15,7 @@ from marketyard.operators.quantiles import exact_quantiles
 from marketyard.operators.rows import Tables, union_all
 from marketyard.operators.similarity import best_matches
 from marketyard.plans.activity import with_customer
-from marketyard.sources.scratch import checkpoint, materialize
+from marketyard.scratch import checkpoint, materialize
 
 ZIP = "zip_code_prefix"
 PLACE = ["state", "city"]

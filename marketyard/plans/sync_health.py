@@ -1,11 +1,9 @@
 """How well the document collections follow their sources."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketyard.functions.times import clock, seconds_between
+from marketyard.functions.times import seconds_between
 from marketyard.model.documents import COLLECTIONS, PRODUCT_CATALOG
 from marketyard.model.tables import PRODUCTS
 from marketyard.operators import validation
@@ -37,11 +35,11 @@ def batch_report(feed: DataFrame) -> DataFrame:
     )
 
 
-def product_change_times(products: DataFrame, changes: DataFrame, extracted_at: datetime) -> DataFrame:
-    """Each product's `updated_at`: the time of its last update, or else that of the extract."""
+def product_change_times(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each product's `updated_at`: the time of its last update, or else the one that it has."""
     updates = requested(changes, PRODUCTS, "update").groupBy("row_key").agg(F.max("changed_at"))
     dated = products.join(updates.toDF("product_id", "changed_at"), "product_id", "left")
-    return dated.select("product_id", F.coalesce("changed_at", clock(extracted_at)).alias("updated_at"))
+    return dated.select("product_id", F.coalesce("changed_at", "updated_at").alias("updated_at"))
 
 
 def catalog_document_times(feed: DataFrame) -> DataFrame:

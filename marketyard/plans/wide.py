@@ -20,7 +20,7 @@ from marketyard.operators.joins import flag_known, named_by, skew_join
 from marketyard.operators.keys import identifiers
 from marketyard.operators.rows import Tables, union_all
 from marketyard.plans.activity import with_customer
-from marketyard.sources.scratch import materialize
+from marketyard.scratch import materialize
 
 ENTITIES = (ORDERS, CUSTOMERS, ITEMS, PRODUCTS, SELLERS, PAYMENTS, REVIEWS, CATEGORIES)
 WIDE_COLUMNS = list(dict.fromkeys(name for entity in ENTITIES for name in entity.flat_columns))

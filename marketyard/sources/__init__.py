@@ -1 +1 @@
-"""Everything that reads or writes storage."""
+"""Reading the input, and writing and reading the warehouse."""

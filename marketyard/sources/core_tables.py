@@ -14,8 +14,8 @@ from marketyard.operators.rows import Tables, repeat_rows, union_all, with_audit
 from marketyard.parallel import for_each
 from marketyard.plans.admission import LOADED, admitted_rows, judge_rows, outcome_counts, rejected_rows
 from marketyard.plans.geography import CLEAN_KEY, clean_geolocation
+from marketyard.scratch import checkpoint
 from marketyard.sources.extract import LazyTables
-from marketyard.sources.scratch import checkpoint
 from marketyard.sources.warehouse import Release, Warehouse
 
 LOAD_REPORT = "load_report"

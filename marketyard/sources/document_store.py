@@ -14,8 +14,8 @@ from marketyard.model.feeds import DOCUMENT_FEED
 from marketyard.operators.rows import union_all
 from marketyard.operators.validation import check_built, check_feed, is_valid, typed_fields
 from marketyard.parallel import for_each
+from marketyard.scratch import checkpoint
 from marketyard.sources.json_files import to_json_lines
-from marketyard.sources.scratch import checkpoint
 from marketyard.sources.upserts import UpsertTable
 from marketyard.sources.warehouse import Release, Snapshot
 

@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from marketyard.errors import InputError
 from marketyard.model.feeds import FEEDS
 from marketyard.model.tables import TABLES
 from marketyard.operators.rows import Tables, with_audit_columns
@@ -34,8 +36,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table or feed of an input folder, read with its declared schema."""
-    return spark.read.schema((TABLES | FEEDS)[name].schema).parquet(table_path(data_dir, name))
+    """A table or feed of an input folder with its declared schema. A column that the files lack is null."""
+    path = table_path(data_dir, name)
+    try:
+        return spark.read.schema((TABLES | FEEDS)[name].schema).parquet(path)
+    except AnalysisException as error:
+        raise InputError(f"Table {name} cannot be read at {path}") from error
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -45,7 +51,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def current_tables(stored: Snapshot, data_dir: str, extracted_at: datetime) -> Tables:
-    """The tables that a change applies to: as stored, or else the extract's, dated `extracted_at`."""
+    """The tables that a feed applies to: as stored, or else the extract's, dated `extracted_at`."""
 
     def open_table(name: str) -> DataFrame:
         if name in stored:

@@ -11,7 +11,7 @@ from marketyard.functions.json_text import write_date
 from marketyard.model.documents import Collection
 from marketyard.operators.rows import labelled
 from marketyard.operators.validation import check_feed, is_valid, typed_fields
-from marketyard.sources.scratch import checkpoint
+from marketyard.scratch import checkpoint
 from marketyard.sources.warehouse import Release
 
 

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from marketyard.errors import ConcurrentReleaseError, NotPublishedError
 from marketyard.parallel import for_each
+from marketyard.scratch import new_folder
 from marketyard.sources.files import Folder, Usage
-from marketyard.sources.scratch import new_folder
 
 MAX_FOLDERS = 32
 

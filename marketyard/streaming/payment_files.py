@@ -9,7 +9,7 @@ from marketyard.model.tables import ORDERS, PAYMENTS
 from marketyard.operators.joins import named_by
 from marketyard.operators.records import ORIGIN, conform_records, judge_records
 from marketyard.operators.rows import Tables, labelled, union_all
-from marketyard.sources.scratch import checkpoint, materialize
+from marketyard.scratch import checkpoint, materialize
 from marketyard.sources.warehouse import Release, Snapshot, Warehouse
 from marketyard.streaming.runner import publish_batches
 

@@ -63,7 +63,7 @@ def test_queries_read_only_the_nested_fields_they_need(spark, small_dir, output_
         collection="customer_profiles",
         where="location.state = 'SP'",
         fields=("customer_id", "location.city"),
-        order_by=("-payment_summary.total_payment_value",),
+        order_by=("payment_summary.total_payment_value:desc",),
         limit=1,
     )
     assert found.collect() == [("c1", "santos")]

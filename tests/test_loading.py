@@ -1,10 +1,9 @@
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from marketyard.errors import ConstraintError
+from marketyard.errors import ConstraintError, InputError
 from marketyard.jobs import loading, operations
 from marketyard.model.documents import COLLECTIONS
 from marketyard.model.tables import RELATIONS, TABLES
@@ -99,7 +98,7 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, small_dir, o
 
 def test_creating_tables_again_adds_only_what_is_missing(spark, small_dir, odd_dir, tmp_path, output_dir, reopen):
     write_table(tmp_path / "partial" / "sellers.parquet", "sellers", SMALL["sellers"])
-    with pytest.raises(AnalysisException):
+    with pytest.raises(InputError):
         loading.create_core_tables(spark, str(tmp_path / "partial"), output_dir, namespace="shop")
     written = reopen().folders("sellers")
     first = rows_of(loading.create_core_tables(spark, small_dir, output_dir, namespace="shop"))

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from marketyard.errors import ConcurrentReleaseError, MarketyardError, NotPublishedError
-from marketyard.sources.scratch import shared_folder
+from marketyard.scratch import shared_folder
 from marketyard.sources.upserts import UpsertTable
 from tests.comparison import rows_of
 
