@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from marketyard.errors import MarketyardError
+from marketyard.sources.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,4 +43,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder)
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)

@@ -59,6 +59,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run has just made."""
+        self._fs.deleteOnExit(self._new_path(self.path))
+
     def rename(self, name: str, new_name: str) -> bool:
         """Rename a file unless the new name is taken, and tell whether that happened."""
         return not self.exists(new_name) and self._fs.rename(self._at(name), self._at(new_name))

@@ -124,12 +124,14 @@ def test_geometric_medians_of_awkward_shapes(spark, shard_size):
         assert_is_median(shapes[name], *median)
 
 
-def test_every_zip_prefix_gets_its_geometric_median(spark, sample_dir):
+@pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
+def test_every_zip_prefix_gets_its_geometric_median(spark, request, data):
+    data_dir = request.getfixturevalue(data)
     sql = """
         SELECT geolocation_zip_code_prefix AS zip, list(DISTINCT [geolocation_lat, geolocation_lng]::DOUBLE[]) AS points
         FROM geolocation WHERE geolocation_lat + geolocation_lng IS NOT NULL GROUP BY ALL"""
-    prefixes = {row["zip"]: np.array(row["points"]) for row in run_sql(sql, sample_dir).to_pylist()}
-    found = zip_median_points(spark, sample_dir).collect()
+    prefixes = {row["zip"]: np.array(row["points"]) for row in run_sql(sql, data_dir).to_pylist()}
+    found = zip_median_points(spark, data_dir).collect()
     assert sorted(row.zip_code_prefix for row in found) == sorted(prefixes)
     for prefix, *median in found:
         assert_is_median(prefixes[prefix], *median)

@@ -61,10 +61,10 @@ def test_the_sharded_catalog_keeps_awkward_category_names(spark, odd_dir, small_
     assert (rows_of(category, "product_id"), files_opened(category)) == ([("p5",)], 1)
 
 
-def test_the_largest_state_spreads_evenly_over_its_buckets(spark, large_sample_dir):
-    sharded = layouts.shard_sellers_by_state(spark, large_sample_dir)
-    sql = "SELECT seller_id, seller_state FROM sellers"
-    assert_matches_sql(sharded.drop("bucket").toArrow(), sql, large_sample_dir)
+def test_the_largest_state_spreads_evenly_over_its_buckets(spark, odd_dir, large_sample_dir):
+    for data_dir in (odd_dir, large_sample_dir):
+        sharded = layouts.shard_sellers_by_state(spark, data_dir)
+        assert_matches_sql(sharded.drop("bucket").toArrow(), "SELECT seller_id, seller_state FROM sellers", data_dir)
     sizes = Counter(bucket for (bucket,) in rows_of(sharded.where(F.col("seller_state") == "SP"), "bucket"))
     assert sorted(sizes) == list(range(8))
     assert all(0.5 <= size / (sizes.total() / 8) <= 2 for size in sizes.values())

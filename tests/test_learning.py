@@ -10,6 +10,7 @@ from marketyard.learning.review_text import low_score_probability
 from marketyard.model.tables import REVIEWS
 from marketyard.sources.extract import open_tables
 from tests.comparison import assert_matches_sql, rows_of
+from tests.marketplaces import write_marketplace
 
 BUYERS_SQL = """
     SELECT customer_unique_id, (DATE '2019-03-01' - max(order_purchase_timestamp)::DATE)::INTEGER AS recency_days,
@@ -88,6 +89,14 @@ def test_five_clusters_explain_two_thirds_of_the_variance(spark, request, data):
     assert (residuals**2).to_numpy().sum() <= 0.33 * (features**2).to_numpy().sum()
 
 
-def test_fewer_persons_than_clusters_are_no_error(spark, small_dir, empty_dir):
-    assert learning.cluster_customers_by_behaviour(spark, small_dir).where("cluster BETWEEN 0 AND 4").count() == 3
-    assert learning.cluster_customers_by_behaviour(spark, empty_dir).isEmpty()
+def test_few_and_identical_persons_are_clustered_too(spark, odd_dir, empty_dir, tmp_path):
+    twins = {
+        "customers": [("c1", "u1"), ("c2", "u2")],
+        "order_headers": [("o1", "c1", None, "2018-01-01"), ("o2", "c2", None, "2018-01-01 12:00")],
+        "order_payments": [("o1", 1, "card", 1, -5)],
+    }
+    for data_dir in (empty_dir, odd_dir, write_marketplace(tmp_path, twins)):
+        result = learning.cluster_customers_by_behaviour(spark, data_dir).toArrow()
+        assert_matches_sql(result.drop_columns("cluster"), BUYERS_SQL, data_dir)
+        assert set(result["cluster"].to_pylist()) <= set(range(5))
+    assert len(result["cluster"].unique()) == 1
