@@ -2,14 +2,13 @@
 
 import hashlib
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketyard.functions.measures import or_zero
 from marketyard.jobs.defaults import EXTRACT_TIME
-from marketyard.model.tables import CUSTOMERS, RELATIONS, TABLES, Table
+from marketyard.model.tables import CUSTOMERS, GEOLOCATION, LOAD_TIERS, TABLES, Table, relations_to
 from marketyard.operators.joins import skew_join
 from marketyard.operators.keys import assign_keys, greatest_key, resolve_keys
 from marketyard.operators.records import conform_records
@@ -88,21 +87,19 @@ def resolve_item_keys(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Nothing is validated: a null or unknown ID gives a null key. Tables are stored as `keyed_<table>`.
     """
-    extract, warehouse = LazyTables(partial(read_table, spark, data_dir)), Warehouse(spark, output_dir)
-    parents = for_each(
-        spark,
-        {relation.parent.name for relation in RELATIONS},
-        lambda name: assign_keys(extract[name], TABLES[name].key, TABLES[name].surrogate),
-    )
-    children = {
-        name: resolve_keys(parents.get(name, extract[name]), TABLES[name], parents)
-        for name in {relation.child.name for relation in RELATIONS}
-    }
-    warehouse.publish_all({f"keyed_{name}": rows for name, rows in (parents | children).items()})
-
-    orders = warehouse.read("keyed_order_headers").select("order_sk", "customer_sk")
-    products = warehouse.read("keyed_products").select("product_sk", "category_sk")
-    items = skew_join(warehouse.read("keyed_order_items"), orders, "order_sk")
+
+    def write(name: str) -> None:
+        table = TABLES[name]
+        rows = resolve_keys(read_table(spark, data_dir, name), table, keyed)
+        release.replace(f"keyed_{name}", assign_keys(rows, table.key, table.surrogate) if relations_to(table) else rows)
+
+    with Warehouse(spark, output_dir).release() as release:
+        keyed = LazyTables(lambda name: release.read(f"keyed_{name}"))
+        for tier in LOAD_TIERS:
+            for_each(spark, [table.name for table in tier if table is not GEOLOCATION], write)
+
+    products = keyed["products"].select("product_sk", "category_sk")
+    items = skew_join(keyed["order_items"], keyed["order_headers"].select("order_sk", "customer_sk"), "order_sk")
     return skew_join(items, products, "product_sk").select(
         "order_id", "order_item_id", "order_sk", "product_sk", "seller_sk", "customer_sk", "category_sk"
     )

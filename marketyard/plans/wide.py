@@ -18,7 +18,7 @@ from marketyard.model.tables import (
 )
 from marketyard.operators.joins import flag_known, named_by, skew_join
 from marketyard.operators.keys import identifiers
-from marketyard.operators.rows import Tables, union_all
+from marketyard.operators.rows import Tables, labelled, union_all
 from marketyard.plans.activity import with_customer
 from marketyard.scratch import materialize
 
@@ -38,12 +38,24 @@ def with_parents(rows: DataFrame, tables: Tables, *parents: Table) -> DataFrame:
     return rows
 
 
-def wide_orders(tables: Tables) -> DataFrame:
-    """One row per order and combination of its items, payments and reviews, with all they refer to."""
+def wide_orders(tables: Tables, large_order: int = 100_000) -> DataFrame:
+    """One row per order and combination of its items, payments and reviews, with all they refer to.
+
+    Ordinary orders are joined with a single shuffle of each table. Any that would give more than
+    `large_order` rows are set apart, and joined in a way that spreads each of them over many tasks.
+    """
     orders = with_parents(flat(tables, ORDERS), tables, CUSTOMERS)
     items = with_parents(flat(tables, ITEMS), tables, SELLERS, PRODUCTS, CATEGORIES)
-    children = [flat(tables, PAYMENTS), flat(tables, REVIEWS), items]
-    return _expand(orders, tables[ORDERS.name], children).selectExpr(*WIDE_COLUMNS)
+    sides = [orders, flat(tables, PAYMENTS), flat(tables, REVIEWS), items]
+    large = materialize(_combinations(tables).where(F.col("combinations") > large_order).select("order_id"))
+
+    wide, *children = (skew_join(side, large, "order_id", "left_anti") for side in sides)
+    for child in children:
+        wide = wide.join(child, "order_id", "left")
+    if not large.isEmpty():
+        headers, *children = (named_by(side, large, "order_id") for side in sides)
+        wide = wide.unionByName(_expand(headers, large, children))
+    return wide.selectExpr(*WIDE_COLUMNS)
 
 
 def order_detail(tables: Tables, order_id: str | None) -> DataFrame:
@@ -83,6 +95,14 @@ def split_entities(wide: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _combinations(tables: Tables) -> DataFrame:
+    """Per order, the number of `combinations` of an item, a payment and a review."""
+    names = [ITEMS.name, PAYMENTS.name, REVIEWS.name]
+    children = union_all(labelled(tables[name].select("order_id"), child=name) for name in names)
+    product = " * ".join(f"greatest(count_if(child = '{name}'), 1D)" for name in names)
+    return children.groupBy("order_id").agg(F.expr(product).alias("combinations"))
+
+
 def _expand(rows: DataFrame, orders: DataFrame, children: Sequence[DataFrame]) -> DataFrame:
     """Left-join each table of children to `rows`, whose IDs are among those of `orders`.
 

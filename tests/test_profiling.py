@@ -9,11 +9,12 @@ import pytest
 
 from marketyard.errors import InputError
 from marketyard.jobs import profiling
+from marketyard.jobs.sql import expected_sql
 from marketyard.model.tables import REVIEWS, SELLERS, TABLES
 from marketyard.plans.wide import split_entities, wide_orders
 from marketyard.sources.csv_files import read_csv_table
 from marketyard.sources.extract import open_tables
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.marketplaces import SMALL
 
 
@@ -114,6 +115,11 @@ def test_a_csv_extract_profiles_like_its_tables(spark, small_dir, tmp_path, outp
     assert rows_of(reopen().read("orders_by_month")) == [(1, "2018-01", 1), (2, "2018-02", 3), (3, "2019-01", 1)]
 
 
+def test_large_orders_take_another_way_to_the_same_wide_rows(spark, odd_dir):
+    wide = wide_orders(open_tables(spark, odd_dir), large_order=2)
+    assert_matches_sql(wide.toArrow(), expected_sql("orders_wide_extract"), odd_dir)
+
+
 def test_splitting_the_wide_view_gives_back_the_rows_that_orders_reach(spark, small_dir):
     tables = open_tables(spark, small_dir)
     entities = split_entities(wide_orders(tables))
