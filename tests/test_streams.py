@@ -62,6 +62,10 @@ def test_a_stream_survives_crashes_around_publishing(spark, name, tmp_path, outp
 
 
 def test_a_stream_keeps_running_and_leaves_the_session_as_it_was(spark, small_dir, tmp_path, reopen):
+    def stored_sales():
+        warehouse = reopen()
+        return rows_of(warehouse.read(CATEGORY_SALES), "gross_sales") if CATEGORY_SALES in warehouse else []
+
     landing = tmp_path / "landing"
     landing.mkdir()
     items = watch_folder(spark, str(landing), ITEMS, files_per_batch=1)
@@ -69,10 +73,10 @@ def test_a_stream_keeps_running_and_leaves_the_session_as_it_was(spark, small_di
     try:
         write_table(tmp_path / "items.parquet", ITEMS.name, SMALL["order_items"])
         (tmp_path / "items.parquet").rename(landing / "items.parquet")
-        time.sleep(0.2)
-        for query in queries:
-            query.processAllAvailable()
-        assert rows_of(reopen().read(CATEGORY_SALES), "gross_sales") == [(580,), (70,), (990,)]
+        expected, deadline = [(580,), (70,), (990,)], time.monotonic() + 120
+        while stored_sales() != expected and time.monotonic() < deadline:
+            time.sleep(0.5)
+        assert stored_sales() == expected
     finally:
         for query in queries:
             query.stop()
