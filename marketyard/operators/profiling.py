@@ -1,6 +1,5 @@
 """Exact profiles of any set of named tables."""
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -157,7 +156,8 @@ def audit_relations(tables: Tables, relations: Sequence[Relation]) -> DataFrame:
 
     All relations share one shuffle, in which each value gathers a bit for every column that it occurs in.
     """
-    bits: dict[tuple[str, str], int] = defaultdict(lambda: 1 << len(bits))
+    sides = {(table.name, each.column) for each in relations for table in (each.child, each.parent)}
+    bits = {side: 1 << index for index, side in enumerate(sorted(sides))}
     findings = []
     for relation in relations:
         child, parent, column = relation.child.name, relation.parent.name, relation.column

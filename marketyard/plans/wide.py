@@ -5,17 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketyard.model.tables import (
-    CATEGORIES,
-    CUSTOMERS,
-    ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    REVIEWS,
-    SELLERS,
-    Table,
-)
+from marketyard.model.tables import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Table
 from marketyard.operators.joins import flag_known, named_by, skew_join
 from marketyard.operators.keys import identifiers
 from marketyard.operators.rows import Tables, labelled, union_all
@@ -24,6 +14,19 @@ from marketyard.scratch import materialize
 
 ENTITIES = (ORDERS, CUSTOMERS, ITEMS, PRODUCTS, SELLERS, PAYMENTS, REVIEWS, CATEGORIES)
 WIDE_COLUMNS = list(dict.fromkeys(name for entity in ENTITIES for name in entity.flat_columns))
+DETAIL_COLUMNS = (
+    "order_status",
+    "order_purchase_timestamp",
+    "customer_id",
+    "customer_state",
+    "order_item_id",
+    "product_id",
+    "seller_id",
+    "price",
+    "freight_value",
+    "payment_type",
+    "payment_value",
+)
 
 
 def flat(tables: Tables, table: Table) -> DataFrame:
@@ -71,12 +74,7 @@ def order_detail(tables: Tables, order_id: str | None) -> DataFrame:
         flagged = flag_known(items, named_by(tables[parent.name], sold, column), column, "known")
         items = flagged.withColumn(column, F.when(F.col("known"), F.col(column))).drop("known")
     lines = _expand(header, order, [items, payments.selectExpr(*PAYMENTS.flat_columns)])
-    return lines.select(
-        *identifiers(order, ORDERS),
-        *("order_status", "order_purchase_timestamp", "customer_id", "customer_state"),
-        *("order_item_id", "product_id", "seller_id", "price", "freight_value"),
-        *("payment_type", "payment_value"),
-    )
+    return lines.select(*identifiers(order, ORDERS), *DETAIL_COLUMNS)
 
 
 def largest_order(tables: Tables) -> str | None:
@@ -84,7 +82,7 @@ def largest_order(tables: Tables) -> str | None:
     orders = with_customer(tables["order_headers"], tables, how="left_semi")
     sized = orders.join(tables["order_items"].groupBy("order_id").count(), "order_id", "left")
     largest = sized.orderBy(F.desc_nulls_last("count"), "order_id").select("order_id").first()
-    return largest and largest.order_id
+    return largest.order_id if largest else None
 
 
 def split_entities(wide: DataFrame) -> dict[str, DataFrame]:

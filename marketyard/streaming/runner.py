@@ -29,7 +29,7 @@ def stream_folder(warehouse: Warehouse, name: str) -> str:
 def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start a query from where the stream called `name` last stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(warehouse.spark):
+    with _stream_settings(warehouse.spark):
         query = writer.trigger(**trigger).start(checkpointLocation=stream_folder(warehouse, name))
     if not every:
         query.awaitTermination()
@@ -63,9 +63,13 @@ def publish_batches(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts. Those that the user has set are left alone."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    defaults = dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition opens a state store, and one machine gains nothing from more than its cores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

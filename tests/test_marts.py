@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -77,6 +78,16 @@ def test_incremental_refresh_of_the_undated_orders_alone(spark, tmp_path):
     assert rows_of(mart, "sales_month", "gross_sales") == [(None, 580)]
 
 
+def test_a_mart_scans_only_the_columns_it_needs(spark, small_dir):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(marts.customer_segments(spark, small_dir)))
+    assert sorted(re.sub(r"#\d+L?", "", columns) for columns in scans) == [
+        "customer_id,customer_unique_id,customer_state",
+        "order_id,customer_id,order_purchase_timestamp",
+        "order_id,payment_value",
+        "order_id,review_score",
+    ]
+
+
 def test_dimensions_combine(spark, small_dir):
     sales = reports.sales_by_dimension(spark, small_dir, ("state+month",))
     expected = [("?|2019-01", 990), ("RJ|2018-02", 70), ("SP|2018-01", 580)]
