@@ -67,6 +67,11 @@ def test_rows_are_numbered_in_order_across_many_tasks(skewed):
     assert largest_task_share(numbered) < 0.1
 
 
+def test_numbers_come_from_shared_storage_and_not_from_an_executor(skewed):
+    lineage = number_rows(skewed, ["id"], "number").rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+
+
 def test_keys_do_not_depend_on_partitioning_and_skip_ineligible_rows(skewed):
     rows = skewed.withColumn("key", F.expr("IF(id % 3 = 0, 'contested', string(id))"))
     one, other = (
