@@ -45,7 +45,9 @@ def _best_model(persons: DataFrame, features: list[Column], clusters: int) -> KM
     cells = checkpoint(grid.agg(centre.alias("features"), F.count("*").alias("persons")).orderBy("cell"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, tol=0.01, weightCol="persons", predictionCol="cluster").fit(cells)
+        # The default block solver fails when there are fewer distinct points than clusters.
+        method = KMeans(k=clusters, seed=seed, tol=0.01, solver="row", weightCol="persons", predictionCol="cluster")
+        return method.fit(cells)
 
     models = for_each(persons.sparkSession, range(_STARTS), fit)
     return min(models.values(), key=lambda model: model.summary.trainingCost)
