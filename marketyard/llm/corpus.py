@@ -50,3 +50,9 @@ def fields_of(struct: str, names: list[str]) -> list[Column]:
 def columns_besides(rows: DataFrame, *names: str) -> list[str]:
     """The columns of `rows` that results called `names` would not replace."""
     return [name for name in rows.columns if name.lower() not in names]
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` distinct rows to fit a model on, chosen by their hash and so the same in every run."""
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < 2 * size).distinct().orderBy(draw, *rows.columns).limit(size)

@@ -4,13 +4,18 @@ Texts and token IDs are reported as digests, so that two runs can be compared ch
 for the full values.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketyard.llm.chunked_bpe import encode_documents
 from marketyard.llm.corpus import SPACE, read_corpus, text_of
 from marketyard.llm.near_duplicates import jaccard_join
 from marketyard.llm.packing import pack_examples
+from marketyard.llm.pii import PATTERN_KINDS, find_personal_data
+from marketyard.llm.pii_examples import starter_tagger
 from marketyard.llm.quality import judge_quality
+from marketyard.llm.secret_examples import starter_forest
+from marketyard.llm.secret_scan import scan_secrets
 from marketyard.llm.substring_dedup import remove_repeated_passages
 from marketyard.llm.tokenizer import tokenizer_file
 
@@ -35,6 +40,51 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credentials in each document as start:end, and digest the text with them masked."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", "source")
+    spans = F.transform("secrets", lambda secret: F.concat_ws(":", secret["start"], secret["end"]))
+    return scan_secrets(docs, starter_forest(docs)).select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("long").alias("n_secrets"),
+        F.array_join(spans, ",").alias("spans"),
+        F.array_max("secrets.probability").alias("top_probability"),
+        F.sha2(text_of(), 256).alias("masked_sha256"),
+    )
+
+
+def find_document_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document as kind:start:end, and count and digest what the patterns matched."""
+    docs = read_corpus(spark, data_dir)
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(docs, starter_tagger(docs)).select(
+        "doc_id",
+        *map(counted, PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document with a vocabulary of word-end tokens, decode it again, and digest both."""
+    path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    return encode_documents(read_corpus(spark, data_dir), path, decode=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "shared_bytes",
+    )
+
+
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Say where each piece of each document lies in training sequences of 2048 tokens."""
     return training_pieces(read_corpus(spark, data_dir), tokenizer_dir).drop("token_bytes")

@@ -84,8 +84,9 @@ def block_function(work: Callable[..., pa.Array], result_type: str) -> Callable[
 
 
 def blocks_of(values: pa.Array) -> list[slice]:
-    """Consecutive ranges of texts or byte strings of about a megabyte each. No value is divided."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy()
+    """Consecutive ranges of texts, bytes or lists of about a million elements each. No value is divided."""
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = length(values).fill_null(0).to_numpy()
     numbers = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(values)]
     return [slice(start, end) for start, end in pairwise(cuts)]

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from array import array
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -19,7 +20,9 @@ _CACHED_WORDS = 500_000
 _LONGEST_CACHED = 32
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_MARKS = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_WIDE_SPACE_MARKS = b"\x80\x81\x9a\xc2"
+_IS_WIDE_SPACE_MARK = np.isin(np.arange(256), list(_WIDE_SPACE_MARKS))
+_WORD_CUT = re.compile(rb"(?=\s)(?<=[^%b][^\x00-\x20])" % _WIDE_SPACE_MARKS)
 # A split pattern that drops all white space, as vocabularies with end-of-word marks use it.
 _WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 _WORD_SPLITTERS = [
@@ -57,7 +60,7 @@ def load_codec(definition: str) -> "Codec":
 def word_cuts(data: np.ndarray) -> np.ndarray:
     """The positions at which ASCII white space follows something that is surely no white space."""
     cuts = np.flatnonzero(is_space(data[2:]) & (data[1:-1] > 0x20)) + 2
-    return cuts[~_WIDE_SPACE_MARKS[data[cuts - 2]]]
+    return cuts[~_IS_WIDE_SPACE_MARK[data[cuts - 2]]]
 
 
 class Codec:
@@ -79,9 +82,14 @@ class Codec:
             is_cut[word_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_slices(data, cuts).dictionary_encode()
-        ids, id_offsets = text_bytes(self._encode_distinct(byte_strings(words.dictionary)).take(words.indices))
+        distinct = pa.array(self._encode_words(byte_strings(words.dictionary).tolist()), pa.binary())
+        ids, id_offsets = text_bytes(distinct.take(words.indices))
         return byte_slices(ids, id_offsets[cuts.searchsorted(offsets)])
 
+    def encode_one(self, text: bytes) -> bytes:
+        """Like `encode`, for a text too short to be worth arrays."""
+        return b"".join(self._encode_words(_WORD_CUT.split(text) if self._by_words else [text]))
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of IDs, special tokens included. Unknown IDs are left out."""
         if self._tokenizer.decoder is not None:
@@ -99,19 +107,18 @@ class Codec:
         last = max(self._tokenizer.get_vocab().values())
         return pa.array(map(self._tokenizer.id_to_token, range(last + 2)), pa.string())
 
-    def _encode_distinct(self, words: np.ndarray) -> pa.Array:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         if len(self._cache) > _CACHED_WORDS:
             self._cache.clear()
         encoded = list(map(self._cache.get, words))
         new = [index for index, ids in enumerate(encoded) if ids is None]
-        results = self._tokenizer.encode_batch_fast(
-            [word.decode(errors="replace") for word in words[new]], add_special_tokens=False
-        )
-        for index, word, result in zip(new, words[new], results):
-            encoded[index] = array("I", result.ids).tobytes()
-            if len(word) <= _LONGEST_CACHED:
-                self._cache[word] = encoded[index]
-        return pa.array(encoded, pa.binary())
+        if new:
+            texts = [words[index].decode(errors="replace") for index in new]
+            for index, result in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                encoded[index] = array("I", result.ids).tobytes()
+                if len(words[index]) <= _LONGEST_CACHED:
+                    self._cache[words[index]] = encoded[index]
+        return encoded
 
 
 def _respects_words(tokenizer: Tokenizer) -> bool:
