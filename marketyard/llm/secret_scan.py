@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from marketyard.errors import InputError
 from marketyard.llm.corpus import bounded_sample, columns_besides, fields_of, let, text_of
-from marketyard.operators.rows import with_computed
 from marketyard.scratch import materialize, new_folder
 from marketyard.sources.files import Folder
 
@@ -51,7 +50,7 @@ def learn_dictionary(docs: DataFrame, size: int = 2000) -> list[str]:
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate, to be labelled: `doc_id`, `start`, `end`, `value`, `path`, `before` and `after`."""
-    return docs.select("doc_id", F.inline(_candidates(text_of(), F.col(path))))
+    return docs.select("doc_id", F.inline(_candidates(text_of(), F.col(path), F.split(text_of(), _CANDIDATE))))
 
 
 def train_secret_forest(
@@ -87,15 +86,15 @@ def scan_secrets(
     `probability`; they replace columns of those names. `path` names the column that says where a text came from.
     A null text has no candidates and stays null, a null path is empty, and repeated rows are each scanned.
     """
-    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text", F.col(path).alias("path"))
-    rows = with_computed(rows, "gaps", F.split(text_of(), _CANDIDATE))
-    described = F.transform(
-        _candidates(text_of(), F.col("path"), F.col("gaps")),
-        lambda found: found.withField("features", _features(found, forest.dictionary)),
+    rows = docs.select(
+        F.struct("*").withField("text", F.lit("")).alias("row"),
+        "text",
+        F.col(path).alias("path"),
+        F.split(text_of(), _CANDIDATE).alias("gaps"),
     )
-    rows = with_computed(rows, "found", described)
-    votes = F.expr(f"transform(transform(found, one -> one.features), x -> {forest.probability_sql})")
-    rows = with_computed(rows, "probabilities", votes)
+    rows = rows.withColumn("found", _candidates(text_of(), F.col("path"), F.col("gaps")))
+    rows = rows.withColumn("features", F.transform("found", lambda found: _features(found, forest.dictionary)))
+    rows = rows.withColumn("probabilities", F.expr(f"transform(features, x -> {forest.probability_sql})"))
 
     def report(found: Column, probability: Column) -> Column:
         return F.struct(found["start"].alias("start"), found["end"].alias("end"), probability.alias("probability"))
@@ -103,17 +102,16 @@ def scan_secrets(
     def shown(found: Column, probability: Column) -> Column:
         return F.when(probability >= threshold, mask).otherwise(found["value"])
 
-    parts = F.zip_with("gaps", F.zip_with("found", "probabilities", shown), lambda gap, value: F.concat_ws("", gap, value))
-    scanned = rows.select(
-        F.col("row").withField("text", F.when(F.isnotnull("text"), F.concat_ws("", parts))).alias("row"),
-        F.size("found").cast("long").alias("n_candidates"),
-        F.filter(F.zip_with("found", "probabilities", report), lambda one: one["probability"] >= threshold).alias("secrets"),
-    )
-    return scanned.select(*fields_of("row", columns_besides(docs, "n_candidates", "secrets")), "n_candidates", "secrets")
+    values = F.zip_with("found", "probabilities", shown)
+    text = F.concat_ws("", F.zip_with("gaps", values, lambda gap, value: F.concat_ws("", gap, value)))
+    secrets = F.filter(F.zip_with("found", "probabilities", report), lambda one: one["probability"] >= threshold)
+    results = {"n_candidates": F.size("found").cast("long"), "secrets": secrets}
+    scanned = rows.withColumns({"row": F.col("row").withField("text", F.when(F.isnotnull("text"), text)), **results})
+    return scanned.select(*fields_of("row", columns_besides(docs, *results)), *results)
 
 
-def _candidates(text: Column, path: Column, gaps: Column | None = None) -> Column:
-    """The candidates of a text with their positions and context, which the text between them supplies."""
+def _candidates(text: Column, path: Column, gaps: Column) -> Column:
+    """The candidates of a text with their positions and context, which the `gaps` between them supply."""
 
     def with_parts(gaps: Column, values: Column) -> Column:
         def describe(end: Column, index: Column) -> Column:
@@ -134,7 +132,7 @@ def _candidates(text: Column, path: Column, gaps: Column | None = None) -> Colum
         values = F.regexp_extract_all(F.when(F.size(gaps) > 1, text).otherwise(""), F.lit(_CANDIDATE), 0)
         return let(values, lambda values: with_parts(gaps, values))
 
-    return let(F.split(text, _CANDIDATE) if gaps is None else gaps, with_gaps)
+    return let(gaps, with_gaps)
 
 
 def _running_sums(numbers: Column) -> Column:
