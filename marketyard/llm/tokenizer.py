@@ -4,12 +4,15 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property, lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from marketyard.llm.arrays import byte_slices, is_space, lists_of, offsets_of, text_bytes
@@ -25,8 +28,12 @@ _IS_WIDE_SPACE_MARK = np.isin(np.arange(256), list(_WIDE_SPACE_MARKS))
 _WORD_CUT = re.compile(rb"(?=\s)(?<=[^%b][^\x00-\x20])" % _WIDE_SPACE_MARKS)
 # A split pattern that drops all white space, as vocabularies with end-of-word marks use it.
 _WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+# The split pattern of byte-level vocabularies, and the bytes that they spell as themselves.
+_BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _WORD_SPLITTERS = [
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    _BYTE_SPLITTER,
     {"type": "Split", "pattern": _WORD_PATTERN, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
     {"type": "WhitespaceSplit"},
@@ -71,6 +78,7 @@ class Codec:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _respects_words(self._tokenizer)
+        self._encode_plain = _plain_word_encoder(json.loads(definition))
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -109,18 +117,46 @@ class Codec:
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        encoded = list(map(self._cache.get, words))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        if new:
-            texts = [words[index].decode(errors="replace") for index in new]
-            for index, result in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[index] = array("I", result.ids).tobytes()
-                if len(words[index]) <= _LONGEST_CACHED:
-                    self._cache[words[index]] = encoded[index]
+            # Frequent words tend to be met first.
+            self._cache = dict(islice(self._cache.items(), _CACHED_WORDS // 2))
+        return [self._learn(word) if ids is None else ids for word, ids in zip(words, map(self._cache.get, words))]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        ids = self._encode_plain(text) or self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        encoded = array("I", ids).tobytes()
+        if len(word) <= _LONGEST_CACHED:
+            self._cache[word] = encoded
         return encoded
 
 
+def _plain_word_encoder(settings: dict) -> Callable[[str], list[int] | None]:
+    """An encoder three times as fast for short Latin words in a plain byte-level vocabulary. It gives None otherwise.
+
+    Other scripts are left out because the two libraries may follow different versions of Unicode.
+    """
+    model = settings["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    is_plain = model["type"] == "BPE" and not settings["normalizer"] and not any(map(model.get, options))
+    if not (is_plain and _is_among(settings["pre_tokenizer"] or {}, [_BYTE_SPLITTER])):
+        return lambda word: None
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != list(range(256, len(model["vocab"]))):
+        return lambda word: None
+
+    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    to_byte = dict(enumerate(hidden, start=256))
+    ranks = {token.translate(to_byte).encode("latin-1"): number for token, number in model["vocab"].items()}
+    encode = tiktoken.Encoding("plain", pat_str=_BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    special_starts = re.escape("".join(token["content"][0] for token in settings["added_tokens"]))
+    is_short_latin = re.compile(f"[^{special_starts}\u0250-\U0010ffff]{{1,{_LONGEST_CACHED}}}").fullmatch
+    return lambda word: encode(word) if is_short_latin(word) else None
+
+
+def _is_among(step: dict, kinds: list[dict]) -> bool:
+    return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)
+
+
 def _respects_words(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer is of a kind in which nothing reaches across a word cut. Others get whole texts."""
     steps = []
@@ -129,12 +165,9 @@ def _respects_words(tokenizer: Tokenizer) -> bool:
             settings = json.loads(part.__getstate__())
             steps += settings.get(members, [settings])
 
-    def is_among(step: dict, kinds: list[dict]) -> bool:
-        return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)
-
     added = tokenizer.get_added_tokens_decoder().values()
     return (
-        any(is_among(step, _WORD_SPLITTERS) for step in steps)
-        and all(is_among(step, _WORD_SPLITTERS + _STEPS_WITHIN_WORDS) for step in steps)
+        any(_is_among(step, _WORD_SPLITTERS) for step in steps)
+        and all(_is_among(step, _WORD_SPLITTERS + _STEPS_WITHIN_WORDS) for step in steps)
         and not any(token.rstrip or token.content.split() != [token.content] for token in added)
     )
