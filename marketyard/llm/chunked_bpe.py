@@ -104,7 +104,8 @@ def repair_joins(text: bytes, starts: Sequence[int], parts: Sequence[bytes], enc
             last = bisect_left(starts, right) - 1
             tail, head, across = encode(text[left:join]), encode(text[starts[last] : right]), encode(text[left:right])
             agrees_left = left == 0 or (ids.endswith(tail) and across[:ID_BYTES] == tail[:ID_BYTES])
-            agrees_right = right == len(text) or (parts[last].startswith(head) and across[-ID_BYTES:] == head[-ID_BYTES:])
+            ends_alike = across[-ID_BYTES:] == head[-ID_BYTES:]
+            agrees_right = right == len(text) or (parts[last].startswith(head) and ends_alike)
             if agrees_left and agrees_right:
                 break
         ids[len(ids) - len(tail) if left else 0 :] = across + parts[last][len(head) :]
@@ -146,7 +147,7 @@ def _assemble(block: pa.RecordBatch, definition: str, chunk_bytes: int, decode:
 
     fresh = iter(byte_strings(codec.encode(pa.array(unshared, pa.binary()))))
     repaired = [
-        repair_joins(text, list(parts), [next(fresh) if ids is None else ids for ids in parts.values()], codec.encode_one)
+        repair_joins(text, [*parts], [next(fresh) if ids is None else ids for ids in parts.values()], codec.encode_one)
         for text, parts in plans
     ]
     data, offsets = text_bytes(pa.array(repaired, pa.binary()))

@@ -60,7 +60,8 @@ def find_document_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = F.filter("spans", lambda span: span["by_pattern"])
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -30,7 +30,8 @@ def train_tagger(examples: DataFrame, max_examples: int = 5000) -> SemiCRF:
     A null text is empty, null spans are none, and incomplete spans are left out. It is an error if no span is left.
     """
     rows = bounded_sample(examples.select(text_of().alias("text"), "spans").distinct(), max_examples).collect()
-    spans = [[Span(span.kind, span.start, span.end) for span in row.spans or [] if span and None not in span] for row in rows]
+    complete = ([span for span in row.spans or [] if span and None not in span] for row in rows)
+    spans = [[Span(span.kind, span.start, span.end) for span in own] for own in complete]
     if not any(spans):
         raise InputError("There are no labelled spans to learn from")
     return fit_semi_crf([row.text for row in rows], spans)

@@ -24,7 +24,10 @@ _STREETS = "Street Road Avenue Lane Drive Boulevard St Ave".split()
 
 # Per kind, the words that may announce it and its forms. In a form, # is a digit, and braces hold a generator's name.
 _ENTITIES = {
-    "email": (["", "", "email: ", "write to "], ["{word}.{word}@{word}.com", "{word}##@{word}.org", "{word} at {word} dot com"]),
+    "email": (
+        ["", "", "email: ", "write to "],
+        ["{word}.{word}@{word}.com", "{word}##@{word}.org", "{word} at {word} dot com"],
+    ),
     "ip": (["", "", "IP ", "host: "], ["{byte}.{byte}.{byte}.{byte}"]),
     "card": (
         ["", "", "card ", "card number: "],
@@ -37,7 +40,10 @@ _ENTITIES = {
     "government_id": (["", "SSN ", "social security number: "], ["###-##-####"]),
     "bank_account": (["", "IBAN ", "account: "], ["{LL}## #### #### #### #### ##", "{LL}####################"]),
     "birth_date": (["born on ", "born ", "date of birth: ", "DOB "], ["19##-0#-1#", "1#/0#/19##", "2#.0#.19##"]),
-    "address": (["", "lives at ", "address: "], ["## {Word} {Street}", "### {Word} {Word} {Street}", "# {Word} {Street}"]),
+    "address": (
+        ["", "lives at ", "address: "],
+        ["## {Word} {Street}", "### {Word} {Word} {Street}", "# {Word} {Street}"],
+    ),
     "name": (["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Dear ", "my name is "], ["{Given} {Word}", "{Word} {Word}", "{Word}"]),
 }
 _LOOK_ALIKES = [

@@ -113,7 +113,7 @@ def starter_findings(docs: DataFrame, path: str = "source", size: int = 6000, se
     return rows.select("wording", F.inline(F.array(kind))).select(
         "value",
         "path",
-        F.right(F.concat_ws(" ", F.left("wording", F.lit(CONTEXT_CHARS)), "lead"), F.lit(CONTEXT_CHARS)).alias("before"),
+        F.expr(f"right(concat_ws(' ', left(wording, {CONTEXT_CHARS}), lead), {CONTEXT_CHARS}) AS before"),
         F.substring("wording", CONTEXT_CHARS + 1, CONTEXT_CHARS).alias("after"),
         F.col("label").alias("is_secret"),
     )
@@ -121,7 +121,8 @@ def starter_findings(docs: DataFrame, path: str = "source", size: int = 6000, se
 
 def _raw_material(docs: DataFrame, path: str, size: int, seed: int) -> DataFrame:
     """Per finding: random characters of four alphabets, and a document's `path`, `wording` and a `long_word` of it."""
-    excerpts = docs.select(F.col(path).cast("string").alias("path"), F.right("text", F.lit(2 * CONTEXT_CHARS)).alias("wording"))
+    wording = F.right("text", F.lit(2 * CONTEXT_CHARS)).alias("wording")
+    excerpts = docs.select(F.col(path).cast("string").alias("path"), wording)
     number = F.row_number().over(Window.orderBy("wording", "path")) - 1
     excerpts = materialize(bounded_sample(excerpts, size).withColumn("excerpt", number))
     findings = docs.sparkSession.range(size, numPartitions=1).select(

@@ -7,7 +7,7 @@ tokens score 0.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -101,12 +101,12 @@ class Segments:
         attributes = (attributes + np.cumsum([1, *_TOKEN_ATTRIBUTES[:-1]])[:, None]).astype(np.int32)
         padded, owners = np.pad(attributes, ((0, 0), (2, 2))), np.pad(tokens.owners, 2, constant_values=-1)
 
+        def neighbours(by: int) -> np.ndarray:
+            return padded[:, 2 + by :][:, :size] * (owners[2 + by :][:size] == tokens.owners)
+
         bases = iter(range(0, _SPAN_BASES[0], _ROLE_SIZE))
         self.of_tokens = {
-            role: np.concatenate(
-                [padded[:, 2 + by :][:, :size] * (owners[2 + by :][:size] == tokens.owners) + next(bases) for by in places]
-            )
-            for role, places in _ROLES.items()
+            role: np.concatenate([neighbours(by) + next(bases) for by in places]) for role, places in _ROLES.items()
         }
         self.room = tokens.offsets[tokens.owners + 1] - np.arange(size)
         self._tokens = tokens
@@ -114,7 +114,7 @@ class Segments:
     def of_spans(self, part: slice) -> Iterator[np.ndarray]:
         """For each length, the whole-span features of the segments that start and end in `part`."""
         tokens = self._tokens
-        starts, ends, shapes, gaps = (column[part] for column in (tokens.starts, tokens.ends, tokens.shapes, tokens.gaps))
+        starts, ends, shapes, gaps = tokens.starts[part], tokens.ends[part], tokens.shapes[part], tokens.gaps[part]
         own_digits = digits = tokens.digits[part]
         forms = shapes + (np.minimum(own_digits, _MOST_DIGITS) << 8).astype(np.uint64)
         pattern = mix(forms)
@@ -158,7 +158,8 @@ class SemiCRF(NamedTuple):
             for extra, scores in enumerate(segments.scores(self.weights, slice(first, first + stripe + MAX_TOKENS))):
                 for at, kind in zip(*np.divmod(np.flatnonzero(scores[:stripe] > -gains), len(self.kinds))):
                     start = int(first + at)
-                    candidates[tokens.owners[start]].append((start, start + extra + 1, kind + 1, float(scores[at, kind])))
+                    segment = start, start + extra + 1, int(kind) + 1, float(scores[at, kind])
+                    candidates[tokens.owners[start]].append(segment)
 
         found = [[] for _ in range(len(texts))]
         for owner, own in candidates.items():
@@ -175,15 +176,18 @@ def best_division(candidates: list[tuple[int, int, int, float]], transitions: np
     # By end position, the best path for each label of its last segment, while that may still be followed directly.
     open_paths = defaultdict(dict)
 
+    def best_before(label: int, ended: Iterable[tuple]) -> tuple:
+        ways = ((score + moves[last][label], path) for last, (score, path) in [(0, outside), *ended])
+        return max(ways, key=lambda way: way[0])
+
     def close(before: float) -> tuple:
         ended = [path for end in sorted(open_paths) if end < before for path in open_paths.pop(end).items()]
-        return max([outside, *((score + moves[last][0], path) for last, (score, path) in ended)], key=lambda way: way[0])
+        return best_before(0, ended)
 
     for start, starting in groupby(sorted(candidates), key=lambda candidate: candidate[0]):
         outside = close(start)
         for _, end, label, own in starting:
-            ways = [(0, outside), *open_paths[start].items()]
-            score, path = max(((score + moves[last][label], path) for last, (score, path) in ways), key=lambda way: way[0])
+            score, path = best_before(label, open_paths[start].items())
             if score + own > open_paths[end].get(label, (-np.inf,))[0]:
                 open_paths[end][label] = score + own, ((start, end, label), path)
 

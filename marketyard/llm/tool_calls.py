@@ -78,7 +78,8 @@ def dependency_depths(nodes: DataFrame) -> DataFrame:
 
 def _contract(state: DataFrame) -> DataFrame:
     """One pass. A finished node stays in the state for as long as some node waits for it."""
-    edges = skew_join(state.select("node", "depth", F.inline("waits")), state.toDF("target", "reached", "further"), "target")
+    targets = state.toDF("target", "reached", "further")
+    edges = skew_join(state.select("node", "depth", F.inline("waits")), targets, "target")
     facts = edges.selectExpr(
         f"""inline(array(
             named_struct('node', node, 'target', NULL, 'steps', greatest(depth, least(steps + reached, {_FARTHEST}))),
@@ -113,7 +114,8 @@ def _one_per_id(rows: DataFrame, side: str, fields: list[str]) -> DataFrame:
 def _order(linked: DataFrame, asked: DataFrame) -> DataFrame:
     """Per `link`: its `depth`, its `position` in the conversation, and whether it has an `unknown_dependency`."""
     named = asked.select("link", "call.conv_id", F.explode_outer(F.array_compact("call.depends_on")).alias("needed"))
-    edges = named.select("link", F.when(F.isnotnull("needed"), _link(F.col("conv_id"), F.col("needed"))).alias("target"))
+    target = F.when(F.isnotnull("needed"), _link(F.col("conv_id"), F.col("needed")))
+    edges = named.select("link", target.alias("target"))
     edges = flag_known(edges, asked.selectExpr("link AS target"), "target", "known")
     nodes = materialize(
         edges.groupBy("link").agg(

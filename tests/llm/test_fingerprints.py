@@ -73,7 +73,8 @@ def test_likeness_follows_the_shared_part_along_a_chain_of_filters(rarity):
 
 def test_odd_rows_get_the_digest_that_their_text_has_alone(spark, rarity):
     result = fingerprint_documents(documents(spark, ODD_ROWS, clashing=True), rarity.tolist())
-    compared = result.select("doc_id", "fingerprint", likeness("fingerprint", "fingerprint"), likeness("fingerprint", "lang"))
+    itself, nothing = likeness("fingerprint", "fingerprint"), likeness("fingerprint", "lang")
+    compared = result.select("doc_id", "fingerprint", itself, nothing)
     assert rows_of(compared) == in_order((doc_id, digest_of(text, rarity), 1.0, None) for doc_id, text in ODD_ROWS)
 
 

@@ -54,7 +54,8 @@ def test_bands_collide_as_often_as_the_theory_says():
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
-    assert rows_of(link_similar_documents(spark, sample_dir)) == in_order(joined_by_hand(sample_rows(spark, sample_dir)))
+    expected = in_order(joined_by_hand(sample_rows(spark, sample_dir)))
+    assert rows_of(link_similar_documents(spark, sample_dir)) == expected
 
 
 def test_a_large_group_over_many_cells_a_chain_and_odd_rows_equal_brute_force(spark):

@@ -35,7 +35,7 @@ def matched_by_hand(text):
         ("card", r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(digits(value))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     ]
-    spans = [(kind, *found.span()) for kind, form, holds in rules for found in re.finditer(form, text) if holds(found[0])]
+    spans = [(kind, *hit.span()) for kind, form, holds in rules for hit in re.finditer(form, text) if holds(hit[0])]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -98,7 +98,8 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_odd_rows_alone(spark, tagger
     rows = [*ODD_ROWS, (20, text), (21, "7" * 200_000 + " " + "a" * 200_000 + "@")]
     found = find_personal_data(documents(spark, rows, clashing=True), tagger).collect()
     assert in_order((row.doc_id,) for row in found) == in_order(row[:1] for row in rows)
-    assert [(row.doc_id, span.kind, text[span.start : span.end], span.by_pattern) for row in found for span in row.spans] == [
+    spans = [(row.doc_id, span) for row in found for span in row.spans]
+    assert [(doc_id, span.kind, text[span.start : span.end], span.by_pattern) for doc_id, span in spans] == [
         (20, "name", "Maria Quenell", False),
         (20, "address", "12 Larch Road", False),
         (20, "phone", "(555) 010-4477", False),

@@ -42,7 +42,8 @@ def test_the_sample_is_counted_exactly_and_judged_like_its_labels(spark, sample_
 def test_a_style_is_kept_where_it_is_usual_and_small_groups_borrow_thresholds(spark):
     rows = [(n, prose(n), "en", "news") for n in range(90)]
     rows += [(n, marked_up(n), "de", None) for n in range(100, 140)]
-    rows += [(200, marked_up(200), "en", "news"), (201, marked_up(201), "de", "new"), (202, marked_up(202), None, "new")]
+    groups = [("en", "news"), ("de", "new"), (None, "new")]
+    rows += [(n, marked_up(n), *group) for n, group in enumerate(groups, start=200)]
     rejected = judge_quality(documents(spark, rows)).where("NOT kept")
     assert rows_of(rejected, "doc_id", "contains(broken_rules, 'symbols')") == [(200, True), (202, True)]
 

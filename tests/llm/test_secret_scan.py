@@ -40,11 +40,13 @@ def test_the_tokens_of_the_sample_are_found_and_nothing_else(spark, sample_dir,
 
 
 def test_context_tells_credentials_from_their_look_alikes(spark, forest):
-    secret = ['é😀 api_key = "{hex}" ok', "Authorization: Bearer {opaque}", "AWS_SECRET_ACCESS_KEY={opaque}", "?token={hex}&a=1"]
-    harmless = ["fixed in commit {hex}.", 'sha1 = "{hex}"', 'token = "your_api_key_here"', "see AbstractSessionFactoryManager"]
+    secret = ['é😀 api_key = "{hex}" ok', "Authorization: Bearer {opaque}"]
+    secret += ["AWS_SECRET_ACCESS_KEY={opaque}", "?token={hex}&a=1"]
+    harmless = ["fixed in commit {hex}.", 'sha1 = "{hex}"']
+    harmless += ['token = "your_api_key_here"', "see AbstractSessionFactoryManager"]
     forms = [f"{prose(n, 9)} {form} {prose(n, 5)}" for n, form in enumerate((secret + harmless) * 10)]
     rows = [(n, form.format(hex=hex_value(n), opaque=opaque_value(n))) for n, form in enumerate(forms)]
-    masked = [form.format(hex="<SECRET>", opaque="<SECRET>") if n % 8 < 4 else rows[n][1] for n, form in enumerate(forms)]
+    masked = [re.sub(r"\{\w+\}", "<SECRET>", form) if n % 8 < 4 else rows[n][1] for n, form in enumerate(forms)]
     scanned = dict(scan_secrets(documents(spark, rows), forest).select("doc_id", "text").collect())
     assert sum(scanned[n] == text for n, text in enumerate(masked)) >= 0.95 * len(rows)
 

@@ -46,7 +46,8 @@ def test_matching_statistics_equal_brute_force(indexed, streamed):
         return sum(any(bytes(rest[: size + 1]) in text for text in earlier) for size in range(len(rest)))
 
     statistics = FMIndex(*arrays(indexed), alphabet_size=3).matching_statistics(*arrays(streamed + indexed))
-    assert statistics.tolist() == [longest(place, own[at:]) for place, own in streamed + indexed for at in range(len(own))]
+    expected = [longest(place, own[at:]) for place, own in streamed + indexed for at in range(len(own))]
+    assert statistics.tolist() == expected
 
 
 def test_large_values_survive_byte_coding():
@@ -55,7 +56,8 @@ def test_large_values_survive_byte_coding():
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
-    expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in cut_by_hand(sample_rows(spark, sample_dir))]
+    cut = cut_by_hand(sample_rows(spark, sample_dir))
+    expected = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in cut]
     assert rows_of(cut_repeated_passages(spark, sample_dir)) == in_order(expected)
 
 
@@ -68,7 +70,8 @@ def test_odd_rows_equal_brute_force_and_keep_their_columns(spark):
 
 def test_fifty_words_are_cut_whatever_their_spacing_but_not_forty_nine(spark):
     shared = made_up_words(1, 50)
-    rows = [(1, " ".join(shared)), (2, "Before\n" + " \t".join(shared) + "\nafter  this."), (3, " ".join(shared[1:]) + " end")]
+    respaced = "Before\n" + " \t".join(shared) + "\nafter  this."
+    rows = [(1, " ".join(shared)), (2, respaced), (3, " ".join(shared[1:]) + " end")]
     result = remove_repeated_passages(documents(spark, rows))
     expected = [(1, rows[0][1], []), (2, "Before\nafter  this.", [(1, 51)]), (3, rows[2][1], [])]
     assert rows_of(result, "doc_id", "text", "removed_spans") == expected

@@ -22,7 +22,11 @@ SCHEMA = {
         "stops": {
             "type": "array",
             "maxItems": 2,
-            "items": {"required": ["by"], "properties": {"by": {"enum": ["bus", 7]}}, "additionalProperties": {"const": 1}},
+            "items": {
+                "required": ["by"],
+                "properties": {"by": {"enum": ["bus", 7]}},
+                "additionalProperties": {"const": 1},
+            },
         },
     },
 }
@@ -104,7 +108,8 @@ def test_calls_are_linked_ordered_judged_and_serialized(spark):
 
 def test_depths_equal_brute_force_on_a_graph_with_cycles(spark):
     chance = random.Random(1)
-    needs = {node: chance.sample(range(node // 12 * 12, node // 12 * 12 + 12), chance.randrange(3)) for node in range(240)}
+    dozens = [range(first, first + 12) for first in range(0, 240, 12)]
+    needs = {node: chance.sample(dozen, chance.randrange(3)) for dozen in dozens for node in dozen}
     expected = {}
     while ready := [node for node in needs.keys() - expected.keys() if expected.keys() >= set(needs[node])]:
         expected |= {node: max((expected[other] + 1 for other in needs[node]), default=0) for node in ready}
@@ -114,7 +119,8 @@ def test_depths_equal_brute_force_on_a_graph_with_cycles(spark):
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     passes, contract = [], tool_calls._contract
     monkeypatch.setattr(tool_calls, "_contract", lambda state: passes.append(1) or contract(state))
-    assert depths_of(spark, {node: [node - 1] * (node > 0) for node in range(100)}) == {node: node for node in range(100)}
+    chain = {node: [node - 1] * (node > 0) for node in range(100)}
+    assert depths_of(spark, chain) == {node: node for node in chain}
     assert len(passes) <= 7
 
 

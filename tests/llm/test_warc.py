@@ -125,7 +125,8 @@ def test_odd_records_are_converted_or_explained(spark):
 
 def test_written_files_read_back_record_for_record(spark, tmp_path):
     records = [(response(WARC_Record_ID=f"<urn:test:{n}>"),) for n in range(5)] + [(None,)]
-    warc.write_derivatives(warc.derive_records(spark.createDataFrame(records, "record binary").coalesce(2)), str(tmp_path / "out"))
+    responses = spark.createDataFrame(records, "record binary").coalesce(2)
+    warc.write_derivatives(warc.derive_records(responses), str(tmp_path / "out"))
     files = (tmp_path / "out" / "warc_type=conversion").glob("*.gz")
     written = [record for file in files for record in read_records(gzip.decompress(file.read_bytes()))]
     expected = [(f"<urn:test:{n}>", TEXT.encode()) for n in range(5)]
