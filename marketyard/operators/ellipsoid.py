@@ -18,10 +18,10 @@ Values = TypeVar("Values")
 TINY = 1e-300
 # The gap to the minimum shrinks by 12% per step, so this many steps reach the limit of double precision.
 MAX_STEPS = 300
+UNPROVEN = f"A geometric median could not be proven to lie within the tolerance in {MAX_STEPS} steps"
 
 _STRETCH = 2 / 3**0.5
 _SQUEEZE = 2 / 3 - _STRETCH
-_LOCAL_TOLERANCE = 1e-6
 _POINTS_PER_PIECE = 12_000
 
 
@@ -56,13 +56,13 @@ def step(
     }
 
 
-def solve_batch(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+def solve_batch(xs: pd.Series, ys: pd.Series, tolerance: float) -> pd.DataFrame:
     """The geometric medians of a batch of point lists, worked off in pieces that stay in the CPU cache."""
     pieces = xs.map(len).cumsum() // _POINTS_PER_PIECE
-    return pd.concat([_solve(part, ys[part.index]) for _, part in xs.groupby(pieces)], ignore_index=True)
+    return pd.concat([_solve(part, ys[part.index], tolerance) for _, part in xs.groupby(pieces)], ignore_index=True)
 
 
-def _solve(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+def _solve(xs: pd.Series, ys: pd.Series, tolerance: float) -> pd.DataFrame:
     sizes = xs.map(len).to_numpy()
     firsts = np.cumsum(sizes) - sizes
     point_x, point_y = np.concatenate(xs.to_numpy()), np.concatenate(ys.to_numpy())
@@ -81,9 +81,9 @@ def _solve(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
     centre = mean(point_x), mean(point_y)
     search = start(*centre, measure(*centre)[0])
     for _ in range(MAX_STEPS):
-        done = search["best"] <= search["floor"] * (1 + _LOCAL_TOLERANCE)
+        done = search["best"] <= search["floor"] * (1 + tolerance)
         if done.all():
-            break
+            return pd.DataFrame({"x": search["best_x"], "y": search["best_y"], "mean_distance": search["best"]})
         moved = step(search, *measure(search["x"], search["y"]), np.where)
         search = {name: np.where(done, search[name], moved[name]) for name in search}
-    return pd.DataFrame({"x": search["best_x"], "y": search["best_y"], "mean_distance": search["best"]})
+    raise ArithmeticError(UNPROVEN)

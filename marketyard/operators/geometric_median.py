@@ -1,5 +1,6 @@
 """The geometric median of each group of points in the plane, for groups of any size."""
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,23 @@ def geometric_medians(
     That distance is proven to be within `tolerance` of the least possible. A group of up to `shard_size`
     points is solved inside a task. A larger one is dealt into random shards of that size, and the mean of
     their medians starts a search whose every step is a distributed aggregate over all of its points.
+    A tolerance too fine to be proven raises an error.
     """
     points = materialize(points.select(key, "x", "y"))
-    shards = materialize(_solve_shards(points, key, shard_size))
+    shards = materialize(_solve_shards(points, key, shard_size, tolerance))
     small = shards.where("shard IS NULL").drop("shard")
     starts = shards.where("shard IS NOT NULL").groupBy(key).agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
     return union_all([small, *_search_large(points, key, starts, tolerance)])
 
 
-def _solve_shards(points: DataFrame, key: str, shard_size: int) -> DataFrame:
+def _solve_shards(points: DataFrame, key: str, shard_size: int, tolerance: float) -> DataFrame:
+    @F.pandas_udf("x double, y double, mean_distance double")
+    def solve(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+        return ellipsoid.solve_batch(xs, ys, tolerance)
+
     large = materialize(points.groupBy(key).count().where(F.col("count") > shard_size))
     shard = F.pmod(F.xxhash64("x", "y"), F.ceil(F.col("count") / shard_size))
     shards = skew_join(points, large, key).groupBy(key, shard.alias("shard"))
-    solve = F.pandas_udf(ellipsoid.solve_batch, "x double, y double, mean_distance double")
     lists = shards.agg(F.collect_list(F.struct("x", "y")).alias("points"))
     solved = lists.withColumn("median", solve("points.x", "points.y"))
     return solved.selectExpr(key, "shard", "bigint(size(points)) AS points_count", "median.*")
@@ -45,12 +50,14 @@ def _search_large(points: DataFrame, key: str, pending: DataFrame, tolerance: fl
 
     finished = []
     while not pending.isEmpty():
+        if len(finished) == ellipsoid.MAX_STEPS:
+            raise ArithmeticError(ellipsoid.UNPROVEN)
         measured = pending.join(_measure(points, key, pending), key)
         distance, slopes = measured["distance"], (measured["slope_x"], measured["slope_y"])
         search = measured if finished else ellipsoid.start(measured["x"], measured["y"], distance)
         moved = [value.alias(name) for name, value in ellipsoid.step(search, distance, *slopes, choose).items()]
         state = materialize(measured.select(key, "points_count", *moved))
-        done = (F.col("best") <= F.col("floor") * (1 + tolerance)) | (len(finished) == ellipsoid.MAX_STEPS)
+        done = F.col("best") <= F.col("floor") * (1 + tolerance)
         result = [key, "points_count", "best_x AS x", "best_y AS y", "best AS mean_distance"]
         finished.append(state.where(done).selectExpr(*result))
         pending = state.where(~done).drop("points_count")

@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from marketyard.jobs.geography import zip_median_points
+from marketyard.operators import ellipsoid
 from marketyard.operators.components import connected_components
 from marketyard.operators.geometric_median import geometric_medians
 from marketyard.operators.proximity import weight_within
@@ -135,3 +137,14 @@ def test_every_zip_prefix_gets_its_geometric_median(spark, request, data):
     assert sorted(row.zip_code_prefix for row in found) == sorted(prefixes)
     for prefix, *median in found:
         assert_is_median(prefixes[prefix], *median)
+
+
+@pytest.mark.parametrize("shard_size", [100_000, 2])
+def test_both_solvers_honour_the_tolerance_and_raise_if_they_cannot(spark, shard_size, monkeypatch):
+    triangle = np.array([[0.0, 0.0], [1.0, 0.1], [-3.0, 0.1]])
+    points = spark.createDataFrame([(1, *point) for point in triangle.tolist()], "key int, x double, y double")
+    monkeypatch.setattr(ellipsoid, "MAX_STEPS", 4)
+    loose = geometric_medians(points, "key", tolerance=5, shard_size=shard_size).first().mean_distance
+    assert 1.001 < loose / least_mean_distance(triangle) <= 6
+    with pytest.raises((ArithmeticError, PythonException), match="could not be proven"):
+        geometric_medians(points, "key", tolerance=1e-6, shard_size=shard_size)
