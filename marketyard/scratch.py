@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once, and let Spark know their size, for the length of a block.
+
+    Nothing is left behind, so this suits the batches of a stream. What a lost executor held is computed again.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

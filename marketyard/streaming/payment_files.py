@@ -9,7 +9,7 @@ from marketyard.model.tables import ORDERS, PAYMENTS
 from marketyard.operators.joins import named_by
 from marketyard.operators.records import ORIGIN, conform_records, judge_records
 from marketyard.operators.rows import Tables, labelled, union_all
-from marketyard.scratch import checkpoint, materialize
+from marketyard.scratch import cached
 from marketyard.sources.warehouse import Release, Snapshot, Warehouse
 from marketyard.streaming.runner import publish_batches
 
@@ -23,12 +23,12 @@ def ingest_payments(
     """Judge each payment record of a stream alone, and append it to the staging table or the quarantine."""
 
     def apply(release: Release, batch: DataFrame) -> None:
-        conformed = materialize(batch)
-        orders = named_by(tables[ORDERS.name], conformed, "order_id")
-        judged = checkpoint(judge_records(conformed, PAYMENTS, {ORDERS.name: orders}))
-        accepted = judged.where("fault IS NULL").select(*ORIGIN, *PAYMENTS.columns).drop("record_text")
-        faulty = judged.where("fault IS NOT NULL").selectExpr(*ORIGIN, "fault AS outcome")
-        release.append_all({STAGING: accepted, QUARANTINE: faulty})
+        with cached(batch) as conformed:
+            orders = named_by(tables[ORDERS.name], conformed, "order_id")
+            with cached(judge_records(conformed, PAYMENTS, {ORDERS.name: orders})) as judged:
+                accepted = judged.where("fault IS NULL").select(*ORIGIN, *PAYMENTS.columns).drop("record_text")
+                faulty = judged.where("fault IS NOT NULL").selectExpr(*ORIGIN, "fault AS outcome")
+                release.append_all({STAGING: accepted, QUARANTINE: faulty})
 
     return publish_batches(conform_records(records, PAYMENTS), warehouse, "payment_files", apply, every)
 

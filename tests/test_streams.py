@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from marketyard.jobs import streams, sync
 from marketyard.jobs.sql import expected_sql
 from marketyard.model.tables import ITEMS
+from marketyard.scratch import shared_folder
 from marketyard.sources.document_store import QUARANTINE
 from marketyard.sources.extract import open_tables
 from marketyard.sources.files import Folder
@@ -81,3 +82,11 @@ def test_a_stream_keeps_running_and_leaves_the_session_as_it_was(spark, small_di
         for query in queries:
             query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_payment_stream_leaves_nothing_behind_per_batch(spark, odd_dir, output_dir):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("*")) | set(scratch.glob("*/rdd-*"))
+    streams.stream_payment_files(spark, odd_dir, output_dir)
+    assert set(scratch.glob("*")) | set(scratch.glob("*/rdd-*")) <= before
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
