@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marketyard.model.tables import RELATIONS, TABLES
 from marketyard.operators import profiling, sketches
+from marketyard.operators.rows import union_all
 from marketyard.parallel import for_each
 from marketyard.plans import distribution, reports
-from marketyard.sources.csv_files import read_csv_table
+from marketyard.sources.csv_files import FLAWS, read_csv_table
 from marketyard.sources.extract import LazyTables, open_tables
 from marketyard.sources.warehouse import Warehouse
 
@@ -33,23 +34,35 @@ SHUFFLE_KEYS = {
 
 
 def explore_csv_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files: Mapping[str, str] | None = None,
+    line_breaks: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Read the nine CSV files of an extract, store their profiles and return a summary per table.
 
-    `files` gives the file or folder of a table under `data_dir` where it is not `<table>.csv`. The text is
-    parsed once, into `staged_<table>`, and all profiles read that.
+    `files` gives the file or folder of a table under `data_dir` where it is not `<table>.csv`, and `line_breaks`
+    whether its values hold any, which otherwise takes a pass to find out. The text is parsed once, into
+    `staged_<table>`, and all profiles read that. `csv_flaws` counts malformed records and unfit values, which the
+    staged tables keep as text.
     """
 
     def read(name: str) -> DataFrame:
-        return read_csv_table(spark, f"{data_dir}/{(files or {}).get(name, f'{name}.csv')}", TABLES[name])
+        path = f"{data_dir}/{(files or {}).get(name, f'{name}.csv')}"
+        return read_csv_table(spark, path, TABLES[name], (line_breaks or {}).get(name))
+
+    def flaws(name: str) -> DataFrame:
+        counts = "count(malformed_record) AS malformed_records", "coalesce(sum(size(unfit_values)), 0) AS unfit_values"
+        return release.read(f"staged_{name}").selectExpr(f"'{name}' AS table_name", *counts)
 
     parsed = for_each(spark, TABLES, read)
     warehouse = Warehouse(spark, output_dir)
     with warehouse.release() as release:
         release.replace_all({f"staged_{name}": rows for name, rows in parsed.items()})
-        tables = LazyTables(lambda name: release.read(f"staged_{name}"))
+        tables = LazyTables(lambda name: release.read(f"staged_{name}").drop(*FLAWS))
         profiles = {
+            "csv_flaws": lambda: union_all(map(flaws, TABLES)),
             "table_summary": lambda: profiling.table_shapes(tables),
             "column_completeness": lambda: profiling.completeness(tables),
             "numeric_columns": lambda: profiling.describe_numbers(tables),

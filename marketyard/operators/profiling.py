@@ -9,8 +9,11 @@ from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZ
 from marketyard.functions.measures import or_zero
 from marketyard.functions.times import time_text
 from marketyard.model.tables import Relation
+from marketyard.operators.joins import skew_join
 from marketyard.operators.quantiles import exact_quantiles
 from marketyard.operators.rows import Tables, count_copies, union_all
+from marketyard.parallel import for_each
+from marketyard.scratch import materialize
 
 COLUMN = ["table_name", "column_name"]
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -133,22 +136,31 @@ def describe_text(tables: Tables) -> DataFrame:
 
 
 def key_profile(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
-    """Per table: its exact copies, and how far the column named in `keys` is from being unique."""
+    """Per table: its exact copies, and how far the column named in `keys` is from being unique.
 
-    def profile(name: str, key: str) -> DataFrame:
-        versions = count_copies(tables[name]).groupBy(key)
-        per_key = versions.agg(F.sum("copies").alias("_rows"), F.count("*").alias("_versions"))
-        row_count = or_zero(F.sum("_rows"))
-        return per_key.agg(
+    Only that column is shuffled for the whole table. Whole rows are compared just where it repeats.
+    """
+
+    def profile(name: str) -> DataFrame:
+        rows, key = tables[name], keys[name]
+        repeated = materialize(rows.groupBy(key).count().where("count > 1"))
+        versions = count_copies(skew_join(rows, repeated.select(key), key, "left_semi", nulls_match=True))
+        tallies = [
+            rows.selectExpr("1L AS rows", f"bigint({key} IS NOT NULL) AS values"),
+            repeated.where(F.isnotnull(key)).selectExpr("1 - count AS values"),
+            versions.selectExpr("copies - 1 AS copies"),
+        ]
+        row_count, copies, values = (or_zero(F.sum(tally)) for tally in ("rows", "copies", "values"))
+        return union_all(tallies).agg(
             F.lit(name).alias("table_name"),
             row_count.alias("row_count"),
-            (row_count - or_zero(F.sum("_versions"))).alias("duplicate_rows"),
+            copies.alias("duplicate_rows"),
             F.lit(key).alias("key_column"),
-            F.count(key).alias("distinct_values"),
-            (row_count - F.count(key)).alias("key_duplicates"),
+            values.alias("distinct_values"),
+            (row_count - values).alias("key_duplicates"),
         )
 
-    return union_all(profile(name, key) for name, key in keys.items())
+    return union_all(for_each(tables[next(iter(keys))].sparkSession, keys, profile).values())
 
 
 def audit_relations(tables: Tables, relations: Sequence[Relation]) -> DataFrame:

@@ -15,20 +15,41 @@ CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+FLAWS = ["malformed_record", "unfit_values"]
 
 
-def read_csv_table(spark: SparkSession, path: str, table: Table, line_breaks: bool = True) -> DataFrame:
-    """A table from a headed UTF-8 file, or a folder of them, with columns bound by header name.
+def read_csv_table(spark: SparkSession, path: str, table: Table, line_breaks: bool | None = None) -> DataFrame:
+    """A table from a headed UTF-8 file, or a folder of them with one kind of line end, bound by header name.
 
-    Missing-value tokens and values that do not fit their type read as null. A file whose values may hold
-    `line_breaks` is read by one task, so a large table should come in many files or turn that off.
+    Missing-value tokens read as null. So do values that do not fit their type, which `unfit_values` keeps by
+    column. A record with too few or too many fields is read as far as it goes, and `malformed_record` keeps its text.
+
+    A file whose values hold `line_breaks` is read by one task, and any other by many. Unless the caller knows which
+    it is, a parallel search for an open quote at a line end decides.
     """
     try:
-        texts = spark.read.options(**CSV_FORMAT, multiLine=line_breaks, enforceSchema=False).csv(path)
+        lines = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         raise InputError(f"No CSV file for table {table.name} can be read at {path}") from error
-    if absent := [name for name in table.flat_columns if name not in texts.columns]:
+    header = lines.first()
+    if header is None:
+        raise InputError(f"{path} has no header for table {table.name}")
+    if line_breaks is None:
+        line_breaks = not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+    line_end = "\r\n" if header.value.endswith("\r") else "\n"
+    reader = spark.read.options(**CSV_FORMAT, multiLine=line_breaks, lineSep=line_end, enforceSchema=False)
+    schema = reader.csv(path).schema
+    if absent := [name for name in table.flat_columns if name not in schema.names]:
         raise InputError(f"{path} lacks these columns of table {table.name}: {', '.join(absent)}")
-    return texts.select(
-        *(null_if_missing(F.col(name)).try_cast(table.columns[name]).alias(name) for name in table.flat_columns)
+    reader = reader.options(columnNameOfCorruptRecord="malformed_record", columnPruning=False)
+
+    texts = {name: null_if_missing(F.col(name)) for name in table.flat_columns}
+    values = {name: text.try_cast(table.columns[name]) for name, text in texts.items()}
+    lost = [F.when(values[name].isNull(), text) for name, text in texts.items()]
+    unfit = F.map_from_arrays(F.lit(list(texts)), F.array(*lost))
+    return reader.csv(path, schema.add("malformed_record", "string")).select(
+        *(value.alias(name) for name, value in values.items()),
+        "malformed_record",
+        F.map_filter(unfit, lambda _, text: text.isNotNull()).alias("unfit_values"),
     )

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketyard.errors import InputError
 from marketyard.jobs import profiling
@@ -82,17 +83,32 @@ def test_csv_columns_bind_by_name_and_text_survives(spark, tmp_path, line_end):
     lines = [
         '\ufeff"review_comment_message",review_id,extra,order_id,review_score,review_comment_title,'
         "review_creation_date,review_answer_timestamp",
-        '"a, ""b""\nc\\",r1,x,o1,05, t ,2018-11-04 00:30:00,2018-02-30',
+        '"a, ""b""\nc\r\nd\re\\",r1,x,o1,05, t ,2018-11-04 00:30:00,2018-02-30',
         '#📦,r2,x,o2,five,"NA",,NULL',
     ]
     path = tmp_path / "reviews.csv"
     path.write_bytes(line_end.join(lines).encode())
+    first = "r1", "o1", 5, " t ", 'a, "b"\nc\r\nd\re\\', datetime(2018, 11, 4, 0, 30)
     assert rows_of(read_csv_table(spark, str(path), REVIEWS)) == [
-        ("r1", "o1", 5, " t ", 'a, "b"\nc\\', datetime(2018, 11, 4, 0, 30), None),
-        ("r2", "o2", None, None, "#📦", None, None),
+        (*first, None, None, {"review_answer_timestamp": "2018-02-30"}),
+        ("r2", "o2", None, None, "#📦", None, None, None, {"review_score": "five"}),
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_without_line_breaks_is_split_and_bad_records_are_kept(spark, tmp_path, line_end):
+    # Made up for the test, with two records of the wrong width.
+    lines = ["\ufeffseller_id,seller_zip_code_prefix,seller_city,seller_state,note", "short,1", "long,1,a,SP,b,c"]
+    lines += [f's{number},{number},"a\rb, ""c""",SP,{"x" * 500}' for number in range(20_000)]
+    path = tmp_path / "sellers.csv"
+    path.write_bytes(line_end.join(lines).encode())
+    sellers = read_csv_table(spark, str(path), SELLERS)
+    assert sellers.select(F.spark_partition_id()).distinct().count() > 1
+    assert sellers.where(F.col("seller_city") == 'a\rb, "c"').count() == 20_000
+    flawed = sellers.where("malformed_record IS NOT NULL")
+    assert rows_of(flawed, "seller_id", "malformed_record") == [("long", lines[2]), ("short", lines[1])]
+
+
 def test_an_absent_file_or_column_is_named(spark, tmp_path):
     path = tmp_path / "sellers.csv"
     with pytest.raises(InputError, match="sellers.csv"):
