@@ -1,6 +1,6 @@
 """Wall-clock times. Nothing here passes through the session time zone, so daylight saving has no effect."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def day(value: date) -> Column:
+    """`value` as a date literal. Unlike `lit`, this also takes years before 1000."""
+    return F.expr(f"DATE '{value.isoformat()}'")
+
+
 def purchase_month() -> Column:
     """First day of the month in which an order was bought."""
     return F.trunc("order_purchase_timestamp", "month")

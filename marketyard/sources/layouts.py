@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from marketyard.functions.times import clock, month_text
+from marketyard.functions.times import clock, day, month_text
 from marketyard.operators.rows import all_tasks
 from marketyard.sources.warehouse import Warehouse
 
@@ -34,9 +34,9 @@ class RangePartitions:
     def default(self) -> str:
         return f"{self.stem}_future"
 
-    def name_for(self, day: date) -> str:
+    def name_for(self, moment: date) -> str:
         """The partition that covers a day."""
-        return f"{self.stem}_{day.year:04d}" + (f"_{day.month:02d}" if self.grain == "month" else "")
+        return f"{self.stem}_{moment.year:04d}" + (f"_{moment.month:02d}" if self.grain == "month" else "")
 
     def declared(self, warehouse: Warehouse) -> list[str]:
         """The names of the partitions besides the default one, whether or not they hold rows."""
@@ -50,9 +50,9 @@ class RangePartitions:
             release.replace(self.table, self._assigned(rows, names), [self.column])
             release.marks[self._mark] = names
 
-    def add(self, warehouse: Warehouse, day: date) -> None:
+    def add(self, warehouse: Warehouse, moment: date) -> None:
         """Declare the partition for a day, and move its rows there. Only the default partition is read."""
-        name = self.name_for(day)
+        name = self.name_for(moment)
         if name in self.declared(warehouse):
             return
         waiting = self._assigned(self.read(warehouse, self.default), [name])
@@ -115,7 +115,7 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def in_period(rows: DataFrame, time: str, start: datetime, end: datetime) -> DataFrame:
     """The rows whose `time` is at least `start` and before `end`."""
     if f"{time}_day" in rows.columns:
-        rows = rows.where(F.col(f"{time}_day").between(start.date(), end.date()))
+        rows = rows.where(F.col(f"{time}_day").between(day(start.date()), day(end.date())))
     return rows.where((F.col(time) >= clock(start)) & (F.col(time) < clock(end)))
 
 
@@ -129,6 +129,6 @@ def split_tiers(rows: DataFrame, month: str, as_of: date, hot_months: int) -> di
 
 
 def _folder_name(value: Column) -> Column:
-    """A name that any file system accepts. Values may share one, since the files keep the exact value."""
-    plain = F.regexp_replace(F.lower(value), "[^a-z0-9]+", "_").substr(1, 64)
-    return F.coalesce(F.nullif(plain, F.lit("")), F.lit("none"))
+    """A name that any file system accepts: a readable stem, and a hash that tells the exact values apart."""
+    stem = F.regexp_replace(F.lower(value), "[^a-z0-9]+", "_").substr(1, 32)
+    return F.coalesce(F.concat(stem, F.lit("-"), F.sha2(value, 256).substr(1, 32)), F.lit("none"))

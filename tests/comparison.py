@@ -32,6 +32,21 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metric(result: DataFrame, name: str) -> int:
+    """Run a query and add up a metric of its file scans, such as numFiles or numOutputRows."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply(name).value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(total(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the query gives."""
     expected = run_sql(sql, data_dir)

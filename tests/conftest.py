@@ -61,3 +61,20 @@ def output_dir(tmp_path):
 def reopen(spark, output_dir):
     """Opens the warehouse in `output_dir` afresh, as a new process would."""
     return lambda: Warehouse(spark, output_dir)
+
+
+@pytest.fixture
+def small_files(spark):
+    """Makes Spark write a sorted sample as 24 files, like a large table."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def small_with(tmp_path_factory):
+    """Writes the small marketplace with some tables or feeds replaced, and returns its folder."""
+    return lambda **tables: write_marketplace(tmp_path_factory.mktemp("input"), SMALL | tables)

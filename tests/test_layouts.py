@@ -1,19 +1,17 @@
 from collections import Counter
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from marketyard.jobs import layouts
 from marketyard.jobs.layouts import MONTHLY_ORDERS, YEARLY_ORDERS
 from marketyard.sources.layouts import Shards, split_tiers
-from tests.comparison import assert_matches_sql, physical_plan, rows_of
+from tests.comparison import assert_matches_sql, physical_plan, rows_of, scan_metric
 
 
 def files_opened(result):
-    """How many files the single scan of a result opens."""
-    result.collect()
-    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numFiles").value()
+    return scan_metric(result, "numFiles")
 
 
 def test_one_month_is_read_alone_and_a_rerun_does_not_append(spark, small_dir, output_dir, reopen):
@@ -68,3 +66,28 @@ def test_the_largest_state_spreads_evenly_over_its_buckets(spark, odd_dir, large
     sizes = Counter(bucket for (bucket,) in rows_of(sharded.where(F.col("seller_state") == "SP"), "bucket"))
     assert sorted(sizes) == list(range(8))
     assert all(0.5 <= size / (sizes.total() / 8) <= 2 for size in sizes.values())
+
+
+def test_large_categories_spread_evenly_over_their_buckets(spark, large_sample_dir):
+    products = rows_of(layouts.shard_product_catalog(spark, large_sample_dir), "translated_name", "bucket")
+    (largest, _), *_ = Counter(name for name, _ in products).most_common()
+    for sizes in (Counter(b for _, b in products), Counter(b for name, b in products if name == largest)):
+        assert len(sizes) == 8 and all(0.5 <= size / (sizes.total() / 8) <= 2 for size in sizes.values())
+
+
+def test_distinct_values_never_share_a_folder(spark, reopen):
+    names = ["Toys", "toys", "玩具", "Игрушки", "x" * 80 + "a", "x" * 80 + "b", "", "none", None]
+    shards = Shards("named", "name", "id", buckets=1)
+    shards.write(reopen(), spark.createDataFrame(list(enumerate(names)), "id int, name string"))
+    assert len({path.split("/")[-3] for path in reopen().read("named").inputFiles()}) == len(names)
+    assert scan_metric(shards.read(reopen(), "Toys"), "numOutputRows") == 1
+
+
+def test_clustered_files_cover_disjoint_ranges(spark, large_sample_dir, output_dir, reopen, small_files):
+    found = layouts.cluster_and_filter_orders(spark, large_sample_dir, output_dir)
+    stored = reopen().read("orders_clustered")
+    place = F.expr("concat_ws('\\0', coalesce(order_status, ''), string(order_purchase_timestamp))")
+    files = stored.groupBy(F.input_file_name().alias("file"))
+    ranges = sorted(files.agg(F.min(place), F.max(place)).drop("file").collect())
+    assert len(ranges) == 24 and all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert scan_metric(found, "numOutputRows") < 0.4 * stored.count()
