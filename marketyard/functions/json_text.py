@@ -14,9 +14,28 @@ _KIND_BY_FIRST_CHARACTER = r"""
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number'
     END"""
 
+# No shorter text can exceed a limit of Spark's parser: 1,000 digits, 1,000 levels, or keys of 50,000 characters.
+_ALWAYS_PARSED = 1000
+_TOKEN = (
+    r'[ \t\r\n]*+("(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"|[\[\]{},:]|true|false|null'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)[ \t\r\n]*+|(?s).+"
+)
+# The grammar as a pushdown automaton: what replaces the top of the stack when a token follows, with " for a string
+# and 0 for any other scalar. V awaits a value, A the first element, B the next, O the first key, K a later key,
+# C the colon and M the next member.
+_GRAMMAR = {
+    "V": {'"': "", "0": "", "[": "A", "{": "O"},
+    "A": {'"': "B", "0": "B", "[": "AB", "{": "OB", "]": ""},
+    "B": {",": "VB", "]": ""},
+    "O": {'"': "C", "}": ""},
+    "K": {'"': "C"},
+    "C": {":": "VM"},
+    "M": {",": "K", "}": ""},
+}
+
 
 def parse_json(spark: SparkSession, column: str) -> Column:
-    """A text column as a variant; null unless all of the text is one standard JSON value.
+    """A text column as a variant; null unless all of the text is one standard JSON value within the parser's limits.
 
     Of a repeated key the last value counts. Spark offers that only as a session setting, so it is switched
     on in `spark`, which must be the session of the DataFrame that the column is used in.
@@ -31,7 +50,20 @@ def parse_json(spark: SparkSession, column: str) -> Column:
 def json_kind(spark: SparkSession, column: str) -> Column:
     """'object', 'array', 'string', 'number', 'boolean', 'null' or 'invalid'; null for a null text."""
     kind = F.expr(_KIND_BY_FIRST_CHARACTER.format(column=column))
-    return F.when(parse_json(spark, column).isNotNull(), kind).when(F.isnotnull(column), "invalid")
+    is_json = parse_json(spark, column).isNotNull() | _is_long_json(column)
+    return F.when(is_json, kind).when(F.isnotnull(column), "invalid")
+
+
+def exceeds_parser(parsed: Column, column: str) -> Column:
+    """Whether a text is valid JSON although `parsed`, its `parse_json`, is null, so that nothing in it can be read."""
+    return parsed.isNull() & _is_long_json(column)
+
+
+def _is_long_json(column: str) -> Column:
+    moves = ", ".join(f"'{top}{token}', '{push}'" for top, row in _GRAMMAR.items() for token, push in row.items())
+    step = f"map({moves})[left(stack, 1) || regexp_replace(left(token, 1), '[-1-9tfn]', '0')] || substr(stack, 2)"
+    left_over = f"aggregate(regexp_extract_all({column}, r'{_TOKEN}', 1), 'V', (stack, token) -> {step})"
+    return F.expr(f"octet_length({column}) > {_ALWAYS_PARSED} AND {left_over} <=> ''")
 
 
 def at_path(value: Column, path: str) -> Column:
@@ -66,13 +98,13 @@ def equals_scalar(value: Column, expected: Scalar) -> Column:
     return F.to_json(value).try_cast("double") == expected
 
 
-def read_date(document: Column, path: str) -> Column:
-    """The clock time in the date at a path, {"$date": "yyyy-MM-ddTHH:mm:ssZ"}; null for anything else."""
-    text = F.try_variant_get(document, f"$.{path}.$date", "string")
-    return parse_form(text, f"{DATE_FORM}T{CLOCK_FORM}Z", "timestamp_ntz")
+def read_date(date: Column, fraction: bool = False) -> Column:
+    """The clock time in a variant {"$date": "yyyy-MM-ddTHH:mm:ssZ"}, whose seconds may have a `fraction`; else null."""
+    form = f"{DATE_FORM}T{CLOCK_FORM}{'([.][0-9]+)?' * fraction}Z"
+    return parse_form(F.try_variant_get(date, "$.$date", "string"), form, "timestamp_ntz")
 
 
-def write_date(time: Column) -> Column:
-    """A struct that `to_json` writes as a document date."""
-    text = F.concat(F.translate(time_text(time), " ", "T"), F.lit("Z"))
+def write_date(time: Column, fraction: bool = False) -> Column:
+    """A struct that `to_json` writes as a document date, in whole seconds unless it may have a `fraction`."""
+    text = F.concat(F.translate(time.cast("string") if fraction else time_text(time), " ", "T"), F.lit("Z"))
     return F.when(time.isNotNull(), F.struct(text.alias("$date")))

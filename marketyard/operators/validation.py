@@ -1,11 +1,13 @@
 """Checking documents against the validator of their collection."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from marketyard.functions.json_text import json_kind, parse_json, read_date
+from marketyard.functions.json_text import at_path, exceeds_parser, json_kind, members, parse_json, read_date
 from marketyard.model.documents import COLLECTIONS, Collection, Field
 from marketyard.operators.rows import with_computed
 
@@ -28,14 +30,15 @@ def is_valid() -> Column:
 def check_feed(feed: DataFrame, collections: Sequence[Collection] = (*COLLECTIONS.values(),)) -> DataFrame:
     """The feed rows of the given collections, with the parsed `document`, its `updated_at` and `violations`.
 
-    A violation is a `field_path` and a `problem`: 'not_object' for the whole body, else 'missing', 'type'
-    or 'range'. All collections are checked in one pass, and each body is parsed once.
+    A violation is a `field_path` and a `problem`: 'not_object' for the whole body, 'over_limit' for valid JSON
+    that is beyond the parser, else 'missing', 'type' or 'range'. All collections are checked in one pass.
     """
     known = feed.where(F.col("collection_name").isin(*(each.name for each in collections)))
     parsed = with_computed(known, "document", parse_json(feed.sparkSession, "body"))
-    dated = parsed.withColumn("updated_at", read_date(F.col("document"), "updated_at"))
+    dated = parsed.withColumn("updated_at", read_date(at_path(F.col("document"), "updated_at")))
     by_field = per_collection(collections, lambda each: _violations(each, _json_problem))
-    not_object = F.expr("array(struct('$' AS field_path, 'not_object' AS problem))")
+    unread = F.when(exceeds_parser(F.col("document"), "body"), "over_limit").otherwise("not_object")
+    not_object = F.array(F.struct(F.lit("$").alias("field_path"), unread.alias("problem")))
     is_object = F.expr(_KIND_TESTS["object"].format(root="document", path="$"))
     return with_computed(dated, "violations", F.when(is_object, by_field).otherwise(not_object))
 
@@ -62,10 +65,25 @@ def check_built(documents: DataFrame, collection: Collection) -> DataFrame:
 def typed_fields(collection: Collection) -> list[Column]:
     """The collection's columns, read from a valid `document`. What does not fit its stored type is null."""
     types = {**dict.fromkeys(collection.key, "string"), **collection.content}
-    fields = [F.try_variant_get("document", f"$.{name}", kind).alias(name) for name, kind in types.items()]
+    document = F.col("document")
+    fields = [_typed(document, f"$.{name}", DataType.fromDDL(kind)).alias(name) for name, kind in types.items()]
     return [*fields, F.col("updated_at")]
 
 
+def _typed(root: Column, path: str, data_type: DataType) -> Column:
+    """The value at a path. A cast does it, except that times at any depth may be written as document dates."""
+    cast, value = F.try_variant_get(root, path, data_type.simpleString()), F.try_variant_get(root, path, "variant")
+    if not re.search(r"\b(date|timestamp_ntz)\b", data_type.simpleString()):
+        return cast
+    if isinstance(data_type, ArrayType):
+        elements = F.try_variant_get(root, path, "array<variant>")
+        return F.transform(elements, lambda element: _typed(element, "$", data_type.elementType))
+    if isinstance(data_type, StructType):
+        fields = [_typed(root, f"{path}.{field.name}", field.dataType).alias(field.name) for field in data_type]
+        return F.when(members(value).isNotNull(), F.struct(*fields))
+    return F.coalesce(read_date(value, fraction=True).cast(data_type), cast)
+
+
 def per_collection(collections: Iterable[Collection], value_of: Callable[[Collection], Column]) -> Column:
     """The expression that `value_of` gives for the row's own collection."""
     name = F.col("collection_name")

@@ -36,7 +36,7 @@ def to_json_lines(documents: DataFrame, collection: Collection) -> DataFrame:
     """
     typed = [field for field in documents.schema if field.name in set(collection.columns) - set(collection.json_text)]
     members = F.struct(*(_json_value(F.col(field.name), field.dataType).alias(field.name) for field in typed))
-    body = F.to_json(members, {"ignoreNullFields": "false"})
+    body = F.to_json(members.withField("updated_at", write_date(F.col("updated_at"))), {"ignoreNullFields": "false"})
     # Free-form objects are spliced in as written, so no digit is lost.
     for name in collection.json_text:
         body = F.concat(F.regexp_replace(body, r"\}\z", f',"{name}":'), name, F.lit("}"))
@@ -54,7 +54,7 @@ def from_json_lines(lines: DataFrame, collection: Collection) -> DataFrame:
 
 def _json_value(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampNTZType):
-        return write_date(value)
+        return write_date(value, fraction=True)
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda element: _json_value(element, data_type.elementType))
     if isinstance(data_type, StructType):
