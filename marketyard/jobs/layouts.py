@@ -5,11 +5,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketyard.functions.measures import money_sum, or_zero
 from marketyard.functions.times import purchase_month
+from marketyard.jobs.defaults import EXTRACT_TIME
+from marketyard.model.tables import ORDERS
 from marketyard.operators.rows import labelled, union_all
 from marketyard.plans.categories import catalog_products
-from marketyard.sources.extract import open_tables
+from marketyard.sources.extract import current_tables, open_tables
 from marketyard.sources.layouts import RangePartitions, Shards, balanced, clustered, in_period, split_tiers
+from marketyard.sources.months import MONTH, ORDER_PARTS, is_split, replace_tables, within
 from marketyard.sources.warehouse import Warehouse
 
 PURCHASE = "order_purchase_timestamp"
@@ -30,6 +34,34 @@ def partition_orders_by_month(
     return warehouse.read(MONTHLY_ORDERS.table).select("order_id", "partition_name", "order_status", PURCHASE)
 
 
+def partition_core_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_month: date | None = None,
+    last_month: date | None = None,
+    extracted_at: datetime = EXTRACT_TIME,
+) -> DataFrame:
+    """Split the stored orders, items, payments and reviews by purchase month, and return each month's totals.
+
+    These are the tables that marts, reports and change jobs use, and all later writes keep the layout. Tables that
+    have it already are only read, and with a period only its months are.
+    """
+    warehouse, names = Warehouse(spark, output_dir), [ORDERS.name, *ORDER_PARTS]
+    tables = current_tables(warehouse, data_dir, extracted_at)
+    if unsplit := {name: tables[name] for name in names if not is_split(warehouse, name)}:
+        with warehouse.release() as release:
+            replace_tables(release, unsplit, split=True)
+    rows = union_all(labelled(warehouse.read(name), part=name) for name in names)
+    counts = dict(zip(names, ("orders_count", "items_count", "payments_count", "reviews_count")))
+    months = rows.where(within(F.col(MONTH), first_month, last_month)).groupBy(F.col(MONTH).alias("sales_month"))
+    return months.agg(
+        *(F.count_if(F.col("part") == name).alias(count) for name, count in counts.items()),
+        or_zero(money_sum("price")).alias("gross_sales"),
+        or_zero(money_sum("payment_value")).alias("total_payment_value"),
+    )
+
+
 def extend_yearly_partitions(
     spark: SparkSession,
     data_dir: str,

@@ -18,6 +18,7 @@ from marketyard.plans.marts import MARTS, sales_dashboard, segments_dashboard
 from marketyard.sources.core_tables import load_core
 from marketyard.sources.document_store import read_collection
 from marketyard.sources.extract import LazyTables, open_tables
+from marketyard.sources.months import read_core
 from marketyard.sources.warehouse import Release, Warehouse
 
 REFRESH_RUNS = "refresh_runs"
@@ -38,7 +39,7 @@ def run_load_to_dashboard(
     With `strict`, one bad row fails the first stage and nothing is published.
     """
     warehouse = Warehouse(spark, output_dir)
-    core = LazyTables(warehouse.read)
+    core = LazyTables(lambda name: read_core(warehouse, name))
     stages = {
         "core": lambda release: load_core(release, open_tables(spark, data_dir), run_time, strict),
         "marts": lambda release: write_marts(release, core),

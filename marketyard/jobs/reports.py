@@ -23,6 +23,13 @@ def customer_behaviour(spark: SparkSession, data_dir: str, as_of: date = EXTRACT
     return reports.person_behaviour(tables, as_of, rated(tables["order_reviews"]))
 
 
+def payments_by_type_monthly(
+    spark: SparkSession, data_dir: str, first_month: date | None = None, last_month: date | None = None
+) -> DataFrame:
+    """How buyers pay: the payments, value, share and installments of each payment type in each month."""
+    return reports.payment_mix(open_tables(spark, data_dir, first_month, last_month))
+
+
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast orders and items grow from month to month, for sizing partitions and storage."""
     return reports.monthly_growth(open_tables(spark, data_dir))

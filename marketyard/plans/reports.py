@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketyard.functions.measures import MONEY, money_sum, or_zero, ratio
 from marketyard.functions.times import month_text, purchase_month
+from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import Tables, labelled, union_all
 from marketyard.plans import activity
 
@@ -29,6 +30,21 @@ def orders_by_month(orders: DataFrame) -> DataFrame:
     )
 
 
+def payment_mix(tables: Tables) -> DataFrame:
+    """The payments of known orders per purchase month and type as written, with their share of the month's value."""
+    orders = tables["order_headers"].select("order_id", purchase_month().alias("sales_month"))
+    types = skew_join(tables["order_payments"], orders, "order_id", "inner").groupBy("sales_month", "payment_type")
+    totals = types.agg(
+        F.count("*").alias("payments_count"),
+        F.count_distinct("order_id").alias("orders_count"),
+        or_zero(money_sum("payment_value")).alias("total_payment_value"),
+        F.avg("payment_installments").alias("avg_installments"),
+    )
+    # The window sees one row per payment type.
+    share = ratio("total_payment_value", F.sum("total_payment_value").over(Window.partitionBy("sales_month")))
+    return totals.select(*totals.columns[:-1], share.alias("value_share"), "avg_installments")
+
+
 def counts_by_state(tables: Tables) -> DataFrame:
     """Customers, sellers and orders per state as written, ranked within each `subject`."""
     ordering = tables["order_headers"].groupBy("customer_id").count().join(tables["customers"], "customer_id")

@@ -1,16 +1,20 @@
 """Opening the marketplace's tables and feeds by name."""
 
-from collections.abc import Callable, Iterator, Mapping
-from datetime import datetime
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from datetime import date, datetime
 from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketyard.errors import InputError
+from marketyard.functions.times import purchase_month
 from marketyard.model.feeds import FEEDS
-from marketyard.model.tables import TABLES
+from marketyard.model.tables import ORDERS, TABLES, Table
 from marketyard.operators.rows import Tables, with_audit_columns
+from marketyard.sources.files import Folder
+from marketyard.sources.months import MONTH, read_core, within
 from marketyard.sources.warehouse import Snapshot, Warehouse
 
 
@@ -36,26 +40,57 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table or feed of an input folder with its declared schema. A column that the files lack is null."""
-    path = table_path(data_dir, name)
+    """A table or feed of an input folder with its declared schema. It is an error if it lacks a column."""
+    path, table = table_path(data_dir, name), (TABLES | FEEDS)[name]
     try:
-        return spark.read.schema((TABLES | FEEDS)[name].schema).parquet(path)
+        rows = spark.read.schema(table.schema).parquet(path)
     except AnalysisException as error:
         raise InputError(f"Table {name} cannot be read at {path}") from error
+    require_columns(spark, path, table)
+    return rows
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables in `data_dir`, which is an extract or a warehouse that they were loaded into."""
+def require_columns(spark: SparkSession, path: str, table: Table) -> None:
+    """Raise if the Parquet data at `path`, judged by one of its files, lacks a declared column."""
+    present = {name.lower() for name in Folder(spark, path).parquet_columns() or table.columns}
+    if absent := [name for name in table.columns if name not in present]:
+        raise InputError(f"{path} lacks these columns of table {table.name}: {', '.join(absent)}")
+
+
+def open_tables(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> Tables:
+    """The tables in `data_dir`, which is an extract or a warehouse that they were loaded into.
+
+    With a `first` or `last` month, orders are limited to that period, and tables that are stored by month open no
+    other month.
+    """
     stored = Warehouse(spark, data_dir)
-    return LazyTables(lambda name: stored.read(name) if name in stored else read_table(spark, data_dir, name))
+
+    def open_table(name: str) -> DataFrame:
+        months = within(F.col(MONTH), first, last) if first or last else None
+        rows = read_core(stored, name, months) if name in stored else read_table(spark, data_dir, name)
+        return rows.where(within(purchase_month(), first, last)) if name == ORDERS.name and (first or last) else rows
+
+    return LazyTables(open_table)
 
 
 def current_tables(stored: Snapshot, data_dir: str, extracted_at: datetime) -> Tables:
-    """The tables that a feed applies to: as stored, or else the extract's, dated `extracted_at`."""
+    """The tables that a feed applies to: as stored, or else those of `data_dir`, an extract's dated `extracted_at`."""
+    given = open_tables(stored.spark, data_dir)
 
     def open_table(name: str) -> DataFrame:
-        if name in stored:
-            return stored.read(name)
-        return with_audit_columns(read_table(stored.spark, data_dir, name), extracted_at)
+        rows = read_core(stored, name) if name in stored else given[name]
+        return rows if "updated_at" in rows.columns else with_audit_columns(rows, extracted_at)
 
     return LazyTables(open_table)
+
+
+def table_versions(stored: Snapshot, names: Iterable[str] = TABLES) -> dict[str, list]:
+    """For each of the tables that a warehouse or an extract folder holds, something that changes when it does."""
+
+    def version(name: str) -> list | None:
+        if name in stored:
+            return stored.folders(name)
+        file = f"{name}.parquet"
+        return [*stored.root.usage(file), stored.root.modified_at(file)] if stored.root.exists(file) else None
+
+    return {name: found for name in names if (found := version(name))}

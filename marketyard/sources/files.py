@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,11 @@ class Folder:
     """A path on a Hadoop file system. Method arguments are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         given = self._new_path(str(path))
-        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = given.getFileSystem(self._settings)
         self.path = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> str:
@@ -44,6 +47,21 @@ class Folder:
         summary = self._fs.getContentSummary(self._at(name))
         return Usage(summary.getFileCount(), summary.getLength())
 
+    def modified_at(self, name: str) -> int:
+        """When a file was last written, or a folder's entries last changed, in milliseconds."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
+    def parquet_columns(self) -> list[str] | None:
+        """The columns in the footer of this Parquet file, or of one below this folder, without a Spark job."""
+        files = self._fs.listFiles(self._new_path(self.path), True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if not re.search("/[._]", file.toString().removeprefix(self.path)):
+                reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                schema = reader.readFooter(self._settings, file).getFileMetaData().getSchema()
+                return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+        return None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -1,25 +1,42 @@
 """Making warehouse tables available to SQL by name."""
 
 from collections.abc import Iterable
+from typing import TYPE_CHECKING
 
-from marketyard.sources.warehouse import Warehouse
+if TYPE_CHECKING:
+    from marketyard.sources.warehouse import Warehouse
 
+_NAMESPACES = "namespaces"
 
-def register_tables(warehouse: Warehouse, names: Iterable[str], namespace: str, description: str) -> None:
-    """Create the namespace if it is absent, and point an external table at each table's current files.
 
-    A catalog table has one location, so a table that was appended to is first rewritten into one folder.
-    """
-    spark = warehouse.spark
+def register_tables(warehouse: "Warehouse", names: Iterable[str], namespace: str, description: str) -> None:
+    """Create the namespace and an external table for each name, where absent. They follow every later release."""
+    spark, names = warehouse.spark, list(names)
     spark.sql(
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) COMMENT :description LOCATION :path",
         {"name": namespace, "description": description, "path": warehouse.root / f"{namespace}.db"},
     )
     for name in names:
-        if len(warehouse.folders(name)) > 1:
-            warehouse.publish(name, warehouse.read(name))
-        table, path = f"{namespace}.{name}", warehouse.root / warehouse.folders(name)[0]
-        if spark.catalog.tableExists(table):
-            spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", {"table": table, "path": path})
-        else:
-            spark.catalog.createTable(table, path, "parquet", warehouse.schema(name))
+        if not spark.catalog.tableExists(table := f"{namespace}.{name}"):
+            schema = warehouse.schema(name)
+            spark.catalog.createTable(table, _location(warehouse, name), "parquet", schema, recursiveFileLookup="true")
+    registered = warehouse.marks.get(_NAMESPACES, {})
+    if not set(names) <= set(registered.get(namespace, [])):
+        with warehouse.release() as release:
+            release.marks[_NAMESPACES] = registered | {namespace: sorted({*names, *registered.get(namespace, [])})}
+    repoint_tables(warehouse, names)
+
+
+def repoint_tables(warehouse: "Warehouse", names: Iterable[str]) -> None:
+    """Point the catalog's entries for the named tables, if it has any, at their current files."""
+    for namespace, registered in warehouse.marks.get(_NAMESPACES, {}).items():
+        for name in set(names) & set(registered):
+            if warehouse.spark.catalog.tableExists(table := f"{namespace}.{name}"):
+                arguments = {"table": table, "path": _location(warehouse, name)}
+                warehouse.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", arguments)
+
+
+def _location(warehouse: "Warehouse", name: str) -> str:
+    """A catalog table has one location, so several folders are named by a pattern."""
+    folders = [folder.removeprefix(f"{name}/") for folder in warehouse.folders(name)]
+    return warehouse.root / f"{name}/{folders[0] if len(folders) == 1 else '{' + ','.join(folders) + '}'}"

@@ -24,6 +24,7 @@ from marketyard.errors import ConcurrentReleaseError, NotPublishedError
 from marketyard.parallel import for_each
 from marketyard.scratch import new_folder
 from marketyard.sources.files import Folder, Usage
+from marketyard.sources.namespace import repoint_tables
 
 MAX_FOLDERS = 32
 
@@ -151,15 +152,16 @@ class Warehouse(Snapshot):
 
         Threads and streams that share this object may have releases open together, on different tables.
         """
-        tables, marks = {}, {}
-        yield Release(self.spark, self.root, ChainMap(tables, self._tables), ChainMap(marks, self.marks))
+        written, marks = {}, {}
+        yield Release(self.spark, self.root, ChainMap(written, self._tables), ChainMap(marks, self.marks))
         with self._publishing:
-            number, tables, marks = self.release_no + 1, self._tables | tables, self.marks | marks
+            number, tables, marks = self.release_no + 1, self._tables | written, self.marks | marks
             draft = f"{_RELEASES}/{uuid4().hex}.draft"
             self.root.write_text(draft, json.dumps({"release_no": number, "tables": tables, "marks": marks}))
             if not self.root.rename(draft, _release_file(number)):
                 raise ConcurrentReleaseError(f"Another job published release {number} of {self.root.path}")
             self.release_no, self._tables, self.marks = number, tables, marks
+            repoint_tables(self, written)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -174,6 +176,7 @@ class Warehouse(Snapshot):
 
     def unused_paths(self) -> list[str]:
         """Older releases and the folders that only they list, for a retention job to remove while nothing runs."""
+        repoint_tables(self, self.names)
         used = {"/".join(folder.split("/")[:2]) for name in self.names for folder in self.folders(name)}
         used.add(_release_file(self.release_no))
         written = [

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from marketyard.model.tables import Table
+from marketyard.sources.extract import require_columns
 from marketyard.sources.files import Folder
 from marketyard.sources.warehouse import Warehouse
 
@@ -25,6 +26,7 @@ def catch_up(warehouse: Warehouse, path: str, table: Table, batches: int) -> Dat
     """
     spark = warehouse.spark
     backlog, source = spark.read.schema(table.schema).parquet(path), Folder(spark, path)
+    require_columns(spark, path, table)
     if source.is_file():
         name = f"{table.name}_backlog"
         if name not in warehouse:
