@@ -2,26 +2,37 @@
 
 from collections import ChainMap
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketyard.jobs.defaults import EXTRACT_TIME
+from marketyard.model.tables import ITEMS, ORDERS, PRODUCTS
 from marketyard.operators.constraints import require_unique
 from marketyard.operators.rows import Tables
 from marketyard.parallel import for_each
 from marketyard.plans import marts
+from marketyard.plans.categories import with_english_name
 from marketyard.plans.marts import MARTS
-from marketyard.plans.order_moves import affected_months, moved_orders, order_moves
-from marketyard.sources.extract import open_tables, read_table
+from marketyard.plans.order_moves import affected_months, moved_orders, order_months, order_moves
+from marketyard.sources.extract import current_tables, open_tables, read_table, table_versions
 from marketyard.sources.layouts import balanced
-from marketyard.sources.warehouse import Release, Warehouse
+from marketyard.sources.months import MONTH, among, is_split, read_core, replace_tables
+from marketyard.sources.warehouse import Release, Snapshot, Warehouse
 
-MONTHLY_SALES = "monthly_sales"
-APPLIED_MOVES = "monthly_sales_moves"
+SALES_MART = "sales_by_category_monthly"
+# What the incremental sales mart reflects: the versions of its tables, each order's month in them, and later moves.
+SALES_BASIS = "sales_mart_basis"
+BASE_MONTHS = "sales_mart_order_months"
+APPLIED_MOVES = "sales_mart_moves"
 
 
-def sales_by_category_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each category sold in each month."""
-    return marts.sales_by_category_monthly(open_tables(spark, data_dir))
+def sales_by_category_monthly(
+    spark: SparkSession, data_dir: str, first_month: date | None = None, last_month: date | None = None
+) -> DataFrame:
+    """What each category sold in each month, or in each of a period."""
+    return marts.sales_by_category_monthly(open_tables(spark, data_dir, first_month, last_month))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,19 +45,25 @@ def customer_segments_counted_once(spark: SparkSession, data_dir: str) -> DataFr
     return marts.customer_segments(open_tables(spark, data_dir), fan_out=False)
 
 
-def seller_performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_performance_monthly(
+    spark: SparkSession, data_dir: str, first_month: date | None = None, last_month: date | None = None
+) -> DataFrame:
     """Each seller's sales and score by month, with an item counted once per review of its order."""
-    return marts.seller_performance_monthly(open_tables(spark, data_dir))
+    return marts.seller_performance_monthly(open_tables(spark, data_dir, first_month, last_month))
 
 
-def seller_performance_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_performance_counted_once(
+    spark: SparkSession, data_dir: str, first_month: date | None = None, last_month: date | None = None
+) -> DataFrame:
     """The seller mart with true totals: every item counts once, and every review once per seller."""
-    return marts.seller_performance_monthly(open_tables(spark, data_dir), fan_out=False)
+    return marts.seller_performance_monthly(open_tables(spark, data_dir, first_month, last_month), fan_out=False)
 
 
-def geo_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_sales_summary(
+    spark: SparkSession, data_dir: str, first_month: date | None = None, last_month: date | None = None
+) -> DataFrame:
     """What the customers of each city ordered and paid in each month."""
-    return marts.geo_sales_summary(open_tables(spark, data_dir))
+    return marts.geo_sales_summary(open_tables(spark, data_dir, first_month, last_month))
 
 
 def audit_mart_double_counting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +77,8 @@ def write_marts(release: Release, tables: Tables, names: Iterable[str] = tuple(M
     def write(name: str) -> None:
         release.replace(name, MARTS[name].build(tables))
         require_unique(release.read(name), MARTS[name].key, name)
+        if name == SALES_MART:
+            release.marks[SALES_BASIS] = None
 
     for_each(release.spark, names, write)
 
@@ -77,7 +96,7 @@ def refresh_marts(
 def sales_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored sales mart, newest month and best-selling category first. It is built if absent."""
     warehouse = Warehouse(spark, output_dir)
-    return marts.sales_dashboard(_stored_mart(warehouse, data_dir, "sales_by_category_monthly"))
+    return marts.sales_dashboard(_stored_mart(warehouse, data_dir, SALES_MART))
 
 
 def segments_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,31 +108,66 @@ def segments_dashboard(spark: SparkSession, data_dir: str, output_dir: str | Non
 def refresh_sales_mart_incrementally(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring a month-partitioned sales mart in line with order deletes and date corrections.
+    """Bring the dashboard's sales mart in line with order deletes and date corrections, month by month.
 
-    The moves that the mart reflects are stored with it, so only months that differ from them are rewritten.
+    The first run stores the mart, the orders and the items split by month, as does one after another job has replaced
+    the mart or its tables. The moves that the mart reflects are stored with it, so later runs read and rewrite only
+    the months that differ from them.
     """
-    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, output_dir)
-    if MONTHLY_SALES not in warehouse:
-        whole = balanced(marts.sales_by_category_monthly(tables), "sales_month")
-        warehouse.publish(MONTHLY_SALES, whole, ["sales_month"])
+    warehouse = Warehouse(spark, output_dir)
+    if not is_split(warehouse, ITEMS.name) or warehouse.marks.get(SALES_BASIS) != _sales_basis(warehouse, data_dir):
+        with warehouse.release() as release:
+            _start_sales_mart(release, data_dir)
 
-    orders, changes = tables["order_headers"], read_table(spark, data_dir, "row_changes")
     with warehouse.release() as release:
-        release.replace(APPLIED_MOVES, order_moves(orders, changes))
+        applied = release.read(APPLIED_MOVES)
+        changes = read_table(spark, data_dir, "row_changes")
+        release.replace(APPLIED_MOVES, order_moves(release.read(BASE_MONTHS), changes))
         moves = release.read(APPLIED_MOVES)
-        applied = warehouse.read(APPLIED_MOVES) if APPLIED_MOVES in warehouse else moves.limit(0)
-        # At most one row per calendar month.
-        months = [row.sales_month for row in affected_months(moves, applied).collect()]
-        if months:
-            changed = ChainMap({"order_headers": moved_orders(orders, moves, months)}, tables)
-            rewritten = balanced(marts.sales_by_category_monthly(changed), "sales_month")
-            release.replace_partitions(MONTHLY_SALES, rewritten, "sales_month", months)
-    return warehouse.read(MONTHLY_SALES)
+        if months := _months_of(affected_months(moves, applied)):
+            origins = _months_of(moves.where(among(F.col("new_month"), months)).select("old_month").distinct())
+            needed = among(F.col(MONTH), months | origins)
+            orders, items = (read_core(release, each.name, needed) for each in (ORDERS, ITEMS))
+            changed = {ORDERS.name: moved_orders(orders, moves), ITEMS.name: items}
+            sales = marts.sales_by_category_monthly(ChainMap(changed, current_tables(release, data_dir, EXTRACT_TIME)))
+            rewritten = balanced(sales.where(among(F.col("sales_month"), months)), "sales_month")
+            release.replace_partitions(SALES_MART, rewritten, "sales_month", months)
+    return warehouse.read(SALES_MART)
+
+
+def _start_sales_mart(release: Release, data_dir: str) -> None:
+    tables = current_tables(release, data_dir, EXTRACT_TIME)
+    unsplit = {each.name: tables[each.name] for each in (ORDERS, ITEMS) if not is_split(release, each.name)}
+    months = order_months(tables[ORDERS.name])
+    no_moves = order_moves(months, read_table(release.spark, data_dir, "row_changes")).limit(0)
+    sales = balanced(marts.sales_by_category_monthly(tables), "sales_month")
+    writes = [
+        lambda: replace_tables(release, unsplit, split=True),
+        lambda: release.replace(SALES_MART, sales, ["sales_month"]),
+        lambda: release.replace_all({BASE_MONTHS: months, APPLIED_MOVES: no_moves}),
+    ]
+    for_each(release.spark, writes, lambda write: write())
+    release.marks[SALES_BASIS] = _sales_basis(release, data_dir)
+
+
+def _sales_basis(stored: Snapshot, data_dir: str) -> dict[str, list]:
+    """The versions of the stored orders and items, and a checksum of the products' categories."""
+    tables = current_tables(stored, data_dir, EXTRACT_TIME)
+    products = with_english_name(tables[PRODUCTS.name], tables)
+    checksum = products.agg(F.bit_xor(F.xxhash64("product_id", "product_category_name_english"))).first()
+    return table_versions(stored, [ORDERS.name, ITEMS.name]) | {PRODUCTS.name: list(checksum)}
+
+
+def _months_of(months: DataFrame) -> set[date | None]:
+    """A column of distinct months, so at most one row per calendar month."""
+    return {month for (month,) in months.collect()}
 
 
 def _stored_mart(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    """A mart as stored in the output, or else in the input. If neither has it, it is built."""
     if name not in warehouse:
+        if name in (source := Warehouse(warehouse.spark, data_dir)):
+            return source.read(name)
         with warehouse.release() as release:
             write_marts(release, open_tables(warehouse.spark, data_dir), [name])
     return warehouse.read(name)

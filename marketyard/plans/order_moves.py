@@ -1,8 +1,5 @@
 """Which months of the sales mart are affected when orders are deleted or their purchase time is corrected."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +11,12 @@ from marketyard.operators.rows import union_all
 from marketyard.operators.updates import requested
 
 
-def order_moves(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def order_months(orders: DataFrame) -> DataFrame:
+    """The `old_month` of each order, which is all that `order_moves` needs to know of it."""
+    return orders.select("order_id", purchase_month().alias("old_month"))
+
+
+def order_moves(months: DataFrame, changes: DataFrame) -> DataFrame:
     """The orders that the change log takes out of their `old_month`: `deleted`, or moved to a `new_month`.
 
     A delete is final. Otherwise the latest correction to a real time wins.
@@ -29,9 +31,7 @@ def order_moves(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
     per_order = union_all([deletes, corrections]).groupBy(F.col("row_key").alias("order_id"))
     fates = per_order.agg(F.max(F.struct("deleted", *CHANGE_ORDER, "new_month")).alias("fate"))
-    moves = orders.join(fates, "order_id").select(
-        "order_id", purchase_month().alias("old_month"), "fate.deleted", "fate.new_month"
-    )
+    moves = months.join(fates, "order_id").select("order_id", "old_month", "fate.deleted", "fate.new_month")
     return moves.where("deleted OR NOT (old_month <=> new_month)")
 
 
@@ -42,10 +42,8 @@ def affected_months(moves: DataFrame, applied: DataFrame) -> DataFrame:
     return differing.selectExpr(months).distinct()
 
 
-def moved_orders(orders: DataFrame, moves: DataFrame, months: Collection[date | None]) -> DataFrame:
-    """The orders that lie in `months` after the moves. A moved one is dated to the start of its new month."""
+def moved_orders(orders: DataFrame, moves: DataFrame) -> DataFrame:
+    """The orders that remain after the moves. A moved one is dated to the start of its new month."""
     remaining = orders.join(moves, "order_id", "left").where("deleted IS NOT TRUE")
     purchase = F.coalesce(F.col("new_month").cast(TIME), "order_purchase_timestamp")
-    month = purchase_month()
-    in_months = F.when(month.isNull(), None in months).otherwise(month.isin([each for each in months if each]))
-    return remaining.withColumn("order_purchase_timestamp", purchase).where(in_months).select(orders.columns)
+    return remaining.withColumn("order_purchase_timestamp", purchase).select(orders.columns)

@@ -1,15 +1,17 @@
 import re
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from marketyard.errors import ConstraintError
-from marketyard.jobs import lookups, marts, reports
+from marketyard.errors import ConstraintError, InputError
+from marketyard.jobs import changes, lookups, marts, reports
 from marketyard.jobs.sql import expected_sql
 from marketyard.plans.marts import MARTS
 from tests.comparison import assert_matches_sql, physical_plan, rows_of
-from tests.marketplaces import SMALL, change, write_marketplace
+from tests.marketplaces import SMALL, change, write_marketplace, write_table
 
 JANUARY, FEBRUARY, NEXT_YEAR = date(2018, 1, 1), date(2018, 2, 1), date(2019, 1, 1)
 
@@ -58,8 +60,8 @@ def test_a_mart_with_a_repeated_key_is_not_published(spark, small_dir, output_di
 
 
 def test_incremental_refresh_follows_a_growing_log_and_spares_other_months(spark, tmp_path, output_dir, reopen):
-    def refresh(*changes):
-        data_dir = write_marketplace(tmp_path / f"input-{reopen().release_no}", SMALL | {"row_changes": changes})
+    def refresh(*log):
+        data_dir = write_marketplace(tmp_path / f"input-{reopen().release_no}", SMALL | {"row_changes": log})
         mart = marts.refresh_sales_mart_incrementally(spark, data_dir, output_dir)
         assert_matches_sql(mart.toArrow(), expected_sql("refresh_sales_mart_incrementally"), data_dir)
         return set(mart.inputFiles())
@@ -78,6 +80,35 @@ def test_incremental_refresh_of_the_undated_orders_alone(spark, tmp_path):
     assert rows_of(mart, "sales_month", "gross_sales") == [(None, 580)]
 
 
+def test_a_change_in_one_month_opens_only_that_month_and_reaches_the_dashboard(spark, small_with, output_dir):
+    data_dir = small_with()
+    marts.refresh_sales_mart_incrementally(spark, data_dir, output_dir)
+    # The orders and items of all other months, and those of the extract, are made unreadable on purpose.
+    for file in [*Path(output_dir).glob("order_*/*/*/*.parquet"), *Path(data_dir).glob("order_*.parquet")]:
+        if "2018-02-01" not in file.parent.name:
+            file.write_bytes(b"unreadable")
+    write_table(Path(data_dir, "row_changes.parquet"), "row_changes", [change(1, "order_headers", "delete", "o2")])
+    marts.refresh_sales_mart_incrementally(spark, data_dir, output_dir)
+    for dashboard in (marts.sales_dashboard(spark, data_dir, output_dir), marts.sales_dashboard(spark, output_dir)):
+        assert [row.gross_sales for row in dashboard.collect()] == [990, 20, 580]
+
+
+def test_incremental_refresh_takes_ancient_dates_and_follows_other_jobs(spark, small_with, output_dir):
+    typo = change(1, "order_headers", "update", "o5", "order_purchase_timestamp", "0019-03-05")
+    data_dir = small_with(row_changes=[typo, change(2, "order_headers", "delete", "o2")])
+    for other_job in (marts.sales_dashboard, marts.refresh_marts, changes.apply_order_updates):
+        other_job(spark, data_dir, output_dir)
+        mart = marts.refresh_sales_mart_incrementally(spark, data_dir, output_dir)
+        assert rows_of(mart, "sales_month", "gross_sales") == [(date(19, 3, 1), 990), (JANUARY, 580), (FEBRUARY, 20)]
+
+
+def test_an_absent_column_is_named_rather_than_read_as_null(spark, small_with):
+    path = Path(small_with(), "order_payments.parquet")
+    pq.write_table(pq.read_table(path).rename_columns({"payment_value": "amount"}), path)
+    with pytest.raises(InputError, match="payment_value"):
+        marts.geo_sales_summary(spark, str(path.parent))
+
+
 def test_a_mart_scans_only_the_columns_it_needs(spark, small_dir):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(marts.customer_segments(spark, small_dir)))
     assert sorted(re.sub(r"#\d+L?", "", columns) for columns in scans) == [
