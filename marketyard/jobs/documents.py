@@ -12,9 +12,9 @@ from marketyard.operators.find import find
 from marketyard.operators.rows import labelled, union_all
 from marketyard.parallel import for_each
 from marketyard.plans import document_queries, documents
-from marketyard.plans.document_queries import PAGE_SIZE
-from marketyard.sources.document_store import read_collection
-from marketyard.sources.extract import open_tables
+from marketyard.plans.document_queries import PAGE_SIZE, whole_dimensions
+from marketyard.sources.document_store import as_stored, read_collection
+from marketyard.sources.extract import open_tables, table_versions
 from marketyard.sources.json_files import export_documents
 from marketyard.sources.warehouse import Warehouse
 
@@ -171,7 +171,7 @@ def _catalog_contents() -> list[Column | str]:
         "product_id",
         F.col("category.name").alias("category_name"),
         "category.translated_name",
-        "dimensions.weight_g",
+        whole_dimensions()["weight_g"].alias("weight_g"),
         "photos",
         F.size(members(at_path(document, "specifications"))).alias("specification_keys"),
         sum(F.is_variant_null(at_path(document, path)).cast("int") for path in optional).alias("null_fields"),
@@ -179,10 +179,18 @@ def _catalog_contents() -> list[Column | str]:
 
 
 def _stored_documents(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
-    """A collection as synced. Until its first sync, a stored snapshot built from `data_dir` stands in."""
-    if name in warehouse:
-        return read_collection(warehouse, COLLECTIONS[name])
-    snapshot = f"{name}_snapshot"
-    if snapshot not in warehouse:
-        warehouse.publish(snapshot, documents.BUILDERS[name](open_tables(warehouse.spark, data_dir), RUN_TIME))
+    """A collection as synced, in the output or else in the input.
+
+    Until its first sync, a stored snapshot of the input stands in. It is built again when the input has changed.
+    """
+    collection, source = COLLECTIONS[name], Warehouse(warehouse.spark, data_dir)
+    for stored in (warehouse, source):
+        if name in stored:
+            return read_collection(stored, collection)
+    snapshot, versions = f"{name}_snapshot", table_versions(source)
+    if snapshot not in warehouse or (versions and versions != warehouse.marks.get(snapshot)):
+        built = as_stored(documents.BUILDERS[name](open_tables(warehouse.spark, data_dir), RUN_TIME), collection)
+        with warehouse.release() as release:
+            release.replace(snapshot, built.sortWithinPartitions(*collection.layout))
+            release.marks[snapshot] = versions
     return warehouse.read(snapshot)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketyard.jobs.defaults import EXTRACT_TIME, RUN_TIME
 from marketyard.model.documents import COLLECTIONS, GEO_ANALYTICS, PRODUCT_CATALOG
 from marketyard.operators.ranking import latest_per_key
-from marketyard.operators.rows import Tables, union_all
+from marketyard.operators.rows import Tables, labelled, union_all
 from marketyard.operators.validation import check_feed
 from marketyard.parallel import for_each
 from marketyard.plans import sync_health
@@ -18,6 +18,8 @@ from marketyard.sources.extract import current_tables, read_table
 from marketyard.sources.warehouse import Release, Warehouse
 
 SYNC_REPORT = "sync_report"
+# Whether the warehouse has checksums of the rows that its collections were last built from.
+SOURCES_CURRENT = "document_sources_current"
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,15 +30,13 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_catalog_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed's catalog documents one batch per release, going on after the last finished batch."""
-    warehouse, mark = Warehouse(spark, output_dir), "catalog_batch"
-    feed = _unapplied(read_table(spark, data_dir, "document_feed"), warehouse, mark)
-    feed = feed.where(F.col("collection_name") == PRODUCT_CATALOG.name)
-    # One row per sync run.
-    for (batch_no,) in sorted(feed.select("batch_no").distinct().collect()):
+    """Merge the feed's catalog documents one batch per release. A finished batch is taken again only if it changed."""
+    warehouse, mark = Warehouse(spark, output_dir), "catalog_batches"
+    feed = read_table(spark, data_dir, "document_feed").where(F.col("collection_name") == PRODUCT_CATALOG.name)
+    for batch_no, content in _unapplied(feed, warehouse, mark).items():
         with warehouse.release() as release:
             upsert_feed(release, feed.where(F.col("batch_no") == batch_no), [PRODUCT_CATALOG])
-            release.marks[mark] = batch_no
+            release.marks[f"{mark}:{batch_no}"] = content
     if PRODUCT_CATALOG.name not in warehouse:
         with warehouse.release() as release:
             upsert_feed(release, feed, [PRODUCT_CATALOG])
@@ -47,18 +47,37 @@ def upsert_catalog_documents(spark: SparkSession, data_dir: str, output_dir: str
 def sync_document_collections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Take in the feed's new batches, then rebuild all five collections from the tables over them."""
-    warehouse, mark = Warehouse(spark, output_dir), "feed_batch"
-    feed = _unapplied(read_table(spark, data_dir, "document_feed"), warehouse, mark)
-    last_batch = feed.agg(F.max("batch_no")).first()[0]
+    """Take in the feed's new and changed batches, then rebuild all five collections from the tables over them."""
+    warehouse, mark = Warehouse(spark, output_dir), "feed_batches"
+    feed = read_table(spark, data_dir, "document_feed")
+    batches = _unapplied(feed, warehouse, mark)
     with warehouse.release() as release:
-        if last_batch is not None:
-            upsert_feed(release, feed, list(COLLECTIONS.values()))
-            release.marks[mark] = last_batch
+        if batches:
+            upsert_feed(release, feed.where(F.col("batch_no").isin(*batches)), list(COLLECTIONS.values()))
+            release.marks.update({f"{mark}:{batch_no}": content for batch_no, content in batches.items()})
         build_collections(release, current_tables(warehouse, data_dir, EXTRACT_TIME), run_time)
     return warehouse.read(SYNC_REPORT).drop("failed")
 
 
+def cluster_document_collections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Build and store all five collections sorted by their lookup fields, and count the documents per value."""
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.release() as release:
+        build_collections(release, current_tables(warehouse, data_dir, EXTRACT_TIME), run_time)
+    values = union_all(
+        labelled(
+            read_collection(warehouse, collection).select(F.col(field).cast("string").alias("lookup_value")),
+            collection_name=name,
+            lookup_field=field,
+        )
+        for name, collection in COLLECTIONS.items()
+        for field in collection.lookups
+    )
+    return values.groupBy(*values.columns).agg(F.count("*").alias("documents_count"))
+
+
 def build_collections(release: Release, tables: Tables, run_time: datetime) -> None:
     """Build and store all five collections side by side, and store a report on them."""
     reports = for_each(release.spark, COLLECTIONS, lambda name: build_collection(release, tables, name, run_time))
@@ -67,11 +86,15 @@ def build_collections(release: Release, tables: Tables, run_time: datetime) -> N
 
 def build_collection(release: Release, tables: Tables, name: str, run_time: datetime) -> DataFrame:
     """Build one collection's documents, store the valid ones, and return a report of one row."""
+    release.marks[SOURCES_CURRENT] = False
+    return put_built(release, COLLECTIONS[name], build_documents(tables, name, run_time))
+
+
+def build_documents(tables: Tables, name: str, run_time: datetime) -> DataFrame:
+    """The documents of a collection, one per key."""
     built = BUILDERS[name](tables, run_time)
-    if name == GEO_ANALYTICS.name:
-        # A place that is itself spelled with '?' or ':' can have the key of another.
-        built = latest_per_key(built, GEO_ANALYTICS.key, ["state", "city"])
-    return put_built(release, COLLECTIONS[name], built)
+    # A place that is itself spelled with '?' or ':' can have the key of another.
+    return latest_per_key(built, GEO_ANALYTICS.key, ["state", "city"]) if name == GEO_ANALYTICS.name else built
 
 
 def sync_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +117,9 @@ def catalog_freshness(
     return compared
 
 
-def _unapplied(feed: DataFrame, warehouse: Warehouse, mark: str) -> DataFrame:
-    return feed.where(F.col("batch_no") > warehouse.marks[mark]) if mark in warehouse.marks else feed
+def _unapplied(feed: DataFrame, warehouse: Warehouse, mark: str) -> dict[int, list[int]]:
+    """In ascending order, the batches that differ from their mark, each with the count and checksum of its rows."""
+    content = F.array(F.count("*"), F.bit_xor(F.xxhash64("feed_id")))
+    # One row per sync run.
+    batches = sorted(feed.groupBy("batch_no").agg(content).collect())
+    return {number: content for number, content in batches if content != warehouse.marks.get(f"{mark}:{number}")}

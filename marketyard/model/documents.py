@@ -26,11 +26,12 @@ class Collection:
     """A document collection. Every document has the text `key` fields and an `updated_at` date.
 
     `content` gives the stored types of the fields between them, and `rules` their validator.
-    Fields in `json_text` are free-form objects, stored as JSON text.
+    Fields in `json_text` are free-form objects, stored as JSON text. Queries mostly filter on `lookups`.
     """
 
     name: str
     key: tuple[str, ...]
+    lookups: tuple[str, ...]
     content: Mapping[str, str]
     rules: tuple[Field, ...]
     json_text: tuple[str, ...] = ()
@@ -39,6 +40,11 @@ class Collection:
     def columns(self) -> list[str]:
         return [*self.key, *self.content, "updated_at"]
 
+    @property
+    def layout(self) -> tuple[str, ...]:
+        """The order in which documents are stored."""
+        return *self.lookups, *self.key
+
     @property
     def validator(self) -> list[Field]:
         keys = [Field(name, "string", required=True) for name in self.key]
@@ -52,9 +58,10 @@ DIMENSIONS = ("weight_g", "length_cm", "height_cm", "width_cm")
 PRODUCT_CATALOG = Collection(
     "product_catalog",
     key=("product_id",),
+    lookups=("category.translated_name",),
     content={
         "category": "struct<name:string,translated_name:string>",
-        "dimensions": "struct<weight_g:int,length_cm:int,height_cm:int,width_cm:int>",
+        "dimensions": "struct<weight_g:double,length_cm:double,height_cm:double,width_cm:double>",
         "specifications": "string",
         "photos": "array<string>",
         "sales_metrics": "struct<total_orders:bigint,total_revenue:decimal(22,2)>",
@@ -77,6 +84,7 @@ PRODUCT_CATALOG = Collection(
 CUSTOMER_PROFILES = Collection(
     "customer_profiles",
     key=("customer_id",),
+    lookups=("segment", "location.state"),
     content={
         "customer_unique_id": "string",
         "location": LOCATION,
@@ -100,6 +108,7 @@ CUSTOMER_PROFILES = Collection(
 SELLER_PERFORMANCE = Collection(
     "seller_performance",
     key=("seller_id",),
+    lookups=("location.state",),
     content={
         "location": LOCATION,
         "monthly_metrics": (
@@ -118,6 +127,7 @@ SELLER_PERFORMANCE = Collection(
 GEO_ANALYTICS = Collection(
     "geo_analytics",
     key=("geo_key",),
+    lookups=("state",),
     content={
         "state": "string",
         "city": "string",
@@ -138,6 +148,7 @@ GEO_ANALYTICS = Collection(
 REVIEW_DOCUMENTS = Collection(
     "review_documents",
     key=("review_id", "order_id"),
+    lookups=("review_score",),
     content={
         "review_score": "int",
         "product_context": "array<struct<product_id:string,category:string>>",

@@ -1,8 +1,9 @@
 """The everyday queries on the document collections. Each breaks ties by the key, so pages are stable."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketyard.model.documents import DIMENSIONS
 from marketyard.operators.find import find
 from marketyard.operators.ranking import top_rows
 
@@ -13,9 +14,15 @@ STATE = "SP"
 LOW_SCORE = 2
 
 
+def whole_dimensions() -> Column:
+    """A catalog document's dimensions in whole grams and centimetres, as listings show them."""
+    whole = [F.col(f"dimensions.{name}").try_cast("int").alias(name) for name in DIMENSIONS]
+    return F.struct(*whole).alias("dimensions")
+
+
 def catalog_by_category(catalog: DataFrame, category: str = CATEGORY, limit: int = PAGE_SIZE) -> DataFrame:
     """The first products of one English category, with their sales and reviews."""
-    fields = ["product_id", "category", "dimensions", "review_summary", "sales_metrics"]
+    fields = ["product_id", "category", whole_dimensions(), "review_summary", "sales_metrics"]
     return find(catalog, F.col("category.translated_name") == category, fields, ["product_id"], limit)
 
 

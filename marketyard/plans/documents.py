@@ -123,7 +123,7 @@ def geo_analytics(tables: Tables, run_time: datetime, level: str = "city") -> Da
         F.struct(F.max("lat").alias("lat"), F.max("lng").alias("lng")).alias("centroid"),
     )
     return places.where("customers_count + sellers_count > 0").select(
-        F.array_join(F.array(*place).cast("array<string>"), ":", "?").alias("geo_key"),
+        geography.geo_key(place).alias("geo_key"),
         *place,
         _totals("total_payment_value", "orders_count").alias("sales_metrics"),
         F.struct("customers_count").alias("customer_metrics"),

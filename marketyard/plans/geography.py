@@ -31,6 +31,11 @@ def address(owner: str) -> list[Column]:
     ]
 
 
+def geo_key(place: Sequence[Column | str]) -> Column:
+    """The name of a place in documents: its parts joined by ':', with '?' for a null."""
+    return F.array_join(F.array(*place).cast("array<string>"), ":", "?")
+
+
 def observations(geolocation: DataFrame) -> DataFrame:
     """Each geolocation row as an address with `lat` and `lng`."""
     position = [F.col(f"geolocation_{axis}").alias(axis) for axis in ("lat", "lng")]

@@ -2,19 +2,22 @@
 
 A stored document has its collection's typed columns, which queries prune and filter on. One that came from
 the feed also has its `batch_no`, `feed_id` and unchanged `body`, so fields outside the schema are not lost.
+Every write is sorted by the collection's lookup fields, so a filter on them skips most of the files.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.model.documents import Collection
 from marketyard.model.feeds import DOCUMENT_FEED
+from marketyard.operators.joins import skew_join
 from marketyard.operators.rows import union_all
 from marketyard.operators.validation import check_built, check_feed, is_valid, typed_fields
 from marketyard.parallel import for_each
-from marketyard.scratch import checkpoint
+from marketyard.scratch import checkpoint, materialize
 from marketyard.sources.json_files import to_json_lines
 from marketyard.sources.upserts import UpsertTable
 from marketyard.sources.warehouse import Release, Snapshot
@@ -22,6 +25,7 @@ from marketyard.sources.warehouse import Release, Snapshot
 QUARANTINE = "document_quarantine"
 
 _FEED_COLUMNS = ("batch_no", "feed_id", "body")
+_ACTIONS = ("inserted", "updated", "removed", "failed", "unchanged")
 
 
 def read_collection(stored: Snapshot, collection: Collection) -> DataFrame:
@@ -29,17 +33,27 @@ def read_collection(stored: Snapshot, collection: Collection) -> DataFrame:
     return _table(collection).read(stored)
 
 
+def as_stored(documents: DataFrame, collection: Collection) -> DataFrame:
+    """Built documents in the columns and types of their collection."""
+    content = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in collection.content.items()]
+    no_feed = [f"CAST(NULL AS {DOCUMENT_FEED.columns[name]}) AS {name}" for name in _FEED_COLUMNS]
+    return documents.selectExpr(*collection.key, *content, "updated_at", *no_feed)
+
+
 def upsert_feed(release: Release, feed: DataFrame, collections: Sequence[Collection]) -> None:
     """Merge the valid documents of a piece of the feed into their collections, and quarantine the others.
 
-    Per key the newest `updated_at` wins, then the highest batch, then the highest feed ID.
+    Per key the newest `updated_at` wins, then the highest batch, then the highest feed ID. A row that comes again
+    changes nothing, and is quarantined only once.
     """
     checked = check_feed(feed, collections).persist()
     targets = {each.name: each for each in collections}
 
     def write(name: str) -> None:
         if name == QUARANTINE:
-            release.append(name, checked.where(~is_valid()).drop("document", "updated_at"))
+            invalid = checked.where(~is_valid()).drop("document", "updated_at").dropDuplicates(["feed_id"])
+            new = invalid.join(release.read(name), "feed_id", "left_anti") if name in release else invalid
+            release.append(name, new)
             return
         valid = checked.where(is_valid() & (F.col("collection_name") == name))
         _table(targets[name]).upsert(release, valid.select(*typed_fields(targets[name]), *_FEED_COLUMNS))
@@ -56,17 +70,10 @@ def put_built(release: Release, collection: Collection, documents: DataFrame) ->
     Documents that fail the validator go to `<collection>_failed` instead. Returns a report of one row.
     """
     checked = checkpoint(check_built(documents, collection))
-    no_feed = [f"CAST(NULL AS {DOCUMENT_FEED.columns[name]}) AS {name}" for name in _FEED_COLUMNS]
-    built = checked.where(is_valid()).selectExpr(*collection.columns, *no_feed)
-    failed = checked.where(~is_valid())
+    built = as_stored(checked.where(is_valid()), collection)
     before = read_collection(release, collection) if collection.name in release else built.limit(0)
     untouched = before.join(built, list(collection.key), "left_anti")
-    release.replace_all(
-        {
-            collection.name: built.unionByName(untouched),
-            f"{collection.name}_failed": to_json_lines(failed, collection),
-        }
-    )
+    _replace(release, collection, built.unionByName(untouched), checked.where(~is_valid()))
 
     tags = [
         checked.select(F.when(is_valid(), "built").otherwise("failed").alias("tag")),
@@ -86,5 +93,65 @@ def put_built(release: Release, collection: Collection, documents: DataFrame) ->
     )
 
 
+def put_rebuilt(release: Release, collection: Collection, scope: DataFrame, documents: DataFrame) -> DataFrame:
+    """Make `documents` the whole content of a part of a collection. `scope` lists that part by one key field.
+
+    A document whose content is the same keeps its stamp, and one that fails the validator its stored version.
+    Returns a report of one row.
+    """
+    key, stored = list(collection.key), read_collection(release, collection)
+    checked = materialize(check_built(documents, collection))
+    content = F.struct(*(F.col(name).cast(data_type).alias(name) for name, data_type in collection.content.items()))
+    old = skew_join(stored, scope, scope.columns, "left_semi").select(*key, content.alias("old"))
+    action = """
+        CASE WHEN new IS NULL THEN 'removed' WHEN NOT valid THEN 'failed' WHEN old IS NULL THEN 'inserted'
+             WHEN old <=> new THEN 'unchanged' ELSE 'updated'
+        END AS action"""
+    compared = checked.select(*key, content.alias("new"), is_valid().alias("valid")).join(old, key, "full")
+    actions = materialize(compared.selectExpr(*key, action))
+    if not actions.where("action != 'unchanged'").isEmpty():
+        touched = actions.where("action IN ('inserted', 'updated', 'removed')")
+        written = as_stored(checked.join(touched, key, "left_semi"), collection)
+        after = written.unionByName(stored.join(touched, key, "left_anti"))
+        _replace(release, collection, after, checked.where(~is_valid()))
+    counts = [f"count_if(action = '{each}') AS {each}" for each in _ACTIONS]
+    return actions.selectExpr(f"'{collection.name}' AS collection_name", *counts)
+
+
+def _replace(release: Release, collection: Collection, documents: DataFrame, failed: DataFrame) -> None:
+    release.replace_all(
+        {
+            collection.name: documents.orderBy(*collection.layout),
+            f"{collection.name}_failed": to_json_lines(failed, collection),
+        }
+    )
+
+
+@dataclass(frozen=True)
+class _SortedTable(UpsertTable):
+    """A table for selective reads. Stale rows are dropped as they arrive, so a read need not look for newer ones."""
+
+    layout: tuple[str, ...]
+
+    def read(self, stored: Snapshot) -> DataFrame:
+        base, *pending = stored.folders(self.name)
+        settled = stored.read(self.name, [base])
+        if not pending:
+            return settled
+        batches = stored.read(self.name, pending)
+        return super()._winners(batches).unionByName(settled.join(batches, list(self.key), "left_anti"))
+
+    def upsert(self, release: Release, batch: DataFrame) -> None:
+        if self.name in release:
+            key, version = list(self.key), F.struct(*self.version)
+            rivals = release.read(self.name, release.folders(self.name)[:1]).join(batch.select(key), key, "left_semi")
+            compared = skew_join(batch, rivals.select(*key, version.alias("_settled")), key)
+            batch = compared.where(F.isnull("_settled") | (version > F.col("_settled"))).drop("_settled")
+        super().upsert(release, batch)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return super()._winners(rows).orderBy(*self.layout)
+
+
 def _table(collection: Collection) -> UpsertTable:
-    return UpsertTable(collection.name, collection.key, version=("updated_at", "batch_no", "feed_id"))
+    return _SortedTable(collection.name, collection.key, ("updated_at", "batch_no", "feed_id"), collection.layout)

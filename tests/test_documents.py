@@ -4,25 +4,31 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from marketyard.jobs import documents, sync
+from marketyard.jobs import documents, streams, sync
 from marketyard.jobs.defaults import RUN_TIME
 from marketyard.jobs.sql import expected_sql
 from marketyard.model.documents import COLLECTIONS, PRODUCT_CATALOG, REVIEW_DOCUMENTS
 from marketyard.plans.documents import BUILDERS
-from marketyard.sources.document_store import QUARANTINE, put_built, read_collection, upsert_feed
+from marketyard.sources.document_store import QUARANTINE, as_stored, put_built, read_collection, upsert_feed
 from marketyard.sources.extract import open_tables
 from marketyard.sources.json_files import from_json_lines, to_json_lines
-from tests.comparison import assert_matches_sql, physical_plan, rows_of
+from tests.comparison import assert_matches_sql, physical_plan, rows_of, scan_metric
+from tests.marketplaces import SMALL, document, numbered
 
 
 @pytest.mark.parametrize("name", COLLECTIONS)
-def test_built_documents_have_the_declared_types_and_export_as_valid_json(spark, odd_dir, name):
+def test_built_documents_survive_export_column_for_column(spark, odd_dir, name):
     collection, built = COLLECTIONS[name], BUILDERS[name](open_tables(spark, odd_dir), RUN_TIME)
     assert built.columns == collection.columns
-    assert {column: kind for column, kind in built.dtypes if column in collection.content} == collection.content
     read_back = from_json_lines(to_json_lines(built, collection), collection)
-    expected = [(*key, RUN_TIME, []) for key in rows_of(built, *collection.key)]
-    assert rows_of(read_back, *collection.key, "updated_at", "violations") == expected
+    assert {column: kind for column, kind in read_back.dtypes if column in collection.content} == collection.content
+    assert read_back.where("size(violations) > 0").isEmpty()
+
+    def contents(rows):
+        found = (row.asDict() for row in rows.select(collection.columns).orderBy(*collection.key).collect())
+        return [row | {column: json.loads(row[column]) for column in collection.json_text} for row in found]
+
+    assert contents(read_back) == contents(as_stored(built, collection)) == contents(built)
 
 
 def test_export_files_spell_out_nulls_and_embed_specifications(spark, odd_dir, small_dir, output_dir, reopen):
@@ -111,3 +117,60 @@ def test_a_stopped_upsert_goes_on_with_the_next_batch(spark, odd_dir, output_dir
     assert_matches_sql(catalog.toArrow(), expected_sql("upsert_catalog_documents"), odd_dir)
     invalid = sync.validate_documents(spark, odd_dir).where("collection_name = 'product_catalog'")
     assert rows_of(reopen().read(QUARANTINE), "feed_id") == rows_of(invalid.select("feed_id").distinct())
+
+
+def test_late_rows_of_finished_batches_are_stored_and_quarantined_once(spark, small_with, output_dir, reopen):
+    feed = numbered(
+        (1, "product_catalog", document(product_id="a")),
+        (2, "product_catalog", "broken"),
+        (2, "product_catalog", document(5, product_id="b")),
+        (1, "product_catalog", document(product_id="late")),
+        (2, "product_catalog", document(3, product_id="b")),
+        (1, "product_catalog", "broken and late"),
+    )
+    sync.upsert_catalog_documents(spark, small_with(document_feed=feed[:3]), output_dir)
+    whole = small_with(document_feed=feed)
+    expected = [("a", 1), ("b", 3), ("late", 4)]
+    assert rows_of(sync.upsert_catalog_documents(spark, whole, output_dir), "product_id", "feed_id") == expected
+    assert rows_of(streams.stream_document_sync(spark, whole, output_dir, 1), "document_key", "feed_id") == expected
+    assert rows_of(reopen().read(QUARANTINE), "feed_id") == [(2,), (6,)]
+
+
+def test_fractions_and_nested_dates_of_the_feed_can_be_queried(spark, small_with, output_dir):
+    dates = {"created_at": {"$date": "2018-05-01T10:00:00Z"}}
+    feed = numbered(
+        (1, "product_catalog", document(product_id="p", dimensions={"length_cm": 12.5})),
+        (1, "review_documents", document(review_id="r", order_id="o", review_score=1, dates=dates)),
+    )
+    streams.stream_document_sync(spark, small_with(document_feed=feed), output_dir, batches=1)
+    assert documents.find_documents(spark, output_dir, where="dimensions.length_cm = 12.5").count() == 1
+    in_may = "dates.created_at = TIMESTAMP_NTZ '2018-05-01 10:00:00'"
+    assert documents.find_documents(spark, output_dir, collection="review_documents", where=in_may).count() == 1
+
+
+def test_the_stand_in_snapshot_follows_its_input(spark, small_dir, small_with, output_dir, reopen):
+    assert documents.top_customers(spark, small_dir, output_dir).count() == 4
+    grown = small_with(customers=[*SMALL["customers"], ("c5", "u5")])
+    for _ in range(2):
+        assert (documents.top_customers(spark, grown, output_dir).count(), reopen().release_no) == (5, 2)
+
+
+def test_lookups_read_a_small_part_of_a_collection_also_after_upserts(
+    spark, large_sample_dir, small_with, output_dir, reopen, small_files
+):
+    sync.cluster_document_collections(spark, large_sample_dir, output_dir)
+    listed = documents.catalog_by_category(spark, output_dir).first().product_id
+    later = {"$date": "2020-01-01T00:00:00Z"}
+    moved = document(product_id=listed, category={"translated_name": "new"}, updated_at=later)
+    sync.upsert_catalog_documents(spark, small_with(document_feed=numbered((1, "product_catalog", moved))), output_dir)
+    assert rows_of(documents.catalog_by_category(spark, output_dir, category="new"), "product_id") == [(listed,)]
+    assert documents.catalog_by_category(spark, output_dir).first().product_id != listed
+
+    lookups = {
+        "product_catalog": documents.catalog_by_category(spark, output_dir),
+        "seller_performance": documents.sellers_in_state(spark, output_dir, state="JU"),
+        "review_documents": documents.low_score_reviews(spark, output_dir),
+        "customer_profiles": documents.find_customer_profiles(spark, output_dir),
+    }
+    for name, found in lookups.items():
+        assert 0 < scan_metric(found, "numOutputRows") < 0.3 * reopen().read(name).count()
