@@ -16,7 +16,6 @@ CLOCK_FORM = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 _FORMS = {
     "int": INTEGER_FORM,
-    "bigint": INTEGER_FORM,
     "decimal": f"{INTEGER_FORM}([.][0-9]+)?",
     "timestamp_ntz": f"{DATE_FORM}( {CLOCK_FORM})?",
 }
@@ -33,7 +32,12 @@ def parse_form(text: Column, form: str, data_type: str) -> Column:
 
 
 def parse_as(text: Column, data_type: str) -> Column:
-    """`text` as a string, integer, decimal or time, else null. Decimals are rounded half away from zero."""
+    """`text` as a string, integer, decimal or time, else null.
+
+    A delivered integer has at most 32 bits, whatever its column. Decimals are rounded half away from zero.
+    """
     if data_type == "string":
         return text
+    if data_type == "bigint":
+        return parse_as(text, "int").cast(data_type)
     return parse_form(text, _FORMS[data_type.partition("(")[0]], data_type)

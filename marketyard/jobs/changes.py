@@ -5,25 +5,44 @@ publishes all that it changes in one release. So the jobs can follow one another
 """
 
 from collections import ChainMap
-from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketyard.functions.times import clock
 from marketyard.jobs.defaults import EXTRACT_TIME, RUN_TIME
-from marketyard.model.tables import CATEGORIES, CUSTOMERS, ORDER_TIMES, ORDERS, PRODUCTS, TABLES, Table
+from marketyard.model.feeds import CHANGE_ORDER
+from marketyard.model.tables import CATEGORIES, CUSTOMERS, ORDER_TIMES, ORDERS, PRODUCTS, SELLERS, TABLES, Table
 from marketyard.operators.joins import skew_join
 from marketyard.operators.keys import assign_keys, resolve_keys
 from marketyard.operators.referential import delete_rows, judge_deletes, judge_rekeys, rekey_rows
-from marketyard.operators.rows import labelled, union_all
-from marketyard.operators.updates import apply_updates, judge_updates, requested, with_update_counts
+from marketyard.operators.rows import Tables, labelled, union_all
+from marketyard.operators.updates import (
+    CELL,
+    apply_updates,
+    judge_updates,
+    requested,
+    winning_updates,
+    with_update_counts,
+)
 from marketyard.parallel import for_each
 from marketyard.scratch import materialize
 from marketyard.sources.extract import current_tables, read_table
-from marketyard.sources.warehouse import Warehouse
+from marketyard.sources.months import replace_tables
+from marketyard.sources.warehouse import Release, Snapshot, Warehouse
 
 SEEN_REKEYS = "seen_rekeys"
+# The columns that the log may set, and the tables whose rows cannot be deleted while others refer to them.
+UPDATABLE = {
+    CATEGORIES.name: ["product_category_name_english"],
+    CUSTOMERS.name: ["customer_zip_code_prefix", "customer_city", "customer_state"],
+    SELLERS.name: ["seller_zip_code_prefix", "seller_city", "seller_state"],
+    PRODUCTS.name: PRODUCTS.flat_columns[1:],
+    ORDERS.name: ["order_status", *ORDER_TIMES],
+}
+RESTRICTED = (CUSTOMERS.name, PRODUCTS.name, SELLERS.name)
 
 _ORDER_PARTS = {
     "order_headers": "header_rows",
@@ -37,46 +56,67 @@ def apply_order_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, extracted_at: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Bring the status and times of orders up to date, setting aside updates that break a rule."""
-    columns = ["order_status", *ORDER_TIMES]
-    return update_table(Warehouse(spark, output_dir), data_dir, ORDERS, columns, extracted_at)
+    return update_table(Warehouse(spark, output_dir), data_dir, ORDERS, extracted_at)
 
 
 def apply_product_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, extracted_at: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Bring the category and measures of products up to date, setting aside updates that break a rule."""
-    columns = PRODUCTS.flat_columns[1:]
-    return update_table(Warehouse(spark, output_dir), data_dir, PRODUCTS, columns, extracted_at)
+    return update_table(Warehouse(spark, output_dir), data_dir, PRODUCTS, extracted_at)
 
 
 def apply_customer_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, extracted_at: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Bring the addresses of customers up to date, setting aside updates that break a rule."""
-    columns = ["customer_zip_code_prefix", "customer_city", "customer_state"]
-    return update_table(Warehouse(spark, output_dir), data_dir, CUSTOMERS, columns, extracted_at)
+    return update_table(Warehouse(spark, output_dir), data_dir, CUSTOMERS, extracted_at)
 
 
-def update_table(
-    warehouse: Warehouse, data_dir: str, table: Table, columns: Sequence[str], extracted_at: datetime
-) -> DataFrame:
-    """Apply the log's updates of `columns` to a table, and return those columns of every row afterwards.
+class StagedUpdates(NamedTuple):
+    """A table's `rows` after the log's updates, every update as `judged`, and those that were newly `applied`."""
+
+    rows: DataFrame
+    judged: DataFrame
+    applied: DataFrame
+
 
-    The whole log is applied each time, so a change that arrives late still finds its place in the order.
+def update_table(warehouse: Warehouse, data_dir: str, table: Table, extracted_at: datetime) -> DataFrame:
+    """Apply the log's updates to a table, and return the updatable columns of every row afterwards.
+
+    A row is stamped with the time of its last update, unless another job has written it since.
     """
-    tables = current_tables(warehouse, data_dir, extracted_at)
-    changes = read_table(warehouse.spark, data_dir, "row_changes")
-    judged = materialize(judge_updates(changes, tables[table.name], table, columns))
-    accepted = judged.where("reason IS NULL")
-    updated = apply_updates(tables[table.name], accepted, table, columns)
-    if table is PRODUCTS and CATEGORIES.surrogate in updated.columns:
-        updated = resolve_keys(updated.drop(CATEGORIES.surrogate), table, tables)
-    rejected = judged.where("reason IS NOT NULL").drop(*columns)
-    warehouse.publish_all({table.name: updated, f"{table.name}_rejected_updates": rejected})
-    counted = with_update_counts(warehouse.read(table.name), accepted, table)
+    columns, changes = UPDATABLE[table.name], read_table(warehouse.spark, data_dir, "row_changes")
+    stamp = F.greatest("last_change", F.nullif(F.col("updated_at"), clock(extracted_at)))
+    with warehouse.release() as release:
+        staged = stage_updates(release, current_tables(warehouse, data_dir, extracted_at), changes, table.name, stamp)
+        rejected = staged.judged.where("reason IS NOT NULL").drop(*columns)
+        replace_tables(release, {table.name: staged.rows, f"{table.name}_rejected_updates": rejected})
+    counted = with_update_counts(warehouse.read(table.name), staged.judged.where("reason IS NULL"), table)
     return counted.select(table.id_column, *columns, "changes_accepted", "updated_at")
 
 
+def stage_updates(release: Release, tables: Tables, changes: DataFrame, name: str, stamp: Column) -> StagedUpdates:
+    """Work out a table's updates, for the caller to store in the same release.
+
+    The winning update of each cell is remembered. So one that arrives late still finds its place in the order, and
+    none is applied a second time over what another job has written since.
+    """
+    table, columns, memory = TABLES[name], UPDATABLE[name], f"{name}_applied_updates"
+    judged = materialize(judge_updates(changes, tables[name], table, columns))
+    winners = winning_updates(judged.where("reason IS NULL"), release.read(memory) if memory in release else None)
+    rows = apply_updates(tables[name], winners, table, columns, stamp)
+    if table is PRODUCTS and CATEGORIES.surrogate in rows.columns:
+        rows = resolve_keys(rows, table, tables)
+    release.replace(memory, winners.select(*CELL, *CHANGE_ORDER))
+    return StagedUpdates(rows, judged, winners.where("is_new").select("row_key", "change_id"))
+
+
+def unseen(changes: DataFrame, stored: Snapshot, seen: str) -> DataFrame:
+    """The changes whose ID the table `seen` does not list."""
+    return skew_join(changes, stored.read(seen), "change_id", "left_anti") if seen in stored else changes
+
+
 def delete_orders_cascade(
     spark: SparkSession,
     data_dir: str,
@@ -89,7 +129,8 @@ def delete_orders_cascade(
     before = current_tables(warehouse, data_dir, extracted_at)
     requests = requested(read_table(spark, data_dir, "row_changes"), ORDERS, "delete")
     rows = [before[name].selectExpr("order_id", f"'{name}' AS had") for name in _ORDER_PARTS]
-    warehouse.publish_all(delete_rows(before, ORDERS, requests, run_time))
+    with warehouse.release() as release:
+        replace_tables(release, delete_rows(before, ORDERS, requests, run_time))
 
     rows += [warehouse.read(name).selectExpr("order_id", f"'{name}' AS has") for name in _ORDER_PARTS]
     per_order = union_all(rows).groupBy("order_id")
@@ -121,7 +162,7 @@ def delete_parents_restrict(
         return labelled(keys, table_name=name)
 
     with warehouse.release() as release:
-        judged = union_all(for_each(spark, ("customers", "products", "sellers"), delete_from).values())
+        judged = union_all(for_each(spark, RESTRICTED, delete_from).values())
         release.replace("blocked_deletes", judged.where(blocked).drop("known"))
     return judged.groupBy("statement_id", "table_name").agg(
         F.count("*").alias("requested_keys"),
@@ -148,7 +189,8 @@ def delete_categories_set_null(
         tables[PRODUCTS.name] = resolve_keys(tables[PRODUCTS.name], PRODUCTS, tables)
     old_links = tables[PRODUCTS.name].selectExpr("product_id", f"{link} AS old_link")
     requests = requested(read_table(spark, data_dir, "row_changes"), CATEGORIES, "delete")
-    warehouse.publish_all(delete_rows(tables, CATEGORIES, requests, run_time))
+    with warehouse.release() as release:
+        replace_tables(release, delete_rows(tables, CATEGORIES, requests, run_time))
 
     names = warehouse.read(CATEGORIES.name).selectExpr(link, "product_category_name_english AS linked_category")
     products = skew_join(warehouse.read(PRODUCTS.name), names, link).join(old_links, "product_id")
@@ -169,16 +211,14 @@ def rekey_products_cascade(
     """
     warehouse = Warehouse(spark, output_dir)
     tables = current_tables(warehouse, data_dir, extracted_at)
-    requests = requested(read_table(spark, data_dir, "row_changes"), PRODUCTS, "rekey")
-    if SEEN_REKEYS in warehouse:
-        requests = skew_join(requests, warehouse.read(SEEN_REKEYS), "change_id", "left_anti")
+    requests = unseen(requested(read_table(spark, data_dir, "row_changes"), PRODUCTS, "rekey"), warehouse, SEEN_REKEYS)
     judged = materialize(judge_rekeys(tables[PRODUCTS.name], PRODUCTS, requests))
     logs = {
         "refused_rekeys": judged.where("reason IS NOT NULL"),
         SEEN_REKEYS: requests.select("change_id").distinct(),
     }
     with warehouse.release() as release:
-        release.replace_all(rekey_rows(tables, PRODUCTS, judged.where("reason IS NULL"), run_time))
+        replace_tables(release, rekey_rows(tables, PRODUCTS, judged.where("reason IS NULL"), run_time))
         release.append_all(logs)
     items = warehouse.read("order_items")
     return items.select("order_id", "order_item_id", "product_id", "previous_product_id", "updated_at")

@@ -1,16 +1,30 @@
 """Building the table of places, and what it makes possible."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketyard.jobs.defaults import RUN_TIME
 from marketyard.plans import geography
+from marketyard.sources.core_tables import PLACES, is_keyed, store_places
 from marketyard.sources.extract import open_tables
 from marketyard.sources.warehouse import Warehouse
 
 
-def clean_geolocation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Boil the raw address points down to `geolocation_clean`, one row per zip prefix and place."""
-    cleaned = geography.clean_geolocation(open_tables(spark, data_dir)["geolocation"])
-    return Warehouse(spark, output_dir).publish("geolocation_clean", cleaned)
+def clean_geolocation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Boil the raw address points down to `geolocation_clean`, one row per zip prefix and place.
+
+    Where a load has given that table surrogate keys, its places keep them.
+    """
+    points, warehouse = open_tables(spark, data_dir)["geolocation"], Warehouse(spark, output_dir)
+    cleaned = geography.clean_geolocation(points)
+    if not is_keyed(warehouse, PLACES):
+        return warehouse.publish(PLACES.name, cleaned)
+    with warehouse.release() as release:
+        store_places(release, points, run_time)
+    return warehouse.read(PLACES.name).select(cleaned.columns)
 
 
 def attach_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,37 @@ from pyspark.sql import functions as F
 
 from marketyard.functions.measures import money_sum
 from marketyard.jobs.defaults import EXTRACT_TIME, RUN_TIME
-from marketyard.model.tables import ITEMS, ORDER_TIMES, ORDERS, PAYMENTS, REVIEWS, Table
+from marketyard.model.tables import (
+    CUSTOMERS,
+    ITEMS,
+    ORDER_TIMES,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+    SELLERS,
+    TABLES,
+    Table,
+)
 from marketyard.operators.joins import flag_known, skew_join
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.records import ORIGIN, conform_records, judge_duplicates, judge_records
-from marketyard.operators.rows import labelled, union_all, with_audit_columns
+from marketyard.operators.rows import Tables, labelled, union_all, with_audit_columns
+from marketyard.parallel import for_each
 from marketyard.scratch import checkpoint, materialize
-from marketyard.sources.core_tables import insert_rows, merge_rows
+from marketyard.sources.core_tables import give_keys, insert_rows, merge_rows
 from marketyard.sources.extract import current_tables, read_table
-from marketyard.sources.warehouse import Warehouse
+from marketyard.sources.months import replace_tables
+from marketyard.sources.warehouse import Release, Warehouse
 
 PAYMENT_FILES = "payment_files"
+PAYMENT_RECORDS = "payment_records"
+RECORD_OUTCOMES = "record_outcomes"
+RECORD_QUARANTINE = "record_quarantine"
+
+# The tables for which files are delivered, parents first, and which of two records for one key is the later.
+_DELIVERED = (CUSTOMERS, ORDERS, ITEMS, PAYMENTS, REVIEWS)
+_ARRIVAL = ["received_at", "record_id"]
 
 
 def read_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,26 +76,76 @@ def load_payment_files_all_or_nothing(
 ) -> DataFrame:
     """Append the payment files in which every record is sound, and return the verdict on each file.
 
-    Verdicts are published together with the payments, and a file that has one is never looked at again.
+    Every record is remembered with its fault, so the outcome does not depend on how deliveries fall into runs and
+    nothing is loaded twice. If a late record spoils a file that was loaded, that file's payments are taken back.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, key = Warehouse(spark, output_dir), list(PAYMENTS.key)
     tables = current_tables(warehouse, data_dir, extracted_at)
-    records = _delivered(spark, data_dir, PAYMENTS)
-    if PAYMENT_FILES in warehouse:
-        seen = warehouse.read(PAYMENT_FILES).select("file_name")
-        records = skew_join(records, seen, "file_name", "left_anti")
-    judged = checkpoint(judge_records(records, PAYMENTS, tables))
-    judged = checkpoint(judge_duplicates(judged, PAYMENTS, tables[PAYMENTS.name]))
+    records, earlier, not_from_files = _delivered(spark, data_dir, PAYMENTS), [], tables[PAYMENTS.name]
+    if PAYMENT_RECORDS in warehouse:
+        earlier = [warehouse.read(PAYMENT_RECORDS).drop("was_loaded").withColumnRenamed("loaded", "was_loaded")]
+        records = records.join(earlier[0], "record_id", "left_anti")
+        not_from_files = skew_join(not_from_files, earlier[0].where("was_loaded").select(key), key, "left_anti")
+    judged = checkpoint(union_all([labelled(judge_records(records, PAYMENTS, tables), was_loaded=False), *earlier]))
+    judged = checkpoint(judge_duplicates(judged, PAYMENTS, not_from_files))
 
     verdicts = _file_verdicts(judged)
-    accepted = skew_join(judged, verdicts.where("loaded").select("file_name"), "file_name", "left_semi")
-    refusals = judged.where("fault IS NOT NULL").select(*ORIGIN, "fault")
+    logs = {
+        PAYMENT_FILES: verdicts,
+        PAYMENT_RECORDS: skew_join(judged, verdicts.select("file_name", "loaded"), "file_name"),
+        "payment_refusals": judged.where("fault IS NOT NULL").select(*ORIGIN, "fault"),
+    }
     with warehouse.release() as release:
-        insert_rows(release, tables, PAYMENTS, accepted, run_time)
-        release.append_all({PAYMENT_FILES: verdicts, "payment_refusals": refusals})
+        release.replace_all(logs)
+        decided = release.read(PAYMENT_RECORDS)
+        spoiled = decided.where("was_loaded AND NOT loaded").select(key)
+        if earlier and not spoiled.isEmpty():
+            replace_tables(release, {PAYMENTS.name: skew_join(tables[PAYMENTS.name], spoiled, key, "left_anti")})
+        insert_rows(release, tables, PAYMENTS, decided.where("loaded AND NOT was_loaded"), run_time)
     return warehouse.read(PAYMENT_FILES)
 
 
+def load_delivered_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    extracted_at: datetime = EXTRACT_TIME,
+) -> DataFrame:
+    """Merge the delivered customers, orders, items, payments and reviews together, and tell each record's outcome.
+
+    A record is rejected as 'malformed', 'type', 'missing', 'invalid' or 'orphan' and goes to `record_quarantine`.
+    Of the others the last per key is 'inserted' or 'updated', and the rest are 'superseded'. Tables get surrogate
+    keys if they have none. A later run takes only new records, and orphans, whose parent may have come since.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    records = read_table(spark, data_dir, "csv_records")
+    settled = warehouse.read(RECORD_OUTCOMES).where("outcome != 'orphan'") if RECORD_OUTCOMES in warehouse else None
+    if settled is not None:
+        waiting = warehouse.read(RECORD_QUARANTINE).where("outcome = 'orphan'").drop("outcome")
+        records = records.join(warehouse.read(RECORD_OUTCOMES), "record_id", "left_anti").unionByName(waiting)
+
+    def load(table: Table) -> DataFrame | None:
+        give_keys(release, current_tables(release, data_dir, extracted_at), table)
+        if table in _DELIVERED:
+            tables = current_tables(release, data_dir, extracted_at)
+            return _merge_records(release, tables, table, records, settled, run_time)
+        return None
+
+    with warehouse.release() as release:
+        judged = {}
+        for tier in ((CUSTOMERS, SELLERS, PRODUCTS), (ORDERS,), (ITEMS, PAYMENTS, REVIEWS)):
+            judged |= for_each(spark, [table.name for table in tier], lambda name: load(TABLES[name]))
+        judged = union_all(judged[table.name] for table in _DELIVERED)
+        outcomes = [judged.select("table_name", "outcome", "row_key", *_ARRIVAL)]
+        rejected = [judged.where("fault IS NOT NULL").select("table_name", *ORIGIN, "outcome")]
+        if settled is not None:
+            outcomes.append(settled)
+            rejected.append(warehouse.read(RECORD_QUARANTINE).where("outcome != 'orphan'"))
+        release.replace_all({RECORD_OUTCOMES: union_all(outcomes), RECORD_QUARANTINE: union_all(rejected)})
+    return warehouse.read(RECORD_OUTCOMES).select("record_id", "table_name", "outcome")
+
+
 def merge_order_files(
     spark: SparkSession,
     data_dir: str,
@@ -87,8 +157,8 @@ def merge_order_files(
     warehouse = Warehouse(spark, output_dir)
     tables = current_tables(warehouse, data_dir, extracted_at)
     judged = checkpoint(judge_records(_delivered(spark, data_dir, ORDERS), ORDERS, tables))
-    sound = judged.where("fault IS NULL").select("received_at", "record_id", *ORDERS.flat_columns)
-    winners = materialize(latest_per_key(sound, ORDERS.key, ["received_at", "record_id"]))
+    sound = judged.where("fault IS NULL").select(*_ARRIVAL, *ORDERS.flat_columns)
+    winners = materialize(latest_per_key(sound, ORDERS.key, _ARRIVAL))
     actions = flag_known(winners, tables[ORDERS.name], "order_id", "resent").selectExpr(
         "order_id", "IF(resent, 'updated', 'inserted') AS action"
     )
@@ -101,6 +171,27 @@ def merge_order_files(
     return merged.fillna({"action": "kept"}).select(*ORDERS.flat_columns, "action", "updated_at")
 
 
+def _merge_records(
+    release: Release, tables: Tables, table: Table, records: DataFrame, settled: DataFrame | None, run_time: datetime
+) -> DataFrame:
+    """Merge a table's sound records unless a later one has their key, and return all of them with their `outcome`."""
+    key = list(table.key)
+    judged = judge_records(conform_records(records, table), table, tables)
+    judged = materialize(judged.withColumn("row_key", F.when(F.isnull("fault"), F.to_json(F.struct(*key)))))
+    rivals = judged.select("row_key", *_ARRIVAL)
+    if settled is not None:
+        rivals = rivals.unionByName(settled.where(F.col("table_name") == table.name).select(rivals.columns))
+    latest = latest_per_key(rivals.where("row_key IS NOT NULL"), ["row_key"], _ARRIVAL)
+    winners = materialize(judged.join(latest, "record_id", "left_semi").dropDuplicates(["record_id"]))
+
+    resent = skew_join(tables[table.name].select(key), winners.select(key), key, "left_semi").distinct()
+    action = "IF(resent, 'updated', 'inserted') AS action"
+    actions = flag_known(winners, resent, key, "resent").selectExpr("record_id", action)
+    merge_rows(release, tables, table, winners, run_time)
+    outcome = F.expr("coalesce(IF(fault = 'negative', 'invalid', fault), action, 'superseded')")
+    return labelled(judged.join(actions, "record_id", "left"), table_name=table.name).withColumn("outcome", outcome)
+
+
 def _delivered(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return conform_records(read_table(spark, data_dir, "csv_records"), table)
 

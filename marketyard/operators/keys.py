@@ -9,6 +9,7 @@ from marketyard.model.tables import Table, relations_from
 from marketyard.operators.joins import skew_join
 from marketyard.operators.ranking import number_rows
 from marketyard.operators.rows import Tables
+from marketyard.scratch import materialize
 
 
 def assign_keys(
@@ -17,14 +18,14 @@ def assign_keys(
     """Fill the column `surrogate` where it is null or absent, counting on from `after` in `key` order.
 
     The same rows always get the same numbers, however they are partitioned. With `eligible`, the other rows
-    pass through without one. The rows come back sorted by key, so files written from them serve lookups.
+    pass through without one. The rows come back in sorted runs, so files written from them serve lookups.
     """
     if surrogate not in rows.columns:
         rows = rows.selectExpr(f"CAST(NULL AS bigint) AS {surrogate}", "*")
     due = F.isnull(surrogate) if eligible is None else F.isnull(surrogate) & eligible
     # Ineligible rows may repeat a key any number of times; their hash lets the sort split them.
     sortable = rows.withColumns({"_skipped": ~due, "_spread": F.when(~due, F.xxhash64("*"))})
-    numbered = number_rows(sortable, ["_skipped", *key, "_spread"], "_number")
+    numbered = number_rows(sortable, ["_skipped", *key, "_spread"], "_number", store=materialize)
     issued = F.when(F.col("_skipped"), F.col(surrogate)).otherwise(F.col("_number") + after)
     return numbered.withColumn(surrogate, issued).drop("_number", "_skipped", "_spread")
 
@@ -34,11 +35,12 @@ def greatest_key(rows: DataFrame, surrogate: str) -> int:
     return rows.agg(F.max(surrogate)).first()[0] or 0
 
 
-def resolve_keys(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Add the surrogate key of each of the row's parents; null where the parent is null or unknown."""
+def resolve_keys(rows: DataFrame, table: Table, parents: Tables, needed_only: bool = False) -> DataFrame:
+    """Set the surrogate key of each of the row's parents, or of those it must have; null for a null or unknown one."""
     for relation in relations_from(table):
-        keys = parents[relation.parent.name].select(relation.column, relation.parent.surrogate)
-        rows = skew_join(rows, keys, relation.column)
+        if relation.needs_parent or not needed_only:
+            keys = parents[relation.parent.name].select(relation.column, relation.parent.surrogate)
+            rows = skew_join(rows.drop(relation.parent.surrogate), keys, relation.column)
     return rows
 
 

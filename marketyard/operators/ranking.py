@@ -1,6 +1,6 @@
 """Ordering rows without bringing a table, or any one key's rows, into a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +23,17 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return rows.orderBy(*order).limit(limit).select(position.alias("position"), "*")
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Sort all rows and number them 1, 2, 3, ... in a leading column. The result keeps that order.
+def number_rows(
+    rows: DataFrame, order: Order, name: str, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
+    """Sort all rows and number them 1, 2, 3, ... in a leading column.
 
     Each range of the sort numbers its own rows and is then shifted by the size of the ranges before it. The
-    sorted rows are checkpointed first, so the loss of an executor cannot renumber them.
+    sorted rows are first put in `store`, so the loss of an executor cannot renumber them. A checkpoint keeps their
+    order; a Parquet table instead lets later reads skip columns and rows.
     """
     local_numbers = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    ranged = checkpoint(rows.orderBy(*order).withColumns(local_numbers))
+    ranged = store(rows.orderBy(*order).withColumns(local_numbers))
     # One row per partition, whatever the size of the data.
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_row"), F.count("*")).collect())
 

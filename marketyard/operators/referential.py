@@ -22,8 +22,8 @@ from marketyard.scratch import materialize
 def delete_rows(tables: Tables, table: Table, ids: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
     """Delete the rows named by `ids.row_key`, and delete or unlink their children as the relations say.
 
-    An unknown ID does nothing, so children that were orphans already stay. A child is unlinked by clearing
-    the parent's surrogate key on it. Restricting relations are the caller's to check with `judge_deletes`.
+    An unknown ID does nothing, so children that were orphans already stay. An unlinked child is stamped and
+    loses the parent's surrogate key. Restricting relations are the caller's to check with `judge_deletes`.
     """
     column = table.id_column
     rows, wanted = tables[table.name], ids.select(F.col("row_key").alias(column))
@@ -35,9 +35,10 @@ def delete_rows(tables: Tables, table: Table, ids: DataFrame, run_time: datetime
             changed[name] = skew_join(tables[name], doomed.select(column), column, "left_anti")
         elif relation.on_delete == "set_null":
             link, unlinked = table.surrogate, F.col("_unlinked")
-            cleared = {link: F.when(~unlinked, F.col(link)), "updated_at": _touched(unlinked, run_time)}
-            flagged = flag_known(tables[name], doomed, link, "_unlinked")
-            changed[name] = flagged.withColumns(cleared).drop("_unlinked")
+            cleared = {"updated_at": _touched(unlinked, run_time)}
+            if link in tables[name].columns:
+                cleared[link] = F.when(~unlinked, F.col(link))
+            changed[name] = flag_known(tables[name], doomed, column, "_unlinked").withColumns(cleared).drop("_unlinked")
     return changed
 
 

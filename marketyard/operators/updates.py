@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.functions.measures import or_zero
@@ -11,9 +11,12 @@ from marketyard.model.feeds import CHANGE_ORDER
 from marketyard.model.tables import Table
 from marketyard.operators.constraints import breaks_value_rule
 from marketyard.operators.joins import flag_known
-from marketyard.operators.rows import all_of
+from marketyard.operators.ranking import latest_per_key
+from marketyard.operators.rows import all_of, labelled, union_all
 from marketyard.scratch import materialize
 
+CELL = ["row_key", "column_name"]
+
 
 def requested(changes: DataFrame, table: Table, operation: str) -> DataFrame:
     """The changes that ask for one operation on one table."""
@@ -40,20 +43,27 @@ def judge_updates(changes: DataFrame, rows: DataFrame, table: Table, columns: Se
     return updates.withColumns(values).withColumn("reason", reason).drop("_known")
 
 
-def apply_updates(rows: DataFrame, accepted: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
-    """`rows` after the accepted updates; per row and column the latest one wins, also when it sets null.
+def winning_updates(accepted: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Per row and column the latest of the accepted updates and the `earlier` winners, and whether it `is_new`."""
+    contenders = [labelled(accepted, is_new=True), *([] if earlier is None else [labelled(earlier, is_new=False)])]
+    return latest_per_key(union_all(contenders), CELL, [*CHANGE_ORDER, ~F.col("is_new")])
+
+
+def apply_updates(
+    rows: DataFrame, winners: DataFrame, table: Table, columns: Sequence[str], stamp: Column
+) -> DataFrame:
+    """`rows` after those winning updates that are new, also when one sets null.
 
-    `updated_at` becomes the time of the row's last update, whether or not any value differed.
+    An updated row gets `stamp` as its `updated_at`, whether or not any value differed. The stamp may refer to
+    `last_change`, the time of the row's latest update.
     """
-    latest = [
-        F.max(F.when(F.col("column_name") == name, F.struct(*CHANGE_ORDER, name))).alias(f"_{name}")
-        for name in columns
-    ]
-    touched = accepted.groupBy(F.col("row_key").alias(table.id_column))
-    per_row = materialize(touched.agg(F.max("changed_at").alias("_changed_at"), *latest))
+    new = [F.expr(f"max(IF(is_new AND column_name = '{name}', struct({name}), NULL)) AS _{name}") for name in columns]
+    touched = winners.groupBy(F.col("row_key").alias(table.id_column))
+    per_row = touched.agg(F.max("changed_at").alias("last_change"), F.bool_or("is_new").alias("_updated"), *new)
     values = {name: F.expr(f"IF(_{name} IS NULL, {name}, _{name}.{name})") for name in columns}
-    values["updated_at"] = F.coalesce("_changed_at", "updated_at")
-    return rows.join(per_row, table.id_column, "left").withColumns(values).select(rows.columns)
+    values["updated_at"] = F.when(F.col("_updated"), stamp).otherwise(F.col("updated_at"))
+    joined = rows.join(materialize(per_row.where("_updated")), table.id_column, "left")
+    return joined.withColumns(values).select(rows.columns)
 
 
 def with_update_counts(rows: DataFrame, accepted: DataFrame, table: Table) -> DataFrame:

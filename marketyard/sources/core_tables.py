@@ -1,7 +1,8 @@
 """Writing the keyed core tables."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +11,28 @@ from marketyard.errors import ConstraintError
 from marketyard.model.tables import GEOLOCATION, LOAD_TIERS, TABLES, Table, relations_from
 from marketyard.operators.joins import skew_join
 from marketyard.operators.keys import assign_keys, greatest_key, resolve_keys
-from marketyard.operators.rows import Tables, repeat_rows, union_all, with_audit_columns, with_defaults
+from marketyard.operators.ranking import latest_per_key
+from marketyard.operators.rows import Tables, any_of, repeat_rows, union_all, with_audit_columns, with_defaults
 from marketyard.parallel import for_each
 from marketyard.plans.admission import LOADED, admitted_rows, judge_rows, outcome_counts, rejected_rows
 from marketyard.plans.geography import CLEAN_KEY, clean_geolocation
-from marketyard.scratch import checkpoint
+from marketyard.scratch import materialize
 from marketyard.sources.extract import LazyTables
-from marketyard.sources.warehouse import Release, Warehouse
+from marketyard.sources.months import append_rows, read_core, replace_tables
+from marketyard.sources.warehouse import Release, Snapshot, Warehouse
 
 LOAD_REPORT = "load_report"
 LOAD_QUARANTINE = "load_quarantine"
+# The keyed form of the address points: one row per zip prefix and place.
+PLACES = replace(GEOLOCATION, name="geolocation_clean", key=CLEAN_KEY)
 
 
 def create_missing_tables(warehouse: Warehouse, extract: Tables, run_time: datetime) -> None:
     """Store the tables that the warehouse lacks, unvalidated. Each is published as soon as it is written."""
 
     def create(name: str) -> None:
-        warehouse.publish(name, with_audit_columns(with_defaults(extract[name], TABLES[name]), run_time))
+        with warehouse.release() as release:
+            replace_tables(release, {name: with_audit_columns(with_defaults(extract[name], TABLES[name]), run_time)})
 
     for_each(warehouse.spark, [name for name in TABLES if name not in warehouse], create)
 
@@ -36,23 +42,23 @@ def load_core(release: Release, extract: Tables, run_time: datetime, strict: boo
 
     Also writes every rejected row to the quarantine, and a report of outcomes. A row that was stored before
     keeps its surrogate key and `created_at`. With `strict`, a row that breaks a rule raises instead.
+
+    Address points are consolidated and keyed as `geolocation_clean`. The admitted points themselves stay in
+    `geolocation`, since medians and counts of distinct points cannot be had from means.
     """
-    loaded = LazyTables(release.read)
+    loaded = LazyTables(partial(read_core, release))
 
     def load(name: str) -> DataFrame:
         table = TABLES[name]
         rows = judge_rows(extract[name], table, loaded)
-        if table is GEOLOCATION:
-            rows = checkpoint(rows)
-            core = _keyed(release, clean_geolocation(admitted_rows(rows)), table, CLEAN_KEY)
-        else:
-            # Keying checkpoints all rows, so the quarantine and the report reuse the same verdicts.
-            rows = _keyed(release, rows, table, table.key, eligible=F.col("outcome") == LOADED)
-            core = admitted_rows(rows)
+        # Keying writes the judged rows down too, so the quarantine and the report read only what they need of them.
+        rows = materialize(rows) if table is GEOLOCATION else _keyed(release, rows, table, F.col("outcome") == LOADED)
         if strict:
             _require_no_rejects(rows, table)
-        release.replace(name, with_audit_columns(with_defaults(core, table), run_time))
-        _note_last_key(release, table)
+        writes = [partial(_store, release, table, admitted_rows(rows), run_time)]
+        if table is GEOLOCATION:
+            writes.append(partial(store_places, release, admitted_rows(rows), run_time))
+        for_each(release.spark, writes, lambda write: write())
         return rows
 
     judged = {}
@@ -63,53 +69,82 @@ def load_core(release: Release, extract: Tables, run_time: datetime, strict: boo
     release.replace_all({LOAD_QUARANTINE: repeat_rows(rejected, "row_count"), LOAD_REPORT: report})
 
 
+def store_places(release: Release, points: DataFrame, run_time: datetime) -> None:
+    """Consolidate address points into the table of places. A place that was stored before keeps its key."""
+    _store(release, PLACES, _keyed(release, clean_geolocation(points), PLACES), run_time)
+
+
+def give_keys(release: Release, tables: Tables, table: Table) -> None:
+    """Store a table, unvalidated, with surrogate keys and those of the parents it needs, unless it has them."""
+    if not is_keyed(release, table):
+        # The hash lets the sort split a key that an unvalidated table repeats very often.
+        rows = resolve_keys(tables[table.name], table, tables, needed_only=True).withColumn("_tie", F.xxhash64("*"))
+        keyed = assign_keys(rows, [*table.key, "_tie"], table.surrogate)
+        replace_tables(release, {table.name: keyed.drop("_tie")})
+
+
 def insert_rows(release: Release, tables: Tables, table: Table, rows: DataFrame, run_time: datetime) -> None:
     """Append valid rows with new keys to a table, whose current content and parents are in `tables`."""
     if table.name not in release:
-        release.replace(table.name, tables[table.name])
+        replace_tables(release, {table.name: tables[table.name]})
     new = with_defaults(rows.select(table.flat_columns), table)
-    release.append(table.name, _completed(release, tables, table, new, run_time))
+    append_rows(release, table.name, _completed(release, tables, table, new, run_time))
     _note_last_key(release, table)
 
 
 def merge_rows(release: Release, tables: Tables, table: Table, rows: DataFrame, run_time: datetime) -> None:
-    """Insert valid rows, one per key, or let them replace the delivered columns of the stored row."""
+    """Insert valid rows, one per key, or let them replace the delivered columns of the stored row.
+
+    Where several stored rows have the key, only one remains.
+    """
     stored, key = tables[table.name], list(table.key)
     rows = rows.select(table.flat_columns)
-    replaced = [name for name in table.flat_columns if name not in key]
-    replaced += [relation.parent.surrogate for relation in relations_from(table)]
-    resent = rows.join(stored.drop(*replaced), key)
+    links = [each.parent.surrogate for each in relations_from(table) if each.parent.surrogate in stored.columns]
+    lasting = stored.drop(*links, *(name for name in table.flat_columns if name not in key))
+    resent = latest_per_key(skew_join(lasting, rows, key, "inner"), key, lasting.columns)
     new = with_defaults(rows.join(resent.select(key), key, "left_anti"), table)
     changed = _completed(release, tables, table, union_all([resent, new]), run_time)
-    release.replace(table.name, union_all([stored.join(rows, key, "left_anti"), changed]))
+
+    others = [skew_join(stored, rows.select(key), key, "left_anti")]
+    if links:
+        # A row that was stored before its parent gets the parent's key now.
+        unlinked = any_of(map(F.isnull, links))
+        others = [others[0].where(~unlinked), resolve_keys(others[0].where(unlinked), table, tables)]
+    replace_tables(release, {table.name: union_all([*others, changed])})
+    _note_last_key(release, table)
+
+
+def _store(release: Release, table: Table, rows: DataFrame, run_time: datetime) -> None:
+    replace_tables(release, {table.name: with_audit_columns(with_defaults(rows, table), run_time)})
     _note_last_key(release, table)
 
 
 def _completed(release: Release, tables: Tables, table: Table, rows: DataFrame, now: datetime) -> DataFrame:
     """`rows` with audit columns, and with their own and their parents' keys if the table is keyed."""
-    if _is_keyed(release, table):
+    if is_keyed(release, table):
         rows = resolve_keys(rows, table, tables)
         rows = assign_keys(rows, table.key, table.surrogate, _note_last_key(release, table))
     return with_audit_columns(rows, now)
 
 
-def _keyed(
-    release: Release, rows: DataFrame, table: Table, key: Sequence[str], eligible: Column | None = None
-) -> DataFrame:
+def _keyed(release: Release, rows: DataFrame, table: Table, eligible: Column | None = None) -> DataFrame:
     """`rows` with surrogate keys: the stored key and `created_at` for a known row, a new key for the others."""
-    if _is_keyed(release, table):
-        known = release.read(table.name).select(*key, table.surrogate, "created_at")
-        rows = skew_join(rows, known, key, nulls_match=True).select(table.surrogate, *rows.columns, "created_at")
-    return assign_keys(rows, key, table.surrogate, _note_last_key(release, table), eligible)
+    if is_keyed(release, table):
+        oldest = F.min(F.struct(table.surrogate, "created_at")).alias("old")
+        known = release.read(table.name).groupBy(*table.key).agg(oldest)
+        joined = skew_join(rows, known.select(*table.key, "old.*"), table.key, nulls_match=True)
+        rows = joined.select(table.surrogate, *rows.columns, "created_at")
+    return assign_keys(rows, table.key, table.surrogate, _note_last_key(release, table), eligible)
 
 
-def _is_keyed(release: Release, table: Table) -> bool:
-    return table.name in release and table.surrogate in release.schema(table.name).names
+def is_keyed(stored: Snapshot, table: Table) -> bool:
+    """Whether a table is stored with surrogate keys."""
+    return table.name in stored and table.surrogate in stored.schema(table.name).names
 
 
 def _note_last_key(release: Release, table: Table) -> int:
     """Remember and return the greatest key ever issued, so that deleting its row does not free it."""
-    if not _is_keyed(release, table):
+    if not is_keyed(release, table):
         return 0
     mark = f"last_key:{table.name}"
     release.marks[mark] = max(greatest_key(release.read(table.name), table.surrogate), release.marks.get(mark, 0))

@@ -6,11 +6,13 @@ import pytest
 
 from marketyard.jobs import changes, constraints, ingestion, loading
 from marketyard.jobs.defaults import EXTRACT_TIME, RUN_TIME
+from marketyard.jobs.sql import expected_sql
 from marketyard.model.tables import ORDERS, RELATIONS, SELLERS, TABLES
 from marketyard.operators.referential import rekey_rows
 from marketyard.operators.rows import with_audit_columns
-from marketyard.sources.core_tables import insert_rows
-from tests.comparison import rows_of
+from marketyard.sources.core_tables import PLACES, insert_rows
+from tests.comparison import assert_matches_sql, rows_of
+from tests.marketplaces import SMALL, change, csv_feed
 
 WRITING_JOBS = (
     ingestion.merge_order_files,
@@ -135,7 +137,7 @@ def test_all_jobs_in_turn_keep_a_loaded_core_consistent(spark, odd_dir, output_d
         job(spark, odd_dir, output_dir)
     core = reopen()
     for name, table in TABLES.items():
-        keys = [key for (key,) in rows_of(core.read(name), table.surrogate)]
+        keys = [key for (key,) in rows_of(core.read(PLACES.name if name == "geolocation" else name), table.surrogate)]
         assert None not in keys and len(set(keys)) == len(keys)
     for relation in RELATIONS:
         link = (relation.column, relation.parent.surrogate)
@@ -144,3 +146,64 @@ def test_all_jobs_in_turn_keep_a_loaded_core_consistent(spark, odd_dir, output_d
     assert constraints.check_foreign_keys(spark, output_dir).where("table_name != 'products'").isEmpty()
     assert constraints.check_required_values(spark, output_dir).isEmpty()
     assert ("n1",) in rows_of(core.read("order_headers"), "order_id")
+
+
+def test_an_update_is_not_applied_again_over_a_later_merge(spark, small_with, output_dir):
+    log = [change(1, "order_headers", "update", "o4", "order_status", "approved", day=2)]
+    data_dir = small_with(
+        row_changes=log,
+        csv_records=csv_feed(("order_headers", "o.csv", "2019-03-20", ["o4,c2,delivered,2018-02-20,,,,"])),
+    )
+    changes.apply_order_updates(spark, data_dir, output_dir)
+    ingestion.merge_order_files(spark, data_dir, output_dir)
+    late = small_with(row_changes=[*log, change(2, "order_headers", "update", "o4", "order_status", "created", day=1)])
+    order = changes.apply_order_updates(spark, late, output_dir).where("order_id = 'o4'").first()
+    assert (order.order_status, order.updated_at) == ("delivered", RUN_TIME)
+
+
+def test_payment_files_fare_the_same_however_they_fall_into_runs(spark, small_with, output_dir, reopen):
+    records = csv_feed(
+        ("order_payments", "refused.csv", "2019-03-01", ["o4,3,card,1,5", "o4,9,card,1,-5"]),
+        ("order_payments", "grows.csv", "2019-03-01", ["o4,4,card,1,5", "o4,5,card,1,5"]),
+        ("order_payments", "spoiled.csv", "2019-03-01", ["o4,6,card,1,5", "ghost,1,card,1,5"]),
+        ("order_payments", "repeats.csv", "2019-03-02", ["o4,3,card,1,5"]),
+    )
+    last_early_line = {"refused.csv": 3, "grows.csv": 2, "spoiled.csv": 2, "repeats.csv": 0}
+    early = [record for record in records if record[3] <= last_early_line[record[2]]]
+    for delivered in (early, [record for record in records if record not in early]):
+        verdicts = ingestion.load_payment_files_all_or_nothing(spark, small_with(csv_records=delivered), output_dir)
+    in_one_run = small_with(csv_records=records)
+    assert_matches_sql(verdicts.toArrow(), expected_sql("load_payment_files_all_or_nothing"), in_one_run)
+    assert rows_of(reopen().read("order_payments").where("order_id = 'o4'"), "payment_sequential") == [(4,), (5,)]
+
+
+def test_delivered_files_are_merged_once_and_orphans_wait_for_their_parents(spark, small_with, output_dir, reopen):
+    files = [
+        ("order_items", "i.csv", "2019-03-02", ["n1,1,p1,s1,,5,1", "o2,01,p2,s2,,60,5", "o3,1,p1,s1,,-1,0"]),
+        ("order_headers", "o.csv", "2019-03-05", ["n1,c9,created,2019-03-01,,,,"]),
+        ("customers", "c.csv", "2019-03-09", ["c9,u9,100,santos,SP", "c8,u8,4000000000,santos,SP"]),
+        ("order_items", "stale.csv", "2019-03-01", ["o2,1,p2,s2,,55,5"]),
+    ]
+    items = [*SMALL["order_items"], SMALL["order_items"][2], ("n1", 2, "p1", "s1", None, 7, 0)]
+
+    def load(count):
+        data_dir = small_with(order_items=items, csv_records=csv_feed(*files[:count]))
+        outcomes = ingestion.load_delivered_files(spark, data_dir, output_dir).orderBy("record_id").collect()
+        return [row.outcome for row in outcomes], {name: rows_of(reopen().read(name)) for name in reopen().names}
+
+    assert load(2)[0] == ["orphan", "updated", "invalid", "orphan"]
+    keys = set(rows_of(reopen().read("order_items"), "order_id", "order_item_id", "order_item_sk"))
+    outcomes, tables = load(4)
+    assert outcomes == ["inserted", "updated", "invalid", "inserted", "inserted", "type", "superseded"]
+    assert load(4) == (outcomes, tables)
+
+    stored = reopen().read("order_items")
+    assert keys < set(rows_of(stored, "order_id", "order_item_id", "order_item_sk"))
+    assert rows_of(stored.where("order_id IN ('n1', 'o2')"), "order_sk", "int(price)", "created_at", "updated_at") == [
+        (2, 60, EXTRACT_TIME, RUN_TIME),
+        (6, 5, RUN_TIME, RUN_TIME),
+        (6, 7, EXTRACT_TIME, EXTRACT_TIME),
+    ]
+    assert rows_of(reopen().read("order_headers").where("order_id = 'n1'"), "customer_sk", "lifecycle") == [(5, "[]")]
+    quarantined = rows_of(reopen().read(ingestion.RECORD_QUARANTINE), "file_name", "line_no", "outcome")
+    assert quarantined == [("c.csv", 3, "type"), ("i.csv", 4, "invalid")]

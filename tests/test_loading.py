@@ -1,16 +1,20 @@
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketyard.errors import ConstraintError, InputError
-from marketyard.jobs import loading, operations
+from marketyard.jobs import changes, documents, geography, ingestion, layouts, loading, marts, operations
+from marketyard.jobs.sql import expected_sql
 from marketyard.model.documents import COLLECTIONS
 from marketyard.model.tables import RELATIONS, TABLES
+from marketyard.parallel import for_each
 from marketyard.plans.marts import MARTS
+from marketyard.sources.core_tables import PLACES
 from marketyard.sources.warehouse import Warehouse
-from tests.comparison import rows_of
-from tests.marketplaces import ODD, SMALL, write_marketplace, write_table
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.marketplaces import ODD, SMALL, change, csv_feed, write_marketplace, write_table
 
 LATER = datetime(2019, 3, 2)
 
@@ -28,8 +32,8 @@ def test_every_input_row_is_loaded_or_quarantined(loaded):
     assert rows_of(quarantined) == rows_of(report.where("outcome != 'loaded'"))
     assert dict(rows_of(report.groupBy("table_name").sum())) == {name: len(ODD[name]) for name in TABLES}
     for name, count in rows_of(report.where("outcome = 'loaded'"), "table_name", "row_count"):
-        stored = loaded.read(name)
-        assert count == (stored.agg(F.sum("source_rows")).first()[0] if name == "geolocation" else stored.count())
+        assert count == loaded.read(name).count()
+    assert loaded.read(PLACES.name).agg(F.sum("source_rows")).first()[0] == loaded.read("geolocation").count()
 
 
 def test_a_rejected_parent_orphans_its_children(loaded):
@@ -40,7 +44,7 @@ def test_a_rejected_parent_orphans_its_children(loaded):
 
 def test_core_rows_have_unique_keys_that_their_children_carry(loaded):
     for name, table in TABLES.items():
-        keys = [key for (key,) in rows_of(loaded.read(name), table.surrogate)]
+        keys = [key for (key,) in rows_of(loaded.read(PLACES.name if name == "geolocation" else name), table.surrogate)]
         assert sorted(keys) == list(range(1, len(keys) + 1))
     for relation in RELATIONS:
         link = (relation.column, relation.parent.surrogate)
@@ -120,3 +124,50 @@ def test_refresh_runs_are_logged(spark, small_dir, output_dir, reopen):
     for entry in log:
         assert entry.row_count == reopen().read(entry.output_name).count()
         assert min(entry.duration_seconds, entry.file_count, entry.stored_bytes) > 0
+
+
+def test_jobs_on_a_warehouse_equal_those_on_its_admitted_rows(spark, sample_dir, tmp_path, output_dir, reopen):
+    operations.run_load_to_dashboard(spark, sample_dir, output_dir)
+    admitted = write_marketplace(tmp_path / "admitted", {})
+    for name, table in TABLES.items():
+        rows = reopen().read(name).select(*table.columns)
+        if name == "geolocation":
+            points = spark.read.parquet(f"{sample_dir}/{name}.parquet")
+            rows = points.where("(length(geolocation_state) > 2) IS NOT TRUE").distinct()
+        pq.write_table(rows.toArrow(), f"{admitted}/{name}.parquet")
+
+    jobs = [
+        geography.clean_geolocation,
+        geography.attach_geolocation,
+        geography.shipping_distance_by_lane,
+        geography.sellers_within_radius,
+        geography.match_city_names,
+        geography.group_linked_place_names,
+        documents.build_geo_analytics,
+        marts.geo_sales_summary,
+    ]
+    results = for_each(spark, jobs, lambda job: job(spark, output_dir).toArrow())
+    for job, result in results.items():
+        assert_matches_sql(result, expected_sql(job.__name__), admitted)
+    stored = reopen().read("geo_analytics").select(COLLECTIONS["geo_analytics"].columns)
+    assert_matches_sql(stored.toArrow(), expected_sql("build_geo_analytics"), admitted)
+    assert_same_rows(*(rows_of(geography.zip_median_points(spark, folder)) for folder in (output_dir, admitted)))
+
+
+def test_tables_by_name_follow_every_release(spark, small_with, output_dir, reopen):
+    data_dir = small_with(
+        row_changes=[change(1, "order_headers", "delete", "o2")],
+        csv_records=csv_feed(("order_payments", "a.csv", "2019-03-02", ["o4,1,card,1,5"])),
+    )
+    loading.create_core_tables(spark, data_dir, output_dir, namespace="following")
+    steps = [
+        (ingestion.load_payment_files_all_or_nothing, [5, 6]),
+        (layouts.partition_core_by_month, [5, 6]),
+        (changes.delete_orders_cascade, [4, 5]),
+    ]
+    for job, counts in steps:
+        job(spark, data_dir, output_dir)
+        named = [spark.table(f"following.{name}") for name in ("order_headers", "order_payments")]
+        assert [table.count() for table in named] == counts
+        unused = [path.partition(output_dir)[2] for path in reopen().unused_paths()]
+        assert not [file for table in named for file in table.inputFiles() if any(path in file for path in unused)]
