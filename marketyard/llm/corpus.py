@@ -1,6 +1,7 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions and small steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,3 +57,15 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` distinct rows to fit a model on, chosen by their hash and so the same in every run."""
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(max(rows.count(), 1)))
     return rows.where(draw < 2 * size).distinct().orderBy(draw, *rows.columns).limit(size)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

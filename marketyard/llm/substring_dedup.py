@@ -25,15 +25,19 @@ from marketyard.llm.arrays import (
     sliding_hashes,
     sliding_minima,
 )
-from marketyard.llm.corpus import IDENTITY, columns_besides, digest_of, fields_of, identity, text_of
+from marketyard.llm.corpus import columns_besides, digest_of, doc_rank, fields_of, releasing_shuffles, text_of
 from marketyard.llm.fm_index import FMIndex
 from marketyard.llm.tasks import Columns, block_function, compressed, decompress, map_blocks, map_groups
 from marketyard.operators.joins import skew_join
 from marketyard.scratch import materialize
 
-_PLACE = [*IDENTITY, "offset"]
-_ANCHORS = "doc_rank long, text_hash long, offset long, anchor long"
+_HOLDER = ["text_id", "doc_rank"]
+_ANCHORS = "text_id binary, doc_rank long, n_words long, anchors array<long>"
+_PASSAGES = "source_id binary, doc_rank long, offset long, anchor long, crowded boolean, text string"
 _SPANS = "array<struct<start: long, end: long>>"
+_MATCHES = f"text_id binary, first_rank long, n_words long, spans {_SPANS}"
+# A text is searched once, for the first document that holds it. In any later one all of it matches that first.
+_OWN_SPANS = "if(doc_rank > first_rank, array(named_struct('start', 0L, 'end', n_words)), spans)"
 _RESULTS = ["n_words", "n_removed", "removed_spans"]
 
 
@@ -52,54 +56,61 @@ def remove_repeated_passages(
     A null text has no words and stays null. Rows with the same `doc_id` take nothing from each other, and those
     without one come after all others. An empty table gives an empty result.
     """
-    body = compressed(text_of()).alias("body")
-    texts = docs.select(*identity(), F.lit(0).cast("long").alias("offset"), body)
-    coarse = _shared_passages(texts, window, anchor_words=max(1, window // 3), crowd=crowd)
-    passages, crowded = coarse.where("NOT crowded"), coarse.where("crowded")
-    if not crowded.isEmpty():
-        pieces = crowded.select(*_PLACE, compressed(F.col("text")).alias("body"))
-        passages = passages.unionByName(_shared_passages(pieces, window, anchor_words=window, crowd=crowd))
+    rows = docs.select(
+        digest_of(text_of()).alias("text_id"),
+        doc_rank(),
+        F.struct("*").withField("text", F.lit("")).alias("row"),
+        F.isnull("text").alias("was_null"),
+        text_of().alias("text"),
+    )
+    with releasing_shuffles(docs.sparkSession):
+        repeats = _find_repeats(rows.select(*_HOLDER, "text"), window, max(1, window // 3), shard_passages, crowd)
 
-    kept = columns_besides(docs, *_RESULTS)
-    others = F.struct("*").withField("text", F.isnull("text")).alias("row")
-    marked = skew_join(docs.select(*identity(), others, body), _find_repeats(passages, window, shard_passages), IDENTITY)
+    marked = skew_join(rows.withColumn("text", compressed(F.col("text"))), repeats, "text_id")
     cut = block_function(_cut_spans, f"text string, n_words long, n_removed long, removed_spans {_SPANS}")
-    done = marked.select("row", cut("body", "spans").alias("cut"))
-    done = done.withColumn("row", F.col("row").withField("text", F.when(~F.col("row.text"), F.col("cut.text"))))
-    return done.select(*fields_of("row", kept), *fields_of("cut", _RESULTS))
+    done = marked.select("row", "was_null", cut("text", F.expr(_OWN_SPANS)).alias("cut"))
+    done = done.withColumn("row", F.col("row").withField("text", F.when(~F.col("was_null"), F.col("cut.text"))))
+    return done.select(*fields_of("row", columns_besides(docs, *_RESULTS)), *fields_of("cut", _RESULTS))
+
 
+def _find_repeats(texts: DataFrame, window: int, anchor_words: int, shard_passages: int, crowd: int) -> DataFrame:
+    """Per distinct text with a window: its `first_rank`, and the `spans`, which may overlap, that occur before it.
 
-def _shared_passages(texts: DataFrame, window: int, anchor_words: int, crowd: int) -> DataFrame:
-    """The passages of `texts` whose anchor occurs in more than one document, and whether that anchor is `crowded`."""
+    Passages with a crowded anchor are treated as texts in their turn, with the whole window as the anchor.
+    """
     shape = {"window": window, "anchor_words": anchor_words}
-    anchors = materialize(map_blocks(texts, partial(_list_anchors, **shape), _ANCHORS))
-    spread = anchors.groupBy("anchor").agg(
-        (F.min("doc_rank") < F.max("doc_rank")).alias("shared"), (F.count("*") > crowd).alias("crowded")
-    )
-    wanted = (
-        skew_join(anchors, spread.where("shared").drop("shared"), "anchor", "inner")
-        .groupBy(*_PLACE)
-        .agg(F.collect_set("anchor").alias("shared"), F.collect_set(F.expr("if(crowded, anchor, null)")).alias("crowded"))
-    )
-    holders = skew_join(texts, wanted, _PLACE, "inner").select(*_PLACE, "shared", "crowded", "body")
-    schema = f"{_ANCHORS}, n_words long, crowded boolean, text string"
-    passages = map_blocks(holders, partial(_cut_passages, **shape), schema)
-    return materialize(passages.withColumn("passage", digest_of("text")))
+    listed = map_blocks(texts, partial(_list_anchors, **shape), _ANCHORS)
+    copies = listed.where("size(anchors) > 0").groupBy("text_id", "n_words", "anchors")
+    distinct = materialize(copies.agg(F.min("doc_rank").alias("doc_rank")))
+
+    bodies = texts.select(*_HOLDER, compressed(F.col("text")).alias("body"))
+    holders = skew_join(_shared_anchors(distinct, crowd if anchor_words < window else None), bodies, _HOLDER, "inner")
+    passages = map_blocks(holders, partial(_cut_passages, **shape), _PASSAGES)
+    passages = materialize(passages.withColumn("text_id", digest_of("text")))
+
+    routed = passages.where("NOT crowded").groupBy("anchor", "text").agg(F.min("doc_rank").alias("first_rank"))
+    routed = routed.withColumn("text_id", digest_of("text"))
+    matches = map_groups(routed, "anchor", partial(_search_shard, window=window), _MATCHES, shard_passages)
+    crowded = passages.where("crowded").select(*_HOLDER, "text")
+    if not crowded.isEmpty():
+        matches = matches.unionByName(_find_repeats(crowded, window, window, shard_passages, crowd))
 
+    held = skew_join(passages.select("source_id", "offset", *_HOLDER), matches, "text_id", "inner")
+    in_source = F.expr("named_struct('start', offset + span.start, 'end', offset + span.end)")
+    found = held.withColumn("span", F.explode(F.expr(_OWN_SPANS))).groupBy(F.col("source_id").alias("text_id"))
+    firsts = distinct.selectExpr("text_id", "doc_rank AS first_rank", "n_words")
+    return firsts.join(found.agg(F.collect_set(in_source).alias("spans")), "text_id", "left")
 
-def _find_repeats(passages: DataFrame, window: int, shard_passages: int) -> DataFrame:
-    """The `spans` of words to remove from each document. They may overlap.
 
-    A passage that many documents hold is indexed and streamed once, for the first of them. In the others all of it
-    matches that first one.
-    """
-    distinct = passages.groupBy("anchor", "passage", "text").agg(F.min("doc_rank").alias("first_rank"))
-    search = partial(_search_shard, window=window)
-    matches = map_groups(distinct, "anchor", search, f"passage binary, first_rank long, spans {_SPANS}", shard_passages)
-    held = skew_join(passages.select(*_PLACE, "n_words", "passage"), matches, "passage", "inner")
-    spans = F.expr("if(doc_rank > first_rank, array(named_struct('start', 0L, 'end', n_words)), spans)")
-    in_document = F.expr("named_struct('start', offset + span.start, 'end', offset + span.end)")
-    return held.withColumn("span", F.explode(spans)).groupBy(*IDENTITY).agg(F.collect_set(in_document).alias("spans"))
+def _shared_anchors(texts: DataFrame, crowd: int | None) -> DataFrame:
+    """Per text, those of its anchors that are `shared` with another document, and those that are `crowded` too."""
+    anchors = texts.select(*_HOLDER, F.explode("anchors").alias("anchor"))
+    spread = anchors.groupBy("anchor").agg(
+        (F.min("doc_rank") < F.max("doc_rank")).alias("shared"),
+        (F.lit(False) if crowd is None else F.count("*") > crowd).alias("crowded"),
+    )
+    own = skew_join(anchors, spread.where("shared").drop("shared"), "anchor", "inner").groupBy(*_HOLDER)
+    return own.agg(F.expr("collect_set(anchor) AS shared"), F.expr("collect_set(if(crowded, anchor, NULL)) AS crowded"))
 
 
 def _passages(words: Words, window: int, anchor_words: int) -> tuple[np.ndarray, ...]:
@@ -114,8 +125,9 @@ def _passages(words: Words, window: int, anchor_words: int) -> tuple[np.ndarray,
 
 
 def _list_anchors(block: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
-    owners, _, _, anchors = _passages(Words(decompress(block["body"])), window, anchor_words)
-    return *block.select(_PLACE).take(owners).columns, anchors
+    words = Words(block["text"])
+    owners, _, _, anchors = _passages(words, window, anchor_words)
+    return *block.select(_HOLDER).columns, words.counts, lists_of(anchors, owners.searchsorted(range(len(block) + 1)))
 
 
 def _cut_passages(block: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
@@ -123,11 +135,10 @@ def _cut_passages(block: pa.RecordBatch, window: int, anchor_words: int) -> Colu
     passages = _passages(words, window, anchor_words)
     wanted = np.isin(passages[-1], block["shared"].flatten().to_numpy())
     owners, starts, sizes, anchors = (column[wanted] for column in passages)
-    offsets = block["offset"].to_numpy()[owners] + starts - words.offsets[owners]
     crowded = np.isin(anchors, block["crowded"].flatten().to_numpy())
     data, ranges = words.data.tobytes(), zip(words.starts[starts].tolist(), words.ends[starts + sizes - 1].tolist())
     texts = pa.array([data[start:end] for start, end in ranges], pa.binary()).view(pa.string())
-    return *block.select(IDENTITY).take(owners).columns, offsets, anchors, sizes, crowded, texts
+    return *block.select(_HOLDER).take(owners).columns, starts - words.offsets[owners], anchors, crowded, texts
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> Columns:
@@ -137,7 +148,8 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> Columns:
     passages = coded.indices.to_numpy(), offsets, shard["first_rank"].to_numpy()
     matched = FMIndex(*passages, len(coded.dictionary)).matching_statistics(*passages)
     starts = np.flatnonzero(matched >= window)
-    return shard["passage"], shard["first_rank"], _spans(_cover(starts, starts + matched[starts], offsets[-1]), offsets)
+    spans = _spans(_cover(starts, starts + matched[starts], offsets[-1]), offsets)
+    return shard["text_id"], shard["first_rank"], np.diff(offsets), spans
 
 
 def _cut_spans(bodies: pa.Array, spans: pa.Array) -> pa.Array:
