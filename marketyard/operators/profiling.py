@@ -95,25 +95,10 @@ def describe_numbers(tables: Tables) -> DataFrame:
     def as_number(column: StructField) -> Column | None:
         return F.col(column.name).cast("double") if isinstance(column.dataType, NumericType) else None
 
-    def moments(column: StructField) -> Mapping[str, str]:
-        if not isinstance(column.dataType, NumericType):
-            return {}
-        value = f"double(`{column.name}`)"
-        return {
-            "value_count": f"count({value})",
-            "mean_value": f"avg({value})",
-            "std_value": f"stddev_samp({value})",
-            "min_value": f"min({value})",
-            "max_value": f"max({value})",
-        }
-
     cells, names = stack_values(tables, as_number)
-    quartiles = names.join(exact_quantiles(cells, ["column_no"], "value", QUARTILES), "column_no")
-    return (
-        per_column(tables, moments)
-        .join(quartiles, COLUMN, "left")
-        .select(*COLUMN, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
-    )
+    shares = {"min_value": 0, **QUARTILES, "max_value": 1}
+    described = exact_quantiles(cells, ["column_no"], "value", shares, moments=True)
+    return names.join(described, "column_no", "left").drop("column_no").fillna(0, ["value_count"])
 
 
 def describe_text(tables: Tables) -> DataFrame:

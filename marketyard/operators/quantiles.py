@@ -14,21 +14,27 @@ from marketyard.scratch import materialize
 
 # A block spans 1/4096 of the magnitude of its values, so all 64-bit numbers fit in under 360,000 blocks.
 _BLOCK = "floor(signum(value) * log1p(abs(value)) * 4096)"
+MOMENTS = ["value_count", "mean_value", "std_value"]
 
 
-def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float], moments: bool = False
+) -> DataFrame:
     """Per group, one column for each named quantile of `value`, interpolated between neighbours.
 
-    Null values are skipped, and a group without values has no row. Nulls in `by` form groups.
+    Null values are skipped, and a group without values has no row. Nulls in `by` form groups. With `moments`, the
+    first pass also yields each group's `value_count`, `mean_value` and sample deviation `std_value`.
     """
     values = rows.selectExpr(*by, f"double({value}) AS value").where("value IS NOT NULL")
     values = values.withColumn("block", F.expr(_BLOCK))
     ranks = {name: f"(total - 1) * double({share})" for name, share in quantiles.items()}
 
     running = {"reached": _running_count(by, "block"), "total": F.sum("count").over(Window.partitionBy(*by))}
-    blocks = values.groupBy(*by, "block").count().withColumns(running)
+    within = [F.count("*").alias("count"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")]
+    blocks = values.groupBy(*by, "block").agg(*within).withColumns(running)
+    blocks, carried = (_with_moments(blocks, by), MOMENTS) if moments else (blocks, [])
     needed = " OR ".join(_holds(f"{side}({rank})") for rank in ranks.values() for side in ("floor", "ceil"))
-    wanted = materialize(blocks.where(needed).selectExpr(*by, "block", "reached - count AS skipped", "total"))
+    wanted = materialize(blocks.where(needed).selectExpr(*by, "block", "reached - count AS skipped", "total", *carried))
 
     ranked = (
         skew_join(values, wanted, [*by, "block"], "inner", nulls_match=True)
@@ -36,7 +42,16 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: M
         .count()
         .withColumn("reached", F.col("skipped") + _running_count([*by, "block"], "value"))
     )
-    return ranked.groupBy(*by).agg(*(_interpolate(rank).alias(name) for name, rank in ranks.items()))
+    return ranked.groupBy(*by, *carried).agg(*(_interpolate(rank).alias(name) for name, rank in ranks.items()))
+
+
+def _with_moments(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pool the means and variances of each group's blocks."""
+    group = Window.partitionBy(*by)
+    pooled = blocks.withColumn("mean_value", F.sum(F.expr("count / total * mean")).over(group))
+    squares = F.sum(F.expr("count * (variance + pow(mean - mean_value, 2))")).over(group)
+    deviation = F.sqrt(F.try_divide(squares, F.col("total") - 1))
+    return pooled.withColumns({"value_count": F.col("total"), "std_value": deviation})
 
 
 def _running_count(within: Sequence[str], order: str) -> Column:
