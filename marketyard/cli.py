@@ -7,7 +7,7 @@ import json
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -16,26 +16,33 @@ from marketyard import jobs
 from marketyard.errors import MarketyardError
 from marketyard.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _FLAGS = {"data_dir": "--input", "output_dir": "--output"}
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in `marketyard.jobs` that take a session and an input folder, by name."""
+def find_jobs() -> Jobs:
+    """The jobs of all modules in `marketyard.jobs`, by name."""
+    modules = pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")
+    return {name: job for entry in modules for name, job in jobs_in(importlib.import_module(entry.name)).items()}
+
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions of a module that take a session and an input folder, by name."""
     found = {}
-    for entry in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-            leading = list(inspect.signature(function).parameters)[:2]
-            if function.__module__ == entry.name and not name.startswith("_") and leading == ["spark", "data_dir"]:
-                found[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        leading = list(inspect.signature(function).parameters)[:2]
+        if function.__module__ == module.__name__ and not name.startswith("_") and leading == ["spark", "data_dir"]:
+            found[name] = function
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="marketyard", description="Run a marketplace data job on Spark.")
+    parser = argparse.ArgumentParser(prog="marketyard", description="Run a data job on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (offered or find_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -45,8 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    parser = build_parser(offered)
     options = vars(parser.parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     try:
