@@ -13,7 +13,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from marketyard.llm.arrays import hash_slices, offsets_of, sliding_minima, text_bytes
 from marketyard.llm.corpus import text_of

@@ -199,7 +199,7 @@ def _read_body(response: _Message) -> Page:
         text = body.decode(named[1] if named else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     return read_page(text) if media_type in _HTML_TYPES else Page(None, [], [], text)
 
 

@@ -40,7 +40,7 @@ ODD_ROWS = [
     (None, prose(6)),
     (None, prose(8)),
     (None, None),
-    (-7, "İstanbul ΟΔΟΣ  é 𝒳😀  漢字　 it's <|endoftext|>  x\x1c \x00 y\r\n\r\n" * 9),
+    (-7, "İstanbul ΟΔΟΣ  é 𝒳😀  漢字\u3000 it's <|endoftext|>  x\x1c \x00 y\r\n\r\n" * 9),
     (2**62, prose(9, 60_000)),
     (10, "x" * 50_000),
     (11, "again " * 400),
