@@ -34,7 +34,9 @@ WITH given AS (
     SELECT table_name, row_key, coalesce(new_value, row_key) AS key_after
     FROM remaining LEFT JOIN rekeys USING (table_name, row_key)
 ), referring AS (
-    SELECT table_name, row_key AS key_after, count(*) AS referring_rows FROM order_references GROUP BY ALL
+    SELECT table_name, coalesce(new_value, row_key) AS key_after, count(*) AS referring_rows
+    FROM order_references LEFT JOIN rekeys USING (table_name, row_key)
+    GROUP BY ALL
     UNION ALL
     SELECT 'category_translation', if(u.row_key IS NULL, product_category_name, u.new_value), count(*)
     FROM products
