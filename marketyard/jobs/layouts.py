@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from marketyard.functions.measures import money_sum, or_zero
 from marketyard.functions.times import purchase_month
 from marketyard.jobs.defaults import EXTRACT_TIME
-from marketyard.model.tables import ORDERS
+from marketyard.model.tables import MONTH, ORDERS
 from marketyard.operators.rows import labelled, union_all
 from marketyard.plans.categories import catalog_products
 from marketyard.sources.extract import current_tables, open_tables
 from marketyard.sources.layouts import RangePartitions, Shards, balanced, clustered, in_period, split_tiers
-from marketyard.sources.months import MONTH, ORDER_PARTS, is_split, replace_tables, within
+from marketyard.sources.months import ORDER_PARTS, is_split, replace_tables, within
 from marketyard.sources.warehouse import Warehouse
 
 PURCHASE = "order_purchase_timestamp"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketyard.jobs.defaults import EXTRACT_TIME
-from marketyard.model.tables import ITEMS, ORDERS, PRODUCTS
+from marketyard.model.tables import ITEMS, MONTH, ORDERS, PRODUCTS
 from marketyard.operators.constraints import require_unique
 from marketyard.operators.rows import Tables
 from marketyard.parallel import for_each
@@ -18,7 +18,7 @@ from marketyard.plans.marts import MARTS
 from marketyard.plans.order_moves import affected_months, moved_orders, order_months, order_moves
 from marketyard.sources.extract import current_tables, open_tables, read_table, table_versions
 from marketyard.sources.layouts import balanced
-from marketyard.sources.months import MONTH, among, is_split, read_core, replace_tables
+from marketyard.sources.months import among, is_split, read_core, replace_tables
 from marketyard.sources.warehouse import Release, Snapshot, Warehouse
 
 SALES_MART = "sales_by_category_monthly"

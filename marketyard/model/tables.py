@@ -9,6 +9,8 @@ DEGREES = "decimal(10,7)"
 TIME = "timestamp_ntz"
 
 STATE_LENGTH = 2
+# The partition column of tables that are stored by the month in which their order was bought.
+MONTH = "order_month"
 
 
 @dataclass(frozen=True)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from marketyard.errors import InputError
 from marketyard.functions.times import purchase_month
 from marketyard.model.feeds import FEEDS
-from marketyard.model.tables import ORDERS, TABLES, Table
+from marketyard.model.tables import MONTH, ORDERS, TABLES, Table
 from marketyard.operators.rows import Tables, with_audit_columns
 from marketyard.sources.files import Folder
-from marketyard.sources.months import MONTH, read_core, within
+from marketyard.sources.months import read_core, within
 from marketyard.sources.warehouse import Snapshot, Warehouse
 
 

@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.functions.times import day, purchase_month
-from marketyard.model.tables import ORDERS, relations_to
+from marketyard.model.tables import MONTH, ORDERS, relations_to
 from marketyard.operators.joins import skew_join
 from marketyard.parallel import for_each
 from marketyard.sources.layouts import balanced
 from marketyard.sources.warehouse import Release, Snapshot
 
-MONTH = "order_month"
 ORDER_PARTS = [relation.child.name for relation in relations_to(ORDERS)]
 
 

@@ -3,6 +3,10 @@
 from collections.abc import Iterable
 from typing import TYPE_CHECKING
 
+from pyspark.sql.types import StructType
+
+from marketyard.model.tables import MONTH
+
 if TYPE_CHECKING:
     from marketyard.sources.warehouse import Warehouse
 
@@ -18,7 +22,7 @@ def register_tables(warehouse: "Warehouse", names: Iterable[str], namespace: str
     )
     for name in names:
         if not spark.catalog.tableExists(table := f"{namespace}.{name}"):
-            schema = warehouse.schema(name)
+            schema = _columns(warehouse, name)
             spark.catalog.createTable(table, _location(warehouse, name), "parquet", schema, recursiveFileLookup="true")
     registered = warehouse.marks.get(_NAMESPACES, {})
     if not set(names) <= set(registered.get(namespace, [])):
@@ -28,12 +32,19 @@ def register_tables(warehouse: "Warehouse", names: Iterable[str], namespace: str
 
 
 def repoint_tables(warehouse: "Warehouse", names: Iterable[str]) -> None:
-    """Point the catalog's entries for the named tables, if it has any, at their current files."""
+    """Give the catalog's entries for the named tables, if it has any, their current files and any new columns."""
+    spark = warehouse.spark
     for namespace, registered in warehouse.marks.get(_NAMESPACES, {}).items():
         for name in set(names) & set(registered):
-            if warehouse.spark.catalog.tableExists(table := f"{namespace}.{name}"):
+            if spark.catalog.tableExists(table := f"{namespace}.{name}"):
                 arguments = {"table": table, "path": _location(warehouse, name)}
-                warehouse.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", arguments)
+                spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", arguments)
+                if added := _columns(warehouse, name, besides=spark.table(table).columns):
+                    spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({added.toDDL()})", {"table": table})
+
+
+def _columns(warehouse: "Warehouse", name: str, besides: Iterable[str] = ()) -> StructType:
+    return StructType([field for field in warehouse.schema(name) if field.name not in {MONTH, *besides}]).toNullable()
 
 
 def _location(warehouse: "Warehouse", name: str) -> str:

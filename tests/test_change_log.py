@@ -8,9 +8,10 @@ from marketyard.jobs import change_log, changes, ingestion, layouts, loading, ma
 from marketyard.jobs.defaults import EXTRACT_TIME, RUN_TIME
 from marketyard.jobs.sync import build_documents
 from marketyard.model.documents import COLLECTIONS
+from marketyard.model.tables import MONTH
 from marketyard.sources.document_store import as_stored, read_collection
 from marketyard.sources.extract import open_tables
-from marketyard.sources.months import MONTH, ORDER_PARTS
+from marketyard.sources.months import ORDER_PARTS
 from tests.comparison import rows_of, scan_metric
 from tests.marketplaces import SMALL, change, csv_feed
 

@@ -164,6 +164,7 @@ def test_tables_by_name_follow_every_release(spark, small_with, output_dir, reop
         (ingestion.load_payment_files_all_or_nothing, [5, 6]),
         (layouts.partition_core_by_month, [5, 6]),
         (changes.delete_orders_cascade, [4, 5]),
+        (changes.rekey_products_cascade, [4, 5]),
     ]
     for job, counts in steps:
         job(spark, data_dir, output_dir)
@@ -171,3 +172,4 @@ def test_tables_by_name_follow_every_release(spark, small_with, output_dir, reop
         assert [table.count() for table in named] == counts
         unused = [path.partition(output_dir)[2] for path in reopen().unused_paths()]
         assert not [file for table in named for file in table.inputFiles() if any(path in file for path in unused)]
+    assert "previous_product_id" in spark.table("following.order_items").columns
