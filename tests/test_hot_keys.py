@@ -80,7 +80,9 @@ def test_keys_do_not_depend_on_partitioning_and_skip_ineligible_rows(skewed):
     )
     assert one.exceptAll(other).isEmpty()
     assert one.agg(F.min("sk"), F.max("sk"), F.count_distinct("sk")).first() == (11, 60_010, 60_000)
-    assert largest_task_share(one) < 0.1
+    # Each task of the sort wrote one file.
+    sizes = [size for (size,) in rows_of(one.groupBy(F.input_file_name()).count(), "count")]
+    assert max(sizes) / sum(sizes) < 0.1
 
 
 def test_latest_per_key_ranks_nulls_least(spark):
