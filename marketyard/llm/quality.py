@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source. Only built-in functions touch the texts.
 
-Each task summarizes the signals of its documents in Greenwald-Khanna quantile sketches, which Spark merges per
-language and source, per language and overall. The thresholds are fences around the quartiles rather than fixed
-percentiles, so a clean source loses nothing and a dirty one loses all of its outliers.
+Each task summarizes the signals of its documents in KLL quantile sketches, which are merged per language and
+source, per language and overall. The thresholds are fences around the quartiles rather than fixed percentiles, so
+a clean source loses nothing and a dirty one loses all of its outliers.
 """
 
 from functools import reduce
@@ -20,6 +20,10 @@ MAX_REPEAT_PERCENT = 50
 GROUP = ["lang", "source"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals"]
 
+# Ranks in a sketch of this size are off by about 0.3%.
+_SKETCH_SIZE = 1000
+_MERGERS = 64
+
 
 class Rule(NamedTuple):
     """A ratio of two counts. `least_spread` stands in for the spread where nearly all documents agree."""
@@ -67,21 +71,33 @@ def keep_quality(docs: DataFrame, reach: float = 6.0, min_group: int = 30) -> Da
     return skew_join(rows, rejected, key, "left_anti", nulls_match=True).select("row.*")
 
 
-def fit_thresholds(counts: DataFrame, reach: float, min_group: int) -> DataFrame:
-    """`fences`, a (`low`, `high`) per rule, for each group (`level` 0), language (1) and the corpus (2).
+def sketch_signals(counts: DataFrame) -> DataFrame:
+    """Per language and source, up to 64 rows with `n_texts` and a sketch of each rule's signal.
 
-    A fence lies `reach` spreads from the median. The spread is twice the distance to the nearer quartile, which
-    junk cannot widen unless it is half of a group. Copies count once, and texts that fail the base rules not at all.
+    Several rows keep one task from merging all sketches of a large source. Copies count once, and texts that fail the
+    base rules not at all.
     """
     texts = counts.where(~F.col("base_failed")).select(*GROUP, "text_hash", *COUNTS, "n_lines").distinct()
-    sketched = texts.rollup(*GROUP).agg(
-        (F.grouping("lang") + F.grouping("source")).alias("level"),
+    return texts.withColumn("part", F.spark_partition_id() % _MERGERS).groupBy(*GROUP, "part").agg(
         F.count("*").alias("n_texts"),
-        *(F.percentile_approx(rule.signal, [0.25, 0.5, 0.75], 2000).alias(rule.name) for rule in RULES),
+        *(F.kll_sketch_agg_double(rule.signal, _SKETCH_SIZE).alias(rule.name) for rule in RULES),
+    )
+
+
+def fit_thresholds(sketches: DataFrame, reach: float, min_group: int) -> DataFrame:
+    """`fences`, a (`low`, `high`) per rule, for each group (`level` 0), language (1) and the corpus (2).
+
+    The sketches may come from any number of runs. A fence lies `reach` spreads from the median. The spread is twice
+    the distance to the nearer quartile, which junk cannot widen unless it is half of a group.
+    """
+    sketched = sketches.rollup(*GROUP).agg(
+        (F.grouping("lang") + F.grouping("source")).alias("level"),
+        F.sum("n_texts").alias("n_texts"),
+        *(F.kll_merge_agg_double(rule.name, _SKETCH_SIZE).alias(rule.name) for rule in RULES),
     )
 
     def fences(rule: Rule) -> Column:
-        lower, median, upper = (F.col(rule.name)[index] for index in range(3))
+        lower, median, upper = (F.kll_sketch_get_quantile_double(rule.name, F.lit(rank)) for rank in (0.25, 0.5, 0.75))
         margin = reach * F.greatest(2 * F.least(median - lower, upper - median), F.lit(rule.least_spread))
         low = median - margin if rule.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (median + margin).alias("high")).alias(rule.name)
@@ -131,7 +147,8 @@ def _repeated_words(words: Column) -> Column:
 
     def spelled(entry: Column) -> Column:
         start = entry.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", words[start], words[start + 1], words[start + 2]).alias("text"), start.alias("at"))
+        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(text.alias("text"), start.alias("at"))
 
     def covered(starts: Column) -> Column:
         until_next = F.transform(starts, lambda start, index: F.least(F.lit(3), F.get(starts, index + 1) - start))
@@ -149,10 +166,11 @@ def _group() -> list[Column]:
 
 
 def _verdicts(docs: DataFrame, reach: float, min_group: int) -> DataFrame:
-    measured = docs.select(F.col("doc_id").cast("long"), *identity(), *_group(), F.inline(F.array(text_counts(text_of()))))
+    counted = F.inline(F.array(text_counts(text_of())))
+    measured = docs.select(F.col("doc_id").cast("long"), *identity(), *_group(), counted)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     counts = materialize(measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive))
-    thresholds = materialize(fit_thresholds(counts, reach, min_group))
+    thresholds = materialize(fit_thresholds(sketch_signals(counts), reach, min_group))
 
     def with_fallback(rows: DataFrame, level: int) -> DataFrame:
         key = ["level", *GROUP[: len(GROUP) - level]]
