@@ -1,6 +1,5 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -53,14 +52,19 @@ class Folder:
 
     def parquet_columns(self) -> list[str] | None:
         """The columns in the footer of this Parquet file, or of one below this folder, without a Spark job."""
-        files = self._fs.listFiles(self._new_path(self.path), True)
-        while files.hasNext():
-            file = files.next().getPath()
-            if not re.search("/[._]", file.toString().removeprefix(self.path)):
-                reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-                schema = reader.readFooter(self._settings, file).getFileMetaData().getSchema()
-                return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-        return None
+        file = self._first_data_file(self._fs.getFileStatus(self._new_path(self.path)))
+        if file is None:
+            return None
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self._settings, file).getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+    def _first_data_file(self, status):
+        if status.isFile():
+            return status if status.getLen() else None
+        entries = self._fs.listStatus(status.getPath())
+        visible = (entry for entry in entries if not entry.getPath().getName().startswith((".", "_")))
+        return next((file for file in map(self._first_data_file, visible) if file is not None), None)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
