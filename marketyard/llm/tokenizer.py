@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 from marketyard.llm.arrays import byte_slices, is_space, lists_of, offsets_of, text_bytes
 from marketyard.llm.tasks import byte_strings
 
+Shortcut = Callable[[str], list[int] | None]
+
 ID_BYTES = 4
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED = 32
@@ -31,20 +33,16 @@ _WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p
 # The split pattern of byte-level vocabularies, and the bytes that they spell as themselves.
 _BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# All other bytes are spelled as the code points from 256 on.
+_STAND_INS = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=256))
+_PLAIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+
 _BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-_WORD_SPLITTERS = [
-    _BYTE_SPLITTER,
-    {"type": "Split", "pattern": _WORD_PATTERN, "behavior": "Removed", "invert": True},
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-]
-_STEPS_WITHIN_WORDS = [
-    {"type": "ByteLevel", "add_prefix_space": False},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-    {"type": "NFC"},
-    {"type": "NFD"},
-]
+_SPACE_DROPPER = {"type": "Split", "pattern": _WORD_PATTERN, "behavior": "Removed", "invert": True}
+_BYTE_SPELLER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+_FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_SPLITTERS = [_BYTE_SPLITTER, _SPACE_DROPPER, {"type": "Whitespace"}, {"type": "WhitespaceSplit"}]
+_STEPS_WITHIN_WORDS = [_BYTE_SPELLER, *_FOLDING, {"type": "NFD"}]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -77,8 +75,9 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _respects_words(self._tokenizer)
-        self._encode_plain = _plain_word_encoder(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_words = _respects_words(settings)
+        self._encode_plain = _plain_word_encoder(settings, self._tokenizer)
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -130,44 +129,73 @@ class Codec:
         return encoded
 
 
-def _plain_word_encoder(settings: dict) -> Callable[[str], list[int] | None]:
-    """An encoder three times as fast for short Latin words in a plain byte-level vocabulary. It gives None otherwise.
+def _respects_words(settings: dict) -> bool:
+    """Whether the tokenizer is of a kind in which nothing reaches across a word cut. Others get whole texts."""
+    steps = _steps(settings)
+    return (
+        any(_is_among(step, _WORD_SPLITTERS) for step in steps)
+        and all(_is_among(step, _WORD_SPLITTERS + _STEPS_WITHIN_WORDS) for step in steps)
+        and not any(token["rstrip"] or re.search(r"\s", token["content"]) for token in settings["added_tokens"])
+    )
+
+
+def _plain_word_encoder(settings: dict, tokenizer: Tokenizer) -> Shortcut:
+    """An encoder three times as fast for short Latin words, for two common kinds of vocabulary. Else it gives None.
 
-    Other scripts are left out because the two libraries may follow different versions of Unicode.
+    Other scripts are left out because libraries may follow different versions of Unicode.
     """
-    model = settings["model"]
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-    is_plain = model["type"] == "BPE" and not settings["normalizer"] and not any(map(model.get, options))
-    if not (is_plain and _is_among(settings["pre_tokenizer"] or {}, [_BYTE_SPLITTER])):
-        return lambda word: None
-    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-    if merged != list(range(256, len(model["vocab"]))):
-        return lambda word: None
 
-    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-    to_byte = dict(enumerate(hidden, start=256))
-    ranks = {token.translate(to_byte).encode("latin-1"): number for token, number in model["vocab"].items()}
-    encode = tiktoken.Encoding("plain", pat_str=_BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    def consists_of(*kinds: dict) -> bool:
+        steps = _steps(settings)
+        return len(steps) == len(kinds) and all(_is_among(step, [kind]) for step, kind in zip(steps, kinds))
+
+    if consists_of(_BYTE_SPLITTER) and _ids_follow_merges(settings["model"]):
+        encode = _by_merge_ranks(settings["model"]["vocab"])
+    elif consists_of(*_FOLDING, _SPACE_DROPPER, _BYTE_SPELLER):
+        encode = _by_model_alone(tokenizer)
+    else:
+        return lambda word: None
     special_starts = re.escape("".join(token["content"][0] for token in settings["added_tokens"]))
     is_short_latin = re.compile(f"[^{special_starts}\u0250-\U0010ffff]{{1,{_LONGEST_CACHED}}}").fullmatch
     return lambda word: encode(word) if is_short_latin(word) else None
 
 
-def _is_among(step: dict, kinds: list[dict]) -> bool:
-    return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)
+def _ids_follow_merges(model: dict) -> bool:
+    if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged == list(range(256, len(model["vocab"])))
 
 
-def _respects_words(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer is of a kind in which nothing reaches across a word cut. Others get whole texts."""
-    steps = []
-    for part, members in ((tokenizer.normalizer, "normalizers"), (tokenizer.pre_tokenizer, "pretokenizers")):
-        if part is not None:
-            settings = json.loads(part.__getstate__())
-            steps += settings.get(members, [settings])
+def _by_merge_ranks(vocabulary: dict[str, int]) -> Shortcut:
+    ranks = {token.translate(_STAND_INS).encode("latin-1"): number for token, number in vocabulary.items()}
+    return tiktoken.Encoding("plain", pat_str=_BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        any(_is_among(step, _WORD_SPLITTERS) for step in steps)
-        and all(_is_among(step, _WORD_SPLITTERS + _STEPS_WITHIN_WORDS) for step in steps)
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-    )
+
+def _by_model_alone(tokenizer: Tokenizer) -> Shortcut:
+    """Folding and splitting cost more than the merges, and are trivial for letters followed by punctuation."""
+    merge = tokenizer.model.tokenize
+    spelling = {byte: byte for byte in _VISIBLE_BYTES} | {byte: code for code, byte in _STAND_INS.items()}
+
+    @lru_cache
+    def punctuation(marks: str) -> list[int]:
+        return [token.id for token in merge(marks)]
+
+    def encode(word: str) -> list[int] | None:
+        if not (found := _PLAIN_WORD.fullmatch(word)):
+            return None
+        letters = found[1].lower()
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(spelling)
+        return [token.id for token in merge(spelled)] + punctuation(found[2])
+
+    return encode
+
+
+def _steps(settings: dict) -> list[dict]:
+    """What a tokenizer does to a text before its model sees it."""
+    parts = (settings["normalizer"], "normalizers"), (settings["pre_tokenizer"], "pretokenizers")
+    return [step for part, members in parts if part for step in part.get(members, [part])]
+
+
+def _is_among(step: dict, kinds: list[dict]) -> bool:
+    return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)

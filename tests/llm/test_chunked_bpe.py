@@ -17,7 +17,7 @@ from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, sample_rows
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-AWKWARD = [*"ab 1'\n\t.Σİé́ \u0085 　\x1c漢😀", "  ", "'ll", "the", "<|endof", "text|>", "ᄒ", "ᅡ"]
+AWKWARD = [*"ab 1'\n\t.Σİé\u0301 \u0085 \u3000\x1c漢😀", "  ", "'ll", "the", "<|endof", "text|>", "ᄒ", "ᅡ"]
 FRAGMENTS = st.lists(st.lists(st.sampled_from(AWKWARD), min_size=1, max_size=8).map("".join), max_size=8)
 
 
@@ -50,6 +50,14 @@ def test_any_cuts_are_repaired_and_word_lookups_are_exact(name, fragments):
     assert list(map(unpack, encoded)) == [library_ids(tokenizer, fragment) for fragment in fragments]
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_the_shortcuts_for_latin_words_are_exact(name):
+    tokenizer, codec = both(name)
+    texts = [form.replace("_", chr(code)) for code in range(0x260) for form in ("_", " The_", " _ing,", "\nab__.")]
+    encoded = codec.encode(pa.array(texts)).to_pylist()
+    assert list(map(unpack, encoded)) == [library_ids(tokenizer, text) for text in texts]
+
+
 def test_the_window_widens_for_a_tokenizer_that_treats_the_start_of_a_text_specially():
     definition = json.loads(read_definition(tokenizer_file("byte_bpe_50k.json")))
     definition = json.dumps(definition | {"normalizer": {"type": "Prepend", "prepend": "x"}})
