@@ -22,6 +22,7 @@ from marketyard.scratch import new_folder
 from marketyard.sources.files import Folder
 
 BLOCK_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
@@ -29,12 +30,13 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run `work` on the batches of each partition. It yields lists of columns in the order of `schema`."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -75,7 +77,7 @@ def map_groups(
 
 def block_function(work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that hands `work` its arguments as Arrow arrays, in blocks sized by the first one."""
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def run(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(*(column[block] for column in columns)) for block in blocks_of(columns[0])])
@@ -113,6 +115,17 @@ def byte_strings(values: pa.Array) -> np.ndarray:
     return values.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks on texts.
+
+    Spark's default batch of 64 MB is held several times over outside the heap. Unless the user has chosen a size, it
+    is lowered to a few blocks; no result depends on it.
+    """
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * BLOCK_BYTES)
+
+
 @lru_cache(maxsize=1)
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this library although it is only installed where the application starts."""
