@@ -1,7 +1,9 @@
 """Validating JSON against a JSON Schema in one column expression. The schema is a column too, so rows may differ.
 
-The keywords checked are `type`, `enum`, `const`, `required`, `properties`, `additionalProperties`, `items`, and the
-bounds on numbers, string lengths and array sizes. Others, such as `pattern`, `anyOf` and `$ref`, are ignored.
+The keywords checked are `type`, `enum`, `const`, `pattern`, `required`, `properties`, `additionalProperties`, `items`,
+`prefixItems`, `uniqueItems`, `allOf`, `$ref` within the schema, and the bounds on numbers and on the sizes of strings,
+arrays and objects. `anyOf` and `oneOf` are checked where the value's type settles the branch, as for optional fields.
+Any other rule that a value meets is reported as unchecked, so that nothing passes unseen.
 """
 
 import operator
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from marketyard.functions.json_text import members
 from marketyard.llm.corpus import let
 
+UNCHECKED = " unchecked"
+
 _KIND_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _BOUNDS = {
     "minimum": ("number", operator.lt),
@@ -22,90 +26,197 @@ _BOUNDS = {
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
 }
+_UNIONS = ("anyOf", "oneOf")
+_OTHER_RULES = (
+    "$dynamicRef additionalItems contains dependencies dependentRequired dependentSchemas if multipleOf not "
+    "patternProperties propertyNames unevaluatedItems unevaluatedProperties"
+).split()
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
     """The sorted list of "path: keyword" for everything in the variant `value` that breaks the variant `schema`.
 
-    The value is walked level by level, as deep as the schema can reach.
+    A rule that cannot be decided is listed as "path: keyword unchecked". The value is walked level by level, as deep
+    as the schema can reach. Patterns are Java's, and one that does not compile raises.
     """
 
     def next_level(walk: Column, _: Column) -> Column:
         nodes = walk["nodes"]
-        found = F.concat(walk["found"], F.flatten(F.transform(nodes, _violations)))
-        return F.struct(F.flatten(F.transform(nodes, _children)).alias("nodes"), found.alias("found"))
+        found = F.concat(walk["found"], F.flatten(F.transform(nodes, lambda node: _violations(node, schema))))
+        further = F.flatten(F.transform(nodes, lambda node: _all_of(_children(node), _further_rules(node, schema))))
+        return F.struct(F.filter(further, lambda node: node["rules"].isNotNull()).alias("nodes"), found.alias("found"))
 
-    nestings = F.regexp_count(F.to_json(schema), F.lit('"(properties|items|additionalProperties)":'))
     root = F.array(_node(F.lit("$"), value, schema))
-    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    return F.sort_array(F.aggregate(F.sequence(F.lit(0), nestings), start, next_level)["found"])
+    start = F.struct(root.alias("nodes"), _no_texts().alias("found"))
+    walked = F.aggregate(F.sequence(F.lit(0), _most_levels(value, schema)), start, next_level)
+    return F.sort_array(F.array_distinct(walked["found"]))
+
+
+def _most_levels(value: Column, schema: Column) -> Column:
+    """Each nesting of the schema is passed once, or with references once per level of the value."""
 
+    def of_text(text: Column) -> Column:
+        nesting = '"(properties|additionalProperties|items|prefixItems|allOf|anyOf|oneOf|[$]ref)":'
+        # Spark parses no JSON of over 1,000 levels.
+        depth = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(1000))
+        return F.regexp_count(text, F.lit(nesting)) * F.when(text.contains('"$ref":'), depth + 1).otherwise(1)
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), members(schema).alias("rules"))
+    return let(F.to_json(schema), of_text)
+
+
+def _node(path: Column, value: Column, schema: Column, followed: Column | None = None) -> Column:
+    """A value with one of its schemas, and the references `followed` for it, so that a circle of them ends."""
+    followed = _no_texts() if followed is None else followed
+    return F.struct(
+        path.alias("path"), value.alias("value"), members(schema).alias("rules"), followed.alias("followed")
+    )
+
+
+def _no_texts() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _read(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 
 
+def _elements(value: Column) -> Column:
+    return _read(value, "array<variant>")
+
+
+def _element_texts(value: Column) -> Column:
+    return F.transform(_elements(value), lambda element: F.to_json(element))
+
+
 def _all_of(*lists: Column) -> Column:
     """The elements of those lists that are not null."""
     return F.flatten(F.array_compact(F.array(*lists)))
 
 
+def _kind(text: Column) -> Column:
+    kinds = F.create_map(*(F.lit(part) for pair in _KIND_BY_FIRST_CHARACTER.items() for part in pair))
+    return F.coalesce(kinds[F.substring(text, 1, 1)], F.lit("number"))
+
+
+def _has_type(value: Column, kind: Column, rules: Column) -> Column:
+    """Whether the `type` in `rules` admits a value; null if they name none."""
+    types = F.array(kind, F.when((kind == "number") & (_read(value, "double") % 1 == 0), "integer").otherwise(kind))
+    allowed = F.coalesce(_read(rules["type"], "array<string>"), F.array(_read(rules["type"], "string")))
+    return F.arrays_overlap(allowed, types)
+
+
+def _open_branches(node: Column, union: str) -> Column:
+    """The branches of a union that the value's type does not rule out."""
+
+    def is_open(branch: Column) -> Column:
+        admitted = _has_type(node["value"], _kind(F.to_json(node["value"])), members(branch))
+        return F.coalesce(admitted, F.to_json(branch) != "false")
+
+    return F.filter(_elements(node["rules"][union]), is_open)
+
+
+def _target(reference: Column, schema: Column) -> Column:
+    """The part of `schema` that a pointer such as #/$defs/place names; null if it names none."""
+
+    def step(part: Column, key: Column) -> Column:
+        return members(part)[F.regexp_replace(F.regexp_replace(key, "~1", "/"), "~0", "~")]
+
+    keys = F.regexp_extract_all(reference, F.lit("/([^/]*)"))
+    return F.when(reference.rlike("^#(/|$)"), F.aggregate(keys, schema, step))
+
+
 def _children(node: Column) -> Column:
+    """The members or elements of a node's value, each with its schema."""
     rules = node["rules"]
 
     def of_member(member: Column) -> Column:
-        schema = F.coalesce(members(rules["properties"])[member["key"]], rules["additionalProperties"])
+        schema = F.coalesce(members(rules["properties"])[member["key"]], _other_members(rules))
         return _node(F.concat_ws(".", node["path"], member["key"]), member["value"], schema)
 
     def of_element(element: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), element, rules["items"])
+        schema = F.coalesce(F.get(_elements(rules["prefixItems"]), index), rules["items"])
+        return _node(F.format_string("%s[%d]", node["path"], index), element, schema)
+
+    return _all_of(
+        F.transform(F.map_entries(members(node["value"])), of_member), F.transform(_elements(node["value"]), of_element)
+    )
+
+
+def _other_members(rules: Column) -> Column:
+    """The schema of undeclared members, unless key patterns, which are not checked, could declare them."""
+    return F.when(rules["patternProperties"].isNull(), rules["additionalProperties"])
 
-    children = _all_of(
-        F.transform(F.map_entries(members(node["value"])), of_member),
-        F.transform(_read(node["value"], "array<variant>"), of_element),
+
+def _further_rules(node: Column, schema: Column) -> Column:
+    """A node's value again, with each further schema that it must meet."""
+    reference = _read(node["rules"]["$ref"], "string")
+    schemas = _all_of(
+        _elements(node["rules"]["allOf"]),
+        F.when(~F.array_contains(node["followed"], reference), F.array(_target(reference, schema))),
+        *(let(_open_branches(node, union), lambda left: F.when(F.array_size(left) == 1, left)) for union in _UNIONS),
     )
-    return F.filter(children, lambda child: child["rules"].isNotNull())
+    followed = F.concat(node["followed"], F.array_compact(F.array(reference)))
+    return F.transform(schemas, lambda each: _node(node["path"], node["value"], each, followed))
 
 
-def _violations(node: Column) -> Column:
+def _violations(node: Column, schema: Column) -> Column:
     value, rules = node["value"], node["rules"]
+    present = F.map_keys(members(value))
     measures = {
         "number": _read(value, "double"),
         "string": F.length(_read(value, "string")),
-        "array": F.array_size(_read(value, "array<variant>")),
+        "array": F.array_size(_elements(value)),
+        "object": F.array_size(present),
     }
 
+    def listed(conditions: dict[str, Column], suffix: str = "") -> Column:
+        found = (
+            F.when(rules[keyword].isNotNull() & holds, F.concat(node["path"], F.lit(f": {keyword}{suffix}")))
+            for keyword, holds in conditions.items()
+        )
+        return F.array_compact(F.array(*found))
+
     def of_value(text: Column) -> Column:
-        kinds = F.create_map(*(F.lit(part) for pair in _KIND_BY_FIRST_CHARACTER.items() for part in pair))
-        kind = F.coalesce(kinds[F.substring(text, 1, 1)], F.lit("number"))
-        types = F.array(kind, F.when((kind == "number") & (measures["number"] % 1 == 0), "integer").otherwise(kind))
-        allowed = F.coalesce(_read(rules["type"], "array<string>"), F.array(_read(rules["type"], "string")))
-        choices = F.transform(_read(rules["enum"], "array<variant>"), lambda choice: F.to_json(choice))
+        kind = _kind(text)
+        repeats = F.array_size(F.array_distinct(_element_texts(value))) < measures["array"]
+        surplus = measures["array"] > F.array_size(_all_of(_elements(rules["prefixItems"])))
         broken = {
-            "type": ~F.arrays_overlap(allowed, types),
-            "enum": ~F.array_contains(choices, text),
+            "type": ~_has_type(value, kind, rules),
+            "enum": ~F.array_contains(_element_texts(rules["enum"]), text),
             "const": F.to_json(rules["const"]) != text,
+            "pattern": (kind == "string") & ~F.regexp_like(_read(value, "string"), _read(rules["pattern"], "string")),
+            "uniqueItems": (F.to_json(rules["uniqueItems"]) == "true") & repeats,
+            "items": (F.to_json(rules["items"]) == "false") & surplus,
+            **{union: F.array_size(_open_branches(node, union)) == 0 for union in _UNIONS},
         }
         for keyword, (bounded, exceeds) in _BOUNDS.items():
             broken[keyword] = exceeds(measures[bounded], _read(rules[keyword], "double")) & (kind == bounded)
-        found = (
-            F.when(rules[keyword].isNotNull() & fails, F.concat(node["path"], F.lit(f": {keyword}")))
-            for keyword, fails in broken.items()
-        )
-        return F.array_compact(F.array(*found))
+        return listed(broken)
 
-    def of_keys(keys: Column, keyword: str) -> Column:
-        return F.transform(keys, lambda key: F.format_string(f"%s.%s: {keyword}", node["path"], key))
+    def of_keys(keys: Column, form: str) -> Column:
+        return F.transform(keys, lambda key: F.format_string(form, node["path"], key))
 
-    present = F.map_keys(members(value))
-    undeclared = F.array_except(present, _all_of(F.map_keys(members(rules["properties"]))))
+    def is_undecided(branches: Column) -> Column:
+        met = F.exists(branches, lambda branch: F.map_keys(members(branch)).eqNullSafe(F.lit(["type"])))
+        return (F.array_size(branches) > 1) & ~met
+
+    undecided = {
+        "anyOf": let(_open_branches(node, "anyOf"), is_undecided),
+        "oneOf": F.array_size(_open_branches(node, "oneOf")) > 1,
+        "$ref": members(_target(_read(rules["$ref"], "string"), schema)).isNull(),
+        "items": _elements(rules["items"]).isNotNull(),
+    }
+    declared = members(rules["properties"])
+    undeclared = F.array_except(present, _all_of(F.map_keys(declared)))
+    forbidden = F.map_keys(F.map_filter(declared, lambda _, rule: ~_read(rule, "boolean")))
     return _all_of(
         let(F.to_json(value), of_value),
-        of_keys(F.array_except(_read(rules["required"], "array<string>"), present), "required"),
-        F.when(F.to_json(rules["additionalProperties"]) == "false", of_keys(undeclared, "additionalProperties")),
+        of_keys(F.array_except(_read(rules["required"], "array<string>"), present), "%s.%s: required"),
+        of_keys(F.array_intersect(forbidden, present), "%s.%s: properties"),
+        F.when(F.to_json(_other_members(rules)) == "false", of_keys(undeclared, "%s.%s: additionalProperties")),
+        listed(undecided, UNCHECKED),
+        of_keys(F.filter(F.map_keys(rules), lambda keyword: keyword.isin(_OTHER_RULES)), f"%s: %s{UNCHECKED}"),
     )

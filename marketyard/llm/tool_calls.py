@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketyard.functions.json_text import parse_json
 from marketyard.llm.corpus import digest_of
-from marketyard.llm.json_schema import schema_violations
+from marketyard.llm.json_schema import UNCHECKED, schema_violations
 from marketyard.operators.joins import flag_known, skew_join
 from marketyard.operators.ranking import number_rows
 from marketyard.operators.rows import union_all, with_computed
@@ -47,7 +47,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     rows = skew_join(linked.join(_order(linked, asked), "link"), catalog, "tool")
     rows = rows.withColumns({"arguments": F.col("call.arguments"), "content": F.col("result.content")})
     rows = with_computed(rows, "parsed", parse_json(spark, "arguments"))
-    rows = with_computed(rows, "violations", F.concat_ws("; ", schema_violations(F.col("parsed"), F.col("schema"))))
+    rows = with_computed(rows, "findings", schema_violations(F.col("parsed"), F.col("schema")))
+    rows = rows.withColumn("violations", F.concat_ws("; ", "findings"))
 
     record = F.struct(
         F.coalesce("parsed", F.col("arguments").try_cast("variant")).alias("arguments"),
@@ -144,6 +145,7 @@ def _problems() -> Column:
         "cycle": "call IS NOT NULL AND depth IS NULL",
         "unknown_tool": "call IS NOT NULL AND schema IS NULL",
         "malformed_arguments": "call IS NOT NULL AND parsed IS NULL",
-        "invalid_arguments": "violations != ''",
+        "invalid_arguments": f"exists(findings, finding -> NOT endswith(finding, '{UNCHECKED}'))",
+        "unchecked_arguments": f"exists(findings, finding -> endswith(finding, '{UNCHECKED}'))",
     }
     return F.concat_ws(",", *(F.when(F.expr(holds), name) for name, holds in conditions.items())).alias("problems")

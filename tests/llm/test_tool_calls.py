@@ -45,10 +45,35 @@ VIOLATIONS = {
     "[]": ["$: type"],
     "null": ["$: type"],
 }
+TREE = {"properties": {"size": {"type": "integer"}, "parts": {"items": {"$ref": "#"}}}}
+OPTIONAL = {"anyOf": [{"$ref": "#/$defs/a~1b"}, {"type": "null"}], "$defs": {"a/b": {"required": ["x"]}}}
+EITHER = {"oneOf": [{"type": "string", "pattern": "^[A-Z]{2}$"}, {"type": "integer"}]}
+PAIR = {"prefixItems": [{"type": "string"}, {"type": "number"}], "items": False}
+COMPOSED = [
+    (TREE, {"parts": [{"parts": [{"parts": [{"size": "1"}]}]}]}, ["$.parts[0].parts[0].parts[0].size: type"]),
+    (TREE, {"size": 1, "parts": [{"parts": []}]}, []),
+    (OPTIONAL, None, []),
+    (OPTIONAL, {"x": 1}, []),
+    (OPTIONAL, {}, ["$.x: required"]),
+    (EITHER, "SP", []),
+    (EITHER, "sp", ["$: pattern"]),
+    (EITHER, 1.5, ["$: oneOf"]),
+    (PAIR, ["a", 1], []),
+    (PAIR, [1, 1, 1], ["$: items", "$[0]: type"]),
+    ({"allOf": [{"minimum": 2}, {"allOf": [{"maximum": 0}, {"minimum": 3}]}]}, 1, ["$: maximum", "$: minimum"]),
+    ({"allOf": [{"$ref": "#"}, {"$ref": "#"}], "type": "string"}, [[1]], ["$: type"]),
+    ({"uniqueItems": True}, [{"a": 1, "b": 2}, {"b": 2, "a": 1.0}], ["$: uniqueItems"]),
+    ({"uniqueItems": True, "pattern": "x"}, [1, "1", None], []),
+    ({"maxProperties": 1, "properties": {"a": False}}, {"a": 1, "b": 2}, ["$.a: properties", "$: maxProperties"]),
+    ({"minProperties": 1}, {}, ["$: minProperties"]),
+    ({"anyOf": [{"minimum": 5}, {"maximum": 0}]}, 3, ["$: anyOf unchecked"]),
+    ({"$ref": "other.json#/a", "not": {}}, 3, ["$: $ref unchecked", "$: not unchecked"]),
+    ({"patternProperties": {"^a": {}}, "additionalProperties": False}, {"ab": 1}, ["$: patternProperties unchecked"]),
+]
 
 
 def link(spark, calls, results):
-    tools = [("weather", json.dumps(SCHEMA))] * 2 + [("free", "{}"), (None, None)]
+    tools = [("weather", json.dumps(SCHEMA))] * 2 + [("free", "{}"), ("even", '{"multipleOf": 2}'), (None, None)]
     return link_tool_calls(
         spark.createDataFrame(calls, CALLS).coalesce(2).withColumn("link", F.lit(1)),
         spark.createDataFrame(results, RESULTS).coalesce(2).withColumn("tool", F.lit("other")),
@@ -66,6 +91,18 @@ def test_each_keyword_is_checked_at_any_depth(spark):
     assert dict(texts.select("text", found).collect()) == VIOLATIONS
 
 
+def test_references_and_unions_are_followed_and_other_rules_reported(spark):
+    cases = [(number, json.dumps(schema), json.dumps(value)) for number, (schema, value, _) in enumerate(COMPOSED)]
+    texts = spark.createDataFrame(cases, "number long, schema string, text string")
+    found = texts.select("number", schema_violations(F.parse_json("text"), F.parse_json("schema")))
+    assert dict(found.collect()) == {number: expected for number, (_, _, expected) in enumerate(COMPOSED)}
+
+
+def test_an_unchecked_rule_makes_a_call_neither_sound_nor_invalid(spark):
+    linked = link(spark, [(1, 0, "a", "even", "3", [])], [(1, 1, "a", "done")])
+    assert rows_of(linked, "problems", "violations") == [("unchecked_arguments", "$: multipleOf unchecked")]
+
+
 def test_calls_are_linked_ordered_judged_and_serialized(spark):
     long_text = json.dumps({"note": "x" * 500_000})
     calls = [
