@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.functions.json_text import parse_json
-from marketyard.llm.corpus import digest_of
+from marketyard.llm.corpus import digest_of, releasing_shuffles
 from marketyard.llm.json_schema import UNCHECKED, schema_violations
 from marketyard.operators.joins import flag_known, skew_join
 from marketyard.operators.ranking import number_rows
@@ -35,16 +35,17 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     has no depth and comes last, as do results without a call. Of several schemas for one tool the least counts.
     """
     spark = calls.sparkSession
-    asked = materialize(_one_per_id(calls, "call", ["turn", "tool", "arguments", "depends_on"]))
+    asked = _one_per_id(calls, "call", ["turn", "tool", "arguments", "depends_on"])
     answered = _one_per_id(results, "result", ["turn", "content"])
-    linked = materialize(asked.join(answered.hint("shuffle_hash"), "link", "full"))
-    linked = linked.withColumns(
-        {name: F.coalesce(f"call.{name}", f"result.{name}") for name in ("conv_id", "call_id", "turn")}
-    ).withColumn("tool", F.col("call.tool"))
+    either = {name: F.coalesce(f"call.{name}", f"result.{name}") for name in ("conv_id", "call_id", "turn")}
+    with releasing_shuffles(spark):
+        linked = materialize(asked.join(answered.hint("shuffle_hash"), "link", "full"))
+        linked = linked.withColumns(either | {"tool": F.col("call.tool")})
+        order = _order(linked)
 
     catalog = tools.groupBy("tool").agg(F.min("parameters").alias("parameters"))
     catalog = catalog.select("tool", parse_json(spark, "parameters").alias("schema"))
-    rows = skew_join(linked.join(_order(linked, asked), "link"), catalog, "tool")
+    rows = skew_join(linked.join(order, "link"), catalog, "tool")
     rows = rows.withColumns({"arguments": F.col("call.arguments"), "content": F.col("result.content")})
     rows = with_computed(rows, "parsed", parse_json(spark, "arguments"))
     rows = with_computed(rows, "findings", schema_violations(F.col("parsed"), F.col("schema")))
@@ -112,8 +113,9 @@ def _one_per_id(rows: DataFrame, side: str, fields: list[str]) -> DataFrame:
     )
 
 
-def _order(linked: DataFrame, asked: DataFrame) -> DataFrame:
+def _order(linked: DataFrame) -> DataFrame:
     """Per `link`: its `depth`, its `position` in the conversation, and whether it has an `unknown_dependency`."""
+    asked = linked.where("call IS NOT NULL")
     named = asked.select("link", "call.conv_id", F.explode_outer(F.array_compact("call.depends_on")).alias("needed"))
     target = F.when(F.isnotnull("needed"), _link(F.col("conv_id"), F.col("needed")))
     edges = named.select("link", target.alias("target"))
@@ -127,7 +129,8 @@ def _order(linked: DataFrame, asked: DataFrame) -> DataFrame:
     depths = dependency_depths(nodes.selectExpr("link AS node", "needs")).toDF("link", "depth")
     keys = linked.select("link", "conv_id", "turn", "call_id").join(depths, "link", "left")
     keys = keys.join(nodes.drop("needs"), "link", "left")
-    numbered = number_rows(keys, ["conv_id", *map(F.asc_nulls_last, ["depth", "turn", "call_id"]), "link"], "number")
+    sequence = ["conv_id", *map(F.asc_nulls_last, ["depth", "turn", "call_id"]), "link"]
+    numbered = number_rows(keys, sequence, "number", store=materialize)
     firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
     placed = skew_join(numbered, firsts, "conv_id", nulls_match=True)
     return placed.selectExpr("link", "depth", "unknown_dependency", "number - first AS position")
