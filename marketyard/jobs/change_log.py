@@ -16,6 +16,7 @@ from marketyard.jobs.sync import SOURCES_CURRENT, build_collections, build_docum
 from marketyard.model.documents import COLLECTIONS, PRODUCT_CATALOG
 from marketyard.model.feeds import ROW_CHANGES
 from marketyard.model.tables import CATEGORIES, GEOLOCATION, ORDERS, PRODUCTS, RELATIONS, TABLES
+from marketyard.operators.ids import pack_ids, unpack_ids
 from marketyard.operators.joins import flag_known, skew_join
 from marketyard.operators.referential import delete_rows, judge_deletes, judge_rekeys, rekey_rows
 from marketyard.operators.rows import Tables, labelled, union_all
@@ -23,7 +24,7 @@ from marketyard.operators.updates import requested
 from marketyard.parallel import for_each
 from marketyard.plans import document_changes
 from marketyard.plans.document_queries import whole_dimensions
-from marketyard.scratch import materialize
+from marketyard.scratch import COMPACT, materialize
 from marketyard.sources.document_store import put_rebuilt, read_collection
 from marketyard.sources.extract import current_tables, read_table
 from marketyard.sources.months import replace_tables
@@ -89,7 +90,7 @@ def sync_changed_documents(
         changed = materialize(document_changes.changed_rows(before, after)) if known else union_all([before, after])
 
         def sync(name: str) -> DataFrame:
-            scope = materialize(document_changes.affected_documents(name, changed, tables))
+            scope = materialize(document_changes.affected_documents(name, changed, tables), COMPACT)
             rebuilt = build_documents(document_changes.needed_rows(name, scope, tables), name, run_time)
             return put_rebuilt(release, COLLECTIONS[name], scope, rebuilt)
 
@@ -170,7 +171,8 @@ def _fates(given: Tables, survivors: Tables, moves: DataFrame, applied: DataFram
         moves.select("table_name", "row_key", "new_value"),
         applied.select("table_name", "row_key", "change_id"),
     ]
-    rows = union_all(facts).groupBy("table_name", "row_key")
+    ids = ("row_key", "kept_key", "new_value", "key_after")
+    rows = pack_ids(union_all(facts), ids).groupBy("table_name", "row_key")
     fates = rows.agg(
         F.coalesce(F.max("new_value"), F.max("kept_key")).alias("key_after"),
         F.sort_array(F.collect_list("change_id")).alias("applied_updates"),
@@ -179,5 +181,6 @@ def _fates(given: Tables, survivors: Tables, moves: DataFrame, applied: DataFram
         final[each.child.name].selectExpr(f"'{each.parent.name}' AS table_name", f"{each.column} AS key_after")
         for each in RELATIONS
     )
-    counted = skew_join(fates, references.groupBy("table_name", "key_after").count(), ["table_name", "key_after"])
+    counts = pack_ids(references, ids).groupBy("table_name", "key_after").count()
+    counted = unpack_ids(skew_join(fates, counts, ["table_name", "key_after"]), ids)
     return counted.select(*fates.columns, or_zero("count").alias("referring_rows"))

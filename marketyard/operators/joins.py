@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SIEVE_WORDS = 1 << 17
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
@@ -38,6 +40,29 @@ def named_by(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return skew_join(table, rows.select(column).distinct(), column, "left_semi")
 
 
+def sift(table: DataFrame, rows: DataFrame, *key: str, how: str = "left_semi") -> DataFrame:
+    """Without shuffling `table`, its rows whose key occurs in `rows` and some others; with 'left_anti', the rest.
+
+    The keys are broadcast as a Bloom filter of a fixed greatest size. The more there are, the more other rows pass.
+    """
+    digest = f"xxhash64({', '.join(f'string({column})' for column in key)})"
+    word = f"pmod({digest}, {_SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (52, 58))
+    sieve = rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return table.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (_bits | {bits}) = _bits"), how)
+
+
+def matching(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """The rows of `table` whose key occurs in `rows`, which are read twice. Few other rows are shuffled."""
+    return skew_join(sift(table, rows, *key), rows.select(*key), key, "left_semi")
+
+
+def without(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """The rows of `table` whose key does not occur in `rows`. Both are read repeatedly, but most rows never move."""
+    doubtful = skew_join(sift(table, rows, *key), rows.select(*key), key, "left_anti")
+    return sift(table, rows, *key, how="left_anti").unionByName(doubtful)
+
+
 def flag_known(rows: DataFrame, known: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Add the boolean `flag`: whether the row's key is in `known`, which must hold each key only once."""
     keys = [on] if isinstance(on, str) else list(on)

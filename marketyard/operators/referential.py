@@ -12,7 +12,7 @@ from marketyard.functions.measures import or_zero
 from marketyard.functions.times import clock
 from marketyard.model.feeds import CHANGE_ORDER
 from marketyard.model.tables import Table, relations_to
-from marketyard.operators.joins import flag_known, named_by, skew_join
+from marketyard.operators.joins import flag_known, named_by, sift, skew_join, without
 from marketyard.operators.keys import identifiers
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.rows import Tables, union_all
@@ -28,11 +28,11 @@ def delete_rows(tables: Tables, table: Table, ids: DataFrame, run_time: datetime
     column = table.id_column
     rows, wanted = tables[table.name], ids.select(F.col("row_key").alias(column))
     doomed = materialize(named_by(rows.select(identifiers(rows, table)), wanted, column))
-    changed = {table.name: skew_join(rows, doomed.select(column), column, "left_anti")}
+    changed = {table.name: without(rows, doomed, column)}
     for relation in relations_to(table):
         name = relation.child.name
         if relation.on_delete == "cascade":
-            changed[name] = skew_join(tables[name], doomed.select(column), column, "left_anti")
+            changed[name] = without(tables[name], doomed, column)
         elif relation.on_delete == "set_null":
             link, unlinked = table.surrogate, F.col("_unlinked")
             cleared = {"updated_at": _touched(unlinked, run_time)}
@@ -50,7 +50,7 @@ def judge_deletes(tables: Tables, table: Table, requests: DataFrame) -> DataFram
         if relation.on_delete == "restrict"
     )
     ids = tables[table.name].select(F.col(table.id_column).alias("row_key"))
-    uses = named_by(references, requests, "row_key").groupBy("row_key").count()
+    uses = named_by(sift(references, requests, "row_key"), requests, "row_key").groupBy("row_key").count()
     usage = named_by(ids, requests, "row_key").join(uses, "row_key", "left")
     judged = skew_join(
         requests.select("statement_id", "row_key").distinct(),

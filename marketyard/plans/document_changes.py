@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.model.tables import CATEGORIES, GEOLOCATION, TABLES
-from marketyard.operators.joins import named_by
+from marketyard.operators.joins import matching, sift
 from marketyard.operators.rows import Tables, labelled, union_all
 from marketyard.plans.geography import address, geo_key
 from marketyard.scratch import materialize
@@ -14,29 +14,50 @@ from marketyard.scratch import materialize
 _LINKS = ("order_id", "customer_id", "product_id", "seller_id", "geo_key")
 _ADDRESS_OWNERS = {"customers": "customer", "sellers": "seller", "geolocation": "geolocation"}
 
-# Per collection: the field that selects documents, the tables that hold it, and then each further table with the
-# column and the table through which its needed rows are found.
+# Per collection: the field that selects documents, the tables whose rows give rise to documents, and then each
+# further table with the column and the table, or else the scope itself, through which its needed rows are found.
 _NEEDS = {
-    "product_catalog": ("product_id", ["products", "order_items"], [("order_reviews", "order_id", "order_items")]),
+    "product_catalog": (
+        "product_id",
+        ["products"],
+        [("order_items", "product_id", None), ("order_reviews", "order_id", "order_items")],
+    ),
     "customer_profiles": (
         "customer_id",
-        ["customers", "order_headers"],
-        [("order_payments", "order_id", "order_headers"), ("order_reviews", "order_id", "order_headers")],
+        ["customers"],
+        [
+            ("order_headers", "customer_id", None),
+            ("order_payments", "order_id", "order_headers"),
+            ("order_reviews", "order_id", "order_headers"),
+        ],
     ),
     "seller_performance": (
         "seller_id",
-        ["sellers", "order_items"],
-        [("order_headers", "order_id", "order_items"), ("order_reviews", "order_id", "order_items")],
+        ["sellers"],
+        [
+            ("order_items", "seller_id", None),
+            ("order_headers", "order_id", "order_items"),
+            ("order_reviews", "order_id", "order_items"),
+        ],
     ),
     "geo_analytics": (
         "geo_key",
-        list(_ADDRESS_OWNERS),
-        [("order_headers", "customer_id", "customers"), ("order_payments", "order_id", "order_headers")],
+        ["customers", "sellers"],
+        [
+            ("geolocation", "geo_key", None),
+            ("order_headers", "customer_id", "customers"),
+            ("order_payments", "order_id", "order_headers"),
+        ],
     ),
     "review_documents": (
         "order_id",
-        ["order_headers", "order_items", "order_reviews"],
-        [("customers", "customer_id", "order_headers"), ("products", "product_id", "order_items")],
+        ["order_headers"],
+        [
+            ("order_items", "order_id", None),
+            ("order_reviews", "order_id", None),
+            ("customers", "customer_id", "order_headers"),
+            ("products", "product_id", "order_items"),
+        ],
     ),
 }
 
@@ -63,7 +84,7 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The old and new versions of the source rows that differ. Only checksums are shuffled to find them."""
     both = union_all([labelled(before, sign=-1), labelled(after, sign=1)])
     differing = both.groupBy("checksum").agg(F.sum("sign").alias("gain")).where("gain != 0")
-    return named_by(both, materialize(differing), "checksum").drop("sign")
+    return matching(both, materialize(differing), "checksum").drop("sign")
 
 
 def affected_documents(collection: str, changed: DataFrame, tables: Tables) -> DataFrame:
@@ -72,6 +93,9 @@ def affected_documents(collection: str, changed: DataFrame, tables: Tables) -> D
     def changed_in(*names: str) -> DataFrame:
         return changed.where(F.col("table_name").isin(*names))
 
+    def named_by(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+        return matching(table, rows.where(F.isnotnull(column)), column)
+
     buyers = union_all([changed, named_by(tables["order_headers"], changed, "order_id")])
     indirectly = {
         "product_catalog": lambda: [
@@ -91,12 +115,16 @@ def affected_documents(collection: str, changed: DataFrame, tables: Tables) -> D
 
 
 def needed_rows(collection: str, scope: DataFrame, tables: Tables) -> Tables:
-    """The tables cut down to what the documents of `affected_documents` are built from."""
-    field, holders, others = _NEEDS[collection]
-    needed = {name: named_by(_with_place(tables, name), scope, field).drop("geo_key") for name in holders}
+    """The tables cut down so that exactly the documents of `affected_documents` are built from them.
+
+    Tables that only add to a document are sifted without a shuffle. Their few surplus rows find no document to join.
+    """
+    field, owners, others = _NEEDS[collection]
+    needed = {name: sift(_with_place(tables, name), scope, field) for name in owners}
     for name, column, through in others:
-        needed[name] = named_by(tables[name], materialize(needed[through].select(column).distinct()), column)
-    return ChainMap(needed, tables)
+        needed[name] = sift(_with_place(tables, name), needed[through] if through else scope, column)
+    needed |= {name: matching(_with_place(tables, name), scope, field) for name in owners}
+    return ChainMap({name: rows.drop("geo_key") for name, rows in needed.items()}, tables)
 
 
 def _with_place(tables: Tables, name: str) -> DataFrame:

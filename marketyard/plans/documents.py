@@ -16,6 +16,7 @@ from marketyard.functions.values import CLOCK_FORM, DATE_FORM, parse_form
 from marketyard.model.documents import DIMENSIONS
 from marketyard.model.tables import ORDER_TIMES, REVIEWS, TIME
 from marketyard.operators.attributes import with_events
+from marketyard.operators.ids import pack_ids, packed_tables, set_aside, unpack_id, unpack_ids
 from marketyard.operators.joins import skew_join
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.rows import Tables, union_all
@@ -43,6 +44,7 @@ def product_descriptions(tables: Tables, run_time: datetime) -> DataFrame:
     is_object = json_kind(products.sparkSession, "specifications") == "object"
     return products.select(
         "product_id",
+        *set_aside(products, "product_id"),
         F.expr("struct(product_category_name AS name, translated_name) AS category"),
         F.struct(*(F.col(f"product_{name}").alias(name) for name in DIMENSIONS)).alias("dimensions"),
         F.when(is_object, F.col("specifications")).otherwise("{}").alias("specifications"),
@@ -53,24 +55,26 @@ def product_descriptions(tables: Tables, run_time: datetime) -> DataFrame:
 
 def product_catalog(tables: Tables, run_time: datetime) -> DataFrame:
     """Product descriptions with sales and reviews. A review counts once for each product of its order."""
-    sold = activity.item_totals(tables["order_items"], "product_id")
-    reviews = activity.review_totals(activity.rated(tables["order_reviews"]))
+    sold = activity.item_totals(pack_ids(tables["order_items"]), "product_id")
+    reviews = activity.review_totals(activity.rated(pack_ids(tables["order_reviews"])))
     reviewed = skew_join(sold, reviews, "order_id")
     totals = reviewed.groupBy("product_id").agg(
         F.count("*").alias("total_orders"), money_sum("gross_sales").alias("total_revenue"), *_review_sums()
     )
-    described = product_descriptions(tables, run_time).drop("updated_at")
-    return described.join(totals, "product_id", "left").select(
+    described = pack_ids(product_descriptions(tables, run_time).drop("updated_at"))
+    catalog = described.join(totals, "product_id", "left").select(
         *described.columns,
         _totals("total_orders", "total_revenue").alias("sales_metrics"),
         _review_summary(),
         _stamp(run_time),
     )
+    return unpack_ids(catalog)
 
 
 def customer_profiles(tables: Tables, run_time: datetime) -> DataFrame:
     """One document per customer account with its location, orders, payments, reviews and segment."""
-    return activity.customer_activity(tables, activity.rated(tables["order_reviews"])).select(
+    tables = packed_tables(tables, "customers", "order_headers", "order_payments", "order_reviews")
+    return unpack_ids(activity.customer_activity(tables, activity.rated(tables["order_reviews"]))).select(
         "customer_id",
         "customer_unique_id",
         _location("customer"),
@@ -84,6 +88,7 @@ def customer_profiles(tables: Tables, run_time: datetime) -> DataFrame:
 
 def seller_performance(tables: Tables, run_time: datetime) -> DataFrame:
     """One document per seller with its location, a monthly series in calendar order, and its reviews."""
+    tables = packed_tables(tables, "sellers", "order_headers", "order_items", "order_reviews")
     reviews = activity.rated(tables["order_reviews"])
     months = activity.seller_activity(tables, reviews, ["seller_id", "sales_month"])
     metrics = F.struct(
@@ -96,7 +101,7 @@ def seller_performance(tables: Tables, run_time: datetime) -> DataFrame:
     # One element per month, however much the seller sold.
     series = F.sort_array(F.collect_list(F.struct(F.isnull("sales_month"), metrics.alias("metrics"))))
     totals = months.groupBy("seller_id").agg(series["metrics"].alias("series"), *_review_sums())
-    sellers = tables["sellers"].join(totals, "seller_id", "left")
+    sellers = unpack_ids(tables["sellers"].join(totals, "seller_id", "left"))
     return sellers.select(
         "seller_id",
         _location("seller"),
@@ -109,7 +114,7 @@ def seller_performance(tables: Tables, run_time: datetime) -> DataFrame:
 def geo_analytics(tables: Tables, run_time: datetime, level: str = "city") -> DataFrame:
     """One document per 'city', 'state' or 'zip' of any customer or seller, with its sales and centre."""
     place = GEO_LEVELS[level]
-    customers = activity.customer_activity(tables).select(
+    customers = activity.customer_activity(packed_tables(tables, "customers", "order_headers", "order_payments")).select(
         *geography.address("customer"), "customer_id", "orders_count", "total_payment_value"
     )
     sellers = tables["sellers"].select(*geography.address("seller"), "seller_id")
@@ -135,20 +140,24 @@ def geo_analytics(tables: Tables, run_time: datetime, level: str = "city") -> Da
 
 def review_documents(tables: Tables, run_time: datetime) -> DataFrame:
     """One document per rated review of a known order, with the order's products and customer."""
+    tables = packed_tables(tables, "customers", "products", "order_headers", "order_items", "order_reviews")
     reviews = latest_per_key(activity.rated(tables["order_reviews"]), REVIEWS.key, _REVIEW_PREFERENCE)
-    bought = tables["order_items"].select("order_id", "product_id").dropna().distinct()
-    categories = tables["products"].selectExpr("product_id", "product_category_name AS category")
+    bought = tables["order_items"].select("order_id", "product_id").dropna()
+    product_ids = ["product_id", *set_aside(tables["products"], "product_id")]
+    categories = tables["products"].selectExpr(*product_ids, "product_category_name AS category")
     baskets = (
         skew_join(bought, categories, "product_id")
         .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct("product_id", "category"))).alias("products"))
+        .agg(F.collect_set(F.struct(F.col(product_ids[-1]).alias("product_id"), "category")).alias("products"))
     )
     orders = tables["order_headers"].select("order_id", "customer_id")
-    orders = activity.with_customer(orders, tables, "customer_state", "customer_city")
-    return skew_join(reviews, orders.join(baskets, "order_id", "left"), "order_id", "inner").select(
+    customer = ["customer_state", "customer_city", *set_aside(tables["customers"], "customer_id")]
+    orders = activity.with_customer(orders, tables, *customer)
+    product = f"struct({unpack_id('product.product_id')} AS product_id, product.category AS category)"
+    return unpack_ids(skew_join(reviews, orders.join(baskets, "order_id", "left"), "order_id", "inner")).select(
         *REVIEWS.key,
         "review_score",
-        _or_empty("products").alias("product_context"),
+        _or_empty(F.sort_array(F.expr(f"transform(products, product -> {product})"))).alias("product_context"),
         F.expr("struct(customer_id, customer_state AS state, customer_city AS city) AS customer_context"),
         F.expr("struct(review_comment_title AS title, review_comment_message AS message) AS comment"),
         F.expr("struct(review_creation_date AS created_at, review_answer_timestamp AS answered_at) AS dates"),

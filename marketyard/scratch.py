@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketyard.errors import MarketyardError
 from marketyard.sources.files import Folder
 
+# The Parquet codec for rows that consist mostly of IDs, which Snappy leaves at their full size.
+COMPACT = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without the setting."""
@@ -35,7 +38,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size Spark knows when it plans a join.
 
     This is for results that are usually small, such as the rows that a change log touches: if they are, Spark
@@ -44,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 

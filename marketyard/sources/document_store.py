@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from marketyard.model.documents import Collection
 from marketyard.model.feeds import DOCUMENT_FEED
-from marketyard.operators.joins import skew_join
+from marketyard.operators.ids import pack_ids, text_order, unpack_ids
+from marketyard.operators.joins import matching, skew_join, without
 from marketyard.operators.rows import union_all
 from marketyard.operators.validation import check_built, check_feed, is_valid, typed_fields
 from marketyard.parallel import for_each
-from marketyard.scratch import checkpoint, materialize
+from marketyard.scratch import COMPACT, materialize
 from marketyard.sources.json_files import to_json_lines
 from marketyard.sources.upserts import UpsertTable
 from marketyard.sources.warehouse import Release, Snapshot
@@ -69,7 +70,7 @@ def put_built(release: Release, collection: Collection, documents: DataFrame) ->
 
     Documents that fail the validator go to `<collection>_failed` instead. Returns a report of one row.
     """
-    checked = checkpoint(check_built(documents, collection))
+    checked = materialize(check_built(documents, collection), COMPACT)
     built = as_stored(checked.where(is_valid()), collection)
     before = read_collection(release, collection) if collection.name in release else built.limit(0)
     untouched = before.join(built, list(collection.key), "left_anti")
@@ -100,28 +101,29 @@ def put_rebuilt(release: Release, collection: Collection, scope: DataFrame, docu
     Returns a report of one row.
     """
     key, stored = list(collection.key), read_collection(release, collection)
-    checked = materialize(check_built(documents, collection))
+    checked = materialize(check_built(documents, collection), COMPACT)
     content = F.struct(*(F.col(name).cast(data_type).alias(name) for name, data_type in collection.content.items()))
-    old = skew_join(stored, scope, scope.columns, "left_semi").select(*key, content.alias("old"))
+    old = matching(stored, scope, *scope.columns).select(*key, content.alias("old"))
     action = """
         CASE WHEN new IS NULL THEN 'removed' WHEN NOT valid THEN 'failed' WHEN old IS NULL THEN 'inserted'
              WHEN old <=> new THEN 'unchanged' ELSE 'updated'
         END AS action"""
     compared = checked.select(*key, content.alias("new"), is_valid().alias("valid")).join(old, key, "full")
-    actions = materialize(compared.selectExpr(*key, action))
+    actions = materialize(compared.selectExpr(*key, action), COMPACT)
     if not actions.where("action != 'unchanged'").isEmpty():
         touched = actions.where("action IN ('inserted', 'updated', 'removed')")
         written = as_stored(checked.join(touched, key, "left_semi"), collection)
-        after = written.unionByName(stored.join(touched, key, "left_anti"))
+        after = written.unionByName(without(stored, touched, *key))
         _replace(release, collection, after, checked.where(~is_valid()))
     counts = [f"count_if(action = '{each}') AS {each}" for each in _ACTIONS]
     return actions.selectExpr(f"'{collection.name}' AS collection_name", *counts)
 
 
 def _replace(release: Release, collection: Collection, documents: DataFrame, failed: DataFrame) -> None:
+    packed = pack_ids(documents)
     release.replace_all(
         {
-            collection.name: documents.orderBy(*collection.layout),
+            collection.name: unpack_ids(packed.orderBy(*text_order(packed, collection.layout))),
             f"{collection.name}_failed": to_json_lines(failed, collection),
         }
     )

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from marketyard.errors import ConcurrentReleaseError, NotPublishedError
 from marketyard.parallel import for_each
-from marketyard.scratch import new_folder
+from marketyard.scratch import COMPACT, new_folder
 from marketyard.sources.files import Folder, Usage
 from marketyard.sources.namespace import repoint_tables
 
@@ -128,7 +128,8 @@ class Release(Snapshot):
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> str:
         folder = f"{name}/{_WRITE_ID}=w{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).save(self.root / folder, file_format)
+        options = {"compression": COMPACT} if file_format == "parquet" else {}
+        rows.write.partitionBy(*partition_by).save(self.root / folder, file_format, **options)
         return folder
 
     def _list(self, name: str, rows: DataFrame, folders: list[str], file_format: str = "parquet") -> None:
