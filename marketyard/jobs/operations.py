@@ -11,6 +11,7 @@ from marketyard.jobs.defaults import RUN_TIME
 from marketyard.jobs.marts import write_marts
 from marketyard.jobs.sync import build_collection, build_collections
 from marketyard.model.documents import COLLECTIONS
+from marketyard.operators.ids import linked_by_keys
 from marketyard.operators.rows import union_all
 from marketyard.parallel import for_each
 from marketyard.plans.document_queries import CONTROL_QUERIES
@@ -39,7 +40,7 @@ def run_load_to_dashboard(
     With `strict`, one bad row fails the first stage and nothing is published.
     """
     warehouse = Warehouse(spark, output_dir)
-    core = LazyTables(lambda name: read_core(warehouse, name))
+    core = LazyTables(lambda name: linked_by_keys(read_core(warehouse, name)))
     stages = {
         "core": lambda release: load_core(release, open_tables(spark, data_dir), run_time, strict),
         "marts": lambda release: write_marts(release, core),

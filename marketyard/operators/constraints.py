@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketyard.errors import ConstraintError
 from marketyard.functions.json_text import json_kind
 from marketyard.model.tables import STATE_LENGTH, Relation, Table
-from marketyard.operators.joins import skew_join
+from marketyard.operators.joins import sift, skew_join
 from marketyard.operators.rows import Tables, any_of, count_copies, union_all, with_computed
 from marketyard.scratch import materialize
 
@@ -69,9 +69,11 @@ def json_violations(rows: DataFrame, table: Table) -> DataFrame:
 def split_by_uniqueness(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is unique or incomplete, and the distinct other rows with their number of `copies`.
 
-    Only the keys of the whole table are shuffled. Whole rows are compared just where a key repeats.
+    Of the whole table only key hashes are shuffled. Keys are compared where a hash repeats, and rows where a key does.
     """
-    repeated = materialize(rows.groupBy(*key).count().where("count > 1").drop("count"))
+    hashed = rows.select(*key, F.xxhash64(*key).alias("_hash"))
+    suspects = sift(hashed, hashed.groupBy("_hash").count().where("count > 1"), "_hash")
+    repeated = materialize(suspects.groupBy(*key).count().where("count > 1").drop("count"))
     unique, others = (skew_join(rows, repeated, key, how) for how in ("left_anti", "left_semi"))
     return unique, count_copies(others)
 

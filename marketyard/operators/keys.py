@@ -1,15 +1,17 @@
 """Surrogate keys: issuing them, and putting parents' keys on child rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.model.tables import Table, relations_from
+from marketyard.operators.ids import pack_ids, text_order, unpack_ids
 from marketyard.operators.joins import skew_join
 from marketyard.operators.ranking import number_rows
 from marketyard.operators.rows import Tables
-from marketyard.scratch import materialize
+from marketyard.scratch import COMPACT, materialize
 
 
 def assign_keys(
@@ -24,8 +26,9 @@ def assign_keys(
         rows = rows.selectExpr(f"CAST(NULL AS bigint) AS {surrogate}", "*")
     due = F.isnull(surrogate) if eligible is None else F.isnull(surrogate) & eligible
     # Ineligible rows may repeat a key any number of times; their hash lets the sort split them.
-    sortable = rows.withColumns({"_skipped": ~due, "_spread": F.when(~due, F.xxhash64("*"))})
-    numbered = number_rows(sortable, ["_skipped", *key, "_spread"], "_number", store=materialize)
+    sortable = pack_ids(rows.withColumns({"_skipped": ~due, "_spread": F.when(~due, F.xxhash64("*"))}))
+    order = text_order(sortable, ["_skipped", *key, "_spread"])
+    numbered = unpack_ids(number_rows(sortable, order, "_number", store=partial(materialize, compression=COMPACT)))
     issued = F.when(F.col("_skipped"), F.col(surrogate)).otherwise(F.col("_number") + after)
     return numbered.withColumn(surrogate, issued).drop("_number", "_skipped", "_spread")
 
@@ -37,11 +40,12 @@ def greatest_key(rows: DataFrame, surrogate: str) -> int:
 
 def resolve_keys(rows: DataFrame, table: Table, parents: Tables, needed_only: bool = False) -> DataFrame:
     """Set the surrogate key of each of the row's parents, or of those it must have; null for a null or unknown one."""
+    rows = pack_ids(rows)
     for relation in relations_from(table):
         if relation.needs_parent or not needed_only:
             keys = parents[relation.parent.name].select(relation.column, relation.parent.surrogate)
-            rows = skew_join(rows.drop(relation.parent.surrogate), keys, relation.column)
-    return rows
+            rows = skew_join(rows.drop(relation.parent.surrogate), pack_ids(keys), relation.column)
+    return unpack_ids(rows)
 
 
 def identifiers(rows: DataFrame, table: Table) -> list[str]:

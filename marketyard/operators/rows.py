@@ -13,6 +13,7 @@ from marketyard.model.tables import Table
 Tables = Mapping[str, DataFrame]
 
 _REPEATS_PER_CHUNK = 100_000
+_REPEATS_IN_PLACE = 16
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -72,7 +73,8 @@ def all_tasks(rows: DataFrame) -> int:
 def repeat_rows(rows: DataFrame, times: str, chunk: int = _REPEATS_PER_CHUNK) -> DataFrame:
     """Repeat each row as often as its column `times` says, spreading a large count over many tasks."""
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))
-    chunks = rows.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
+    chunks = rows.where(F.col(times) > _REPEATS_IN_PLACE).withColumn("_start", F.explode(starts))
+    few = rows.where(F.col(times).between(1, _REPEATS_IN_PLACE)).withColumn("_start", F.lit(0))
     repeats = F.sequence(F.lit(1), F.least(F.col(times) - F.col("_start"), F.lit(chunk)))
-    spread = chunks.repartition(all_tasks(rows), *chunks.columns)
+    spread = chunks.repartition(all_tasks(rows), *chunks.columns).unionByName(few)
     return spread.withColumn("_repeat", F.explode(repeats)).drop(times, "_start", "_repeat")

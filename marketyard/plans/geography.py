@@ -9,7 +9,7 @@ from marketyard.functions.measures import money_sum, or_zero, ratio
 from marketyard.functions.places import clean_city, great_circle_km
 from marketyard.operators.components import connected_components
 from marketyard.operators.geometric_median import geometric_medians
-from marketyard.operators.joins import skew_join
+from marketyard.operators.joins import sift, skew_join
 from marketyard.operators.proximity import weight_within
 from marketyard.operators.quantiles import exact_quantiles
 from marketyard.operators.rows import Tables, union_all
@@ -54,16 +54,29 @@ def parties(tables: Tables) -> DataFrame:
 
 def mean_points(geolocation: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of addresses: the mean of its distinct complete points, their count, and its `source_rows`."""
-    distinct = observations(geolocation).groupBy(*by, "lat", "lng").count()
+    return _means(observations(geolocation).groupBy(*by, "lat", "lng").count(), by)
+
+
+def _means(distinct: DataFrame, by: Sequence[str]) -> DataFrame:
     complete = F.expr("lat IS NOT NULL AND lng IS NOT NULL")
     points = F.count_if(complete)
     means = [ratio(F.sum(F.when(complete, F.col(axis))), points).alias(axis) for axis in ("lat", "lng")]
     return distinct.groupBy(*by).agg(*means, points.alias("points_count"), F.sum("count").alias("source_rows"))
 
 
-def clean_geolocation(geolocation: DataFrame) -> DataFrame:
-    """One mean point per zip prefix, cleaned city and state."""
-    consolidated = mean_points(geolocation, [ZIP, "city", "state"])
+def _count_spellings(geolocation: DataFrame) -> DataFrame:
+    """The distinct observations of distinct rows, with their `count`. Only cleaning a city can make two equal."""
+    respelled = geolocation.where(F.col("geolocation_city") != clean_city("geolocation_city"))
+    point = ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
+    doubtful = observations(sift(geolocation, respelled, *point))
+    single = observations(sift(geolocation, respelled, *point, how="left_anti"))
+    return union_all([doubtful.groupBy(*doubtful.columns).count(), single.withColumn("count", F.lit(1))])
+
+
+def clean_geolocation(geolocation: DataFrame, has_copies: bool = True) -> DataFrame:
+    """One mean point per zip prefix, cleaned city and state. Rows that are known to be distinct take a shuffle less."""
+    by = [ZIP, "city", "state"]
+    consolidated = mean_points(geolocation, by) if has_copies else _means(_count_spellings(geolocation), by)
     return consolidated.toDF(*CLEAN_KEY, "geolocation_lat", "geolocation_lng", "points_count", "source_rows")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketyard.functions.measures import money_sum, or_zero
 from marketyard.functions.times import purchase_month
 from marketyard.model.tables import CUSTOMERS, SELLERS
+from marketyard.operators.ids import pack_ids, text_order, unpack_ids
 from marketyard.operators.keys import identifiers
 from marketyard.operators.ranking import number_rows
 from marketyard.operators.rows import Tables, union_all
@@ -32,7 +33,7 @@ def customer_segments(
     With `fan_out`, the mart's established definition, a payment counts once per review of its order and a
     score once per payment. Without it, each counts once.
     """
-    customers = activity.customer_activity(tables, tables["order_reviews"])
+    customers = unpack_ids(activity.customer_activity(tables, tables["order_reviews"]))
     total = "paired_payment_value" if fan_out else "total_payment_value"
     return customers.select(
         *identifiers(customers, CUSTOMERS),
@@ -54,7 +55,7 @@ def seller_performance_monthly(tables: Tables, fan_out: bool = True) -> DataFram
     score once per item. Without it, each counts once per seller.
     """
     months = activity.seller_activity(tables, tables["order_reviews"], ["sales_month", "seller_id"])
-    return months.join(tables["sellers"], "seller_id").select(
+    return unpack_ids(months.join(tables["sellers"], "seller_id")).select(
         "sales_month",
         *identifiers(tables["sellers"], SELLERS),
         "seller_state",
@@ -116,7 +117,9 @@ def sales_dashboard(sales_mart: DataFrame) -> DataFrame:
 
 def segments_dashboard(customer_mart: DataFrame) -> DataFrame:
     """The customer mart in `position` order: highest total paid first."""
-    return number_rows(customer_mart, [F.desc("total_payment_value"), "customer_id"], "position")
+    packed = pack_ids(customer_mart)
+    order = [F.desc("total_payment_value"), *text_order(packed, ["customer_id"])]
+    return unpack_ids(number_rows(packed, order, "position"))
 
 
 def double_counting(tables: Tables) -> DataFrame:

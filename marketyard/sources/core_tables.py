@@ -16,7 +16,7 @@ from marketyard.operators.rows import Tables, any_of, repeat_rows, union_all, wi
 from marketyard.parallel import for_each
 from marketyard.plans.admission import LOADED, admitted_rows, judge_rows, outcome_counts, rejected_rows
 from marketyard.plans.geography import CLEAN_KEY, clean_geolocation
-from marketyard.scratch import materialize
+from marketyard.scratch import COMPACT, materialize
 from marketyard.sources.extract import LazyTables
 from marketyard.sources.months import append_rows, read_core, replace_tables
 from marketyard.sources.warehouse import Release, Snapshot, Warehouse
@@ -52,12 +52,13 @@ def load_core(release: Release, extract: Tables, run_time: datetime, strict: boo
         table = TABLES[name]
         rows = judge_rows(extract[name], table, loaded)
         # Keying writes the judged rows down too, so the quarantine and the report read only what they need of them.
-        rows = materialize(rows) if table is GEOLOCATION else _keyed(release, rows, table, F.col("outcome") == LOADED)
+        admitted = F.col("outcome") == LOADED
+        rows = materialize(rows, COMPACT) if table is GEOLOCATION else _keyed(release, rows, table, admitted)
         if strict:
             _require_no_rejects(rows, table)
         writes = [partial(_store, release, table, admitted_rows(rows), run_time)]
         if table is GEOLOCATION:
-            writes.append(partial(store_places, release, admitted_rows(rows), run_time))
+            writes.append(partial(store_places, release, admitted_rows(rows), run_time, has_copies=False))
         for_each(release.spark, writes, lambda write: write())
         return rows
 
@@ -69,9 +70,9 @@ def load_core(release: Release, extract: Tables, run_time: datetime, strict: boo
     release.replace_all({LOAD_QUARANTINE: repeat_rows(rejected, "row_count"), LOAD_REPORT: report})
 
 
-def store_places(release: Release, points: DataFrame, run_time: datetime) -> None:
+def store_places(release: Release, points: DataFrame, run_time: datetime, has_copies: bool = True) -> None:
     """Consolidate address points into the table of places. A place that was stored before keeps its key."""
-    _store(release, PLACES, _keyed(release, clean_geolocation(points), PLACES), run_time)
+    _store(release, PLACES, _keyed(release, clean_geolocation(points, has_copies), PLACES), run_time)
 
 
 def give_keys(release: Release, tables: Tables, table: Table) -> None:
