@@ -19,12 +19,12 @@ from marketyard.model.tables import (
     TABLES,
     Table,
 )
-from marketyard.operators.joins import flag_known, skew_join
+from marketyard.operators.joins import flag_known, sift, skew_join
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.records import ORIGIN, conform_records, judge_duplicates, judge_records
 from marketyard.operators.rows import Tables, labelled, union_all, with_audit_columns
 from marketyard.parallel import for_each
-from marketyard.scratch import checkpoint, materialize
+from marketyard.scratch import COMPACT, checkpoint, materialize
 from marketyard.sources.core_tables import give_keys, insert_rows, merge_rows
 from marketyard.sources.extract import current_tables, read_table
 from marketyard.sources.months import replace_tables
@@ -177,16 +177,17 @@ def _merge_records(
     """Merge a table's sound records unless a later one has their key, and return all of them with their `outcome`."""
     key = list(table.key)
     judged = judge_records(conform_records(records, table), table, tables)
-    judged = materialize(judged.withColumn("row_key", F.when(F.isnull("fault"), F.to_json(F.struct(*key)))))
+    judged = materialize(judged.withColumn("row_key", F.when(F.isnull("fault"), F.to_json(F.struct(*key)))), COMPACT)
     rivals = judged.select("row_key", *_ARRIVAL)
     if settled is not None:
         rivals = rivals.unionByName(settled.where(F.col("table_name") == table.name).select(rivals.columns))
     latest = latest_per_key(rivals.where("row_key IS NOT NULL"), ["row_key"], _ARRIVAL)
-    winners = materialize(judged.join(latest, "record_id", "left_semi").dropDuplicates(["record_id"]))
+    values = judged.select("record_id", *table.flat_columns)
+    winners = materialize(values.join(latest, "record_id", "left_semi").dropDuplicates(["record_id"]), COMPACT)
 
-    resent = skew_join(tables[table.name].select(key), winners.select(key), key, "left_semi").distinct()
+    stored = sift(tables[table.name].select(key), winners, *key).distinct()
     action = "IF(resent, 'updated', 'inserted') AS action"
-    actions = flag_known(winners, resent, key, "resent").selectExpr("record_id", action)
+    actions = materialize(flag_known(winners, stored, key, "resent").selectExpr("record_id", action))
     merge_rows(release, tables, table, winners, run_time)
     outcome = F.expr("coalesce(IF(fault = 'negative', 'invalid', fault), action, 'superseded')")
     return labelled(judged.join(actions, "record_id", "left"), table_name=table.name).withColumn("outcome", outcome)

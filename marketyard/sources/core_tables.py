@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketyard.errors import ConstraintError
 from marketyard.model.tables import GEOLOCATION, LOAD_TIERS, TABLES, Table, relations_from
-from marketyard.operators.joins import skew_join
+from marketyard.operators.joins import sift, skew_join, without
 from marketyard.operators.keys import assign_keys, greatest_key, resolve_keys
 from marketyard.operators.ranking import latest_per_key
 from marketyard.operators.rows import Tables, any_of, repeat_rows, union_all, with_audit_columns, with_defaults
@@ -102,19 +102,28 @@ def merge_rows(release: Release, tables: Tables, table: Table, rows: DataFrame,
     rows = rows.select(table.flat_columns)
     links = [each.parent.surrogate for each in relations_from(table) if each.parent.surrogate in stored.columns]
     lasting = stored.drop(*links, *(name for name in table.flat_columns if name not in key))
-    resent = latest_per_key(skew_join(lasting, rows, key, "inner"), key, lasting.columns)
+    matched = skew_join(sift(lasting, rows, *key), rows, key, "inner")
+    resent = materialize(latest_per_key(matched, key, lasting.columns), COMPACT)
     new = with_defaults(rows.join(resent.select(key), key, "left_anti"), table)
-    changed = _completed(release, tables, table, union_all([resent, new]), run_time)
+    changed = _completed(release, _parents_of(rows, table, tables), table, union_all([resent, new]), run_time)
 
-    others = [skew_join(stored, rows.select(key), key, "left_anti")]
+    unlinked = any_of(map(F.isnull, links))
+    others = [without(stored.where(~unlinked), rows, *key)]
     if links:
         # A row that was stored before its parent gets the parent's key now.
-        unlinked = any_of(map(F.isnull, links))
-        others = [others[0].where(~unlinked), resolve_keys(others[0].where(unlinked), table, tables)]
+        waiting = stored.where(unlinked)
+        parents = _parents_of(waiting, table, tables)
+        others.append(resolve_keys(skew_join(waiting, rows.select(key), key, "left_anti"), table, parents))
     replace_tables(release, {table.name: union_all([*others, changed])})
     _note_last_key(release, table)
 
 
+def _parents_of(rows: DataFrame, table: Table, tables: Tables) -> Tables:
+    """The parent tables without most of the rows that none of `rows` names."""
+    columns = {each.parent.name: each.column for each in relations_from(table)}
+    return LazyTables(lambda name: sift(tables[name], rows, columns[name]))
+
+
 def _store(release: Release, table: Table, rows: DataFrame, run_time: datetime) -> None:
     replace_tables(release, {table.name: with_audit_columns(with_defaults(rows, table), run_time)})
     _note_last_key(release, table)
