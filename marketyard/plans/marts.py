@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketyard.functions.measures import money_sum, or_zero
 from marketyard.functions.times import purchase_month
 from marketyard.model.tables import CUSTOMERS, SELLERS
-from marketyard.operators.ids import pack_ids, text_order, unpack_ids
+from marketyard.operators.ids import pack_ids, packed_tables, text_order, unpack_ids
 from marketyard.operators.keys import identifiers
 from marketyard.operators.ranking import number_rows
 from marketyard.operators.rows import Tables, union_all
@@ -19,6 +19,7 @@ from marketyard.plans.sales import sales_by
 
 def sales_by_category_monthly(tables: Tables) -> DataFrame:
     """Orders, items, revenue and freight per purchase month and English category."""
+    tables = packed_tables(tables, "category_translation", "products", "order_headers", "order_items")
     return sales_by(tables, ["month", "category"])
 
 
@@ -33,6 +34,7 @@ def customer_segments(
     With `fan_out`, the mart's established definition, a payment counts once per review of its order and a
     score once per payment. Without it, each counts once.
     """
+    tables = packed_tables(tables, "customers", "order_headers", "order_payments", "order_reviews")
     customers = unpack_ids(activity.customer_activity(tables, tables["order_reviews"]))
     total = "paired_payment_value" if fan_out else "total_payment_value"
     return customers.select(
@@ -54,6 +56,7 @@ def seller_performance_monthly(tables: Tables, fan_out: bool = True) -> DataFram
     With `fan_out`, the mart's established definition, an item counts once per review of its order and a
     score once per item. Without it, each counts once per seller.
     """
+    tables = packed_tables(tables, "sellers", "order_headers", "order_items", "order_reviews")
     months = activity.seller_activity(tables, tables["order_reviews"], ["sales_month", "seller_id"])
     return unpack_ids(months.join(tables["sellers"], "seller_id")).select(
         "sales_month",
@@ -68,6 +71,7 @@ def seller_performance_monthly(tables: Tables, fan_out: bool = True) -> DataFram
 
 def geo_sales_summary(tables: Tables) -> DataFrame:
     """Orders and payments of known customers per state, city and purchase month, with places as written."""
+    tables = packed_tables(tables, "customers", "order_headers", "order_payments")
     orders = tables["order_headers"].join(activity.payment_totals(tables["order_payments"]), "order_id", "left")
     placed = activity.with_customer(orders, tables, "customer_state", "customer_city", how="inner")
     return placed.groupBy("customer_state", "customer_city", purchase_month().alias("sales_month")).agg(
