@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.llm.corpus import text_of
-from marketyard.llm.tasks import Batches, Columns, blocks_of, byte_strings, map_partitions
+from marketyard.llm.tasks import BLOCK_BYTES, Batches, Columns, blocks_of, byte_strings, map_partitions, release_memory
 from marketyard.llm.tokenizer import ID_BYTES, load_codec, read_definition
 
 _PIECES = (
@@ -89,8 +89,7 @@ def pack_examples(
             if pool:
                 # The last sequence took what was left over, so it gets another chance with the next pool.
                 pool += sequences.pop()
-            if sequences:
-                yield zip(*(row for sequence in sequences for row in _piece_rows(sequence, next(sequence_ids))))
+            yield from _output_blocks(sequences, sequence_ids, limits)
 
     return map_partitions(rows.sortWithinPartitions(*rows.columns), pack_partition, _PIECES)
 
@@ -141,6 +140,7 @@ def _read_pieces(batches: Batches, definition: str, end_id: int, limits: Limits)
     ending = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
         codec = load_codec(definition)
+        release_memory()
         for block in blocks_of(batch["text"]):
             prompts, texts = (byte_strings(codec.encode(batch[name][block])) for name in ("prompt", "text"))
             for doc_id, prompt, ids in zip(batch["doc_id"][block].to_pylist(), prompts, texts):
@@ -150,6 +150,14 @@ def _read_pieces(batches: Batches, definition: str, end_id: int, limits: Limits)
                     yield head
 
 
+def _output_blocks(sequences: list[list[Piece]], sequence_ids: Iterator[int], limits: Limits) -> Iterator[Columns]:
+    """The pieces in blocks of about a megabyte, because a block is copied several times on its way out of a worker."""
+    step = max(1, BLOCK_BYTES // (limits.tokens * ID_BYTES))
+    for first in range(0, len(sequences), step):
+        block = sequences[first : first + step]
+        yield zip(*(row for sequence in block for row in _piece_rows(sequence, next(sequence_ids))))
+
+
 def _piece_rows(sequence: list[Piece], sequence_id: int) -> Iterator[tuple]:
     offset = 0
     for piece in sequence:

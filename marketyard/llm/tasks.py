@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside tasks, on blocks of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -36,7 +38,7 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]]
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -80,7 +82,9 @@ def block_function(work: Callable[..., pa.Array], result_type: str) -> Callable[
     _prepare(SparkSession.active())
 
     def run(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(*(column[block] for column in columns)) for block in blocks_of(columns[0])])
+        result = pa.concat_arrays([work(*(column[block] for column in columns)) for block in blocks_of(columns[0])])
+        release_memory()
+        return result
 
     return F.arrow_udf(run, result_type)
 
@@ -115,6 +119,13 @@ def byte_strings(values: pa.Array) -> np.ndarray:
     return values.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would otherwise stay at their greatest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ready a session for Python tasks on texts.
 

@@ -21,7 +21,8 @@ from marketyard.llm.tasks import byte_strings
 Shortcut = Callable[[str], list[int] | None]
 
 ID_BYTES = 4
-_CACHED_WORDS = 500_000
+# About 130 bytes each, in every worker process and for as long as it lives.
+_CACHED_WORDS = 100_000
 _LONGEST_CACHED = 32
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
