@@ -11,3 +11,10 @@ def test_a_mart_shuffles_less_per_row_than_the_text_of_one_id(spark, name):
     mart = MARTS[name].build(unbroadcast_tables(spark))
     id_with_length = 32 + 4
     assert shuffled(mart, "Bytes") < id_with_length * shuffled(mart, "Records")
+
+
+def test_a_mart_shuffles_less_than_it_would_on_text_ids(spark, monkeypatch):
+    tables = unbroadcast_tables(spark)
+    packed = shuffled(MARTS["geo_sales_summary"].build(tables), "Bytes")
+    monkeypatch.setattr("marketyard.plans.marts.packed_tables", lambda tables, *names: tables, raising=False)
+    assert packed < 0.9 * shuffled(MARTS["geo_sales_summary"].build(tables), "Bytes")
